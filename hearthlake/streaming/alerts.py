@@ -11,6 +11,8 @@ from hearthlake.functions.measures import hours, instant
 from hearthlake.functions.parsing import feed_time
 from hearthlake.plans.facts import clean_complaints
 from hearthlake.sources import schemas
+from hearthlake.storage.keyed_table import Commit
+from hearthlake.storage.scratch import cached
 from hearthlake.streaming.job import LiveTable
 
 
@@ -60,7 +62,10 @@ class OverdueAlerts(LiveTable):
         return self._start(problems)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        last = self.table.last_commit()
+        with cached(rows):
+            super().write_batch(rows, batch_no)
+
+    def _merge(self, rows: DataFrame, batch_no: int, last: Commit | None) -> None:
         clock_before = instant(last and last.progress["clock"])
         clock = rows.agg(F.unix_micros(F.greatest(F.max("fetched_at"), clock_before))).first()[0]
         due_at, closed_at = F.col("due_at"), F.col("closed_at")

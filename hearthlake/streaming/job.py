@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.session import temporary_settings, use_utc
-from hearthlake.storage.keyed_table import KeyedTable
-from hearthlake.storage.scratch import cached
+from hearthlake.storage.keyed_table import Commit, KeyedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -58,7 +57,7 @@ class StreamingJob(ABC):
     def _start(self, changes: DataFrame) -> StreamingQuery:
         """Start, or resume from saved progress, passing the new and changed rows of each batch to `write_batch`."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = changes.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
+        writer = changes.writeStream.outputMode("update").foreachBatch(self.write_batch).trigger(**trigger)
         settings = dict(_STATE_SETTINGS)
         if self.pace.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.pace.state_partitions)
@@ -66,12 +65,6 @@ class StreamingJob(ABC):
         with temporary_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/_progress").start()
 
-    def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        # State advances when the batch is computed, so that happens once and in full, whatever the writer reads of it.
-        with cached(rows):
-            rows.write.format("noop").mode("append").save()
-            self.write_batch(rows, batch_no)
-
 
 class LiveTable(StreamingJob):
     """A job whose result is a table with one row per `keys`, into which each batch is merged."""
@@ -84,6 +77,15 @@ class LiveTable(StreamingJob):
         return KeyedTable(self.spark, f"{self.folder}/table", self.keys)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        last = self.table.last_commit()
+        if last and batch_no <= last.batch_no:
+            # The rows are stored already, but the stream's state advances only if they are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._merge(rows, batch_no, last)
+
+    def _merge(self, rows: DataFrame, batch_no: int, last: Commit | None) -> None:
+        """Commit a new batch on top of the commit `last`."""
         self.table.upsert(rows, batch_no)
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from hearthlake.operators.joins import spread_join
 from hearthlake.plans.facts import clean_complaints
 from hearthlake.sources import schemas
 from hearthlake.sources.feeds import COMPLAINTS
+from hearthlake.storage.keyed_table import Commit
 from hearthlake.storage.parquet import replace_table
 from hearthlake.streaming.job import LiveTable
 
@@ -79,14 +80,14 @@ class Validation(LiveTable):
         sightings = problems.select("unique_key", "fetched_at", "problem_id", lot_key("bbl").alias("lot_key"))
         return self._start(complaints.unionByName(sightings, allowMissingColumns=True))
 
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+    def _merge(self, rows: DataFrame, batch_no: int, last: Commit | None) -> None:
         reach, fetched_at, first_seen = hours(self.match_hours), F.col("fetched_at"), F.col("first_seen")
         replace_table(rows.where(F.isnotnull("problem_id")), f"{self.folder}/problems/batch_no={batch_no}")
         span = rows.agg(F.unix_micros(F.min(fetched_at)), F.unix_micros(F.max(fetched_at))).first()
         earliest, latest = map(instant, span)
 
         # Only a request first seen within reach of this batch can have gained or lost a match.
-        affected = self._first_sightings(rows).where(first_seen.between(earliest - reach, latest + reach))
+        affected = self._first_sightings(rows, last).where(first_seen.between(earliest - reach, latest + reach))
         problems = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/problems")
         nearby = problems.where(fetched_at.between(earliest - 2 * reach, latest + 2 * reach))
         matches = spread_join(nearby, affected, ["unique_key"], "inner")
@@ -102,10 +103,10 @@ class Validation(LiveTable):
         )
         self.table.upsert(results, batch_no)
 
-    def _first_sightings(self, rows: DataFrame) -> DataFrame:
+    def _first_sightings(self, rows: DataFrame, last: Commit | None) -> DataFrame:
         """`first_seen` for each known request that the batch mentions on either side."""
         sightings = rows.where(F.isnull("problem_id")).select("unique_key", F.col("fetched_at").alias("first_seen"))
-        if self.table.last_commit():
+        if last:
             stored = self.table.rows_for(rows.select("unique_key").distinct())
             sightings = sightings.union(stored.select(*sightings.columns))
         return sightings.groupBy("unique_key").agg(F.min("first_seen").alias("first_seen"))
