@@ -26,7 +26,7 @@ def kpi_cube(gold: DataFrame) -> DataFrame:
     request = ["unique_key", "borough", "complaint_category"]
     per_request = gold.groupingSets([request, [*request, "landuse_category"]], *request, "landuse_category").agg(
         F.count("*").alias("row_count"),
-        F.lit(1).alias("requests"),
+        F.isnotnull("unique_key").cast("int").alias("requests"),
         F.sum("validation").alias("validated"),
         F.sum("resolution_time").alias("days"),
     )

@@ -69,7 +69,5 @@ def save_query(
     `keep_clear_of` names folders that get replaced, such as Gold's. A result in or around one of
     them would be wiped by the next refresh, or would wipe the table, so it is refused.
     """
-    for folder in keep_clear_of:
-        if files.overlaps(spark, result_folder, folder):
-            raise ValueError(f"Results need a folder of their own; {result_folder} overlaps {folder}")
+    files.require_apart(spark, result_folder, keep_clear_of)
     return replace_table(spark.sql(statement), result_folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def overlaps(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same folder or one lies inside the other."""
-    located = (locate(spark, path) for path in (first, second))
-    one, other = (system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
-    return one.startswith(other) or other.startswith(one)
+def require_apart(spark: SparkSession, output: str, others: Iterable[str]) -> None:
+    """Refuse an output folder that is, holds or lies in one of `others`, since replacing either would harm the other."""
+
+    def qualified(path: str) -> str:
+        file_system, hadoop_path = locate(spark, path)
+        return file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
+
+    own = qualified(output)
+    for other in map(qualified, others):
+        if own.startswith(other) or other.startswith(own):
+            raise ValueError(f"Results need a folder of their own; {output} overlaps {other}")
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthlake.storage import files
 from hearthlake.storage.scratch import new_folder
@@ -42,7 +43,8 @@ class Warehouse:
         """
         spark, expected = rows.sparkSession, rows.count()
         staging = f"{table}_load_{uuid.uuid4().hex[:8]}"
-        no_rows = rows.where("false")
+        # All columns allow nulls, since a later load may have them where this one happens not to.
+        no_rows = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes))
         for name in (table, staging):
             self._append(no_rows, name)
         with self._connection(spark) as connection:

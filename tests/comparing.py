@@ -22,7 +22,8 @@ def ask_duckdb(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _zoneless(table: pa.Table) -> pa.Table:
+def _zoneless(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = (pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema)
     return table.cast(pa.schema(fields))
 
@@ -33,7 +34,7 @@ def _sort_key(row: tuple) -> list:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows as sorted tuples, nulls first, with times as naive UTC whatever the machine's zone."""
-    table = _zoneless(result.toArrow() if isinstance(result, DataFrame) else result)
+    table = _zoneless(result)
     table = table.select(columns) if columns else table
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
@@ -51,8 +52,8 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
         assert row == other or (len(row) == len(other) and all(map(_same_value, row, other))), f"{row} != {other}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
-    found, expected = _zoneless(result.toArrow()), _zoneless(ask_duckdb(sql, data_dir))
+    found, expected = _zoneless(result), _zoneless(ask_duckdb(sql, data_dir))
     assert found.schema == expected.schema, f"{found.schema}\ninstead of\n{expected.schema}"
     assert_same_rows(rows_of(found), rows_of(expected))
