@@ -2,11 +2,17 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes that grows with the logarithm of the longest chain, never adds edges, and
-never gathers a component or a node's neighbours in one place.
+never gathers a component or a node's neighbours in one place. Before it starts, each batch of
+neighbouring edges is merged on its own, which leaves only short chains and saves most passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +27,35 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     """
     one, other = links.columns
     directed = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(directed.where(F.col("high") != F.col("low")).distinct())
+    # Stored first, because range partitioning reads its input twice.
+    in_order = materialize(directed).repartitionByRange("low", "high").sortWithinPartitions("low", "high")
+    edges = materialize(_merge_within_batches(in_order))
     while not _only_stars(edges):
         edges = materialize(_contract(edges))
     labelled = nodes.join(edges.toDF(node, name), node, "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
+def _merge_within_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes."""
+
+    # Defined here so that it is sent by value and the executors need not have this package.
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            nodes = ends.unique().sort()
+            high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[high] != root[low]).any():
+                np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=batch.schema)
+
+    return edges.mapInArrow(as_stars, edges.schema)
+
+
 def _lowest_neighbours(edges: DataFrame, node_as: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest")).toDF(node_as, "lowest")
 

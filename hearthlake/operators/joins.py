@@ -79,10 +79,15 @@ def spread_join(
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join in which a key may be hot on either side, or on both."""
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: DataFrame | None = None) -> DataFrame:
+    """Left join in which a key may be hot on either side, or on both.
+
+    Where `right` is costly to compute, `right_source` names a cheaper table with the same keys in
+    which to look for its hot ones.
+    """
+    hot_left = hot_keys(left, [key])
+    hot_right = [row for row in hot_keys(right if right_source is None else right_source, [key]) if row[key] is not None]
     right = right.where(F.isnotnull(key))
-    hot_left, hot_right = hot_keys(left, [key]), hot_keys(right, [key])
     if not hot_right:
         return spread_join(left, right, [key], hot=hot_left)
     salts = ["_right_salt"]

@@ -7,7 +7,7 @@ the group's other slices add is worked out from one summary row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,7 +60,7 @@ class OrderedGroups:
     """Rows in a fixed order within their groups; build it with `OrderedGroups.of`."""
 
     placed: DataFrame
-    border_groups: DataFrame
+    border_groups: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
@@ -73,24 +73,30 @@ class OrderedGroups:
         }
         # Stored, because another evaluation might draw the range borders elsewhere.
         placed = materialize(in_order.withColumns(places))
+        if len(placed.inputFiles()) == 1:
+            return cls(placed, None)
         # Only a group that ends a slice can go on in the next one.
         return cls(placed, placed.groupBy(_SLICE).agg(F.max_by(_GROUP, _POSITION).alias(_GROUP)).drop(_SLICE))
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add one column for each of `total_before`, `last_before` or `first_after` given."""
-        # Both broadcasts are bounded by the number of slices: one row each, and at most two.
+        rows, far = self.placed, dict.fromkeys(columns, F.lit(None))
+        if self.border_groups is not None:
+            # At most two rows for each slice: its first group and its last.
+            rows = rows.join(F.broadcast(self._from_other_slices(columns)), [_GROUP, _SLICE], "left")
+            far = {name: F.col("_far")[name] for name in columns}
+        near = {name: step.over(step.value, [_GROUP, _SLICE], _POSITION) for name, step in columns.items()}
+        results = {name: step.combine(near[name], far[name]) for name, step in columns.items()}
+        return replace(self, placed=rows.withColumns(results).drop("_far"))
+
+    def _from_other_slices(self, columns: Mapping[str, Running]) -> DataFrame:
+        # The broadcast has one row for each slice.
         on_borders = self.placed.join(F.broadcast(self.border_groups), _GROUP, "left_semi")
         per_slice = on_borders.groupBy(_GROUP, _SLICE).agg(
             *(step.aggregate(step.value).alias(name) for name, step in columns.items())
         )
-        other_slices = F.struct(*(step.over(name, [_GROUP], _SLICE).alias(name) for name, step in columns.items()))
-        carried = per_slice.select(_GROUP, _SLICE, other_slices.alias("_carried"))
-        results = {
-            name: step.combine(step.over(step.value, [_GROUP, _SLICE], _POSITION), F.col("_carried")[name])
-            for name, step in columns.items()
-        }
-        joined = self.placed.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
-        return replace(self, placed=joined.withColumns(results).drop("_carried"))
+        far = (step.over(name, [_GROUP], _SLICE).alias(name) for name, step in columns.items())
+        return per_slice.select(_GROUP, _SLICE, F.struct(*far).alias("_far"))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; running columns that are added later see only these."""

@@ -31,24 +31,23 @@ MASTER_COLUMNS = """
 """.split()
 
 
-def validate(complaints: DataFrame, inspections: DataFrame) -> DataFrame:
+def validate(complaints: DataFrame, inspections: DataFrame, lots: DataFrame | None = None) -> DataFrame:
     """One row per complaint and inspection of the same `unique_key`, with `validation` 1.
 
-    A complaint without any inspection stays once, with `validation` 0.
+    A complaint without any inspection stays once, with `validation` 0. Any `lots` are attached by
+    `bbl`. A complaint gets its lot only through an inspection, so lots are joined to inspections
+    first: that spares the wide complaints one of the two shuffles, and the unvalidated among them
+    never pile up under a null lot key.
     """
-    joined = fan_out_join(complaints, inspections.withColumn("validation", F.lit(1)), "unique_key")
-    return joined.fillna({"validation": 0})
+    matches = inspections if lots is None else fan_out_join(inspections, lots, "bbl")
+    joined = fan_out_join(complaints, matches.withColumn("validation", F.lit(1)), "unique_key", inspections)
+    return joined.withColumn("validation", F.zeroifnull("validation"))
 
 
 def join_master(complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> DataFrame:
-    """Validate complaints and attach the inspected lot; `bbl` becomes that lot's key.
-
-    A complaint gets its lot only through an inspection, so lots are joined to inspections first.
-    That spares the wide complaints one of the two shuffles, and the unvalidated among them never
-    pile up under a null lot key.
-    """
+    """Validate complaints and attach the inspected lot, matched by lot key; `bbl` becomes that key."""
     lots = add_suffix(lots, SHARED_LOT_COLUMNS, LOT_SUFFIX).withColumn("bbl", lot_key("bbl" + LOT_SUFFIX))
-    return validate(complaints, fan_out_join(inspections.withColumn("bbl", lot_key("bbl")), lots, "bbl"))
+    return validate(complaints, inspections.withColumn("bbl", lot_key("bbl")), lots)
 
 
 def _decoded(complaints: DataFrame) -> DataFrame:

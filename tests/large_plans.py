@@ -14,10 +14,11 @@ from hearthlake.session import temporary_settings
 
 @contextmanager
 def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
-    """No table is small, three rows make a key hot, and shuffles keep all their partitions."""
+    """No table is small, three rows make a key hot, shuffles keep all their partitions and batches are tiny."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
     }
     with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, settings):
         patch.setattr(joins, "SMALL_TABLE_BYTES", -1)

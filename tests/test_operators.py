@@ -100,11 +100,13 @@ def test_ranks_and_row_numbers_over_a_whole_table(skewed, as_if_large):
     assert rows_of(ordered.with_row_number(rows, [], [F.desc("id")], "no")) == rows_of(rows.select("*", numbers))
 
 
-def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, batch_rows):
     shuffled = random.Random(3).sample(range(300), 300)
     chain, star = shuffled[:120], shuffled[120:250]
     links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), (chain[1], chain[0])]
-    found = with_component(spark.range(300), "id", spark.createDataFrame(links, "a long, b long"), "component")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = with_component(spark.range(300), "id", spark.createDataFrame(links, "a long, b long"), "component")
     assert dict(rows_of(found)) == brute_force.smallest_reachable(range(300), links)
 
 
