@@ -47,7 +47,9 @@ def heavy_hitters(requests: DataFrame, one_in: int = 1000) -> DataFrame:
     The counting error is zero. Partial counts shrink the heavy addresses most, and what is left to
     shuffle is less than removing repeated rows has already cost, so a sketch would save little.
     """
-    counts = materialize(requests.dropna(subset=ADDRESS).groupBy(*ADDRESS).agg(F.count("*").alias("estimated_requests")))
+    counts = materialize(
+        requests.dropna(subset=ADDRESS).groupBy(*ADDRESS).agg(F.count("*").alias("estimated_requests"))
+    )
     with_total = counts.withColumn("total_requests", counts.agg(F.sum("estimated_requests")).scalar())
     return with_total.where(F.col("estimated_requests") * one_in >= F.col("total_requests"))
 
@@ -62,7 +64,9 @@ def episodes(requests: DataFrame, max_gap_hours: int = 48) -> DataFrame:
     spans = (
         requests.dropna(subset=[*ADDRESS, "created_at"])
         .groupBy(*ADDRESS, span.alias("span"))
-        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("requests"))
+        .agg(
+            F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("requests")
+        )
     )
     in_order = Window.partitionBy(*ADDRESS).orderBy("span")
     continues = F.col("first_at") <= F.lag("last_at").over(in_order) + hours(max_gap_hours)
@@ -70,7 +74,11 @@ def episodes(requests: DataFrame, max_gap_hours: int = 48) -> DataFrame:
         spans.withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("episode_no", F.sum("starts").over(in_order).cast("int"))
         .groupBy(*ADDRESS, "episode_no")
-        .agg(F.min("first_at").alias("started_at"), F.max("last_at").alias("ended_at"), F.sum("requests").alias("requests"))
+        .agg(
+            F.min("first_at").alias("started_at"),
+            F.max("last_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
+        )
     )
 
 
@@ -106,4 +114,6 @@ def link_to_lots(facts: DataFrame, lots: DataFrame, max_edits: int = 2) -> DataF
         .agg(F.min("lot_key").alias("lot_key"), F.sum("lots").alias("tied_lots"))
     )
     closest = first_per_key(per_distance, spelling, ["edit_distance"])
-    return spread_join(unplaced, closest, spelling, "inner").select("unique_key", "lot_key", "edit_distance", "tied_lots")
+    return spread_join(unplaced, closest, spelling, "inner").select(
+        "unique_key", "lot_key", "edit_distance", "tied_lots"
+    )

@@ -21,7 +21,9 @@ from hearthlake.storage.scratch import materialize
 def with_activity(lots: DataFrame, facts: DataFrame) -> DataFrame:
     """Add each lot's `requests`, how many are `resolved` and the `days` those took in all; 0 for a quiet lot."""
     activity = facts.groupBy("lot_key").agg(
-        F.count("*").alias("requests"), F.count("resolution_time").alias("resolved"), F.sum("resolution_time").alias("days")
+        F.count("*").alias("requests"), F.count(
+            "resolution_time"
+        ).alias("resolved"), F.sum("resolution_time").alias("days")
     )
     return lots.join(activity, "lot_key", "left").fillna(0, ["requests", "resolved", "days"])
 
@@ -53,7 +55,9 @@ def worst_lots(facts: DataFrame, lots: DataFrame, top: int = 20) -> DataFrame:
     # Spark applies a limit on a row number before the shuffle too, so each task sends on only its leaders.
     rank = F.row_number().over(Window.partitionBy("borough").orderBy(F.desc("requests"), "lot_key"))
     ranked = lots.join(per_lot, "lot_key").withColumn("lot_rank", rank).where(F.col("lot_rank") <= top)
-    return ranked.select("lot_key", "borough", "lot_rank", "address", "units", "requests", "open_requests", "top_category")
+    return ranked.select(
+        "lot_key", "borough", "lot_rank", "address", "units", "requests", "open_requests", "top_category"
+    )
 
 
 def category_cooccurrence(facts: DataFrame) -> DataFrame:
@@ -92,17 +96,15 @@ def repeat_complaints(facts: DataFrame, within_hours: int = 720) -> DataFrame:
     closing. That takes one sort and no pairs, and a crowded lot's timeline is split among tasks.
     """
     group = ["lot_key", "complaint_category"]
-    placed = materialize(
-        facts.dropna(subset=["lot_key", "created_at"]).select("unique_key", *group, "created_at", "closed_at")
-    )
-    filings = placed.select(*group, F.col("created_at").alias("at"), F.lit(False).alias("is_closing"), "unique_key")
-    closings = (
-        placed.where(F.col("closed_at") >= F.col("created_at"))
-        .groupBy(*group, F.col("closed_at").alias("at"))
-        .agg(F.lit(True).alias("is_closing"), F.min("unique_key").alias("unique_key"))
+    times = F.array("created_at", F.when(F.isnotnull("resolution_time"), F.col("closed_at")))
+    events = (
+        facts.where(F.isnotnull("lot_key"))
+        .select(*group, "unique_key", F.posexplode(times).alias("is_closing", "at"))
+        .withColumn("is_closing", F.col("is_closing").cast("boolean"))
+        .where(F.isnotnull("at"))
     )
-    # At the same instant filings sort first, so a closing has to be strictly earlier to be seen.
-    timeline = OrderedGroups.of(filings.union(closings), group, ["at", "is_closing", "unique_key"])
+    # At one instant filings come first, so that only an earlier closing is seen, and the smallest key comes last.
+    timeline = OrderedGroups.of(events, group, ["at", "is_closing", F.desc("unique_key")])
     closing = F.when(F.col("is_closing"), F.struct("at", "unique_key"))
     gap = F.unix_seconds("at") - F.unix_seconds("previous.at")
     return (
@@ -147,7 +149,9 @@ def priority_zones(inspections: DataFrame, known_lots: DataFrame, as_of: date) -
         .where(F.col("received_at") < midnight(as_of))
     )
     per_lot = open_problems.groupBy("lot_key").agg(
-        F.count("*").alias("problems"), F.count_if("emergency").alias("emergencies"), F.min("received_at").alias("oldest")
+        F.count("*").alias("problems"), F.count_if("emergency").alias(
+            "emergencies"
+        ), F.min("received_at").alias("oldest")
     )
     zones = (
         per_lot.join(known_lots, "lot_key", "left_semi")

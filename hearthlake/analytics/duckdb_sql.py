@@ -67,7 +67,8 @@ SURVIVAL_CURVE = f"""
            CASE WHEN has_closed THEN resolution_time ELSE DATE '2025-07-31' - created_at::DATE END::INTEGER AS days
     FROM facts WHERE created_at < DATE '2025-08-01' AND coalesce(closed_at >= created_at, true)
 ), steps AS (
-    SELECT complaint_category, days_open, count(*) AS at_risk, count(*) FILTER (has_closed AND days = days_open) AS closed
+    SELECT complaint_category, days_open, count(*) AS at_risk,
+           count(*) FILTER (has_closed AND days = days_open) AS closed
     FROM (SELECT DISTINCT complaint_category, days AS days_open FROM watched WHERE has_closed)
     JOIN watched USING (complaint_category)
     WHERE days >= days_open GROUP BY ALL
@@ -174,7 +175,8 @@ REPEAT_COMPLAINTS = f"""
 )
 SELECT unique_key, f.lot_key, f.complaint_category, previous_key, epoch(created_at - c.closed_at)::BIGINT AS gap_seconds
 FROM (FROM facts WHERE lot_key IS NOT NULL AND created_at IS NOT NULL) f
-ASOF JOIN closings c ON f.lot_key = c.lot_key AND f.complaint_category = c.complaint_category AND created_at > c.closed_at
+ASOF JOIN closings c
+    ON f.lot_key = c.lot_key AND f.complaint_category = c.complaint_category AND created_at > c.closed_at
 WHERE gap_seconds <= 720 * 3600
 """
 
@@ -198,7 +200,9 @@ FROM (
     SELECT lot_key[1:6] AS zone, lot_key[1] AS borough_digit, count(*) AS open_problems,
            count(*) FILTER (upper(problem_type) IN ('EMERGENCY', 'IMMEDIATE EMERGENCY')) AS open_emergencies,
            count(DISTINCT lot_key) AS lots_affected, max(DATE '2025-08-01' - received_at::DATE)::INTEGER AS oldest_days
-    FROM (SELECT DISTINCT *, {lot_key("bbl")} AS lot_key, {export_time("received_date")} AS received_at FROM inspections)
+    FROM (
+        SELECT DISTINCT *, {lot_key("bbl")} AS lot_key, {export_time("received_date")} AS received_at FROM inspections
+    )
     WHERE upper(problem_status) = 'OPEN' AND received_at < DATE '2025-08-01'
         AND lot_key IN (SELECT {lot_key("bbl")} FROM lots)
     GROUP BY ALL

@@ -37,7 +37,9 @@ def with_score(rows: DataFrame) -> DataFrame:
 
 def _with_measures(homes: DataFrame, requests: DataFrame, affordable: DataFrame, key: str, site: Column) -> DataFrame:
     """Measures for each row of `homes` with `units` above 0; `site` is the `key` of an affordable row."""
-    record = requests.groupBy(key).agg(F.count("*").alias("requests"), F.avg("resolution_time").alias("mean_resolution_time"))
+    record = requests.groupBy(key).agg(
+        F.count("*").alias("requests"), F.avg("resolution_time").alias("mean_resolution_time")
+    )
     supply = affordable.distinct().groupBy(site.alias(key)).agg(F.sum(whole_number("total_units")).alias("subsidised"))
     units = F.col("units")
     share = F.zeroifnull("subsidised") / units
@@ -60,5 +62,7 @@ def score_zips(requests: DataFrame, lots: DataFrame, affordable: DataFrame) -> D
     """Score and rank every zip that has homes. All its requests count, validated or not; building age doesn't."""
     homes = lots.where(F.isnotnull("zip")).groupBy("zip").agg(F.sum("units").alias("units"))
     measures = _with_measures(homes, requests, affordable, "zip", zip_code("postcode"))
-    scored = with_score(measures.select("zip", "units", "requests_per_unit", "mean_resolution_time", "affordable_share"))
+    scored = with_score(
+        measures.select("zip", "units", "requests_per_unit", "mean_resolution_time", "affordable_share")
+    )
     return with_rank(scored, "score", "zip_rank").withColumn("zip_rank", F.col("zip_rank").cast("int"))

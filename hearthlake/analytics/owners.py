@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.analytics.buildings import with_activity
 from hearthlake.operators.components import with_component
-from hearthlake.operators.joins import with_group_figures
+from hearthlake.operators.joins import spread_join, with_group_figures
 from hearthlake.operators.ordered import with_rank
 from hearthlake.operators.spelling import one_edit_links
 from hearthlake.storage.scratch import materialize
@@ -15,7 +15,8 @@ from hearthlake.storage.scratch import materialize
 
 def portfolios(facts: DataFrame, lots: DataFrame) -> DataFrame:
     """Each owner's lots, homes and complaint record, ranked by requests."""
-    owners = with_activity(lots.where(F.isnotnull("owner_name")), facts).groupBy("owner_name").agg(
+    owned = with_activity(lots.where(F.isnotnull("owner_name")), facts)
+    owners = owned.groupBy("owner_name").agg(
         F.count("*").alias("lot_count"),
         F.sum(F.zeroifnull("units")).alias("units"),
         F.sum("requests").alias("requests"),
@@ -25,9 +26,20 @@ def portfolios(facts: DataFrame, lots: DataFrame) -> DataFrame:
     return with_rank(owners, "requests", "owner_rank")
 
 
+def _grouped_names(lots: DataFrame) -> DataFrame:
+    names = materialize(lots.where(F.isnotnull("owner_name")).groupBy("owner_name").agg(F.count("*").alias("lots")))
+    return with_component(names, "owner_name", one_edit_links(names.select("owner_name")), "group_name")
+
+
 def name_groups(lots: DataFrame) -> DataFrame:
     """Group the owner names that chains of single-character edits connect, under the smallest of them."""
-    names = materialize(lots.where(F.isnotnull("owner_name")).groupBy("owner_name").agg(F.count("*").alias("lots")))
-    grouped = with_component(names, "owner_name", one_edit_links(names.select("owner_name")), "group_name")
-    sized = with_group_figures(grouped, ["group_name"], F.count("*").alias("group_names"), F.sum("lots").alias("group_lots"))
+    sizes = (F.count("*").alias("group_names"), F.sum("lots").alias("group_lots"))
+    sized = with_group_figures(_grouped_names(lots), ["group_name"], *sizes)
     return sized.select("owner_name", "group_name", "group_names", "group_lots")
+
+
+def merge_spellings(lots: DataFrame) -> DataFrame:
+    """The lots with each `owner_name` replaced by the name of its group in `name_groups`."""
+    lots = materialize(lots)
+    renamed = spread_join(lots, _grouped_names(lots), ["owner_name"]).withColumn("owner_name", F.col("group_name"))
+    return renamed.select(*lots.columns)

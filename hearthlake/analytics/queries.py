@@ -112,6 +112,11 @@ def owner_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.name_groups(read_lots(spark, data_dir))
 
 
+def owner_group_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's complaint record once the spellings of their name have been merged."""
+    return owners.portfolios(read_facts(spark, data_dir), owners.merge_spellings(read_lots(spark, data_dir)))
+
+
 def living_index_lots(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """A livability and affordability score for every residential building."""
     lots, affordable = read_lots(spark, data_dir, as_of), read_table(spark, data_dir, "affordable")

@@ -61,11 +61,12 @@ def open_backlog(requests: DataFrame, last_day: date) -> DataFrame:
         .agg(*(F.count_if(F.col("movement") == name).alias(name) for name in ("opened", "closed")))
     )
     first_day = F.col("first_day")
+    every_day = F.when(first_day <= last_day, F.sequence(first_day, F.lit(last_day)))
     calendar = (
         movements.select("borough")
         .distinct()
         .withColumn("first_day", movements.agg(F.min("report_day")).scalar())
-        .select("borough", F.explode(F.when(first_day <= last_day, F.sequence(first_day, F.lit(last_day)))).alias("report_day"))
+        .select("borough", F.explode(every_day).alias("report_day"))
     )
     days = (
         calendar.unionByName(movements.where(F.col("report_day") <= last_day), allowMissingColumns=True)

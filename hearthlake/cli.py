@@ -85,7 +85,9 @@ def _load_drops(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> str:
     """Publish the lake's Silver in the catalog."""
-    return catalog.publish_table(spark, Lake(spark, args.lake).silver_folder, args.database, database_folder=args.database_folder)
+    return catalog.publish_table(
+        spark, Lake(spark, args.lake).silver_folder, args.database, database_folder=args.database_folder
+    )
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -133,7 +135,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, Arguments], object], *required: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        options = commands.add_parser(
+            run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__
+        )
         options.set_defaults(run=run)
         for name in required:
             options.add_argument(f"--{name}", required=True)
@@ -166,7 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     stream.add_argument("--interval", help='such as "5 minutes"; default: stop once all files are read')
     stream.add_argument("--data-dir", help="where lot-enrichment finds lots.parquet; default: the landing folder")
-    command(_query, "data-dir", "output").add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    command(_query, "data-dir", "output").add_argument(
+        "name", choices=named_queries(), metavar="name", help="%(choices)s"
+    )
     return parser
 
 

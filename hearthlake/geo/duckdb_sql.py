@@ -34,7 +34,8 @@ LOAD_NEAR_SITES = f"""
     SELECT site, complaint_category, resolution_time FROM sites a JOIN facts b ON {_NEARBY} WHERE {_DISTANCE} <= 150
 )
 SELECT site.building_id, site.latitude, site.longitude, count(complaint_category) AS requests,
-       count(*) FILTER (complaint_category = 'HEAT_ISSUE') AS heat_requests, avg(resolution_time) AS mean_resolution_time
+       count(*) FILTER (complaint_category = 'HEAT_ISSUE') AS heat_requests,
+       avg(resolution_time) AS mean_resolution_time
 FROM sites LEFT JOIN near USING (site) WHERE sites.latitude IS NOT NULL GROUP BY site
 """
 
@@ -44,7 +45,8 @@ HOT_SPOTS = f"""
     FROM cells a JOIN cells b ON {_TOUCHING} GROUP BY ALL
 )
 SELECT near.*, CASE WHEN s > 0 AND near_cells < n THEN
-       (near_requests - near_cells * m) / (s * sqrt((n * near_cells - near_cells * near_cells) / (n - 1))) END AS z_score
+       (near_requests - near_cells * m) / (s * sqrt((n * near_cells - near_cells * near_cells) / (n - 1)))
+       END AS z_score
 FROM near, (SELECT count(*) AS n, avg(requests) AS m, stddev_pop(requests) AS s FROM cells)
 """
 

@@ -36,7 +36,9 @@ def hot_spots(cells: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("requests"))
     )
-    overall = F.struct(F.count("*").alias("cells"), F.avg("requests").alias("mean"), F.stddev_pop("requests").alias("spread"))
+    overall = F.struct(
+        F.count("*").alias("cells"), F.avg("requests").alias("mean"), F.stddev_pop("requests").alias("spread")
+    )
     n, w = F.col("overall.cells"), F.col("near_cells")
     chance_spread = F.col("overall.spread") * F.sqrt(F.try_divide(n * w - w * w, n - 1))
     z_score = F.try_divide(F.col("near_requests") - w * F.col("overall.mean"), chance_spread)
@@ -51,9 +53,13 @@ def zones(cells: DataFrame, dense_percent: int = 150) -> DataFrame:
     x, y = F.col("cell_x"), F.col("cell_y")
     # The smallest count that is dense, rounded up in whole numbers so that a tie is decided exactly.
     least_dense = F.expr(f"({dense_percent:d} * sum(requests) - 1) div (100 * count(*)) + 1")
-    dense = materialize(cells.where(F.col("requests") >= cells.agg(least_dense).scalar()).withColumn("cell", cell_id(x, y)))
+    dense = materialize(
+        cells.where(F.col("requests") >= cells.agg(least_dense).scalar()).withColumn("cell", cell_id(x, y))
+    )
     ahead = F.array(*(cell_id(x + dx, y + dy) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))))
-    links = dense.select(F.col("cell").alias("from_cell"), F.explode(ahead).alias("cell")).join(dense, "cell", "left_semi")
+    links = dense.select(F.col("cell").alias("from_cell"), F.explode(ahead).alias("cell")).join(
+        dense, "cell", "left_semi"
+    )
     return with_group_figures(
         with_component(dense, "cell", links, "zone"),
         ["zone"],

@@ -74,9 +74,14 @@ def nearest_lot(points: DataFrame, lots: DataFrame, max_metres: float = 100.0) -
 
 
 def load_near_sites(requests: DataFrame, affordable: DataFrame, metres: float = 150.0) -> DataFrame:
-    """The requests within `metres` of each subsidised building. Requests and sites that share a point are merged first."""
+    """The requests within `metres` of each subsidised building.
+
+    Requests that share a point are totalled first, and sites that share one are searched from once.
+    """
     sites = with_point(
-        affordable.where(F.isnotnull("building_id")).select(F.struct("building_id", *POINT).alias("site"), *POINT).distinct()
+        affordable.where(F.isnotnull("building_id"))
+        .select(F.struct("building_id", *POINT).alias("site"), *POINT)
+        .distinct()
     ).dropna(subset=POINT)
     per_point = materialize(
         requests.dropna(subset=POINT)

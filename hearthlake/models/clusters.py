@@ -25,7 +25,11 @@ def _per_category(template: str) -> str:
 def zip_profiles(requests: DataFrame) -> DataFrame:
     """Each zip's `requests` and its `profile`, the share of them in each of the `CATEGORIES`."""
     shares = F.expr(_per_category("count_if(complaint_category = '{name}') / count(*)"))
-    return requests.where(F.isnotnull("zip")).groupBy("zip").agg(F.count("*").alias("requests"), shares.alias("profile"))
+    return (
+        requests.where(F.isnotnull("zip"))
+        .groupBy("zip")
+        .agg(F.count("*").alias("requests"), shares.alias("profile"))
+    )
 
 
 def cluster_zips(requests: DataFrame, clusters: int = 4) -> DataFrame:
@@ -41,4 +45,6 @@ def cluster_zips(requests: DataFrame, clusters: int = 4) -> DataFrame:
     squares = F.zip_with("profile", "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # The broadcast has one row per cluster.
-    return assigned.join(F.broadcast(means), "cluster_no").select("zip", "requests", "cluster_no", distance.alias("distance"))
+    return assigned.join(F.broadcast(means), "cluster_no").select(
+        "zip", "requests", "cluster_no", distance.alias("distance")
+    )

@@ -1,19 +1,35 @@
-"""The steps that the MLlib models share."""
+"""Fit a linear model on `features`, `label` and `weight`, and apply it."""
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Features are not rescaled, so that this penalty holds back rare zips and words more than common ones.
-LINEAR_SETTINGS = {"regParam": 0.001, "standardization": False, "maxIter": 20, "tol": 1e-4}
+from hearthlake.storage.scratch import materialize
 
+# Features are not rescaled, so that the penalty holds back rare words more than common ones.
+_SETTINGS = {"weightCol": "weight", "regParam": 0.001, "standardization": False, "maxIter": 20, "tol": 1e-4}
 
-def with_probability(rows: DataFrame, training: DataFrame, label: str) -> DataFrame:
-    """Add the `probability` that `label` is 1, by logistic regression on `features`; a half without training rows."""
-    if training.isEmpty():
+
+def _fitted(estimator: Estimator, training: DataFrame) -> Model | None:
+    # MLlib reads its input twice before it caches it.
+    examples = materialize(training.select("features", "label", "weight"))
+    return None if examples.isEmpty() else estimator.fit(examples)
+
+
+def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the `probability` of label 1, by logistic regression; a half if there is nothing to learn from."""
+    model = _fitted(LogisticRegression(family="binomial", **_SETTINGS), training)
+    if model is None:
         return rows.withColumn("probability", F.lit(0.5))
-    model = LogisticRegression(labelCol=label, family="binomial", **LINEAR_SETTINGS).fit(training)
     return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+
+
+def with_estimate(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add an `estimate` of the label, by linear regression; 0 if there is nothing to learn from."""
+    model = _fitted(LinearRegression(solver="l-bfgs", predictionCol="estimate", **_SETTINGS), training)
+    return rows.withColumn("estimate", F.lit(0.0)) if model is None else model.transform(rows)

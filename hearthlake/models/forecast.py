@@ -50,13 +50,17 @@ def _seasons(usual: DataFrame, periods: int, smoothing: int) -> DataFrame:
         .groupBy("complaint_category", F.pmod(season, F.lit(periods)).alias("season"))
         .agg((F.sum("total") / (2 * smoothing + 1)).alias("total"))
         .groupBy("complaint_category")
-        .agg(F.map_from_entries(F.collect_list(F.struct(season, "total"))).alias("by_season"), F.sum("total").alias("all_year"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(season, "total"))).alias("by_season"),
+            F.sum("total").alias("all_year"),
+        )
     )
 
 
 def _growth_to_next_year(usual: DataFrame) -> Column:
     """The factor from the mean history year to the forecast year, at the growth between the first and the last."""
-    yearly = F.pow((F.sum(F.element_at("years", -1)) + 1) / (F.sum(F.element_at("years", 1)) + 1), 1 / (HISTORY_YEARS - 1))
+    first, last = (F.sum(F.element_at("years", end)) + 1 for end in (1, -1))
+    yearly = F.pow(last / first, 1 / (HISTORY_YEARS - 1))
     bounded = F.least(F.greatest(yearly, F.lit(GROWTH_RANGE[0])), F.lit(GROWTH_RANGE[1]))
     return usual.agg(F.pow(bounded, (HISTORY_YEARS + 1) / 2)).scalar()
 
@@ -66,7 +70,9 @@ def _forecast(
 ) -> DataFrame:
     """`actual` and `forecast` for each `period` from 0 to `periods` - 1, learnt from the negative periods."""
     counts = materialize(
-        requests.dropna(subset=[place, "created_at"]).groupBy(place, "complaint_category", period.alias("period")).count()
+        requests.dropna(subset=[place, "created_at"])
+        .groupBy(place, "complaint_category", period.alias("period"))
+        .count()
     )
     usual = materialize(_usual_counts(counts, place, periods))
     # A place whose requests all precede the history years is forecast too, as 0.
@@ -78,11 +84,12 @@ def _forecast(
     )
     in_season = F.zeroifnull(F.try_element_at("by_season", "period")) + FLAT_SEASON_REQUESTS / periods
     share = in_season / (F.zeroifnull("all_year") + FLAT_SEASON_REQUESTS)
+    forecast = F.col("level") * share * _growth_to_next_year(usual)
     expected = (
         # The broadcast has one row for each of the 18 categories.
         levels.join(F.broadcast(_seasons(usual, periods, smoothing)), "complaint_category", "left")
         .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))))
-        .select(place, "complaint_category", "period", (F.col("level") * share * _growth_to_next_year(usual)).alias("forecast"))
+        .select(place, "complaint_category", "period", forecast.alias("forecast"))
     )
     return (
         expected.unionByName(counts.where(F.col("period") >= 0), allowMissingColumns=True)
@@ -95,7 +102,8 @@ def _forecast(
 def monthly_by_borough(requests: DataFrame, first_month: date) -> DataFrame:
     """Twelve months from that of `first_month`, for each borough and category that had requests before."""
     group, start = ["borough", "complaint_category"], F.lit(first_month.replace(day=1))
-    months = _forecast(requests, "borough", group, month_number("created_at") - month_number(start), periods=12, smoothing=0)
+    month = month_number("created_at") - month_number(start)
+    months = _forecast(requests, "borough", group, month, periods=12, smoothing=0)
     return months.select(*group, F.add_months(start, "period").alias("month_start"), "actual", "forecast")
 
 

@@ -54,5 +54,6 @@ def predict_heat_risk(facts: DataFrame, lots: DataFrame, year: int) -> DataFrame
         .select("lot_key", "winters_back", "had_heat_request", *inputs, *labels)
     )
     rows = FeatureHasher(inputCols=[*inputs, *labels], outputCol="features", numFeatures=1024).transform(lot_winters)
-    predicted = with_probability(rows.where("winters_back = 0"), rows.where("winters_back > 0"), "had_heat_request")
+    training = rows.where("winters_back > 0").selectExpr("features", "had_heat_request AS label", "1 AS weight")
+    predicted = with_probability(rows.where("winters_back = 0"), training)
     return predicted.select("lot_key", "had_heat_request", "probability")

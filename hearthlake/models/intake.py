@@ -1,7 +1,8 @@
 """Predictions made when a request comes in, from nothing but what the caller has told the desk.
 
-Inputs are hashed into vectors of a fixed size, so the models don't grow with the number of zips or
-words, and values never seen in training need no special care.
+Inputs are hashed into vectors of a fixed size, so the models don't grow with the vocabulary and
+values never seen in training need no special care. Requests with equal inputs are merged into one
+weighted example before the optimiser passes over them.
 """
 
 from __future__ import annotations
@@ -10,13 +11,12 @@ from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.domain import CATEGORIES, OTHER_CATEGORY
 from hearthlake.functions.measures import midnight
-from hearthlake.models.fitting import LINEAR_SETTINGS, with_probability
+from hearthlake.models.fitting import with_estimate, with_probability
 from hearthlake.storage.scratch import materialize
 
 # The export columns that these models need beside the cleaned ones.
@@ -25,41 +25,36 @@ HASHED_FEATURES = 1 << 14
 # No tenant is told more than ten years.
 LONGEST_PREDICTION_DAYS = 3650.0
 
+_INPUTS = ("complaint_category", "borough", *INTAKE_COLUMNS)
+
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _intake_terms() -> Column:
-    """The descriptor's words and a `name=value` term for each other input."""
-    agency, channel = (F.upper(F.trim(name)) for name in ("agency", "open_data_channel_type"))
-    inputs = {
-        "agency": [agency],
-        "channel": [agency, channel],
-        "category": ["complaint_category"],
-        "borough": ["borough"],
-        "zip": ["zip"],
-        "month": [F.month("created_at")],
-        "weekday": [F.weekday("created_at")],
-    }
-    named = (F.concat_ws("=", F.lit(f"<{name}>"), *values) for name, values in inputs.items())
-    return F.array_union(F.array(*named), _words("descriptor"))
-
-
 def _with_features(rows: DataFrame, terms: Column) -> DataFrame:
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     return hasher.transform(rows.withColumn("terms", terms))
 
 
+def _with_intake_features(rows: DataFrame) -> DataFrame:
+    """A term for each word of the descriptor, for each other input, and for the channel within the agency."""
+    crossed = [*([name] for name in _INPUTS if name != "descriptor"), ["agency", "open_data_channel_type"]]
+    named = (F.concat_ws("=", F.lit(f"<{' '.join(names)}>"), *names) for names in crossed)
+    return _with_features(rows, F.array_union(F.array(*named), _words("descriptor")))
+
+
 def _at_intake(requests: DataFrame, *outcomes: str) -> DataFrame:
-    known = ("unique_key", "created_at", "complaint_category", "borough", "zip", *INTAKE_COLUMNS)
-    return _with_features(materialize(requests.select(*known, *outcomes)), _intake_terms())
+    tidied = requests.withColumns({name: F.upper(F.trim(name)) for name in INTAKE_COLUMNS})
+    return materialize(tidied.select("unique_key", "created_at", *_INPUTS, *outcomes))
 
 
 def predict_validation(facts: DataFrame, cutoff: date) -> DataFrame:
     """The chance that the housing agency takes up each request created from `cutoff` on."""
     rows, is_earlier = _at_intake(facts, "validation"), F.col("created_at") < midnight(cutoff)
-    predicted = with_probability(rows.where(~is_earlier), rows.where(is_earlier), "validation")
+    examples = rows.where(is_earlier).groupBy(*_INPUTS, F.col("validation").alias("label"))
+    training = _with_intake_features(examples.agg(F.count("*").alias("weight")))
+    predicted = with_probability(_with_intake_features(rows.where(~is_earlier)), training)
     return predicted.select("unique_key", "validation", "probability")
 
 
@@ -70,14 +65,14 @@ def predict_resolution_days(requests: DataFrame, cutoff: date) -> DataFrame:
     what a tenant wants to know, and not the mean that a few forgotten files drag up.
     """
     rows = _at_intake(requests, "closed_at", "resolution_time")
-    training = rows.where(F.isnotnull("resolution_time") & (F.col("closed_at") < midnight(cutoff)))
+    examples = (
+        rows.where(F.isnotnull("resolution_time") & (F.col("closed_at") < midnight(cutoff)))
+        .groupBy(*_INPUTS)
+        .agg(F.avg(F.log1p("resolution_time")).alias("label"), F.count("*").alias("weight"))
+    )
     later = rows.where(F.col("created_at") >= midnight(cutoff))
-    if training.isEmpty():
-        predicted = later.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(solver="l-bfgs", **LINEAR_SETTINGS)
-        predicted = regression.fit(training.withColumn("label", F.log1p("resolution_time"))).transform(later)
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
+    predicted = with_estimate(_with_intake_features(later), _with_intake_features(examples))
+    days = F.least(F.greatest(F.expm1("estimate"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
     return predicted.select("unique_key", "resolution_time", days.alias("predicted_days"))
 
 

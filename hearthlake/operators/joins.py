@@ -9,13 +9,13 @@ which task handles a row; the result is always that of the plain join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthlake.session import shuffle_width
+from hearthlake.session import run_together, shuffle_width
 from hearthlake.storage.scratch import materialize
 
 # A table under this stored size can't overload a task whatever its keys, and is safe to broadcast.
@@ -85,9 +85,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: Data
     Where `right` is costly to compute, `right_source` names a cheaper table with the same keys in
     which to look for its hot ones.
     """
-    hot_left = hot_keys(left, [key])
-    hot_right = [row for row in hot_keys(right if right_source is None else right_source, [key]) if row[key] is not None]
     right = right.where(F.isnotnull(key))
+    probed = (left, right if right_source is None else right_source.where(F.isnotnull(key)))
+    hot_left, hot_right = run_together(left.sparkSession, [partial(hot_keys, side, [key]) for side in probed])
     if not hot_right:
         return spread_join(left, right, [key], hot=hot_left)
     salts = ["_right_salt"]

@@ -128,13 +128,14 @@ def load_days(
         if row_limit is not None:
             records = cap_daily_rows(records, feed, row_limit).select(*records.columns)
             found = {day: min(count, row_limit) for day, count in found.items()}
+        empty_days = [day for day in days if not found.get(day)]
         nothing = records.drop("data_date").where(F.lit(False))
         run_together(
             spark,
             [
                 partial(replace_slices, records, f"{bronze}/{feed.name}", "data_date"),
                 partial(replace_table, bad_pages_in(wanted).hint("rebalance"), bad_folder),
-                *(partial(replace_table, nothing, _day_folder(bronze, feed, day)) for day in days if not found.get(day)),
+                *(partial(replace_table, nothing, _day_folder(bronze, feed, day)) for day in empty_days),
             ],
         )
     if bad_count:
@@ -210,6 +211,8 @@ def coverage(spark: SparkSession, bronze: str, first_run: date, last_run: date)
 def land_deliveries(deliveries: DataFrame, feed: Feed, bronze: str) -> None:
     """Store a feed that arrives as single typed deliveries, one slice for each day of fetching."""
     rows = deliveries.select(
-        *feed.fields, "delivery_id", F.lit(1).alias("record_no"), "fetched_at", F.to_date("fetched_at").alias("data_date")
+        *feed.fields, "delivery_id", F.lit(1).alias("record_no"), "fetched_at", F.to_date(
+            "fetched_at"
+        ).alias("data_date")
     )
     replace_slices(rows, f"{bronze}/{feed.name}", "data_date")

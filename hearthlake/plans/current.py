@@ -55,27 +55,32 @@ def fetch_periods(count: int, *feeds: DataFrame) -> list[tuple[date, date]]:
     return [(start, min(last, start + timedelta(days=length - 1))) for start in starts]
 
 
+def _winning_versions(versions: DataFrame) -> DataFrame:
+    whole_row = F.struct(*versions.drop("unique_key", "in_export").columns)
+    winners = versions.groupBy("unique_key").agg(
+        F.max_by(whole_row, F.struct(*_VERSION_ORDER)).alias("winner"), F.max("in_export").alias("in_export")
+    )
+    return winners.select("unique_key", "winner.*", "in_export")
+
+
 class CurrentComplaints:
-    """The newest known version of every request, stored in `folder`."""
+    """The newest known version of every request, stored in `folder`.
+
+    A merge costs as much as its batch, not as the table: it commits the batch's winners, and these
+    are set against the older rows when the table is read or folded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, ["unique_key"])
+        self._table = KeyedTable(spark, folder, ["unique_key"], resolve=_winning_versions)
 
     def start_from(self, complaints: DataFrame) -> None:
-        """Store the export as the initial table, unless that has been done."""
+        """Store the export as the initial table, unless a table is stored already."""
         rows = _export_versions(complaints).dropDuplicates(["unique_key"])
         self._table.upsert(rows.withColumn("in_export", F.lit(True)), batch_no=0)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge one batch of the complaint feed. If this stops midway the table stays as it was."""
-        incoming = materialize(_versions(deliveries, feed_time).withColumn("in_export", F.lit(False)))
-        version = F.struct(*incoming.drop("unique_key", "in_export").columns)
-        winners = (
-            incoming.unionByName(self._table.rows_for(incoming))
-            .groupBy("unique_key")
-            .agg(F.max_by(version, F.struct(*_VERSION_ORDER)).alias("winner"), F.max("in_export").alias("in_export"))
-        )
-        self._table.upsert(winners.select("unique_key", "winner.*", "in_export"))
+        self._table.upsert(_winning_versions(_versions(deliveries, feed_time).withColumn("in_export", F.lit(False))))
 
     def read(self) -> DataFrame:
         """The table, with each request's `outcome` against the export: inserted, updated or kept."""

@@ -84,8 +84,9 @@ LEFT JOIN (SELECT nullif(COLUMNS('.*'), '') AS "\\0" FROM inspections) i ON c.un
 LEFT JOIN (SELECT nullif(COLUMNS('.*'), '') AS "\\0" FROM lots) l ON {lot_key("i.bbl")} = {lot_key("l.bbl")}
 """
 
-_MEASURED = f"""
-SELECT * REPLACE ({whole_number("yearbuilt")} AS yearbuilt), upper(borough) AS upper_borough,
+MEASURED = f"""
+SELECT * REPLACE ({whole_number("yearbuilt")} AS yearbuilt), yearbuilt AS written_year,
+       upper(borough) AS upper_borough,
        {resolution_days("created_date_stand", "closed_date_stand")} AS resolution_time,
        {building_age(whole_number("master.yearbuilt"))} AS building_age
 FROM ({MASTER}) master
@@ -106,26 +107,26 @@ GROUP BY borough
 
 AVG_RESOLUTION = f"""
 SELECT upper_borough AS borough, count(*) AS resolved_rows, avg(resolution_time) AS avg_resolution_time
-FROM ({_MEASURED}) WHERE resolution_time IS NOT NULL GROUP BY upper_borough
+FROM ({MEASURED}) WHERE resolution_time IS NOT NULL GROUP BY upper_borough
 """
 
 AVG_BUILDING_AGE = f"""
 SELECT upper_borough AS borough, count(building_age) AS rows_with_age, avg(building_age) AS avg_building_age
-FROM ({_MEASURED}) GROUP BY upper_borough
+FROM ({MEASURED}) GROUP BY upper_borough
 """
 
 TOP_CATEGORIES = f"""
 SELECT upper_borough AS borough, complaint_category, count(*) AS row_count,
        row_number() OVER (PARTITION BY upper_borough ORDER BY row_count DESC, complaint_category)::INTEGER
            AS category_rank
-FROM ({_MEASURED}) GROUP BY upper_borough, complaint_category
+FROM ({MEASURED}) GROUP BY upper_borough, complaint_category
 QUALIFY category_rank <= 5
 """
 
 SILVER = f"""
 WITH supplied AS (
     SELECT m.* REPLACE (m.upper_borough AS borough), v.* EXCLUDE (borough), a.* EXCLUDE (borough)
-    FROM ({_MEASURED}) m
+    FROM ({MEASURED}) m
     LEFT JOIN ({BOROUGH_VOLUME}) v ON m.borough = v.borough
     LEFT JOIN ({AFFORDABLE_SUPPLY}) a ON m.upper_borough = upper(a.borough)
 ), means AS (
@@ -342,3 +343,13 @@ SELECT unique_key, (row_number() OVER in_order)::INTEGER AS version_no, status,
        lead(valid_from) OVER in_order AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW in_order AS (PARTITION BY unique_key ORDER BY valid_from)
 """
+
+STATUS_TRANSITIONS = f"""
+SELECT from_status, to_status, count(*) AS changes,
+       avg((epoch_us(valid_to) - epoch_us(valid_from)) / 3.6e9) AS mean_hours
+FROM (
+    SELECT *, status AS from_status, lead(status) OVER (PARTITION BY unique_key ORDER BY version_no) AS to_status
+    FROM ({STATUS_HISTORY})
+)
+WHERE NOT is_current GROUP BY ALL
+"""

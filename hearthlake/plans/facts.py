@@ -26,7 +26,9 @@ from hearthlake.operators.joins import hot_keys
 from hearthlake.operators.picking import first_per_key
 
 POINT = ["latitude", "longitude"]
-REQUEST_COLUMNS = ["unique_key", "created_at", "closed_at", "resolution_time", "complaint_category", "borough", "zip", "address", *POINT]
+REQUEST_COLUMNS = """
+    unique_key created_at closed_at resolution_time complaint_category borough zip address latitude longitude
+""".split()
 LOT_ATTRIBUTES = ["borough", "zip", "address", "owner_name", "landuse_category", "units", "yearbuilt", *POINT]
 
 
@@ -65,7 +67,9 @@ def complaint_facts(complaints: DataFrame, inspections: DataFrame, *raw_columns:
 
     Both sides are reduced to one row per key first, and the join reuses those two shuffles.
     """
-    inspected = inspections.groupBy("unique_key").agg(F.lit(1).alias("validation"), F.min(lot_key("bbl")).alias("lot_key"))
+    inspected = inspections.groupBy("unique_key").agg(
+        F.lit(1).alias("validation"), F.min(lot_key("bbl")).alias("lot_key")
+    )
     return requests(complaints, *raw_columns).join(inspected, "unique_key", "left").fillna({"validation": 0})
 
 

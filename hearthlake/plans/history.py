@@ -14,9 +14,11 @@ def status_history(complaint_feed: DataFrame) -> DataFrame:
 
     Of versions with the same update time the last delivered counts. A null status is a status too.
     """
+    # Wrapped, so that a null status can be told from no earlier version.
+    state = F.struct(F.upper("status").alias("status"))
     versions = (
         complaint_feed.groupBy("unique_key", feed_time("resolution_action_updated_date").alias("valid_from"))
-        .agg(F.max_by(F.struct(F.upper("status").alias("status")), F.struct("fetched_at", "delivery_id")).alias("state"))
+        .agg(F.max_by(state, F.struct("fetched_at", "delivery_id")).alias("state"))
         .where(F.isnotnull("valid_from"))
     )
     periods = (
@@ -38,3 +40,12 @@ def status_history(complaint_feed: DataFrame) -> DataFrame:
 def status_at(history: DataFrame, moment: Column) -> DataFrame:
     """Each request's period that was in force at `moment`; none for a request not yet known then."""
     return history.where((F.col("valid_from") <= moment) & (F.col("is_current") | (F.col("valid_to") > moment)))
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often requests pass from one status to another, reopenings included, and the mean hours before they do."""
+    hours = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / 3.6e9
+    ended = history.select("unique_key", "version_no", F.col("status").alias("from_status"), hours.alias("hours"))
+    following = history.selectExpr("unique_key", "version_no - 1 AS version_no", "status AS to_status")
+    changes = ended.join(following, ["unique_key", "version_no"]).groupBy("from_status", "to_status")
+    return changes.agg(F.count("*").alias("changes"), F.avg("hours").alias("mean_hours"))

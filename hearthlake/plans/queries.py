@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from hearthlake.domain import EXPORT_DATE, EXPORT_FIRST_DAY
 from hearthlake.functions.codes import validation_category
 from hearthlake.functions.parsing import feed_day
-from hearthlake.plans import boroughs, bronze, dashboards, facts, master
+from hearthlake.plans import boroughs, bronze, dashboards, facts, history, master
 from hearthlake.plans.current import BoroughProfile, CurrentComplaints, fetch_periods, fetched_between
 from hearthlake.plans.drops import load_drops
 from hearthlake.plans.gold import build_corrected_gold, build_gold
-from hearthlake.plans.history import status_history
 from hearthlake.plans.inputs import standardize, standardize_exports
 from hearthlake.plans.refresh import Lake, refresh_lake
 from hearthlake.plans.silver import build_silver, write_silver
@@ -241,7 +240,13 @@ def lot_dimension(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE)
 
 def complaint_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each request's status periods from the feed's versions, and read them back."""
-    return replace_table(status_history(read_table(spark, data_dir, "complaint_feed")), new_folder(spark, "history"))
+    periods = history.status_history(read_table(spark, data_dir, "complaint_feed"))
+    return replace_table(periods, new_folder(spark, "history"))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where requests wait and how often they are reopened, from the stored status history."""
+    return history.status_transitions(complaint_status_history(spark, data_dir))
 
 
 def complaints_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

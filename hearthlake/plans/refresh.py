@@ -67,8 +67,9 @@ class Lake:
 
     def control_totals(self) -> DataFrame:
         """Counts and sums per layer and borough, to reconcile the layers with each other and with a rerun."""
-        silver, gold = self.silver().withColumn("layer", F.lit("silver")), self.gold().withColumn("layer", F.lit("gold"))
-        return silver.unionByName(gold, allowMissingColumns=True).groupBy("layer", "borough").agg(
+        silver = self.silver().withColumn("layer", F.lit("silver"))
+        layers = silver.unionByName(self.gold().withColumn("layer", F.lit("gold")), allowMissingColumns=True)
+        return layers.groupBy("layer", "borough").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("unique_key").alias("requests"),
             F.sum("validation").alias("validated_rows"),

@@ -1,7 +1,15 @@
 """This package's queries restated in DuckDB SQL, as a second opinion for the tests."""
 
-from hearthlake.functions.duckdb_sql import clean_borough, coordinate, expand_borough, export_time, feed_time, lot_key
-from hearthlake.plans.duckdb_sql import MASTER, SILVER, VALIDATED_COMPLAINTS
+from hearthlake.functions.duckdb_sql import (
+    clean_borough,
+    coordinate,
+    expand_borough,
+    export_time,
+    feed_time,
+    lot_key,
+    normalized_category,
+)
+from hearthlake.plans.duckdb_sql import MASTER, MEASURED, SILVER, VALIDATED_COMPLAINTS
 from hearthlake.sources.duckdb_sql import GOOD_PAGES, PAGE_RECORDS
 from hearthlake.sources.schemas import EXPORT_COLUMNS
 
@@ -40,7 +48,8 @@ UNION SELECT unique_key, 'bad_closed' FROM read WHERE closed_date <> '' AND clos
 UNION SELECT unique_key, 'closed_before_created' FROM read WHERE closed_at < created_at
 UNION SELECT unique_key, 'no_point' FROM read WHERE {coordinate("latitude")} IS NULL
 UNION SELECT unique_key, 'unknown_borough' FROM read
-      WHERE coalesce({clean_borough("borough")}, '') NOT IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND')
+      WHERE coalesce({clean_borough("borough")}, '')
+          NOT IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND')
 """
 
 
@@ -76,6 +85,26 @@ GROUP BY unique_key
 HAVING borough_conflict OR closed_but_open OR open_but_closed
 """
 
+CORRECTION_IMPACT = f"""
+WITH measured AS ({MEASURED}), corrected AS (
+    SELECT * REPLACE (
+        {normalized_category("complaint_type")} AS complaint_category,
+        CASE WHEN yearbuilt BETWEEN 1600 AND 2025 THEN building_age END AS building_age
+    )
+    FROM measured
+    QUALIFY row_number() OVER (
+        PARTITION BY unique_key
+        ORDER BY bbl, tax_block, tax_lot, landuse, bldgclass, ownertype, ownername, lotarea, bldgarea, resarea,
+                 comarea, unitsres, unitstotal, numfloors, written_year
+    ) = 1
+)
+SELECT {clean_borough("borough")} AS borough, basis, count(*) AS row_count,
+       count(*) FILTER (complaint_category = 'OTHER') AS uncategorized_rows, avg(validation) AS validation_rate,
+       avg(resolution_time) AS avg_resolution_time, avg(building_age) AS avg_building_age
+FROM (SELECT 'published' AS basis, * FROM measured UNION ALL SELECT 'corrected', * FROM corrected)
+GROUP BY 1, 2
+"""
+
 PAGE_VERDICTS = rf"""
 SELECT page_id, feed,
        CASE WHEN http_status <> 200 THEN 'http_error'

@@ -79,11 +79,15 @@ def lag_coverage(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
     def lags(feed: Feed, rows: DataFrame) -> DataFrame:
         arrival = ["fetched_at", "delivery_id"]
-        lagged = rows.select(feed.key_field, *arrival, F.datediff("fetched_at", feed_day(feed.date_field)).alias("lag_days"))
+        lagged = rows.select(
+            feed.key_field, *arrival, F.datediff("fetched_at", feed_day(feed.date_field)).alias("lag_days")
+        )
         return (
             first_per_key(lagged, [feed.key_field], arrival)
             .where(F.isnotnull("lag_days"))
-            .select(F.lit(feed.name).alias("feed"), "lag_days", (F.col("lag_days") <= feed.lag_days).alias("within_lag"))
+            .select(
+                F.lit(feed.name).alias("feed"), "lag_days", (F.col("lag_days") <= feed.lag_days).alias("within_lag")
+            )
         )
 
     counts = (

@@ -61,7 +61,8 @@ def borough_spellings(exports: Exports) -> DataFrame:
 def _final_name(dataset: Column, raw_name: Column) -> Column:
     by_rule = (F.when(dataset == name, rule(raw_name)) for name, rule in HEADER_RULES.items())
     name = F.coalesce(*by_rule, names.lower_case(raw_name))
-    return F.when((dataset == "lots") & name.isin(*SHARED_LOT_COLUMNS), F.concat(name, F.lit(LOT_SUFFIX))).otherwise(name)
+    would_clash = (dataset == "lots") & name.isin(*SHARED_LOT_COLUMNS)
+    return F.when(would_clash, F.concat(name, F.lit(LOT_SUFFIX))).otherwise(name)
 
 
 def header_mappings(drops: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def with_reasons(complaints: DataFrame) -> DataFrame:
         "no_point": ~in_region(decimal_number("latitude"), decimal_number("longitude")).eqNullSafe(True),
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    timed = complaints.withColumns({"_created_at": export_time("created_date"), "_closed_at": export_time("closed_date")})
+    timed = complaints.withColumns(
+        {"_created_at": export_time("created_date"), "_closed_at": export_time("closed_date")}
+    )
     return timed.select(*complaints.columns, reasons.alias("reasons"))
 
 

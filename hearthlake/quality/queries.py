@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlake.domain import EXPORT_DATE
+from hearthlake.plans.corrections import Corrections
+from hearthlake.plans.inputs import standardize_exports
 from hearthlake.quality import feed_health, profiles, reconciliation
 from hearthlake.quality.quarantine import screen_complaints
 from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS
@@ -48,6 +53,12 @@ def agency_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.agency_disagreements(*read_tables(spark, data_dir, "complaints", "inspections"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """How far each borough's figures would move if the main job ran with all corrections."""
+    exports = standardize_exports(export_tables(spark, data_dir))
+    return reconciliation.correction_impact(exports, Corrections.all(), as_of)
+
+
 def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every fetched response; the unusable ones are quarantined with their bodies."""
     return feed_health.audit_pages(read_table(spark, data_dir, "feed_pages"), new_folder(spark, "bad-pages"))

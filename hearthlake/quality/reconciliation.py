@@ -1,14 +1,20 @@
-"""Compare the exports with each other."""
+"""Compare the exports with each other, and show what their faults do to the main job's figures."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.domain import OTHER_CATEGORY
 from hearthlake.functions.codes import clean_borough, expand_borough
 from hearthlake.functions.parsing import lot_key
 from hearthlake.operators.joins import attach_summary, hot_keys, spread_join
+from hearthlake.plans.boroughs import with_measures
+from hearthlake.plans.corrections import Corrections
 from hearthlake.plans.facts import lot_keys
+from hearthlake.plans.master import build_master
 from hearthlake.sources.exports import Exports
 
 
@@ -27,7 +33,9 @@ def join_fanout(exports: Exports) -> DataFrame:
     The counts are multiplied out from per-key totals, so the audit never builds the fan-out it measures.
     """
     lots = exports.lots.groupBy(lot_key(_filled("bbl")).alias("lot_key")).agg(F.count("*").alias("lot_rows"))
-    problems = exports.inspections.select(_filled("unique_key").alias("unique_key"), lot_key(_filled("bbl")).alias("lot_key"))
+    problems = exports.inspections.select(
+        _filled("unique_key").alias("unique_key"), lot_key(_filled("bbl")).alias("lot_key")
+    )
     matches = (
         spread_join(problems, lots, ["lot_key"])
         .groupBy("unique_key")
@@ -87,3 +95,21 @@ def agency_disagreements(complaints: DataFrame, inspections: DataFrame) -> DataF
     }
     compared = desk.join(agency, "unique_key").withColumns(flags).fillna(False)
     return compared.where(F.greatest(*flags)).select("unique_key", "problems", "open_problems", *flags)
+
+
+def correction_impact(exports: Exports, corrections: Corrections, as_of: date) -> DataFrame:
+    """Each clean borough's figures from standardised exports at face value, and again with `corrections` made."""
+
+    def rows(basis: str, inputs: Exports) -> DataFrame:
+        measured = with_measures(build_master(inputs.complaints, inputs.inspections, inputs.lots), as_of)
+        measures = ("complaint_category", "validation", "resolution_time", "building_age")
+        return measured.select(clean_borough("borough").alias("borough"), F.lit(basis).alias("basis"), *measures)
+
+    both = rows("published", exports).union(rows("corrected", corrections.apply(exports, as_of)))
+    return both.groupBy("borough", "basis").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("complaint_category") == OTHER_CATEGORY).alias("uncategorized_rows"),
+        F.avg("validation").alias("validation_rate"),
+        F.avg("resolution_time").alias("avg_resolution_time"),
+        F.avg("building_age").alias("avg_building_age"),
+    )

@@ -10,7 +10,16 @@ from hearthlake.sources.feeds import scan_records
 from hearthlake.sources.schemas import REQUIRED_COLUMNS
 from hearthlake.sources.tables import read_table
 
-SCANNED_FIELDS = ("unique_key", "problem_id", "agency", "complaint_type", "descriptor", "incident_zip", "borough", "bbl")
+SCANNED_FIELDS = (
+    "unique_key",
+    "problem_id",
+    "agency",
+    "complaint_type",
+    "descriptor",
+    "incident_zip",
+    "borough",
+    "bbl",
+)
 
 
 def scan_csv_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def require_apart(spark: SparkSession, output: str, others: Iterable[str]) -> None:
-    """Refuse an output folder that is, holds or lies in one of `others`, since replacing either would harm the other."""
+    """Refuse an output folder that is, holds or lies in one of `others`: replacing one would harm the other."""
 
     def qualified(path: str) -> str:
         file_system, hadoop_path = locate(spark, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlake.operators.joins import is_small
 from hearthlake.operators.picking import latest_per_key
 from hearthlake.storage import files
 
@@ -26,6 +27,7 @@ class Commit:
     progress: dict[str, Any]
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """One row per key, stored as a base folder plus one folder of changed rows per batch.
 
@@ -34,13 +36,16 @@ class KeyedTable:
     table readable, and a batch that is sent again after its commit is ignored. Once `max_changes`
     change folders have piled up, the next batch folds them into a new base. Folders that the last
     commit doesn't list serve only readers that are still running and can be expired after them.
+
+    A key's row from a later batch replaces the earlier one, unless `resolve` is given: it then
+    reduces all of a key's rows to one, and must give the same answer in any order and grouping.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 32) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.keys = list(keys)
-        self.max_changes = max_changes
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+    max_changes: int = 32
 
     def last_commit(self) -> Commit | None:
         """The newest commit, or None while nothing is stored."""
@@ -55,13 +60,11 @@ class KeyedTable:
         return self._merged(commit.folders, StructType.fromJson(commit.schema))
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `changes`."""
+        """The stored rows that share a key with `changes`, which hold each key at most once."""
         return self._matching(self.read(), changes, "left_semi")
 
-    def upsert(
-        self, rows: DataFrame, batch_no: int | None = None, progress: dict[str, Any] | None = None
-    ) -> None:
-        """Insert or replace `rows`, which hold each key at most once.
+    def upsert(self, rows: DataFrame, batch_no: int | None = None, progress: dict[str, Any] | None = None) -> None:
+        """Merge in `rows`, which hold each key at most once.
 
         Pass `batch_no` when the caller numbers its batches and may repeat one. `progress` is stored
         in the same step as the rows, so the two can never disagree.
@@ -84,13 +87,20 @@ class KeyedTable:
         return name
 
     def _merged(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Only the changes are grouped by key; the base just loses the keys that they replace."""
-        base, *changes = (self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders)
-        if not changes:
+        base, *batches = (self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders)
+        if not batches:
             return base
-        numbered = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
-        changed = latest_per_key(reduce(DataFrame.union, numbered), self.keys, ["_age"]).drop("_age")
-        return self._matching(base, changed, "left_anti").unionByName(changed)
+        changes = reduce(DataFrame.union, (rows.withColumn("_batch", F.lit(no)) for no, rows in enumerate(batches)))
+        if self.resolve is None:
+            newest = latest_per_key(changes, self.keys, ["_batch"]).drop("_batch")
+            return self._matching(base, newest, "left_anti").unionByName(newest)
+        changes = changes.drop("_batch")
+        changed_keys = changes.select(*self.keys)
+        if not is_small(changed_keys):
+            return self.resolve(base.union(changes))
+        # So few keys can be broadcast, which spares the rest of the base the shuffle.
+        untouched, touched = (self._matching(base, F.broadcast(changed_keys), how) for how in ("anti", "semi"))
+        return untouched.unionByName(self.resolve(touched.union(changes)))
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         # Structs compare nulls as equal, so a null is a key value like any other.

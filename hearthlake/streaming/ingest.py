@@ -46,7 +46,9 @@ class BronzeIngest(StreamingJob):
     def read(self) -> DataFrame:
         """The records in each slice and the number of pages that they came from."""
         origins = (
-            bronze.read_bronze(self.spark, self.folder, feed).select(F.lit(feed.name).alias("feed"), "data_date", "delivery_id")
+            bronze.read_bronze(self.spark, self.folder, feed).select(
+                F.lit(feed.name).alias("feed"), "data_date", "delivery_id"
+            )
             for feed in FEEDS
         )
         slices = reduce(DataFrame.union, origins).groupBy("feed", "data_date")
@@ -65,11 +67,15 @@ class LotEnrichment(StreamingJob):
         """
         self._buildings = materialize(
             lot_dimension(lots, as_of).select(
-                "lot_key", "owner_name", "landuse_category", "units", building_age("yearbuilt", as_of).alias("building_age")
+                "lot_key", "owner_name", "landuse_category", "units", building_age(
+                    "yearbuilt", as_of
+                ).alias("building_age")
             )
         )
         states = self._arrivals(inspection_landing, schemas.INSPECTION_FEED).select(
-            "problem_id", "problem_status", feed_time("problem_status_date").alias("status_at"), lot_key("bbl").alias("lot_key")
+            "problem_id", "problem_status", feed_time(
+                "problem_status_date"
+            ).alias("status_at"), lot_key("bbl").alias("lot_key")
         )
         return self._start(states.dropDuplicates())
 

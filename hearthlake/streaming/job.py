@@ -12,7 +12,9 @@ from hearthlake.session import temporary_settings, use_utc
 from hearthlake.storage.keyed_table import Commit, KeyedTable
 
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Each batch saves only what it changed, not the files that hold it.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the store would cost a read for every write.
@@ -26,7 +28,8 @@ class Pace:
 
     files_per_batch: the most files of one folder that a batch reads.
     interval: how often to look for more, such as "5 minutes"; None stops once all have been read.
-    state_partitions: how many tasks share the state; fixed by the first start. Default: the session's shuffle partitions.
+    state_partitions: how many tasks share the state, if not the session's shuffle partitions.
+        The first start fixes it.
     """
 
     files_per_batch: int = 1000

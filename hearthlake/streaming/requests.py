@@ -76,7 +76,9 @@ class Validation(LiveTable):
     def start(self, complaint_landing: str, inspection_landing: str) -> StreamingQuery:
         """Follow both feeds."""
         complaints = self._arrivals(complaint_landing, schemas.COMPLAINT_FEED).select("unique_key", "fetched_at")
-        problems = self._arrivals(inspection_landing, schemas.INSPECTION_FEED).dropna(subset=["unique_key", "problem_id"])
+        problems = self._arrivals(inspection_landing, schemas.INSPECTION_FEED).dropna(
+            subset=["unique_key", "problem_id"]
+        )
         sightings = problems.select("unique_key", "fetched_at", "problem_id", lot_key("bbl").alias("lot_key"))
         return self._start(complaints.unionByName(sightings, allowMissingColumns=True))
 

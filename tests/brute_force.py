@@ -33,7 +33,8 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
 def csv_file(content: str) -> tuple[list[str], list[list[str]]]:
     """A file's header and records, by Python's own CSV reader."""
     csv.field_size_limit(1 << 30)
-    header, *records = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row] or [[]]
+    rows = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    header, *records = [row for row in rows if row] or [[]]
     return header, records
 
 
@@ -41,7 +42,9 @@ def outline(wkt: str | None) -> list | None:
     """The polygons of a readable MULTIPOLYGON, with exact coordinates."""
     nested = (wkt or "").removeprefix("MULTIPOLYGON").replace("(", "[").replace(")", "]")
     try:
-        polygons = json.loads(re.sub(r"([-\d.]+) ([-\d.]+)", r"[\1,\2]", nested), parse_float=Fraction, parse_int=Fraction)
+        polygons = json.loads(
+            re.sub(r"([-\d.]+) ([-\d.]+)", r"[\1,\2]", nested), parse_float=Fraction, parse_int=Fraction
+        )
     except ValueError:
         return None
     return polygons if all(len(ring) >= 4 and ring[0] == ring[-1] for rings in polygons for ring in rings) else None

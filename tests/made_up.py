@@ -74,13 +74,28 @@ class AwkwardData:
         return self.any_of("7", str(self.random.randrange(400)), str(self.random.randrange(40)))
 
     def borough(self) -> str | None:
-        return self.pick(self.any_of("BRONX", "QUEENS", "BK"), "bk", " bk ", "Bronx", "\tBRONX", "", "SI", "Unknown", "éa")
+        return self.pick(
+            self.any_of("BRONX", "QUEENS", "BK"), "bk", " bk ", "Bronx", "\tBRONX", "", "SI", "Unknown", "éa"
+        )
 
     def zip(self) -> str | None:
-        return self.pick(self.any_of("10001", "10001", "10002"), "10003-0417", "10001.0", "100011", "", " 10001", "١٠٠٠١")
+        return self.pick(
+            self.any_of("10001", "10001", "10002"), "10003-0417", "10001.0", "100011", "", " 10001", "١٠٠٠١"
+        )
 
     def address(self) -> str | None:
-        near = ("1 oak  st ", "1 OAK ST", "1 OKA STREET", "1 OAKS STRET", "1 ELM STREET", "2 OAK AVE", "ST", "1", " ", "")
+        near = (
+            "1 oak  st ",
+            "1 OAK ST",
+            "1 OKA STREET",
+            "1 OAKS STRET",
+            "1 ELM STREET",
+            "2 OAK AVE",
+            "ST",
+            "1",
+            " ",
+            "",
+        )
         return self.any_of("1 OAK STREET", self.pick("2 OAK AVENUE"), self.any_of(*near))
 
     def bbl(self) -> str:
@@ -94,7 +109,15 @@ class AwkwardData:
     def point(self) -> dict:
         spread = self.any_of(0, 0.001, 0.008)
         north, east = (f"{base + self.random.uniform(0, spread):.7f}" for base in (40.7005, -73.9005))
-        odd = ((east, north), ("0", "0"), ("NaN", east), (north, None), ("4.07e1", east), (" " + north, east), ("42", "-75"))
+        odd = (
+            (east, north),
+            ("0", "0"),
+            ("NaN", east),
+            (north, None),
+            ("4.07e1", east),
+            (" " + north, east),
+            ("42", "-75"),
+        )
         return dict(zip(("latitude", "longitude"), self.pick((north, east), *odd) or (north, east)))
 
     def request(self) -> dict:
@@ -143,20 +166,38 @@ class AwkwardData:
         return rows
 
     def page(self, page_id: int, earlier: list[dict]) -> dict:
-        feed, day = self.pick(self.any_of("complaints", "inspections"), "complaints") or "permits", datetime(2025, 11, 13)
+        feed = self.pick(self.any_of("complaints", "inspections"), "complaints") or "permits"
+        day = datetime(2025, 11, 13)
         records = [
             self.request()
             | self.problem()
             | self.request_times(self.feed_time, self.moment(day, 4))
             | self.problem_times(self.feed_time, self.moment(day, 4))
-            | self.any_of({}, {}, {"incident_zip": 10001, "Agency": True}, {"place": {"x": [1]}}, {"place": [], "": 1.5})
+            | self.any_of(
+                {}, {}, {"incident_zip": 10001, "Agency": True}, {"place": {"x": [1]}}, {"place": [], "": 1.5}
+            )
             for _ in range(self.random.randrange(8))
         ]
         text = json.dumps([{k: v for k, v in record.items() if self.pick(True)} for record in records], indent=1)
-        broken = (text[:-9], text + "]", text + text, " \r\n\t", "null", '{"error": true}', '[{"a": 1}, 2]', "[{}, null]")
+        broken = (
+            text[:-9],
+            text + "]",
+            text + text,
+            " \r\n\t",
+            "null",
+            '{"error": true}',
+            '[{"a": 1}, 2]',
+            "[{}, null]",
+        )
         body = self.pick(text, *broken, "[{'a': 1}]", *(page["body"] for page in earlier[:1] * 12))
         status = self.pick(200, 200, 200, 500, 206) or 200
-        return {"page_id": page_id, "feed": feed, "fetched_at": self.moment(day, 3), "http_status": status, "body": body}
+        return {
+            "page_id": page_id,
+            "feed": feed,
+            "fetched_at": self.moment(day, 3),
+            "http_status": status,
+            "body": body,
+        }
 
     def tables(self) -> dict[str, list[dict]]:
         """Rows for the exports, both feeds and the feed pages."""
@@ -170,7 +211,9 @@ class AwkwardData:
                 "postcode": self.zip(),
                 "address": self.address(),
                 "landuse": self.pick(str(self.random.randrange(1, 13)), "01", "1.0", ""),
-                "ownername": self.pick(f"OAK {self.random.randrange(14)} LLC", "oak 1, l.l.c.", " . ", "ÉRABLE", "érable"),
+                "ownername": self.pick(
+                    f"OAK {self.random.randrange(14)} LLC", "oak 1, l.l.c.", " . ", "ÉRABLE", "érable"
+                ),
                 "unitsres": self.number(0, 40),
                 "yearbuilt": self.pick(self.number(1890, 2026), "1600", "1599", "2025", "2026"),
                 "lotarea": self.number(100, 9000),
@@ -182,7 +225,9 @@ class AwkwardData:
             {
                 "project_id": str(number // 2),
                 "building_id": self.pick(str(number // 2)),
-                "building_completion_date": self.pick("07/01/2025", "08/01/2022", "08/01/2024", "07/31/2022", "TBD", "7/1/2025"),
+                "building_completion_date": self.pick(
+                    "07/01/2025", "08/01/2022", "08/01/2024", "07/31/2022", "TBD", "7/1/2025"
+                ),
                 "borough": self.borough(),
                 "postcode": self.zip(),
                 "bbl": self.pick(self.bbl()),
@@ -193,11 +238,15 @@ class AwkwardData:
         )
         return {
             "complaints": self.with_copies(
-                {"unique_key": key} | self.request() | self.request_times(self.export_time, self.moment(export_end, days))
+                {"unique_key": key} | self.request() | self.request_times(
+                    self.export_time, self.moment(export_end, days)
+                )
                 for key, days in zip(["", *map(str, range(399))], [1, 60, 60, 500] * 100)
             ),
             "inspections": self.with_copies(
-                {"problem_id": str(number)} | self.problem() | self.problem_times(self.export_time, self.moment(export_end, 9))
+                {"problem_id": str(number)} | self.problem() | self.problem_times(
+                    self.export_time, self.moment(export_end, 9)
+                )
                 for number in range(700)
             ),
             "lots": self.with_copies(lot),
@@ -209,7 +258,9 @@ class AwkwardData:
                 for _ in range(500)
             ),
             "inspection_feed": self.delivered(
-                {"problem_id": self.key()} | self.problem() | self.problem_times(self.feed_time, self.moment(feed_end, 5))
+                {"problem_id": self.key()} | self.problem() | self.problem_times(
+                    self.feed_time, self.moment(feed_end, 5)
+                )
                 for _ in range(400)
             ),
             "feed_pages": pages,

@@ -24,7 +24,8 @@ def test_estimated_hours_are_within_one_percent_of_their_rank(spark, larger_samp
         hours = sorted_hours.pop(zip_code)
         assert resolved == len(hours) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            low, high = max(1, math.floor((share - 0.01) * resolved)), min(resolved, math.ceil((share + 0.01) * resolved))
+            low = max(1, math.floor((share - 0.01) * resolved))
+            high = min(resolved, math.ceil((share + 0.01) * resolved))
             assert hours[low - 1] <= estimate <= hours[high - 1]
     assert not sorted_hours
 
@@ -55,3 +56,12 @@ def test_owner_name_groups_on_the_sample_tables(spark, sample_dir):
 
 def test_owner_name_groups_on_awkward_rows(spark, awkward_dir, as_if_large):
     assert_same_rows(rows_of(queries.owner_name_groups(spark, awkward_dir)), expected_name_groups(awkward_dir))
+
+
+def test_a_merged_portfolio_is_the_sum_of_its_spellings(spark, awkward_dir):
+    group_of = {name: group for name, group, _, _ in expected_name_groups(awkward_dir)}
+    spellings = ask_duckdb(duckdb_sql.OWNER_PORTFOLIOS, awkward_dir).to_pandas()
+    totals = ["lot_count", "units", "requests"]
+    expected = spellings.groupby(spellings.owner_name.map(group_of))[totals].sum()
+    found = rows_of(queries.owner_group_portfolios(spark, awkward_dir), "owner_name", *totals)
+    assert_same_rows(found, list(expected.itertuples(name=None)))

@@ -24,7 +24,13 @@ def complaint(key, created, **more):
 
 def page(page_id, *records, feed="complaints", status=200):
     fetched_at = datetime(2025, 11, 20)
-    return {"page_id": page_id, "feed": feed, "fetched_at": fetched_at, "http_status": status, "body": json.dumps(records)}
+    return {
+        "page_id": page_id,
+        "feed": feed,
+        "fetched_at": fetched_at,
+        "http_status": status,
+        "body": json.dumps(records),
+    }
 
 
 def landed(folder, *pages):
@@ -116,7 +122,9 @@ def test_the_report_on_the_supplied_drops(spark, sample_dir):
         header, records = brute_force.csv_file(drop["content"])
         missing = sorted(set(REQUIRED_COLUMNS[drop["dataset"]]) - {name.lower().replace(" ", "_") for name in header})
         loaded = 0 if missing else len(records)
-        expected.append((drop["file_id"], drop["dataset"], not missing, ",".join(missing) or None, len(records), loaded))
+        expected.append(
+            (drop["file_id"], drop["dataset"], not missing, ",".join(missing) or None, len(records), loaded)
+        )
     assert_same_rows(rows_of(bronze_export_load(spark, sample_dir)), expected)
 
 
@@ -127,7 +135,9 @@ def test_drops_are_loaded_once_and_rejects_are_kept_with_their_reason(spark, tmp
         ("Lots", "a\n1\n"),
         ("affordable", "Borough,Total Units\nQueens\n"),
     ]
-    drops = [{"file_id": number, "dataset": dataset, "content": text} for number, (dataset, text) in enumerate(contents)]
+    drops = [
+        {"file_id": number, "dataset": dataset, "content": text} for number, (dataset, text) in enumerate(contents)
+    ]
     for count in (3, 4):
         dropped = read_table(spark, write_folder(tmp_path / str(count), export_files=drops[:count]), "export_files")
         report = load_drops(dropped, str(tmp_path))

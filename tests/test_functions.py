@@ -54,7 +54,15 @@ READINGS = {
         "-": None,
         "١٢": None,
     },
-    parsing.decimal_number: {"-73.5": -73.5, "40": 40.0, "40.": None, "+40": None, "4e1": None, "NaN": None, "4d": None},
+    parsing.decimal_number: {
+        "-73.5": -73.5,
+        "40": 40.0,
+        "40.": None,
+        "+40": None,
+        "4e1": None,
+        "NaN": None,
+        "4d": None,
+    },
     parsing.zip_code: {"10041-0417": "10041", "10041.0": "10041", "100411": None, "1004": None, " 10041": None},
     parsing.lot_key: {"123": "0000000123", "1000010010.00000000": "1000010010", "123.0": "00000123.0", None: None},
     parsing.tidy_text: {"  rue   é  a ": "RUE É A", "a\t\tb": "A\t\tB", "   ": None, "": None},

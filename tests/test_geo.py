@@ -41,7 +41,9 @@ def odd_outlines_dir(tmp_path_factory):
         "",
         None,
     ]
-    footprints = [{"footprint_id": n, "the_geom": wkt, "base_bbl": "7" if n % 2 else None} for n, wkt in enumerate(outlines)]
+    footprints = [
+        {"footprint_id": n, "the_geom": wkt, "base_bbl": "7" if n % 2 else None} for n, wkt in enumerate(outlines)
+    ]
     points = [(f"{y + pick.uniform(-0.003, 0.003):.9f}", f"{x + pick.uniform(-0.003, 0.003):.9f}") for _ in range(200)]
     complaints = [
         {"unique_key": str(key), "latitude": north, "longitude": east}

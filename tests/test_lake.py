@@ -74,7 +74,9 @@ def test_volume_goes_by_spelling_and_means_by_upper_case_and_a_null_borough_gets
 
 def test_gold_fills_labels_and_counts_but_not_rates_or_text_measures(lake):
     columns = ("borough", "resolution_time", "total_complaints", "validation_rate", "lotarea", "validation_category")
-    assert rows_of(lake.gold().where("unique_key = '3'"), *columns) == [("Unknown", 0, 0, None, None, "Non-Legal Violation")]
+    assert rows_of(lake.gold().where("unique_key = '3'"), *columns) == [
+        ("Unknown", 0, 0, None, None, "Non-Legal Violation")
+    ]
 
 
 def test_all_corrections(spark, tmp_path):
@@ -121,10 +123,14 @@ def test_prestandardized_inputs_are_taken_as_they_are(spark, tmp_path):
     times = {"created_date_stand": str(datetime(2024, 1, 1)), "closed_date_stand": str(datetime(2024, 1, 8))}
     exports = {
         **EXPORTS,
-        "complaints": [{"unique_key": "1", "created_date": "New Year", "borough": "BX", "full_address": "1 Oak St", **times}],
+        "complaints": [
+            {"unique_key": "1", "created_date": "New Year", "borough": "BX", "full_address": "1 Oak St", **times}
+        ],
         "inspections": EXPORTS["inspections"][:1],
         "lots": [{"bbl": "42", "bbl_standard": "0000000042", "landuse": "2", "landuse_category": "As given"}],
     }
-    silver = write_prestandardized_silver(spark, write_exports(tmp_path / "in", exports), str(tmp_path / "silver"), AS_OF)
+    silver = write_prestandardized_silver(
+        spark, write_exports(tmp_path / "in", exports), str(tmp_path / "silver"), AS_OF
+    )
     columns = ("borough", "created_date", "full_address", "landuse_category", "resolution_time")
     assert rows_of(silver, *columns) == [("BX", "New Year", "1 Oak St", "As given", 7)]

@@ -64,7 +64,8 @@ def test_predicted_days_beat_the_median(spark, sample_dir):
     facts, result = facts_of(sample_dir), result_of(queries.predict_resolution_days, spark, sample_dir)
     median = facts[facts.closed_at < "2025-01-01"].resolution_time.median()
     assert len(result) == (facts.created_at >= "2025-01-01").sum() and (result.predicted_days >= 0).all()
-    assert (result.predicted_days - result.resolution_time).abs().mean() <= 0.85 * (median - result.resolution_time).abs().mean()
+    error = (result.predicted_days - result.resolution_time).abs().mean()
+    assert error <= 0.85 * (median - result.resolution_time).abs().mean()
 
 
 def test_suggested_categories_are_mostly_right(spark, sample_dir):
@@ -77,7 +78,9 @@ def test_suggested_categories_are_mostly_right(spark, sample_dir):
 def test_heat_risk_is_predicted_for_every_residential_lot(spark, sample_dir):
     lots = ask_duckdb(LOT_DIMENSION, sample_dir).to_pandas()
     result = result_of(queries.predict_lot_heat_risk, spark, sample_dir)
-    heat = facts_of(sample_dir).query("complaint_category == 'HEAT_ISSUE' and '2024-10-01' <= created_at < '2025-06-01'")
+    heat = facts_of(sample_dir).query(
+        "complaint_category == 'HEAT_ISSUE' and '2024-10-01' <= created_at < '2025-06-01'"
+    )
     assert sorted(result.lot_key) == sorted(lots[lots.units > 0].lot_key)
     assert (result.had_heat_request == result.lot_key.isin(heat.lot_key)).all()
     assert area_under_roc(result.had_heat_request, result.probability) >= 0.70
@@ -96,7 +99,9 @@ def test_zip_clusters_explain_much_of_the_spread(spark, sample_dir):
 def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, profiles):
     category = F.get(F.lit(["MOLD", "SAFETY", "MISC", "OTHER"]), F.least(F.col("id"), F.lit(profiles - 1)).cast("int"))
     requests = spark.range(200).select(F.col("id").cast("string").alias("zip"), category.alias("complaint_category"))
-    assert set(rows_of(cluster_zips(requests), "cluster_no", "distance")) == {(number, 0.0) for number in range(profiles)}
+    assert set(rows_of(cluster_zips(requests), "cluster_no", "distance")) == {
+        (number, 0.0) for number in range(profiles)
+    }
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +123,9 @@ def test_later_outcomes_do_not_change_predictions_at_intake(awkward_facts, predi
             "resolution_time": later("closed_at", F.lit(999), "resolution_time"),
         }
     )
-    one, other = ([(key, guess) for key, _, guess in rows_of(predict(facts, CUTOFF))] for facts in (awkward_facts, other_future))
+    one, other = (
+        [(key, guess) for key, _, guess in rows_of(predict(facts, CUTOFF))] for facts in (awkward_facts, other_future)
+    )
     assert one and all(math.isfinite(guess) and guess >= 0 for _, guess in one)
     assert_same_rows(one, other)
 
@@ -139,8 +146,14 @@ def test_later_requests_do_not_change_forecasts_or_heat_risks(spark, awkward_dir
 def test_suggestions_ignore_case_and_cover_unseen_words(spark):
     # Made-up descriptors.
     early = datetime(2024, 1, 1)
-    examples = [("1", early, "MOLD", "black Flöße"), ("2", early, "ELEVATOR", "lift stuck"), ("3", early, "ELEVATOR", "lift")]
+    examples = [
+        ("1", early, "MOLD", "black Flöße"),
+        ("2", early, "ELEVATOR", "lift stuck"),
+        ("3", early, "ELEVATOR", "lift"),
+    ]
     others = [("4", early, "OTHER", "FLÖSSE"), ("5", None, "SAFETY", "flöße"), ("6", early, "OTHER", "?!")]
-    requests = spark.createDataFrame(examples + others, ["unique_key", "created_at", "complaint_category", "descriptor"])
+    requests = spark.createDataFrame(
+        examples + others, ["unique_key", "created_at", "complaint_category", "descriptor"]
+    )
     suggested = rows_of(intake.suggest_categories(requests, CUTOFF), "unique_key", "suggested_category")
     assert suggested == [("4", "MOLD"), ("5", "MOLD"), ("6", "ELEVATOR")]

@@ -67,7 +67,9 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatc
 
 def test_leading_rows_equal_a_window(skewed, as_if_large):
     group = Window.partitionBy("key")
-    expected = skewed.select("*", F.row_number().over(group.orderBy("value", "id")).alias("no"), F.count("*").over(group))
+    expected = skewed.select(
+        "*", F.row_number().over(group.orderBy("value", "id")).alias("no"), F.count("*").over(group)
+    )
     assert rows_of(picking.leading_rows(skewed, ["key"], ["value", "id"], 9)) == rows_of(expected.where("no <= 9"))
 
 
@@ -87,7 +89,9 @@ def test_running_columns_equal_windows_when_groups_span_slices(spark, skewed, as
     in_order = Window.partitionBy("key").orderBy("id")
     earlier, later = in_order.rowsBetween(-600, -1), in_order.rowsBetween(1, 600)
     expected = skewed.select(
-        "*", F.zeroifnull(F.sum("value").over(earlier)), F.last(rare, True).over(earlier), F.first(rare, True).over(later)
+        "*", F.zeroifnull(
+            F.sum("value").over(earlier)
+        ), F.last(rare, True).over(earlier), F.first(rare, True).over(later)
     )
     assert groups.placed.where("key = 0").select("_slice").distinct().count() > 3
     assert rows_of(found.rows()) == rows_of(expected)
@@ -136,7 +140,9 @@ def test_near_matches_miss_nothing_in_crowded_or_quiet_blocks(spark, monkeypatch
         ["block"],
         max_edits=2,
     )
-    pairs = [(block, a, b, brute_force.edit_distance(a, b)) for block, a in texts for other, b in known if block == other]
+    pairs = [
+        (block, a, b, brute_force.edit_distance(a, b)) for block, a in texts for other, b in known if block == other
+    ]
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[3] <= 2])
 
 

@@ -49,6 +49,7 @@ STATEMENTS = {
     plans.complaint_facts: plans_sql.COMPLAINT_FACTS,
     plans.lot_dimension: plans_sql.LOT_DIMENSION,
     plans.complaint_status_history: plans_sql.STATUS_HISTORY,
+    plans.status_transitions: plans_sql.STATUS_TRANSITIONS,
     plans.complaints_upsert: plans_sql.CURRENT_COMPLAINTS,
     plans.borough_profile_incremental: plans_sql.CURRENT_BOROUGH_PROFILE,
     quality.export_column_profile: quality_sql.COLUMN_PROFILE,
@@ -57,6 +58,7 @@ STATEMENTS = {
     quality.join_fanout_audit: quality_sql.JOIN_FANOUT,
     quality.orphan_inspections: quality_sql.ORPHAN_INSPECTIONS,
     quality.agency_disagreements: quality_sql.AGENCY_DISAGREEMENTS,
+    quality.correction_impact: quality_sql.CORRECTION_IMPACT,
     quality.feed_page_audit: quality_sql.PAGE_VERDICTS,
     quality.feed_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.feed_lag_coverage: quality_sql.LAG_COVERAGE,
@@ -83,31 +85,34 @@ STATEMENTS = {
     geo.complaint_zones: geo_sql.ZONES,
 }
 
+each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
 
 def run_selected(request, spark, data_dir):
-    """Run the class's selected queries side by side, since one at a time they would leave most cores idle."""
-    selected = [test.callspec.params["query"] for test in request.session.items if test.cls is request.cls]
+    """Run the queries of a fixture's selected tests side by side; one at a time they would leave most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
     with ThreadPoolExecutor(max_workers=5) as pool:
         return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-class TestOnTheSampleTables:
-    @pytest.fixture(scope="class")
-    def results(self, request, spark, sample_dir):
-        return run_selected(request, spark, sample_dir)
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with plans_for_large_data(spark):
+        return run_selected(request, spark, awkward_dir)
 
-    def test_matches(self, results, sample_dir, query):
-        assert_matches_sql(results[query].result(), STATEMENTS[query], sample_dir)
 
+@each_query
+def test_on_the_sample_tables(sample_results, sample_dir, query):
+    assert_matches_sql(sample_results[query].result(), STATEMENTS[query], sample_dir)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-class TestOnAwkwardRowsWithThePlansForLargeData:
-    @pytest.fixture(scope="class")
-    def results(self, request, spark, awkward_dir):
-        with plans_for_large_data(spark):
-            return run_selected(request, spark, awkward_dir)
 
-    def test_matches(self, results, awkward_dir, query):
-        assert results[query].result().num_rows > 0
-        assert_matches_sql(results[query].result(), STATEMENTS[query], awkward_dir)
+@each_query
+def test_on_awkward_rows_with_the_plans_for_large_data(awkward_results, awkward_dir, query):
+    assert awkward_results[query].result().num_rows > 0
+    assert_matches_sql(awkward_results[query].result(), STATEMENTS[query], awkward_dir)

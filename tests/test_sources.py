@@ -36,7 +36,9 @@ def drops(sample_dir):
     pick = random.Random(5)
     very_long = 'Descriptor,City\n"' + 'say ""x"",\n' * 30_000 + '",' + "y" * 300_000
     contents = [*(random_csv(pick) for _ in range(300)), "", "\ufeff", "\r\n", "City", very_long, 'City\n5" pipe\n""\n']
-    made_up = [{"file_id": -number, "dataset": "complaints", "content": text} for number, text in enumerate(contents, 1)]
+    made_up = [
+        {"file_id": -number, "dataset": "complaints", "content": text} for number, text in enumerate(contents, 1)
+    ]
     return pq.read_table(table_path(sample_dir, "export_files")).to_pylist() + made_up
 
 
@@ -47,7 +49,9 @@ def test_csv_records_equal_those_of_pythons_reader(spark, tmp_path, drops):
         header, records = brute_force.csv_file(drop["content"])
         columns = [name.lower().replace(" ", "_") for name in header]
         places = [columns.index(name) if name in columns else None for name in found.columns[1:]]
-        expected += [(drop["file_id"], *(dict(enumerate(record)).get(at) or None for at in places)) for record in records]
+        expected += [
+            (drop["file_id"], *(dict(enumerate(record)).get(at) or None for at in places)) for record in records
+        ]
     assert_same_rows(rows_of(found), expected)
 
 
@@ -57,8 +61,14 @@ def test_header_mappings_equal_the_rules_applied_in_python(spark, tmp_path, drop
         for number, raw in enumerate(brute_force.csv_file(drop["content"])[0], start=1):
             plain, slashless, snake = names.sanitize(raw), names.sanitize_slashes(raw), "_".join(raw.lower().split())
             is_shared = snake in ("bbl", "latitude", "longitude", "community_board", "borough", "landmark")
-            finals = {"complaints": plain.lower(), "inspections": slashless.lower(), "lots": snake + "_pluto" * is_shared}
-            expected.append((drop["file_id"], number, raw, plain, slashless, snake, finals.get(drop["dataset"], raw.lower())))
+            finals = {
+                "complaints": plain.lower(),
+                "inspections": slashless.lower(),
+                "lots": snake + "_pluto" * is_shared,
+            }
+            expected.append(
+                (drop["file_id"], number, raw, plain, slashless, snake, finals.get(drop["dataset"], raw.lower()))
+            )
     assert_same_rows(rows_of(clean_header_names(spark, write_folder(tmp_path, export_files=drops))), expected)
 
 
@@ -68,7 +78,11 @@ def test_a_folder_of_csv_files_with_differing_headers(spark, tmp_path):
     (tmp_path / "b.CSV").write_bytes(b"UNIQUE KEY\n2\n\n3")
     (tmp_path / "notes.txt").write_bytes(b"Unique Key\n4\n")
     records = read_records(read_drop_folder(spark, str(tmp_path), "complaints"), ["unique_key", "city"])
-    assert rows_of(records, "unique_key", "record_no", "city") == [("1", 1, "Oak,\r\nton"), ("2", 1, None), ("3", 2, None)]
+    assert rows_of(records, "unique_key", "record_no", "city") == [
+        ("1", 1, "Oak,\r\nton"),
+        ("2", 1, None),
+        ("3", 2, None),
+    ]
 
 
 def pages_with(*bodies):
@@ -83,7 +97,17 @@ def test_only_one_whole_array_of_objects_makes_a_good_page(spark, tmp_path):
         "no_body": [None, "", " \t\r\n"],
         "malformed": [
             *('{"a": 1}', "null", "1", '"[]"', "[1]", "[{}, null]", "[[{}]]", '[{}, ""]', '[{"a": 1}', '[{"a": 1},]'),
-            *("[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]", "[{}],[{}]]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": "\t"}]', "\f"),
+            *(
+                "[{}] x",
+                "[{}][{}]",
+                "[{}],[{}]",
+                "[{}]]",
+                "[{}],[{}]]",
+                "[{'a': 1}]",
+                '[{"a": NaN}]',
+                '[{"a": "\t"}]',
+                "\f",
+            ),
         ],
     }
     expected = {body: verdict for verdict, bodies in verdicts.items() for body in bodies}
@@ -92,7 +116,8 @@ def test_only_one_whole_array_of_objects_makes_a_good_page(spark, tmp_path):
 
 
 def test_json_values_become_text_and_keys_match_exactly(spark, tmp_path):
-    body = '[{"unique_key": 12345678901234567890, "agency": true, "descriptor": " \\u00e9\\n", "BBL": "1", "borough": null}]'
+    body = r"""[{"unique_key": 12345678901234567890, "agency": true, "descriptor": " \u00e9\n",
+                 "BBL": "1", "borough": null}]"""
     found = scan_json_feed(spark, write_folder(tmp_path, feed_pages=pages_with(body)))
     values = rows_of(found, "unique_key", "agency", "descriptor", "bbl", "borough")
     assert values == [("12345678901234567890", "true", " é\n", None, None)]

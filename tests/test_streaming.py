@@ -36,7 +36,9 @@ class Rig:
 
     def land(self, *rows, table=None):
         table = table or next(iter(self.landings))
-        numbered = [{"delivery_id": self.landed + n, "fetched_at": hour(0), **row} for n, row in enumerate(rows, start=1)]
+        numbered = [
+            {"delivery_id": self.landed + n, "fetched_at": hour(0), **row} for n, row in enumerate(rows, start=1)
+        ]
         self.landed += len(rows)
         write_rows(self.landings[table] / f"{self.landed}.parquet", table, numbered)
 
@@ -68,7 +70,11 @@ def test_bronze_ingest_files_late_records_under_their_own_day_once(spark, tmp_pa
     rig.land(page(1, "2025-09-01", "2025-09-01", None), page(2, "2025-09-01", status=500))
     rig.crash_after_writing()
     rig.land(page(3, "2025-09-01", "2019-01-01"))
-    assert rig.run("data_date", "records", "source_pages") == [(None, 1, 1), (date(2019, 1, 1), 1, 1), (date(2025, 9, 1), 3, 2)]
+    assert rig.run("data_date", "records", "source_pages") == [
+        (None, 1, 1),
+        (date(2019, 1, 1), 1, 1),
+        (date(2025, 9, 1), 3, 2),
+    ]
     assert rows_of(spark.read.parquet(str(tmp_path / "job" / "bad_pages" / "complaints")), "page_id") == [(2,)]
 
 
@@ -126,7 +132,12 @@ def test_lot_enrichment_drops_redeliveries_across_restarts(spark, tmp_path):
 
 def test_a_building_alert_needs_three_distinct_requests_in_one_window(spark, tmp_path):
     def request(key, created):
-        return {"unique_key": key, "created_date": at(created), "incident_zip": "10001", "incident_address": "1 oak  st"}
+        return {
+            "unique_key": key,
+            "created_date": at(created),
+            "incident_zip": "10001",
+            "incident_address": "1 oak  st",
+        }
 
     rig = Rig(spark, tmp_path, BuildingAlerts, ["complaint_feed"])
     rig.land(request("1", 6), request("1", 7), request("2", 29), request("9", 30))
