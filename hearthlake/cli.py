@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.plans import bronze, dashboards
 from hearthlake.plans.corrections import Corrections
+from hearthlake.plans.current import BoroughProfile, CurrentComplaints, fetched_between
 from hearthlake.plans.drops import load_drops
 from hearthlake.plans.refresh import Lake, refresh_lake
+from hearthlake.plans.silver import write_prestandardized_silver
 from hearthlake.session import build_session
 from hearthlake.sources.dropped_files import read_drop_folder
 from hearthlake.sources.exports import ExportPaths
 from hearthlake.sources.feeds import FEEDS
-from hearthlake.sources.tables import read_table
+from hearthlake.sources.tables import read_table, read_tables
 from hearthlake.storage import catalog, files, scratch
 from hearthlake.storage.parquet import replace_table, replace_with_single_file
 from hearthlake.storage.warehouse import Warehouse
@@ -58,12 +60,30 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _export_paths(args: Arguments) -> ExportPaths:
+    return ExportPaths(*(getattr(args, name) for name in ExportPaths._fields))
+
+
+def _query_parameters(query: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """Read each `name=value` as the type of that parameter's default."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    readers = {each.name: {date: date.fromisoformat, str: str}.get(type(each.default), json.loads) for each in optional}
+    given = dict(setting.split("=", 1) for setting in settings)
+    if given.keys() - readers.keys():
+        raise ValueError(f"The parameters of {query.__name__} are: {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in given.items()}
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild Silver and Gold from the four exports, or complete a refresh that stopped."""
-    paths = ExportPaths(*(getattr(args, name) for name in ExportPaths._fields))
     corrections = Corrections(**dict.fromkeys(args.correct, True))
     csv_options = {"multiLine": "false"} if args.single_line_csv else None
-    refresh_lake(spark, paths, args.lake, args.as_of, corrections, csv_options)
+    refresh_lake(spark, _export_paths(args), args.lake, args.as_of, corrections, csv_options)
+
+
+def _silver_prestandardized(spark: SparkSession, args: Arguments) -> None:
+    """Write Silver from four exports that another system has already standardised."""
+    write_prestandardized_silver(spark, _export_paths(args), args.output, args.as_of)
 
 
 def _load_day(spark: SparkSession, args: Arguments) -> None:
@@ -83,6 +103,19 @@ def _load_drops(spark: SparkSession, args: Arguments) -> None:
     report.groupBy("accepted").count().show()
 
 
+def _update_current(spark: SparkSession, args: Arguments) -> None:
+    """Bring the current complaints and the borough profile up to date with a data folder's feeds."""
+    complaints, inspections = read_tables(spark, args.data_dir, "complaints", "inspections")
+    complaint_feed, inspection_feed = read_tables(spark, args.data_dir, "complaint_feed", "inspection_feed")
+    current = CurrentComplaints(spark, f"{args.folder}/complaints")
+    profile = BoroughProfile(spark, f"{args.folder}/boroughs")
+    current.start_from(complaints)
+    profile.start_from(complaints, inspections)
+    # The profile commits last, so its day is a safe place to resume from: merging again does no harm.
+    current.merge(fetched_between(complaint_feed, profile.applied_through(), args.through))
+    profile.advance(complaint_feed, inspection_feed, args.through)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> str:
     """Publish the lake's Silver in the catalog."""
     return catalog.publish_table(
@@ -126,7 +159,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of Parquet tables and save its result."""
     files.require_apart(spark, args.output, [args.data_dir])
-    replace_table(named_queries()[args.name](spark, args.data_dir), args.output)
+    query = named_queries()[args.name]
+    replace_table(query(spark, args.data_dir, **_query_parameters(query, args.set)), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,18 +168,19 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthlake", description="A Spark data lake for housing complaints.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[SparkSession, Arguments], object], *required: str) -> argparse.ArgumentParser:
+    def command(job: Callable[[SparkSession, Arguments], object], *required: str) -> argparse.ArgumentParser:
         options = commands.add_parser(
-            run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__
+            job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__
         )
-        options.set_defaults(run=run)
+        options.set_defaults(run=job)
         for name in required:
             options.add_argument(f"--{name}", required=True)
         return options
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     refresh = command(_refresh, *ExportPaths._fields, "lake")
-    refresh.add_argument("--as-of", default=date.today(), help="the day to age buildings to; default: today", **day)
+    for build in (refresh, command(_silver_prestandardized, *ExportPaths._fields, "output")):
+        build.add_argument("--as-of", default=date.today(), help="the day to age buildings to; default: today", **day)
     refresh.add_argument("--correct", nargs="*", default=[], choices=[option.name for option in fields(Corrections)])
     refresh.add_argument("--single-line-csv", action="store_true", help="no value has a line break, so split the files")
 
@@ -157,6 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     for load in (load_day, backfill):
         load.add_argument("--strict", action="store_true", help="fail on a bad page instead of reporting it")
     command(_load_drops, "folder", "bronze").add_argument("--dataset", required=True, choices=ExportPaths._fields)
+    update = command(_update_current, "data-dir", "folder")
+    update.add_argument("--through", required=True, help="the last day whose fetching is complete", **day)
 
     for publishing in (command(_publish, "lake", "database"), command(_sql, "lake", "database", "statement", "output")):
         publishing.add_argument("--database-folder", help="where a new database lives; default: Spark's warehouse")
@@ -170,18 +207,23 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     stream.add_argument("--interval", help='such as "5 minutes"; default: stop once all files are read')
     stream.add_argument("--data-dir", help="where lot-enrichment finds lots.parquet; default: the landing folder")
-    command(_query, "data-dir", "output").add_argument(
-        "name", choices=named_queries(), metavar="name", help="%(choices)s"
-    )
+    query = command(_query, "data-dir", "output")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("--set", nargs="*", default=[], metavar="NAME=VALUE", help="such as as_of=2025-08-01")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then clear the working space that it used."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = build_session()
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Run one parsed command, then clear the working space that it used."""
     try:
         args.run(spark, args)
     finally:
         scratch.release(spark)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    with build_session() as spark:
+        run(spark, args)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from hearthlake.domain import LATITUDE_RANGE, LONGITUDE_RANGE
 from hearthlake.functions import ColumnOrName, as_column
 
+# How the exports, and standardised inputs, write times and dates.
+EXPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+EXPORT_DATE_FORMAT = "MM/dd/yyyy"
 STANDARD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _FEED_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
@@ -22,12 +25,12 @@ def _has_export_shape(text: ColumnOrName, width: int) -> Column:
 
 def export_time(text: ColumnOrName) -> Column:
     """A time as the CSV exports write it, such as `07/04/2024 01:05:00 PM`."""
-    return F.when(_has_export_shape(text, 22), F.try_to_timestamp(text, F.lit("MM/dd/yyyy hh:mm:ss a")))
+    return F.when(_has_export_shape(text, 22), F.try_to_timestamp(text, F.lit(EXPORT_TIME_FORMAT)))
 
 
 def export_date(text: ColumnOrName) -> Column:
     """A date as the CSV exports write it, such as `07/04/2024`."""
-    return F.when(_has_export_shape(text, 10), F.try_to_timestamp(text, F.lit("MM/dd/yyyy")).cast("date"))
+    return F.when(_has_export_shape(text, 10), F.try_to_timestamp(text, F.lit(EXPORT_DATE_FORMAT)).cast("date"))
 
 
 def feed_time(text: ColumnOrName) -> Column:

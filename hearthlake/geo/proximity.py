@@ -1,76 +1,50 @@
-"""Joins by great-circle distance between rows that have a numeric `latitude` and `longitude`."""
+"""Requests and the lots and subsidised buildings near them."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.domain import HEAT_CATEGORY, LATITUDE_RANGE
-from hearthlake.geo.cells import cell_at, cells_under
+from hearthlake.domain import HEAT_CATEGORY
+from hearthlake.geo.search import is_crowded, within_distance, zoom_in
 from hearthlake.operators.joins import spread_join
 from hearthlake.plans.facts import POINT, with_point
 from hearthlake.storage.scratch import materialize, materialize_all
 
-EARTH_RADIUS_M = 6_371_000
-
 # The nearest lot is first looked for within this share of the limit, where nearly all requests find it.
 _FIRST_SEARCH_SHARE = 1 / 8
 
 
-def distance_m(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
-    """The haversine distance in metres."""
-    north_south = F.pow(F.sin(F.radians(other_latitude - latitude) / 2), 2)
-    east_west = F.pow(F.sin(F.radians(other_longitude - longitude) / 2), 2)
-    narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(north_south + narrowing * east_west))
+def _with_nearest(points: DataFrame, candidates: DataFrame) -> DataFrame:
+    nearest = candidates.groupBy("unique_key").agg(F.min(F.struct("distance_m", "nearest_lot_key")).alias("nearest"))
+    return points.join(nearest, "unique_key", "left")
 
 
-def within_distance(rows: DataFrame, places: DataFrame, metres: float) -> DataFrame:
-    """Join each row to the places at most `metres` away, adding `distance_m`.
+def _search_near_then_far(points: DataFrame, places: DataFrame, metres: float) -> DataFrame:
+    """A lot that a narrow search finds is the nearest of all, so few requests need the wide one."""
+    narrow = materialize(_with_nearest(points, within_distance(points, places, metres * _FIRST_SEARCH_SHARE)))
+    left_over = narrow.where(F.isnull("nearest")).drop("nearest")
+    wide = _with_nearest(left_over, within_distance(left_over, places, metres))
+    return narrow.where(F.isnotnull("nearest")).unionByName(wide)
 
-    A place's position comes out as `place_latitude` and `place_longitude`. Places, the smaller side,
-    are copied to the four cells that their reach can touch, so each pair meets exactly once.
-    """
-    # A degree of longitude is shortest at the region's northern edge; the margin covers rounding.
-    reach_y = 1.001 * math.degrees(metres / EARTH_RADIUS_M)
-    reach_x = reach_y / math.cos(math.radians(LATITUDE_RANGE[1]))
-    y, x, place_y, place_x = map(F.col, (*POINT, "place_latitude", "place_longitude"))
-    west, south, east, north = place_x - reach_x, place_y - reach_y, place_x + reach_x, place_y + reach_y
-    filed = places.withColumnsRenamed({name: f"place_{name}" for name in POINT}).withColumn(
-        "cell", F.explode(cells_under(west, south, east, north, 2 * reach_x, 2 * reach_y))
-    )
-    return (
-        spread_join(rows.withColumn("cell", cell_at(x, y, 2 * reach_x, 2 * reach_y)), filed, ["cell"], "inner")
-        .where(x.between(west, east) & y.between(south, north))
-        .withColumn("distance_m", distance_m(y, x, place_y, place_x))
-        .where(F.col("distance_m") <= metres)
-        .drop("cell")
-    )
 
+def _search_by_boxes(points: DataFrame, places: DataFrame, metres: float) -> DataFrame:
+    def may_hold_the_nearest(pairs: DataFrame) -> DataFrame:
+        bounded = pairs.withColumn("surely_m", F.min("at_most_m").over(Window.partitionBy("unique_key")))
+        return bounded.where(F.col("at_least_m") <= F.col("surely_m")).withColumn("settled", F.col("is_point"))
 
-def _with_nearest(points: DataFrame, places: DataFrame, metres: float) -> DataFrame:
-    nearest = (
-        within_distance(points, places, metres)
-        .groupBy("unique_key")
-        .agg(F.min(F.struct("distance_m", "nearest_lot_key")).alias("nearest"))
+    candidates = zoom_in(
+        points, places, metres, [F.min("nearest_lot_key").alias("nearest_lot_key")], may_hold_the_nearest
     )
-    return points.join(nearest, "unique_key", "left")
+    return _with_nearest(points, candidates.withColumnRenamed("at_most_m", "distance_m"))
 
 
 def nearest_lot(points: DataFrame, lots: DataFrame, max_metres: float = 100.0) -> DataFrame:
-    """The nearest lot of each request of `points` and its distance; nulls if none is within `max_metres`.
-
-    A lot that a narrow search finds is the nearest of all, so only the few requests left over are
-    compared with the many lots within the full limit.
-    """
+    """The nearest lot of each request of `points` and its distance; nulls if none is within `max_metres`."""
     places = lots.dropna(subset=POINT).groupBy(*POINT).agg(F.min("lot_key").alias("nearest_lot_key"))
     points, places = materialize_all(points, places)
-    first_search = materialize(_with_nearest(points, places, max_metres * _FIRST_SEARCH_SHARE))
-    left_over = first_search.where(F.isnull("nearest")).drop("nearest")
-    placed = first_search.where(F.isnotnull("nearest")).unionByName(_with_nearest(left_over, places, max_metres))
-    return placed.select("unique_key", "nearest.nearest_lot_key", "nearest.distance_m")
+    search = _search_by_boxes if is_crowded(places, max_metres) else _search_near_then_far
+    return search(points, places, max_metres).select("unique_key", "nearest.nearest_lot_key", "nearest.distance_m")
 
 
 def load_near_sites(requests: DataFrame, affordable: DataFrame, metres: float = 150.0) -> DataFrame:
@@ -78,12 +52,9 @@ def load_near_sites(requests: DataFrame, affordable: DataFrame, metres: float =
 
     Requests that share a point are totalled first, and sites that share one are searched from once.
     """
-    sites = with_point(
-        affordable.where(F.isnotnull("building_id"))
-        .select(F.struct("building_id", *POINT).alias("site"), *POINT)
-        .distinct()
-    ).dropna(subset=POINT)
-    per_point = materialize(
+    as_written = F.struct("building_id", *POINT).alias("site")
+    sites, per_point = materialize_all(
+        with_point(affordable.where(F.isnotnull("building_id")).select(as_written, *POINT).distinct()).dropna(),
         requests.dropna(subset=POINT)
         .groupBy(*POINT)
         .agg(
@@ -91,16 +62,18 @@ def load_near_sites(requests: DataFrame, affordable: DataFrame, metres: float =
             F.count_if(F.col("complaint_category") == HEAT_CATEGORY).alias("heat_requests"),
             F.count("resolution_time").alias("resolved"),
             F.sum("resolution_time").alias("days"),
-        )
+        ),
     )
-    nearby = (
-        within_distance(per_point, sites.select(*POINT).distinct(), metres)
-        .groupBy(*(F.col(f"place_{name}").alias(name) for name in POINT))
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("heat_requests").alias("heat_requests"),
-            F.try_divide(F.sum("days"), F.sum("resolved")).alias("mean_resolution_time"),
-        )
+    centres = sites.select(*POINT).distinct()
+    totals = [F.sum(name).alias(name) for name in per_point.drop(*POINT).columns]
+    if is_crowded(centres, metres):
+        wholly_within = F.col("at_most_m") <= metres
+        near = zoom_in(centres, per_point, metres, totals, lambda pairs: pairs.withColumn("settled", wholly_within))
+    else:
+        near = within_distance(per_point, centres, metres).withColumns({name: F.col(f"place_{name}") for name in POINT})
+    counts, mean = ["requests", "heat_requests"], F.try_divide("days", "resolved").alias("mean_resolution_time")
+    return (
+        spread_join(sites, near.groupBy(*POINT).agg(*totals), POINT)
+        .select("site.*", *counts, mean)
+        .fillna(0, counts)
     )
-    counts = ["requests", "heat_requests"]
-    return spread_join(sites, nearby, POINT).select("site.*", *counts, "mean_resolution_time").fillna(0, counts)

@@ -27,9 +27,19 @@ PROBED_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows: for a stored table its size on disk, after a join a generous bound."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which for a stored table is its size on disk, is small."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_TABLE_BYTES
+    """Whether a table is within `SMALL_TABLE_BYTES`."""
+    return _estimated_bytes(rows) <= SMALL_TABLE_BYTES
+
+
+def _joins_without_shuffle(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the table of its own accord, which leaves no hot partition to split."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
@@ -72,7 +82,10 @@ def spread_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"Cannot spread a {how} join")
-    hot = hot_keys(rows, keys) if hot is None else hot
+    if _joins_without_shuffle(table):
+        hot = []
+    elif hot is None:
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     rows, table = _salted(rows, table, _is_among(hot, keys), "_salt")
@@ -86,6 +99,8 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: Data
     which to look for its hot ones.
     """
     right = right.where(F.isnotnull(key))
+    if _joins_without_shuffle(right):
+        return left.join(right, key, "left")
     probed = (left, right if right_source is None else right_source.where(F.isnotnull(key)))
     hot_left, hot_right = run_together(left.sparkSession, [partial(hot_keys, side, [key]) for side in probed])
     if not hot_right:

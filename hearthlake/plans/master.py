@@ -18,11 +18,11 @@ from hearthlake.operators.joins import fan_out_join
 from hearthlake.operators.picking import latest_per_key
 from hearthlake.plans.bronze import read_bronze
 from hearthlake.plans.inputs import LOT_SUFFIX, SHARED_LOT_COLUMNS, load_inputs
-from hearthlake.session import run_together
 from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, Feed
 from hearthlake.storage.parquet import replace_table
-from hearthlake.storage.scratch import materialize
+from hearthlake.storage.scratch import materialize_all
 
+# The columns of the master table, in order.
 MASTER_COLUMNS = """
     unique_key created_date closed_date created_date_stand closed_date_stand complaint_type descriptor
     complaint_category status validation borough incident_zip city latitude longitude bbl tax_block tax_lot
@@ -76,19 +76,15 @@ def master_from_files(
 def _newest_versions(spark: SparkSession, bronze: str, feed: Feed, *columns: str) -> DataFrame:
     order = ["version_at", "fetched_at", "delivery_id", "record_no"]
     versions = read_bronze(spark, bronze, feed).withColumn("version_at", feed_time(feed.version_field))
-    newest = latest_per_key(versions.select(feed.key_field, *columns, *order), [feed.key_field], order)
-    return materialize(newest.drop(*order))
+    return latest_per_key(versions.select(feed.key_field, *columns, *order), [feed.key_field], order).drop(*order)
 
 
 def write_master_from_bronze(spark: SparkSession, bronze: str, lots: DataFrame, folder: str) -> DataFrame:
     """Build master rows from the newest version of every record in all Bronze slices of both feeds."""
     complaint_columns = ("created_date", "closed_date", "complaint_type", "borough")
-    complaints, problems = run_together(
-        spark,
-        [
-            lambda: _newest_versions(spark, bronze, COMPLAINTS, *complaint_columns),
-            lambda: _newest_versions(spark, bronze, INSPECTIONS, "unique_key", "bbl"),
-        ],
+    complaints, problems = materialize_all(
+        _newest_versions(spark, bronze, COMPLAINTS, *complaint_columns),
+        _newest_versions(spark, bronze, INSPECTIONS, "unique_key", "bbl"),
     )
     attributes = lots.select(
         "bbl", landuse_category("landuse").alias("landuse_category"), whole_number("yearbuilt").alias("yearbuilt")

@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlake.storage import files
 from hearthlake.storage.scratch import new_folder
@@ -35,34 +34,30 @@ class Warehouse:
     max_connections: int = 16
 
     def replace_table(self, rows: DataFrame, table: str) -> int:
-        """Replace the content of `table`, creating it if need be, and return the number of rows.
+        """Put `rows` in the place of `table`, if there is one, and return their number.
 
-        Executors fill a staging table in parallel; one transaction then moves the rows over. A task
-        that is retried after its commit inserts its rows twice, so the staged rows are counted
-        first and a load that doesn't add up leaves the previous one in place.
+        Executors fill a new table in parallel, which then takes over the name in one transaction; so
+        grant readers their rights on the schema, not the table. A task that is retried after its
+        commit inserts its rows twice, so a load whose count doesn't add up is discarded instead.
         """
-        spark, expected = rows.sparkSession, rows.count()
-        staging = f"{table}_load_{uuid.uuid4().hex[:8]}"
-        # All columns allow nulls, since a later load may have them where this one happens not to.
-        no_rows = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes))
-        for name in (table, staging):
-            self._append(no_rows, name)
-        with self._connection(spark) as connection:
+        expected, staging = rows.count(), f"{table}_load_{uuid.uuid4().hex[:8]}"
+        self._append(rows.where("false"), staging)
+        self._append(rows.where("false"), table, mode="ignore")
+        with self._connection(rows.sparkSession) as connection:
             sql = connection.createStatement()
             try:
                 self._append(rows, staging)
-                staged = _count(sql, staging)
-                if staged != expected:
-                    raise IncompleteLoadError(f"Sent {expected} rows for {table} but {staged} arrived")
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
-                sql.executeUpdate(f"DELETE FROM {table}")
-                sql.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                connection.commit()
-            finally:
+                arrived = _count(sql, staging)
+                if arrived != expected:
+                    raise IncompleteLoadError(f"Sent {expected} rows for {table} but {arrived} arrived")
+                for statement in self._swap(table, staging):
+                    sql.executeUpdate(statement)
+            except Exception:
                 connection.rollback()
                 sql.executeUpdate(f"DROP TABLE {staging}")
                 connection.commit()
+                raise
+            connection.commit()
         return expected
 
     def read_table(self, spark: SparkSession, table: str, split_by: str, lowest: str, highest: str) -> DataFrame:
@@ -71,9 +66,18 @@ class Warehouse:
         options = {"numPartitions": str(self.max_connections), "fetchsize": "10000", **split, **self.options}
         return spark.read.jdbc(self.url, table, properties=options)
 
-    def _append(self, rows: DataFrame, table: str) -> None:
+    def _append(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.options}
-        rows.write.jdbc(self.url, table, mode="append", properties=options)
+        rows.write.jdbc(self.url, table, mode, options)
+
+    def _swap(self, table: str, staging: str) -> list[str]:
+        product, own_name = self.url.split(":")[1], table.rpartition(".")[2]
+        if product in ("mysql", "mariadb"):
+            # These commit after every such statement, so both names have to change in the same one.
+            return [f"RENAME TABLE {table} TO {staging}_old, {staging} TO {table}", f"DROP TABLE {staging}_old"]
+        if product in ("derby", "db2"):
+            return [f"DROP TABLE {table}", f"RENAME TABLE {staging} TO {own_name}"]
+        return [f"DROP TABLE {table}", f"ALTER TABLE {staging} RENAME TO {own_name}"]
 
     @contextmanager
     def _connection(self, spark: SparkSession) -> Iterator[Any]:

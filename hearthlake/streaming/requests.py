@@ -14,6 +14,7 @@ from hearthlake.sources import schemas
 from hearthlake.sources.feeds import COMPLAINTS
 from hearthlake.storage.keyed_table import Commit
 from hearthlake.storage.parquet import replace_table
+from hearthlake.storage.scratch import cached
 from hearthlake.streaming.job import LiveTable
 
 
@@ -92,10 +93,15 @@ class Validation(LiveTable):
         affected = self._first_sightings(rows, last).where(first_seen.between(earliest - reach, latest + reach))
         problems = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/problems")
         nearby = problems.where(fetched_at.between(earliest - 2 * reach, latest + 2 * reach))
-        matches = spread_join(nearby, affected, ["unique_key"], "inner")
-        matches = matches.where(fetched_at.between(first_seen - reach, first_seen + reach))
-        results = (
-            affected.unionByName(matches, allowMissingColumns=True)
+        with cached(affected):
+            self.table.upsert(self._validated(affected, nearby), batch_no)
+
+    def _validated(self, requests: DataFrame, problems: DataFrame) -> DataFrame:
+        reach, first_seen = hours(self.match_hours), F.col("first_seen")
+        pairs = spread_join(problems, requests, ["unique_key"], "inner")
+        matches = pairs.where(F.col("fetched_at").between(first_seen - reach, first_seen + reach))
+        return (
+            requests.unionByName(matches, allowMissingColumns=True)
             .groupBy("unique_key", "first_seen")
             .agg(
                 F.count_distinct("problem_id").alias("problems"),
@@ -103,7 +109,6 @@ class Validation(LiveTable):
                 F.min("lot_key").alias("lot_key"),
             )
         )
-        self.table.upsert(results, batch_no)
 
     def _first_sightings(self, rows: DataFrame, last: Commit | None) -> DataFrame:
         """`first_seen` for each known request that the batch mentions on either side."""

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthlake.geo import search
 from hearthlake.operators import joins, spelling
 from hearthlake.session import temporary_settings
 
@@ -26,4 +27,5 @@ def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "PROBED_SHARE", 1.0)
         patch.setattr(joins, "MAX_HOT_KEYS", 5)
         patch.setattr(spelling, "DIRECT_CANDIDATES", 2)
+        patch.setattr(search, "CROWDED_CELL_PLACES", 1)
         yield

@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthlake import cli
+from hearthlake.plans.duckdb_sql import CURRENT_COMPLAINTS
 from hearthlake.sources.tables import table_path
 from hearthlake.storage import files, scratch
+from tests.comparing import ask_duckdb, rows_of
 from tests.made_up import write_rows
 from tests.test_lake import write_exports
 from tests.test_streaming import hour
@@ -17,7 +19,8 @@ def run(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(scratch, "_OWN_FOLDER", f"{scratch._OWN_FOLDER}/{tmp_path.name}")
 
     def run_command(*words, **options):
-        cli.main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+        flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+        cli.run(spark, cli.build_parser().parse_args([*words, *flags]))
         assert not files.exists(spark, scratch._own_folder(spark))
 
     return run_command
@@ -47,6 +50,14 @@ def test_the_bronze_loads(run, sample_dir, tmp_path):
     assert pq.read_table(tmp_path / "exports" / "affordable")["total_units"].to_pylist() == ["10", "20", "x"]
 
 
+def test_the_current_tables_are_brought_up_to_date_run_by_run(run, spark, awkward_dir, tmp_path):
+    for through in ("2025-08-15", "2025-12-31"):
+        run("update-current", data_dir=awkward_dir, folder=tmp_path, through=through)
+    current = cli.CurrentComplaints(spark, str(tmp_path / "complaints")).read()
+    expected = ask_duckdb(CURRENT_COMPLAINTS, awkward_dir)
+    assert rows_of(current, *expected.column_names) == rows_of(expected)
+
+
 def test_a_stream_runs_until_its_files_are_read(run, spark, tmp_path):
     delivery = {"delivery_id": 1, "fetched_at": hour(0), "unique_key": "1"}
     write_rows(tmp_path / "complaint_feed" / "1.parquet", "complaint_feed", [delivery])
@@ -55,7 +66,9 @@ def test_a_stream_runs_until_its_files_are_read(run, spark, tmp_path):
 
 
 def test_a_query_is_saved_but_never_over_its_input(run, awkward_dir, tmp_path):
-    run("query", "decode_lots", data_dir=awkward_dir, output=tmp_path)
-    assert pq.read_table(tmp_path).num_rows == pq.read_table(table_path(awkward_dir, "lots")).num_rows
+    run("query", "decode_lots", data_dir=awkward_dir, output=tmp_path, set="as_of=2040-01-01")
+    saved = pq.read_table(tmp_path).to_pandas()
+    assert len(saved) == pq.read_table(table_path(awkward_dir, "lots")).num_rows
+    assert set((saved.yearbuilt + saved.building_age).dropna()) == {2040}
     with pytest.raises(ValueError, match="folder of their own"):
         run("query", "decode_lots", data_dir=awkward_dir, output=awkward_dir)

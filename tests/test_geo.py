@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hearthlake.geo import queries
+from hearthlake.geo import duckdb_sql, proximity, queries, search
 from hearthlake.plans.duckdb_sql import COMPLAINT_FACTS
 from hearthlake.sources.tables import table_path
 from tests import brute_force
-from tests.comparing import ask_duckdb, assert_same_rows, rows_of
+from tests.comparing import ask_duckdb, assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import write_folder
 
 
@@ -91,3 +91,38 @@ def test_areas_and_centres_equal_exact_arithmetic(spark, data_dir):
         assert centre == pytest.approx([y, x], abs=1e-11)
         assert area_m2 == pytest.approx(area and area * 111195**2 * math.cos(math.radians(y)), rel=1e-8)
     assert not layer
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Requests, lots and sites of which most lie at distinct points within a few metres, and some at the limits."""
+    pick = random.Random(4)
+
+    def points(count):
+        for _ in range(count):
+            north, spread = pick.choice([(0, 2e-5)] * 8 + [(0.00135, 1e-5), (0, 0.004)])
+            at = (40.7 + north + pick.uniform(-spread, spread), -73.9 + pick.uniform(-spread, spread))
+            yield {"latitude": f"{at[0]:.9f}", "longitude": f"{at[1]:.9f}"}
+
+    return write_folder(
+        tmp_path_factory.mktemp("crowded"),
+        complaints=[{"unique_key": str(number), **point} for number, point in enumerate(points(900))],
+        lots=[{"bbl": str(number), **point} for number, point in enumerate(points(3000))],
+        affordable=[{"building_id": str(number), **point} for number, point in enumerate(points(3000))],
+    )
+
+
+@pytest.mark.parametrize("by_boxes", [True, False])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(queries.nearest_lot, duckdb_sql.NEAREST_LOTS), (queries.complaints_near_affordable, duckdb_sql.LOAD_NEAR_SITES)],
+    ids=["nearest", "near"],
+)
+def test_both_searches_are_exact_where_everything_crowds_together(
+    spark, crowded_dir, monkeypatch, query, sql, by_boxes
+):
+    if by_boxes:
+        monkeypatch.delattr(proximity, "within_distance")
+    else:
+        monkeypatch.setattr(search, "CROWDED_CELL_PLACES", 10_000)
+    assert_matches_sql(query(spark, crowded_dir), sql, crowded_dir)

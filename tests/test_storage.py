@@ -93,7 +93,11 @@ def test_a_warehouse_load_replaces_the_last_unless_rows_were_doubled(spark, monk
     assert loaded() == [(None, None), ("é", 99)]
 
     append = Warehouse._append
-    monkeypatch.setattr(Warehouse, "_append", lambda self, rows, table: append(self, rows.union(rows), table))
+
+    def append_twice(self, rows, *where, **how):
+        append(self, rows.union(rows), *where, **how)
+
+    monkeypatch.setattr(Warehouse, "_append", append_twice)
     with pytest.raises(IncompleteLoadError):
         warehouse.replace_table(pairs(spark, "('retried', 3)"), "visits")
     assert loaded() == [(None, None), ("é", 99)]
