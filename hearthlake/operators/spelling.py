@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import spread_join
+from hearthlake.session import shuffle_width
 from hearthlake.storage.scratch import materialize
 
 # Up to this many candidates it is cheaper to measure them all than to index them.
@@ -29,7 +30,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     the first text that announced the same. Only one text per character of the alphabet can do so,
     which keeps every group small however alike the texts are.
     """
-    numbered = materialize(texts.toDF("text").withColumn("id", F.monotonically_increasing_id()))
+    # Spread out, because each text is about to become dozens of rows.
+    spread = texts.toDF("text").repartition(shuffle_width(texts.sparkSession), "text")
+    numbered = materialize(spread.withColumn("id", F.monotonically_increasing_id()))
     text, cut = F.col("text"), F.col("cut")
     # Even cuts fall between two characters and odd cuts on one.
     cuts = numbered.select("id", "text", F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("cut"))

@@ -30,11 +30,14 @@ def publish_table(
     The schema and any partitions are discovered from the files, anew on every call, so publishing
     again picks up a replaced table. The catalog only points at the folder and never owns its files.
     """
-    table = f"{_quoted(database)}.{_quoted(prefix + posixpath.basename(folder.rstrip('/')))}"
+    # The catalog would take a relative path as relative to the database.
+    folder = files.qualified(spark, folder)
+    table = f"{_quoted(database)}.{_quoted(prefix + posixpath.basename(folder))}"
+    create_database = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
     if database_folder:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :at", {"at": database_folder})
+        spark.sql(f"{create_database} LOCATION :folder", {"folder": files.qualified(spark, database_folder)})
     else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        spark.sql(create_database)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and owns its data; it will not be replaced")

@@ -29,17 +29,19 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def require_apart(spark: SparkSession, output: str, others: Iterable[str]) -> None:
-    """Refuse an output folder that is, holds or lies in one of `others`: replacing one would harm the other."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system and no closing slash."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
-    def qualified(path: str) -> str:
-        file_system, hadoop_path = locate(spark, path)
-        return file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
 
-    own = qualified(output)
-    for other in map(qualified, others):
+def require_apart(spark: SparkSession, output: str, others: Iterable[str]) -> None:
+    """Refuse an output folder that is, holds or lies in one of `others`: replacing one would harm the other."""
+    own = qualified(spark, output) + "/"
+    for path in others:
+        other = qualified(spark, path) + "/"
         if own.startswith(other) or other.startswith(own):
-            raise ValueError(f"Results need a folder of their own; {output} overlaps {other}")
+            raise ValueError(f"Results need a folder of their own; {output} overlaps {path}")
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

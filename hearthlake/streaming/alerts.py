@@ -13,7 +13,7 @@ from hearthlake.plans.facts import clean_complaints
 from hearthlake.sources import schemas
 from hearthlake.storage.keyed_table import Commit
 from hearthlake.storage.scratch import cached
-from hearthlake.streaming.job import LiveTable
+from hearthlake.streaming.job import LiveTable, drop_redeliveries
 
 
 class BuildingAlerts(LiveTable):
@@ -33,7 +33,7 @@ class BuildingAlerts(LiveTable):
             deliveries.dropna(subset=["zip", "address", "created_at"])
             .withColumn("window_start", F.window("created_at", "24 hours", "6 hours")["start"])
             .select(*self.keys, "unique_key")
-            .dropDuplicates()
+            .transform(drop_redeliveries)
             .groupBy(*self.keys)
             .agg(F.count("*").alias("requests"))
         )

@@ -19,7 +19,7 @@ from hearthlake.sources import schemas
 from hearthlake.sources.feeds import FEEDS, Feed
 from hearthlake.storage.parquet import replace_slices, replace_table
 from hearthlake.storage.scratch import cached, materialize
-from hearthlake.streaming.job import StreamingJob
+from hearthlake.streaming.job import StreamingJob, drop_redeliveries
 
 
 class BronzeIngest(StreamingJob):
@@ -77,7 +77,7 @@ class LotEnrichment(StreamingJob):
                 "problem_status_date"
             ).alias("status_at"), lot_key("bbl").alias("lot_key")
         )
-        return self._start(states.dropDuplicates())
+        return self._start(drop_redeliveries(states))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         columns = [*rows.columns, *self._buildings.drop("lot_key").columns]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +24,21 @@ _STATE_SETTINGS = {
 }
 
 
+def drop_redeliveries(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once.
+
+    Unlike a batch `distinct`, a streaming `dropDuplicates` shuffles every copy of a row to the same
+    task. So copies are first dropped within each Arrow batch, on the task that read them.
+    """
+
+    # Defined here so that it is sent by value and the executors need not have this package.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a job takes in its landing folders.

@@ -15,7 +15,7 @@ from hearthlake.sources.feeds import COMPLAINTS
 from hearthlake.storage.keyed_table import Commit
 from hearthlake.storage.parquet import replace_table
 from hearthlake.storage.scratch import cached
-from hearthlake.streaming.job import LiveTable
+from hearthlake.streaming.job import LiveTable, drop_redeliveries
 
 
 class CurrentStatus(LiveTable):
@@ -56,7 +56,7 @@ class DailyCounts(LiveTable):
             deliveries.where(F.isnotnull("created_at"))
             .withColumn("created_day", F.to_date("created_at"))
             .select(*self.keys, "unique_key", F.explode(sightings).alias("seen"))
-            .dropDuplicates()
+            .transform(drop_redeliveries)
             .groupBy(*self.keys)
             .agg(seen.alias("requests"), (seen - seen_in_time).alias("late_requests"))
         )

@@ -1,5 +1,6 @@
 """Stored tables, the catalog, the warehouse and the working space."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -56,8 +57,8 @@ def test_a_single_file_export_replaces_all_earlier_files(spark, tmp_path):
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
-def test_publishing_again_picks_up_a_replaced_and_partitioned_table(spark, tmp_path):
-    folder, home = str(tmp_path / "visits"), str(tmp_path / "catalog")
+def test_publishing_again_picks_up_a_replaced_and_partitioned_table_at_a_relative_path(spark, tmp_path):
+    folder, home = os.path.relpath(tmp_path / "visits"), str(tmp_path / "catalog")
     replace_table(spark.range(3), folder)
     table = catalog.publish_table(spark, folder, "republished", database_folder=home)
     assert rows_of(catalog.describe_table(spark, table)) == [("transformed_visits", 1, "id", "bigint", 3, 3)]
