@@ -86,12 +86,9 @@ def _comparable(rows: DataFrame, key: str, text: str) -> DataFrame:
     """The key, zip, house number and whole address with its street type spelled out."""
     last_word = F.substring_index("address", " ", -1)
     rest = F.left("address", F.length("address") - F.length(last_word))
-    return rows.dropna(subset=ADDRESS).select(
-        key,
-        "zip",
-        F.substring_index("address", " ", 1).alias("house"),
-        F.concat(rest, decode(last_word, STREET_TYPES, last_word)).alias(text),
-    )
+    spelled_out = F.concat(rest, decode(last_word, STREET_TYPES, last_word)).alias(text)
+    addresses = rows.dropna(subset=ADDRESS).select(key, "zip", spelled_out)
+    return addresses.withColumn("house", F.substring_index(text, " ", 1))
 
 
 def link_to_lots(facts: DataFrame, lots: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -114,6 +111,5 @@ def link_to_lots(facts: DataFrame, lots: DataFrame, max_edits: int = 2) -> DataF
         .agg(F.min("lot_key").alias("lot_key"), F.sum("lots").alias("tied_lots"))
     )
     closest = first_per_key(per_distance, spelling, ["edit_distance"])
-    return spread_join(unplaced, closest, spelling, "inner").select(
-        "unique_key", "lot_key", "edit_distance", "tied_lots"
-    )
+    linked = spread_join(unplaced, closest, spelling, "inner")
+    return linked.select("unique_key", "lot_key", "edit_distance", "tied_lots")

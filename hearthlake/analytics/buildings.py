@@ -21,9 +21,9 @@ from hearthlake.storage.scratch import materialize
 def with_activity(lots: DataFrame, facts: DataFrame) -> DataFrame:
     """Add each lot's `requests`, how many are `resolved` and the `days` those took in all; 0 for a quiet lot."""
     activity = facts.groupBy("lot_key").agg(
-        F.count("*").alias("requests"), F.count(
-            "resolution_time"
-        ).alias("resolved"), F.sum("resolution_time").alias("days")
+        F.count("*").alias("requests"),
+        F.count("resolution_time").alias("resolved"),
+        F.sum("resolution_time").alias("days"),
     )
     return lots.join(activity, "lot_key", "left").fillna(0, ["requests", "resolved", "days"])
 
@@ -149,9 +149,9 @@ def priority_zones(inspections: DataFrame, known_lots: DataFrame, as_of: date) -
         .where(F.col("received_at") < midnight(as_of))
     )
     per_lot = open_problems.groupBy("lot_key").agg(
-        F.count("*").alias("problems"), F.count_if("emergency").alias(
-            "emergencies"
-        ), F.min("received_at").alias("oldest")
+        F.count("*").alias("problems"),
+        F.count_if("emergency").alias("emergencies"),
+        F.min("received_at").alias("oldest"),
     )
     zones = (
         per_lot.join(known_lots, "lot_key", "left_semi")

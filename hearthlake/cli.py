@@ -24,7 +24,7 @@ from hearthlake.session import build_session
 from hearthlake.sources.dropped_files import read_drop_folder
 from hearthlake.sources.exports import ExportPaths
 from hearthlake.sources.feeds import FEEDS
-from hearthlake.sources.tables import read_table, read_tables
+from hearthlake.sources.tables import check_tables, read_table, read_tables
 from hearthlake.storage import catalog, files, scratch
 from hearthlake.storage.parquet import replace_table, replace_with_single_file
 from hearthlake.storage.warehouse import Warehouse
@@ -159,6 +159,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of Parquet tables and save its result."""
     files.require_apart(spark, args.output, [args.data_dir])
+    check_tables(spark, args.data_dir)
     query = named_queries()[args.name]
     replace_table(query(spark, args.data_dir, **_query_parameters(query, args.set)), args.output)
 

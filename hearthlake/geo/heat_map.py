@@ -57,9 +57,8 @@ def zones(cells: DataFrame, dense_percent: int = 150) -> DataFrame:
         cells.where(F.col("requests") >= cells.agg(least_dense).scalar()).withColumn("cell", cell_id(x, y))
     )
     ahead = F.array(*(cell_id(x + dx, y + dy) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))))
-    links = dense.select(F.col("cell").alias("from_cell"), F.explode(ahead).alias("cell")).join(
-        dense, "cell", "left_semi"
-    )
+    neighbours = dense.select(F.col("cell").alias("from_cell"), F.explode(ahead).alias("cell"))
+    links = neighbours.join(dense, "cell", "left_semi")
     return with_group_figures(
         with_component(dense, "cell", links, "zone"),
         ["zone"],

@@ -32,19 +32,23 @@ def zip_profiles(requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
+    features = array_to_vector("profile")
+    distinct = materialize(profiles.groupBy("profile").count()).withColumn("features", features)
+    clusters = min(clusters, distinct.count())
+    if clusters < 2:
+        return profiles.withColumn("cluster_no", F.lit(0))
+    search = partial(KMeans, k=clusters, weightCol="count", predictionCol="cluster_no", solver="row")
+    models = run_together(profiles.sparkSession, [partial(search(seed=seed).fit, distinct) for seed in range(STARTS)])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(profiles.withColumn("features", features))
+
+
 def cluster_zips(requests: DataFrame, clusters: int = 4) -> DataFrame:
     """Each zip's `cluster_no` by k-means, and the `distance` from its profile to its cluster's mean profile."""
-    profiles = materialize(zip_profiles(requests)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
-    else:
-        searches = (KMeans(k=clusters, seed=seed, predictionCol="cluster_no") for seed in range(STARTS))
-        models = run_together(requests.sparkSession, [partial(search.fit, profiles) for search in searches])
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+    assigned = _with_cluster(materialize(zip_profiles(requests)), clusters)
     means = assigned.groupBy("cluster_no").agg(F.expr(_per_category("avg(profile[{place}])")).alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, mean: F.pow(share - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
     # The broadcast has one row per cluster.
-    return assigned.join(F.broadcast(means), "cluster_no").select(
-        "zip", "requests", "cluster_no", distance.alias("distance")
-    )
+    return assigned.join(F.broadcast(means), "cluster_no").select("zip", "requests", "cluster_no", distance)

@@ -27,8 +27,8 @@ from hearthlake.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-# The most rows that the publisher's service hands out for one day without paging.
-SERVICE_ROW_LIMIT = 1500
+# The usual number of rows per day where a load is capped; no load is unless it asks to be.
+DAILY_ROW_LIMIT = 1500
 
 _LOADED_NOTE = "_loaded.json"
 
@@ -60,7 +60,7 @@ def of_agency(feed: Feed) -> Column:
     return F.col("agency") == feed.agency if feed.agency else F.lit(True)
 
 
-def cap_daily_rows(deliveries: DataFrame, feed: Feed, limit: int = SERVICE_ROW_LIMIT) -> DataFrame:
+def cap_daily_rows(deliveries: DataFrame, feed: Feed, limit: int = DAILY_ROW_LIMIT) -> DataFrame:
     """The first `limit` rows of each `data_date`, in an order that every run repeats.
 
     Adds `row_no`, the day's size before the cap as `day_rows`, and whether the day was `truncated`.
@@ -209,10 +209,10 @@ def coverage(spark: SparkSession, bronze: str, first_run: date, last_run: date)
 
 
 def land_deliveries(deliveries: DataFrame, feed: Feed, bronze: str) -> None:
-    """Store a feed that arrives as single typed deliveries, one slice for each day of fetching."""
-    rows = deliveries.select(
-        *feed.fields, "delivery_id", F.lit(1).alias("record_no"), "fetched_at", F.to_date(
-            "fetched_at"
-        ).alias("data_date")
-    )
+    """Store a feed that arrives as single deliveries instead of pages.
+
+    Its slices are days of fetching, so give it another Bronze folder than the daily loads have.
+    """
+    origin = ("delivery_id", F.lit(1).alias("record_no"), "fetched_at")
+    rows = deliveries.select(*feed.fields, *origin, F.to_date("fetched_at").alias("data_date"))
     replace_slices(rows, f"{bronze}/{feed.name}", "data_date")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hearthlake.operators.columns import require_columns
 from hearthlake.session import use_utc
 from hearthlake.sources import schemas
 from hearthlake.sources.exports import ExportPaths, Exports
+from hearthlake.storage import files
 
 TABLE_SCHEMAS = {
     **{name: schemas.text_schema(columns) for name, columns in schemas.EXPORT_COLUMNS.items()},
@@ -28,6 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_utc(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Raise `MissingColumnsError` if a table in the folder lacks a declared column, which would read as all null."""
+    for name, schema in TABLE_SCHEMAS.items():
+        path = table_path(data_dir, name)
+        if files.exists(spark, path):
+            require_columns(spark.read.parquet(path), StructType.fromDDL(schema).names, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -58,6 +58,7 @@ class BronzeIngest(StreamingJob):
 class LotEnrichment(StreamingJob):
     """Append each new state of an inspection problem, with its building's owner, land use, homes and age."""
 
+    attributes = ("owner_name", "landuse_category", "units", "building_age")
     _buildings: DataFrame
 
     def start(self, inspection_landing: str, lots: DataFrame, as_of: date) -> StreamingQuery:
@@ -65,26 +66,21 @@ class LotEnrichment(StreamingJob):
 
         The export `lots` is cleaned once and then stays fixed until the next start.
         """
-        self._buildings = materialize(
-            lot_dimension(lots, as_of).select(
-                "lot_key", "owner_name", "landuse_category", "units", building_age(
-                    "yearbuilt", as_of
-                ).alias("building_age")
-            )
-        )
+        buildings = lot_dimension(lots, as_of).withColumn("building_age", building_age("yearbuilt", as_of))
+        self._buildings = materialize(buildings.select("lot_key", *self.attributes))
         states = self._arrivals(inspection_landing, schemas.INSPECTION_FEED).select(
-            "problem_id", "problem_status", feed_time(
-                "problem_status_date"
-            ).alias("status_at"), lot_key("bbl").alias("lot_key")
+            "problem_id",
+            "problem_status",
+            feed_time("problem_status_date").alias("status_at"),
+            lot_key("bbl").alias("lot_key"),
         )
         return self._start(drop_redeliveries(states))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        columns = [*rows.columns, *self._buildings.drop("lot_key").columns]
         # Joined per batch and not in the stream, where a crowded lot could not be spread.
         with cached(rows):
-            enriched = spread_join(rows, self._buildings, ["lot_key"])
-            replace_table(enriched.select(*columns), f"{self.folder}/problems/batch_no={batch_no}")
+            enriched = spread_join(rows, self._buildings, ["lot_key"]).select(*rows.columns, *self.attributes)
+            replace_table(enriched, f"{self.folder}/problems/batch_no={batch_no}")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/problems").drop("batch_no")

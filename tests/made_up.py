@@ -92,6 +92,7 @@ class AwkwardData:
             "1 ELM STREET",
             "2 OAK AVE",
             "ST",
+            "STREET",
             "1",
             " ",
             "",
@@ -129,7 +130,7 @@ class AwkwardData:
             "descriptor": self.pick("radiator cold", 'said "no",\nthen left', "back\\slash ", "кран 🚰", "a\r\nb", ""),
             "incident_zip": self.zip(),
             "incident_address": self.address(),
-            "city": self.pick("OAKTON", ""),
+            "city": self.pick("OAKTON", "", ' "Oak",\\', "a\r\nb\n", "#", "\r", '""', "null", "\0"),
             "borough": self.borough(),
             **self.point(),
         }
@@ -204,7 +205,7 @@ class AwkwardData:
         export_end, feed_end, pages = datetime(2025, 8, 3), datetime(2025, 9, 9), []
         for page_id in range(80, 0, -1):
             pages.append(self.page(page_id, pages))
-        lot = (
+        lots = (
             {
                 "bbl": self.bbl(),
                 "borough": self.borough(),
@@ -221,7 +222,7 @@ class AwkwardData:
             }
             for _ in range(60)
         )
-        building = (
+        buildings = (
             {
                 "project_id": str(number // 2),
                 "building_id": self.pick(str(number // 2)),
@@ -236,21 +237,19 @@ class AwkwardData:
             }
             for number in range(40)
         )
+        complaints = (
+            {"unique_key": key, **self.request(), **self.request_times(self.export_time, self.moment(export_end, days))}
+            for key, days in zip(["", *map(str, range(399))], [1, 60, 60, 500] * 100)
+        )
+        inspections = (
+            {"problem_id": key, **self.problem(), **self.problem_times(self.export_time, self.moment(export_end, 9))}
+            for key in map(str, range(700))
+        )
         return {
-            "complaints": self.with_copies(
-                {"unique_key": key} | self.request() | self.request_times(
-                    self.export_time, self.moment(export_end, days)
-                )
-                for key, days in zip(["", *map(str, range(399))], [1, 60, 60, 500] * 100)
-            ),
-            "inspections": self.with_copies(
-                {"problem_id": str(number)} | self.problem() | self.problem_times(
-                    self.export_time, self.moment(export_end, 9)
-                )
-                for number in range(700)
-            ),
-            "lots": self.with_copies(lot),
-            "affordable": self.with_copies(building),
+            "complaints": self.with_copies(complaints),
+            "inspections": self.with_copies(inspections),
+            "lots": self.with_copies(lots),
+            "affordable": self.with_copies(buildings),
             "complaint_feed": self.delivered(
                 {"unique_key": self.any_of(self.key(), str(self.random.randrange(390, 430)))}
                 | self.request()
@@ -258,9 +257,9 @@ class AwkwardData:
                 for _ in range(500)
             ),
             "inspection_feed": self.delivered(
-                {"problem_id": self.key()} | self.problem() | self.problem_times(
-                    self.feed_time, self.moment(feed_end, 5)
-                )
+                {"problem_id": self.key()}
+                | self.problem()
+                | self.problem_times(self.feed_time, self.moment(feed_end, 5))
                 for _ in range(400)
             ),
             "feed_pages": pages,

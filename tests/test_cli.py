@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthlake import cli
+from hearthlake.operators.columns import MissingColumnsError
 from hearthlake.plans.duckdb_sql import CURRENT_COMPLAINTS
 from hearthlake.sources.tables import table_path
 from hearthlake.storage import files, scratch
@@ -72,3 +73,9 @@ def test_a_query_is_saved_but_never_over_its_input(run, awkward_dir, tmp_path):
     assert set((saved.yearbuilt + saved.building_age).dropna()) == {2040}
     with pytest.raises(ValueError, match="folder of their own"):
         run("query", "decode_lots", data_dir=awkward_dir, output=awkward_dir)
+
+
+def test_a_query_refuses_a_table_that_lacks_columns(run, spark, tmp_path):
+    spark.sql("SELECT '1' AS footprint_id, '2' AS base_bbl").write.parquet(table_path(tmp_path / "in", "footprints"))
+    with pytest.raises(MissingColumnsError, match="construction_year, height_roof, the_geom"):
+        run("query", "footprint_map_layer", data_dir=tmp_path / "in", output=tmp_path / "out")

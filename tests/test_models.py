@@ -95,7 +95,7 @@ def test_zip_clusters_explain_much_of_the_spread(spark, sample_dir):
     assert squares.sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("profiles", [1, 2, 4])
+@pytest.mark.parametrize("profiles", [1, 3, 4])
 def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, profiles):
     category = F.get(F.lit(["MOLD", "SAFETY", "MISC", "OTHER"]), F.least(F.col("id"), F.lit(profiles - 1)).cast("int"))
     requests = spark.range(200).select(F.col("id").cast("string").alias("zip"), category.alias("complaint_category"))

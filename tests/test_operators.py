@@ -89,9 +89,10 @@ def test_running_columns_equal_windows_when_groups_span_slices(spark, skewed, as
     in_order = Window.partitionBy("key").orderBy("id")
     earlier, later = in_order.rowsBetween(-600, -1), in_order.rowsBetween(1, 600)
     expected = skewed.select(
-        "*", F.zeroifnull(
-            F.sum("value").over(earlier)
-        ), F.last(rare, True).over(earlier), F.first(rare, True).over(later)
+        "*",
+        F.zeroifnull(F.sum("value").over(earlier)),
+        F.last(rare, True).over(earlier),
+        F.first(rare, True).over(later),
     )
     assert groups.placed.where("key = 0").select("_slice").distinct().count() > 3
     assert rows_of(found.rows()) == rows_of(expected)

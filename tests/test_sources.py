@@ -91,24 +91,14 @@ def pages_with(*bodies):
 
 
 def test_only_one_whole_array_of_objects_makes_a_good_page(spark, tmp_path):
+    not_objects_in_an_array = ['{"a": 1}', "null", "1", '"[]"', "[1]", "[{}, null]", "[[{}]]", '[{}, ""]']
+    more_than_one_value = ["[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]", "[{}],[{}]]"]
+    not_json = ['[{"a": 1}', '[{"a": 1},]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": "\t"}]', "\f"]
     verdicts = {
         "ok": ['\n[{"a": 1}\n,{}]\n', '[{"a": {"b": 1, "b": 2}}]', '[{"a": "]"}]'],
         "empty": ["[]", " [\n] "],
         "no_body": [None, "", " \t\r\n"],
-        "malformed": [
-            *('{"a": 1}', "null", "1", '"[]"', "[1]", "[{}, null]", "[[{}]]", '[{}, ""]', '[{"a": 1}', '[{"a": 1},]'),
-            *(
-                "[{}] x",
-                "[{}][{}]",
-                "[{}],[{}]",
-                "[{}]]",
-                "[{}],[{}]]",
-                "[{'a': 1}]",
-                '[{"a": NaN}]',
-                '[{"a": "\t"}]',
-                "\f",
-            ),
-        ],
+        "malformed": [*not_objects_in_an_array, *more_than_one_value, *not_json],
     }
     expected = {body: verdict for verdict, bodies in verdicts.items() for body in bodies}
     pages = read_table(spark, write_folder(tmp_path, feed_pages=pages_with(*expected)), "feed_pages")
