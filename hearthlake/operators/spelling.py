@@ -18,31 +18,43 @@ DIRECT_CANDIDATES = 64
 INDEXED_LENGTH = 80
 
 
-def _tail(text: Column, start: Column) -> Column:
-    return F.substr(text, start + 1)
+def _frames(numbered: DataFrame) -> DataFrame:
+    """For each text's `id`, a 128-bit `frame` for every head and tail of it with at most one character between.
+
+    A character hashes together with its place, counted from the start in a head and from the end in a
+    tail. A frame is the XOR of those hashes, so running XORs give all frames in time linear in the text.
+    """
+    # The added blank stands for the end of the text, before which a character can be inserted too.
+    letters = F.posexplode(F.array_append(F.split("text", ""), "")).alias("place", "letter")
+    spread = numbered.repartition(shuffle_width(numbered.sparkSession), "id")
+    places = spread.select("id", F.length("text").alias("length"), letters)
+    before, after = (
+        Window.partitionBy("id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("place"), F.desc("place"))
+    )
+    around_letter, before_letter = [], []
+    for half in ("first", "second"):
+        in_head = F.xxhash64(F.lit(half), "letter", "place")
+        in_tail = F.xxhash64(F.lit(half), "letter", F.col("place") - F.col("length") - 1)
+        head, tail = F.bit_xor(in_head).over(before), F.bit_xor(in_tail).over(after)
+        around = F.zeroifnull(head).bitwiseXOR(F.zeroifnull(tail))
+        around_letter.append(around.alias(half))
+        before_letter.append(around.bitwiseXOR(in_tail).alias(half))
+    both = places.select("id", F.array(F.struct(*around_letter), F.struct(*before_letter)).alias("frames"))
+    return both.select("id", F.explode("frames").alias("frame"))
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links that connect exactly those distinct texts that chains of single edits connect.
 
     Two texts are one edit apart when they share a head and a tail with at most one character
-    between. So each text announces every such head and tail, as a 128-bit hash, and is linked to
-    the first text that announced the same. Only one text per character of the alphabet can do so,
-    which keeps every group small however alike the texts are.
+    between. So each text is linked to the first text with each of its frames. Only one text per
+    character of the alphabet can have the same frame, which keeps every group small however alike
+    the texts are.
     """
-    # Spread out, because each text is about to become dozens of rows.
-    spread = texts.toDF("text").repartition(shuffle_width(texts.sparkSession), "text")
-    numbered = materialize(spread.withColumn("id", F.monotonically_increasing_id()))
-    text, cut = F.col("text"), F.col("cut")
-    # Even cuts fall between two characters and odd cuts on one.
-    cuts = numbered.select("id", "text", F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("cut"))
-    head, tail = F.left(text, F.shiftright(cut, 1)), _tail(text, F.shiftright(cut + 1, 1))
-    frames = cuts.select("id", F.xxhash64(head, tail).alias("forward"), F.xxhash64(F.lit(1), tail, head).alias("back"))
-    links = (
-        frames.select("id", F.min("id").over(Window.partitionBy("forward", "back")).alias("other_id"))
-        .where(F.col("id") != F.col("other_id"))
-        .distinct()
-    )
+    numbered = materialize(texts.toDF("text").withColumn("id", F.monotonically_increasing_id()))
+    first_alike = F.min("id").over(Window.partitionBy("frame.first", "frame.second"))
+    links = _frames(numbered).select("id", first_alike.alias("other_id")).where("id <> other_id").distinct()
     others = numbered.toDF("other_text", "other_id")
     return links.join(numbered, "id").join(others, "other_id").select("text", "other_text")
 
@@ -57,7 +69,7 @@ def _deletion_variants(text: Column, deletions: int) -> Column:
         return F.transform(
             places,
             lambda place: F.struct(
-                F.concat(F.left(rest, place), _tail(rest, place + 1)).alias("text"), place.alias("place")
+                F.concat(F.left(rest, place), F.substr(rest, place + 2)).alias("text"), place.alias("place")
             ),
         )
 

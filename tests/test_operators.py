@@ -130,6 +130,12 @@ def test_one_edit_links_connect_exactly_what_all_pairs_would(spark):
     assert brute_force.smallest_reachable(texts, links) == brute_force.smallest_reachable(texts, near_pairs)
 
 
+def test_one_edit_links_reach_the_far_end_of_very_long_texts(spark):
+    long = "AB" * 60_000
+    texts = spark.createDataFrame([(long + ending,) for ending in ("X", "Y", "YZZ")], "name string")
+    assert [sorted(link) for link in rows_of(spelling.one_edit_links(texts))] == [[long + "X", long + "Y"]]
+
+
 @pytest.mark.parametrize("indexed_length", [4, spelling.INDEXED_LENGTH])
 def test_near_matches_miss_nothing_in_crowded_or_quiet_blocks(spark, monkeypatch, indexed_length):
     monkeypatch.setattr(spelling, "INDEXED_LENGTH", indexed_length)
