@@ -77,8 +77,7 @@ def _query_parameters(query: Callable[..., DataFrame], settings: Sequence[str])
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild Silver and Gold from the four exports, or complete a refresh that stopped."""
     corrections = Corrections(**dict.fromkeys(args.correct, True))
-    csv_options = {"multiLine": "false"} if args.single_line_csv else None
-    refresh_lake(spark, _export_paths(args), args.lake, args.as_of, corrections, csv_options)
+    refresh_lake(spark, _export_paths(args), args.lake, args.as_of, corrections)
 
 
 def _silver_prestandardized(spark: SparkSession, args: Arguments) -> None:
@@ -183,7 +182,6 @@ def build_parser() -> argparse.ArgumentParser:
     for build in (refresh, command(_silver_prestandardized, *ExportPaths._fields, "output")):
         build.add_argument("--as-of", default=date.today(), help="the day to age buildings to; default: today", **day)
     refresh.add_argument("--correct", nargs="*", default=[], choices=[option.name for option in fields(Corrections)])
-    refresh.add_argument("--single-line-csv", action="store_true", help="no value has a line break, so split the files")
 
     load_day, backfill = command(_load_day, "pages", "bronze"), command(_backfill, "pages", "bronze")
     load_day.add_argument("--run-date", default=date.today(), help="default: today", **day)

@@ -9,7 +9,7 @@ from hearthlake.domain import LATITUDE_RANGE, LONGITUDE_RANGE
 from hearthlake.functions.parsing import lot_key
 from hearthlake.geo.cells import cell_at, cells_under
 from hearthlake.geo.outlines import contains, with_area_and_centre, with_polygons
-from hearthlake.operators.joins import hot_keys, spread_join
+from hearthlake.operators.joins import fan_out_join, hot_keys, spread_join
 from hearthlake.storage.scratch import materialize_all
 
 METRES_PER_DEGREE = 111_195
@@ -51,8 +51,9 @@ def containing_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame
     west, south, east, north = map(F.col, ("west", "south", "east", "north"))
     filed = polygons.withColumn("cell", F.explode(cells_under(west, south, east, north, grid, grid)))
     probes = points.withColumn("grid", F.explode(_grids_in_use(polygons))).withColumn("cell", cell_at(x, y, grid, grid))
+    probes, filed = (side.withColumn("cell", F.xxhash64(grid, "cell")).drop("grid") for side in (probes, filed))
     hits = (
-        spread_join(probes, filed, ["grid", "cell"], "inner")
+        fan_out_join(probes, filed, "cell")
         .where(x.between(west, east) & y.between(south, north) & contains(F.col("polygon"), x, y))
         .select("unique_key", "footprint_id", "footprint_lot")
     )

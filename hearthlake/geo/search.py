@@ -90,11 +90,11 @@ def zoom_in(
     places: DataFrame,
     metres: float,
     totals: Sequence[Column],
-    judge: Callable[[DataFrame], DataFrame],
+    sift: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Pair each row with whole boxes of the places around it, and open only the boxes that matter.
 
-    A pair has the row's columns, the box's `totals`, `at_least_m`, `at_most_m` and `is_point`. `judge`
+    A pair has the row's columns, the box's `totals`, `at_least_m`, `at_most_m` and `is_point`. `sift`
     drops the pairs it has no use for and adds `settled`, which must hold for single points. Boxes
     that aren't settled are cut up for the next step. The result is all settled pairs.
     """
@@ -114,8 +114,8 @@ def zoom_in(
         edges = (F.min(x).alias("west"), F.min(y).alias("south"), F.max(x).alias("east"), F.max(y).alias("north"))
         boxes = places.groupBy(*outer, *inner).agg(*edges, *totals)
         pairs = spread_join(open_cells, boxes, cell, "inner").withColumns(_box_distances())
-        judged = materialize(judge(pairs.where(F.col("at_least_m") <= metres)))
-        settled.append(judged.where("settled"))
-        open_cells = judged.where("NOT settled").selectExpr(*rows.columns, "inner_column AS column", "inner_row AS row")
+        sifted = materialize(sift(pairs.where(F.col("at_least_m") <= metres)))
+        settled.append(sifted.where("settled"))
+        open_cells = sifted.where("NOT settled").selectExpr(*rows.columns, "inner_column AS column", "inner_row AS row")
         if open_cells.isEmpty():
             return reduce(DataFrame.union, settled)

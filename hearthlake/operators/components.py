@@ -31,7 +31,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     in_order = materialize(directed).repartitionByRange("low", "high").sortWithinPartitions("low", "high")
     edges = materialize(_merge_within_batches(in_order))
     while not _only_stars(edges):
-        edges = materialize(_contract(edges))
+        edges = materialize(_shorten(edges))
     labelled = nodes.join(edges.toDF(node, name), node, "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
@@ -60,7 +60,7 @@ def _lowest_neighbours(edges: DataFrame, node_as: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest")).toDF(node_as, "lowest")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame) -> DataFrame:
     # Large star: whatever hangs on a node moves on to that node's lowest neighbour.
     moved = spread_join(edges, _lowest_neighbours(edges, "low"), ["low"])
     moved = moved.select("high", F.coalesce("lowest", "low").alias("low"))

@@ -20,7 +20,7 @@ from hearthlake.storage.scratch import materialize
 
 # A table under this stored size can't overload a task whatever its keys, and is safe to broadcast.
 SMALL_TABLE_BYTES = 4 << 20
-# A key is hot from this many rows on, as judged from this share of the rows.
+# A key is hot from this many rows on, as estimated from this share of the rows.
 HOT_KEY_ROWS = 50_000
 PROBED_SHARE = 0.01
 # Keys beyond the heaviest thousand hold under 0.1% each and take the ordinary shuffle.

@@ -73,9 +73,9 @@ def cap_daily_rows(deliveries: DataFrame, feed: Feed, limit: int = DAILY_ROW_LIM
 
 def sort_out(pages: DataFrame, feed: Feed) -> DataFrame:
     """Parse a feed's pages once, into rows that are either a Bronze record or, as `bad_page`, a page to report."""
-    judged = feeds.judge_pages(pages.where(F.col("feed") == feed.name))
+    assessed = feeds.assess_pages(pages.where(F.col("feed") == feed.name))
     is_bad = F.col("verdict").isin(*feeds.BAD_VERDICTS)
-    rows = judged.withColumn("bad_page", F.when(is_bad, F.struct(*pages.columns, "verdict"))).select(
+    rows = assessed.withColumn("bad_page", F.when(is_bad, F.struct(*pages.columns, "verdict"))).select(
         "bad_page", "page_id", "fetched_at", F.posexplode_outer("records").alias("position", "record")
     )
     return (

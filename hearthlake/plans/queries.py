@@ -263,8 +263,9 @@ def complaints_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> D
 def borough_profile_incremental(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Start the borough figures from the exports and bring them up to date from both feeds, batch by batch."""
     feeds = read_tables(spark, data_dir, "complaint_feed", "inspection_feed")
-    profile = BoroughProfile(spark, new_folder(spark, "profile"))
-    profile.start_from(*read_tables(spark, data_dir, "complaints", "inspections"))
+    folder = new_folder(spark, "profile")
+    BoroughProfile(spark, folder).start_from(*read_tables(spark, data_dir, "complaints", "inspections"))
+    # Like a scheduled run, each batch knows only what the one before it has stored.
     for _, last in fetch_periods(batches, *feeds):
-        profile.advance(*feeds, through=last)
-    return profile.read()
+        BoroughProfile(spark, folder).advance(*feeds, through=last)
+    return BoroughProfile(spark, folder).read()

@@ -12,7 +12,7 @@ from hearthlake.functions.codes import decode
 from hearthlake.functions.parsing import feed_day
 from hearthlake.operators.joins import spread_join
 from hearthlake.operators.picking import first_per_key
-from hearthlake.sources.feeds import BAD_VERDICTS, Feed, bad_pages, judge_pages
+from hearthlake.sources.feeds import BAD_VERDICTS, Feed, bad_pages, assess_pages
 from hearthlake.storage.parquet import replace_table
 from hearthlake.storage.scratch import materialize
 
@@ -31,15 +31,15 @@ def audit_pages(pages: DataFrame, quarantine_folder: str) -> DataFrame:
         "digest": F.when(verdict == "ok", F.sha2("body", 256)),
         "body": F.when(verdict.isin(*BAD_VERDICTS), F.col("body")),
     }
-    judged = materialize(judge_pages(pages).withColumns(summaries))
-    replace_table(bad_pages(judged).drop("digest"), quarantine_folder)
+    assessed = materialize(assess_pages(pages).withColumns(summaries))
+    replace_table(bad_pages(assessed).drop("digest"), quarantine_folder)
 
     originals = (
-        judged.groupBy("feed", "digest")
+        assessed.groupBy("feed", "digest")
         .agg(F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return spread_join(judged.drop("body"), originals, ["feed", "digest"]).select(
+    return spread_join(assessed.drop("body"), originals, ["feed", "digest"]).select(
         "page_id", "feed", "verdict", "records", F.nullif(F.col("original"), F.col("page_id")).alias("repeat_of")
     )
 
@@ -50,7 +50,7 @@ def _json_kind(value: Column) -> Column:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """The keys that each feed's records carried on each day of fetching, their kinds of value, and which are new."""
-    records = judge_pages(pages, value_type="variant").select(
+    records = assess_pages(pages, value_type="variant").select(
         "feed", F.to_date("fetched_at").alias("fetch_date"), F.explode("records").alias("record")
     )
     # No JSON key is null, so a null key added to every record counts the records in the same pass.

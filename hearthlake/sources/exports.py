@@ -6,14 +6,14 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthlake.session import use_utc
 from hearthlake.storage import files
 
-# Quotes are doubled and may enclose line breaks; backslashes mean nothing. A file with such line
-# breaks can't be split, so a large export has to come as many files. For one that has none, pass
-# `multiLine=false` and Spark splits each file too.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+# Quotes are doubled and may enclose line breaks; backslashes mean nothing.
+CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
+SPLIT_FROM_BYTES = 128 << 20
 
 
 class ExportPaths(NamedTuple):
@@ -34,9 +34,26 @@ class Exports(NamedTuple):
     affordable: DataFrame
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are too large for one task each, and none has a line that ends inside quotes."""
+    sizes = spark.read.format("binaryFile").load(path)
+    if sizes.where(F.col("length") > SPLIT_FROM_BYTES).isEmpty():
+        return False
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read headed CSV with every column as text. A file with another header fails instead of shifting columns."""
-    return use_utc(spark).read.options(**{**CSV_OPTIONS, **(options or {})}).csv(path)
+    """Read headed CSV with every column as text. A file with another header fails instead of shifting columns.
+
+    Spark can either split a file among tasks or keep quoted line breaks intact. So large files are
+    first searched for such breaks, in parallel, and split if they have none. Setting `multiLine` in
+    `options` saves that search.
+    """
+    options = {**CSV_OPTIONS, **(options or {})}
+    if "multiLine" not in options:
+        options["multiLine"] = "false" if _should_split(spark, path) else "true"
+    return use_utc(spark).read.options(**options).csv(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

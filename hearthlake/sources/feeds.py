@@ -82,7 +82,7 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def judge_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
+def assess_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
     """Add each page's `verdict` and, for a good page, its `records` as maps from key to value.
 
     Values are text, or with `value_type="variant"` keep their JSON type.
@@ -108,21 +108,21 @@ def judge_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
     return framed_pages.withColumn("records", F.when(is_good, records)).withColumn("verdict", verdict).drop("_frame")
 
 
-def bad_pages(judged: DataFrame) -> DataFrame:
+def bad_pages(assessed: DataFrame) -> DataFrame:
     """The failed, blank and malformed pages, with their bodies."""
-    return judged.where(F.col("verdict").isin(*BAD_VERDICTS)).drop("records")
+    return assessed.where(F.col("verdict").isin(*BAD_VERDICTS)).drop("records")
 
 
-def fail_on_bad_page(judged: DataFrame) -> None:
+def fail_on_bad_page(assessed: DataFrame) -> None:
     """Raise `BadPageError`, naming one bad page, unless all are good."""
-    page = bad_pages(judged).select("page_id", "feed", "verdict").first()
+    page = bad_pages(assessed).select("page_id", "feed", "verdict").first()
     if page is not None:
         raise BadPageError(f"Page {page.page_id} of feed {page.feed} is unusable: {page.verdict}")
 
 
-def page_records(judged: DataFrame) -> DataFrame:
+def page_records(assessed: DataFrame) -> DataFrame:
     """One row per `record` of a good page, numbered from 1 within the page."""
-    rows = judged.select("page_id", "feed", "fetched_at", F.posexplode("records").alias("record_no", "record"))
+    rows = assessed.select("page_id", "feed", "fetched_at", F.posexplode("records").alias("record_no", "record"))
     return rows.withColumn("record_no", F.col("record_no") + 1)
 
 
@@ -136,10 +136,10 @@ def scan_records(pages: DataFrame, fields: Sequence[str], strict: bool = False)
 
     In strict mode a bad page raises `BadPageError`; otherwise it is passed over.
     """
-    judged = judge_pages(pages)
+    assessed = assess_pages(pages)
     if strict:
-        fail_on_bad_page(judged)
+        fail_on_bad_page(assessed)
     dated_by = F.coalesce(*(F.when(F.col("feed") == feed.name, F.col("record")[feed.date_field]) for feed in FEEDS))
-    return page_records(judged).select(
+    return page_records(assessed).select(
         "page_id", "record_no", "feed", feed_time(dated_by).alias("record_at"), *declared_fields(fields)
     )

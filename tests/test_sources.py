@@ -7,10 +7,12 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hearthlake.functions import names
 from hearthlake.quality.queries import clean_header_names
-from hearthlake.sources import feeds
+from hearthlake.session import temporary_settings
+from hearthlake.sources import exports, feeds
 from hearthlake.sources.dropped_files import read_drop_folder, read_records
 from hearthlake.sources.queries import scan_csv_complaints, scan_json_feed
 from hearthlake.sources.tables import read_table, table_path
@@ -102,7 +104,7 @@ def test_only_one_whole_array_of_objects_makes_a_good_page(spark, tmp_path):
     }
     expected = {body: verdict for verdict, bodies in verdicts.items() for body in bodies}
     pages = read_table(spark, write_folder(tmp_path, feed_pages=pages_with(*expected)), "feed_pages")
-    assert dict(rows_of(feeds.judge_pages(pages).select("body", "verdict"))) == expected
+    assert dict(rows_of(feeds.assess_pages(pages).select("body", "verdict"))) == expected
 
 
 def test_json_values_become_text_and_keys_match_exactly(spark, tmp_path):
@@ -123,3 +125,15 @@ def test_responses_saved_as_json_files(spark, tmp_path):
     (tmp_path / "inspections" / "1.json").write_text('[{"problem_id": "9",\n"received_date": "2025-11-10T08:00:00"}]')
     records = feeds.scan_records(feeds.read_pages(spark, str(tmp_path)), ["problem_id"], strict=True)
     assert rows_of(records, "feed", "record_at", "problem_id") == [("inspections", datetime(2025, 11, 10, 8), "9")]
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('says "cold", twice', True), ("two\nlines", False)])
+def test_a_large_export_is_split_only_if_that_cuts_no_value(spark, tmp_path, monkeypatch, note, is_split):
+    rows = [(f"{number:04d}", note if number == 700 else "plain") for number in range(1000)]
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("Unique Key", "Note"), *rows])
+    monkeypatch.setattr(exports, "SPLIT_FROM_BYTES", 2000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = rows_of(exports.read_csv(spark, str(tmp_path)).select("Unique Key", "Note", F.spark_partition_id()))
+    assert [row[:2] for row in found] == rows
+    assert (len({task for _, _, task in found}) > 1) == is_split
