@@ -51,6 +51,7 @@ def containing_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame
     west, south, east, north = map(F.col, ("west", "south", "east", "north"))
     filed = polygons.withColumn("cell", F.explode(cells_under(west, south, east, north, grid, grid)))
     probes = points.withColumn("grid", F.explode(_grids_in_use(polygons))).withColumn("cell", cell_at(x, y, grid, grid))
+    # One key for grid and cell. Should two collide, the exact test below removes the extra pairs.
     probes, filed = (side.withColumn("cell", F.xxhash64(grid, "cell")).drop("grid") for side in (probes, filed))
     hits = (
         fan_out_join(probes, filed, "cell")

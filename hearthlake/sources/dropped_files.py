@@ -22,11 +22,11 @@ _BEFORE_HEADER = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
 def read_drop_folder(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """One row per `*.csv` file under a folder. A file's id follows from its path, so it is the same in every run."""
+    """One row per `*.csv` file under a folder. A file keeps its id until its path or content changes."""
     found = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     path = F.col("_metadata.file_path")
     return found.select(
-        F.xxhash64(path).alias("file_id"),
+        F.xxhash64(path, "value").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         F.col("value").alias("content"),
         path.alias("path"),

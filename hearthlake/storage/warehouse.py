@@ -15,10 +15,11 @@ from hearthlake.storage import files
 from hearthlake.storage.scratch import new_folder
 
 URL_SETTING = "spark.hearthlake.warehouse.url"
+LOAD_ATTEMPTS = 3
 
 
 class IncompleteLoadError(RuntimeError):
-    """The warehouse received a different number of rows than was sent."""
+    """In every attempt the warehouse received a different number of rows than was sent."""
 
 
 @dataclass(frozen=True)
@@ -37,19 +38,15 @@ class Warehouse:
         """Put `rows` in the place of `table`, if there is one, and return their number.
 
         Executors fill a new table in parallel, which then takes over the name in one transaction; so
-        grant readers their rights on the schema, not the table. A task that is retried after its
-        commit inserts its rows twice, so a load whose count doesn't add up is discarded instead.
+        grant readers their rights on the schema, not the table.
         """
-        expected, staging = rows.count(), f"{table}_load_{uuid.uuid4().hex[:8]}"
-        self._append(rows.where("false"), staging)
-        self._append(rows.where("false"), table, mode="ignore")
+        staging = f"{table}_load_{uuid.uuid4().hex[:8]}"
+        for name in (table, staging):
+            self._write(rows.where("false"), name, mode="ignore")
         with self._connection(rows.sparkSession) as connection:
             sql = connection.createStatement()
             try:
-                self._append(rows, staging)
-                arrived = _count(sql, staging)
-                if arrived != expected:
-                    raise IncompleteLoadError(f"Sent {expected} rows for {table} but {arrived} arrived")
+                loaded = self._fill(connection, staging, rows)
                 for statement in self._swap(table, staging):
                     sql.executeUpdate(statement)
             except Exception:
@@ -58,7 +55,7 @@ class Warehouse:
                 connection.commit()
                 raise
             connection.commit()
-        return expected
+        return loaded
 
     def read_table(self, spark: SparkSession, table: str, split_by: str, lowest: str, highest: str) -> DataFrame:
         """Read a whole table in parallel, split evenly along a number or time. The bounds filter nothing."""
@@ -66,7 +63,19 @@ class Warehouse:
         options = {"numPartitions": str(self.max_connections), "fetchsize": "10000", **split, **self.options}
         return spark.read.jdbc(self.url, table, properties=options)
 
-    def _append(self, rows: DataFrame, table: str, mode: str = "append") -> None:
+    def _fill(self, connection: Any, staging: str, rows: DataFrame) -> int:
+        """A task that is lost just after its commit runs again and doubles its rows; the load then starts over."""
+        sql, expected = connection.createStatement(), rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._write(rows, staging, mode="append")
+            arrived = _count(sql, staging)
+            if arrived == expected:
+                return arrived
+            sql.executeUpdate(f"DELETE FROM {staging}")
+            connection.commit()
+        raise IncompleteLoadError(f"Sent {expected} rows to {staging} but {arrived} arrived")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.options}
         rows.write.jdbc(self.url, table, mode, options)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthlake.storage import catalog, files, scratch
 from hearthlake.storage.keyed_table import KeyedTable
 from hearthlake.storage.parquet import replace_table, replace_with_single_file
-from hearthlake.storage.warehouse import IncompleteLoadError, Warehouse, session_warehouse
+from hearthlake.storage.warehouse import LOAD_ATTEMPTS, IncompleteLoadError, Warehouse, session_warehouse
 from tests.comparing import rows_of
 
 
@@ -83,7 +83,7 @@ def test_saved_results_stay_clear_of_folders_that_get_replaced(spark, tmp_path,
         catalog.save_query(spark, "SELECT 1", str(tmp_path / result), keep_clear_of=[str(tmp_path / "gold")])
 
 
-def test_a_warehouse_load_replaces_the_last_unless_rows_were_doubled(spark, monkeypatch):
+def test_a_warehouse_load_replaces_the_last_only_once_its_rows_add_up(spark, monkeypatch):
     warehouse = session_warehouse(spark)
 
     def loaded():
@@ -93,15 +93,18 @@ def test_a_warehouse_load_replaces_the_last_unless_rows_were_doubled(spark, monk
     assert warehouse.replace_table(pairs(spark, "('é', 99), (NULL, NULL)"), "visits") == 2
     assert loaded() == [(None, None), ("é", 99)]
 
-    append = Warehouse._append
+    write, doubled_attempts = Warehouse._write, [True] * (LOAD_ATTEMPTS + 1)
 
-    def append_twice(self, rows, *where, **how):
-        append(self, rows.union(rows), *where, **how)
+    def write_with_repeated_tasks(self, rows, table, mode):
+        is_doubled = mode == "append" and doubled_attempts and doubled_attempts.pop()
+        write(self, rows.union(rows) if is_doubled else rows, table, mode)
 
-    monkeypatch.setattr(Warehouse, "_append", append_twice)
+    monkeypatch.setattr(Warehouse, "_write", write_with_repeated_tasks)
     with pytest.raises(IncompleteLoadError):
-        warehouse.replace_table(pairs(spark, "('retried', 3)"), "visits")
+        warehouse.replace_table(pairs(spark, "('never whole', 3)"), "visits")
     assert loaded() == [(None, None), ("é", 99)]
+    warehouse.replace_table(pairs(spark, "('whole at last', 3)"), "visits")
+    assert loaded() == [("whole at last", 3)]
 
 
 def cluster_session(**settings):
