@@ -17,6 +17,10 @@ from hearthlake.operators.picking import latest_per_key
 from hearthlake.storage import files
 
 
+def _stacked(batches: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.withColumn("_batch", F.lit(number)) for number, rows in enumerate(batches)))
+
+
 @dataclass(frozen=True)
 class Commit:
     """The table after one batch: its folders, oldest first, and whatever the writer noted with it."""
@@ -54,14 +58,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the newest commit; later commits don't change the returned DataFrame."""
-        commit = self.last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"No table has been stored in {self.folder}")
-        return self._merged(commit.folders, StructType.fromJson(commit.schema))
+        return self._merged(self._committed_batches())
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The stored rows that share a key with `changes`, which hold each key at most once."""
-        return self._matching(self.read(), changes, "left_semi")
+        return self._one_per_key(self._matching(_stacked(self._committed_batches()), changes, "semi"))
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None, progress: dict[str, Any] | None = None) -> None:
         """Merge in `rows`, which hold each key at most once.
@@ -77,7 +78,7 @@ class KeyedTable:
             return
         folders = [*(last.folders if last else []), self._store(rows, batch_no)]
         if len(folders) - 1 > self.max_changes:
-            folders = [self._store(self._merged(folders, rows.schema), batch_no)]
+            folders = [self._store(self._merged(self._batches(folders, rows.schema)), batch_no)]
         commit = Commit(batch_no, folders, rows.schema.jsonValue(), progress or {})
         files.write_note(self.spark, f"{self.folder}/_commits/{batch_no:012d}.json", asdict(commit))
 
@@ -86,21 +87,33 @@ class KeyedTable:
         rows.write.parquet(f"{self.folder}/{name}")
         return name
 
-    def _merged(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        base, *batches = (self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders)
-        if not batches:
+    def _batches(self, folders: Sequence[str], schema: StructType) -> list[DataFrame]:
+        return [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders]
+
+    def _committed_batches(self) -> list[DataFrame]:
+        commit = self.last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been stored in {self.folder}")
+        return self._batches(commit.folders, StructType.fromJson(commit.schema))
+
+    def _one_per_key(self, stacked: DataFrame) -> DataFrame:
+        if self.resolve:
+            return self.resolve(stacked.drop("_batch"))
+        return latest_per_key(stacked, self.keys, ["_batch"]).drop("_batch")
+
+    def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:
+        """The table, with the base kept out of the grouping by key wherever that is possible."""
+        base, *changes = batches
+        if not changes:
             return base
-        changes = reduce(DataFrame.union, (rows.withColumn("_batch", F.lit(no)) for no, rows in enumerate(batches)))
-        if self.resolve is None:
-            newest = latest_per_key(changes, self.keys, ["_batch"]).drop("_batch")
-            return self._matching(base, newest, "left_anti").unionByName(newest)
-        changes = changes.drop("_batch")
-        changed_keys = changes.select(*self.keys)
+        if not self.resolve:
+            newest = self._one_per_key(_stacked(changes))
+            return self._matching(base, newest, "anti").unionByName(newest)
+        changed_keys = _stacked(changes).select(*self.keys)
         if not is_small(changed_keys):
-            return self.resolve(base.union(changes))
-        # So few keys can be broadcast, which spares the rest of the base the shuffle.
-        untouched, touched = (self._matching(base, F.broadcast(changed_keys), how) for how in ("anti", "semi"))
-        return untouched.unionByName(self.resolve(touched.union(changes)))
+            return self._one_per_key(_stacked(batches))
+        changed = self._one_per_key(self._matching(_stacked(batches), F.broadcast(changed_keys), "semi"))
+        return self._matching(base, F.broadcast(changed_keys), "anti").unionByName(changed)
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         # Structs compare nulls as equal, so a null is a key value like any other.

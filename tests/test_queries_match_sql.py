@@ -6,6 +6,7 @@ import pytest
 
 from hearthlake.analytics import duckdb_sql as analytics_sql
 from hearthlake.analytics import queries as analytics
+from hearthlake.cli import named_queries
 from hearthlake.functions import duckdb_sql as functions_sql
 from hearthlake.functions import queries as functions
 from hearthlake.geo import duckdb_sql as geo_sql
@@ -18,6 +19,7 @@ from hearthlake.sources import duckdb_sql as sources_sql
 from hearthlake.sources import queries as sources
 from tests.comparing import assert_matches_sql
 from tests.large_plans import plans_for_large_data
+from tests.made_up import write_folder
 
 STATEMENTS = {
     sources.scan_json_feed: sources_sql.SCANNED_FEED,
@@ -116,3 +118,14 @@ def test_on_the_sample_tables(sample_results, sample_dir, query):
 def test_on_awkward_rows_with_the_plans_for_large_data(awkward_results, awkward_dir, query):
     assert awkward_results[query].result().num_rows > 0
     assert_matches_sql(awkward_results[query].result(), STATEMENTS[query], awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_folder(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("query", named_queries().values(), ids=list(named_queries()))
+def test_empty_tables_give_no_rows_but_those_that_describe_columns_or_days(empty_results, query):
+    fixed_rows = {plans.bronze_backfill: 30, plans.catalog_publish: 39, quality.export_column_profile: 67}
+    assert empty_results[query].result().num_rows == fixed_rows.get(query, 0)
