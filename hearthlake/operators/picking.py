@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 from hearthlake.session import shuffle_width
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+def _first_in_order(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    """Spark applies a limit on a row number before the shuffle as well as after it.
 
+    So every input partition passes on one row per key, however hot the key. An aggregate would do
+    the same, but takes about half as long again on rows with text in them.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
-def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for a table in which rows that share it are copies of each other."""
+    return _first_in_order(rows, [key], [F.asc(key)])
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row that is greatest in `order`, nulls lowest.
 
-    This is an aggregate, so every input partition passes on one row per key, however hot the key.
-    """
-    return _one_per_key(rows, keys, F.max_by(_values(rows, keys), F.struct(*order)))
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's whole row that is greatest in `order`, nulls lowest."""
+    return _first_in_order(rows, keys, map(F.desc_nulls_last, order))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row that is smallest in `order`, nulls last."""
-    nulls_last = [part for name in order for part in (F.isnull(name), F.col(name))]
-    return _one_per_key(rows, keys, F.min_by(_values(rows, keys), F.struct(*nulls_last)))
+    return _first_in_order(rows, keys, map(F.asc_nulls_last, order))
 
 
 def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.codes import clean_borough
 from hearthlake.functions.measures import midnight, resolution_days
 from hearthlake.functions.parsing import export_time, feed_time
+from hearthlake.operators.picking import drop_copies
 from hearthlake.sources.schemas import COMPLAINT_FEED_FIELDS
 from hearthlake.storage.keyed_table import KeyedTable
 from hearthlake.storage.scratch import cached, materialize
@@ -75,7 +76,7 @@ class CurrentComplaints:
 
     def start_from(self, complaints: DataFrame) -> None:
         """Store the export as the initial table, unless a table is stored already."""
-        rows = _export_versions(complaints).dropDuplicates(["unique_key"])
+        rows = drop_copies(_export_versions(complaints), "unique_key")
         self._table.upsert(rows.withColumn("in_export", F.lit(True)), batch_no=0)
 
     def merge(self, deliveries: DataFrame) -> None:

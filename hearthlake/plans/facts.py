@@ -23,7 +23,7 @@ from hearthlake.functions.parsing import (
     zip_code,
 )
 from hearthlake.operators.joins import hot_keys
-from hearthlake.operators.picking import first_per_key
+from hearthlake.operators.picking import drop_copies, first_per_key
 
 POINT = ["latitude", "longitude"]
 REQUEST_COLUMNS = """
@@ -59,7 +59,7 @@ def requests(complaints: DataFrame, *raw_columns: str) -> DataFrame:
 
     Export rows that share a key are copies, so it doesn't matter which of them is kept.
     """
-    return clean_complaints(complaints).select(*REQUEST_COLUMNS, *raw_columns).dropDuplicates(["unique_key"])
+    return drop_copies(clean_complaints(complaints).select(*REQUEST_COLUMNS, *raw_columns), "unique_key")
 
 
 def complaint_facts(complaints: DataFrame, inspections: DataFrame, *raw_columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthlake.domain import BOROUGHS
 from hearthlake.functions.codes import clean_borough
 from hearthlake.functions.parsing import decimal_number, export_time, in_region
+from hearthlake.operators.picking import drop_copies
 from hearthlake.storage import files
 
 
@@ -43,7 +44,7 @@ def screen_complaints(complaints: DataFrame, folder: str) -> Screened:
     They are partitions of one write, so the export is read once and they always come from the same run.
     """
     spark = complaints.sparkSession
-    screened = with_reasons(complaints.dropDuplicates(["unique_key"]))
+    screened = with_reasons(drop_copies(complaints, "unique_key"))
     table = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
     writer = screened.withColumn("table", table).write.partitionBy("table")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)

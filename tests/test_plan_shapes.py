@@ -9,7 +9,7 @@ from hearthlake.domain import EXPORT_DATE
 from hearthlake.functions import queries as functions
 from hearthlake.plans.inputs import standardize_exports
 from hearthlake.plans.silver import build_silver
-from hearthlake.plans.views import read_facts
+from hearthlake.plans.views import read_facts, read_lots
 from hearthlake.session import temporary_settings
 from hearthlake.sources import queries as sources
 from hearthlake.sources.tables import export_tables
@@ -42,6 +42,11 @@ def test_the_facts_take_one_shuffle_per_export(plan_of):
     assert shuffle_keys(plan_of(read_facts)) == ["unique_key", "unique_key"]
 
 
+@pytest.mark.parametrize("query", [read_facts, read_lots, analytics.zip_daily_spikes, analytics.heat_outage_episodes])
+def test_rows_that_share_a_key_are_thinned_before_their_shuffle(plan_of, query):
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* 1, Partial", plan_of(query))
+
+
 def test_a_report_reads_and_parses_only_the_columns_it_needs(plan_of):
     plan = plan_of(analytics.monthly_trend)
     assert "ReadSchema: struct<unique_key:string,created_date:string,complaint_type:string,borough:string>" in plan
@@ -49,7 +54,7 @@ def test_a_report_reads_and_parses_only_the_columns_it_needs(plan_of):
 
 
 def test_the_worst_lots_are_cut_down_before_they_meet_by_borough(plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(analytics.worst_lots))
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(analytics.worst_lots))
 
 
 @pytest.mark.parametrize("query", [sources.scan_csv_complaints, sources.scan_json_feed, functions.resolution_days])
