@@ -9,9 +9,11 @@ overfull filter says "maybe" more often, so that more rows take the exact path.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,23 @@ SHARD_WORDS = 1 << 20
 HASHES_PER_BLOCK = 1 << 20
 
 
+@dataclass(frozen=True)
+class BloomFilter:
+    """A folded filter, whose words have been broadcast."""
+
+    words: Broadcast
+
+    def holds(self, hashes: pa.Array) -> pa.Array:
+        """Inside a task: whether each hash may be in the filter."""
+        values, words = hashes.to_numpy(), self.words.value
+        wanted = _bits(values)
+        return pa.array(words[values & (len(words) - 1)] & wanted == wanted)
+
+    def might_hold(self, key_hash: Column) -> Column:
+        """The same as a column."""
+        return F.arrow_udf(lambda hashes: self.holds(hashes), "boolean")(key_hash)
+
+
 def might_repeat(rows: DataFrame, key_hash: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
     """A test that is true for every row whose `key_hash` occurs more than once in `rows`, and for few others.
 
@@ -49,18 +68,18 @@ def might_repeat(rows: DataFrame, key_hash: Column, max_bytes: int = MAX_FILTER_
     packed = "shard long, word array<long>, once array<long>, twice array<long>"
     parts = map_batches(rows.select(key_hash), fill, packed)
     with cached(parts.groupBy("shard").applyInArrow(merge, "word long, bits long")) as repeated:
-        return _probe(repeated, min(words, _words_for(repeated.count(), max_bytes)), key_hash)
+        return _folded(repeated, min(words, _words_for(repeated.count(), max_bytes))).might_hold(key_hash)
 
 
-def might_be_among(members: DataFrame, key_hash: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
-    """A test that is true wherever `key_hash` has a value that it has in `members`, and seldom elsewhere."""
+def filter_of(members: DataFrame, key_hash: Column, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+    """A filter of the values that `key_hash` has in `members`."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"word": batch[0], "bits": _bits(batch[0].to_numpy())})
 
     entries = map_batches(members.select(key_hash), fill, "word long, bits long")
-    return _probe(entries, _words_for(members.count(), max_bytes), key_hash)
+    return _folded(entries, _words_for(members.count(), max_bytes))
 
 
 def _power_of_two_from(number: int) -> int:
@@ -89,16 +108,9 @@ def _merged(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.n
     return word[whole], once[whole], twice[whole]
 
 
-def _probe(entries: DataFrame, words: int, key_hash: Column) -> Column:
-    """Fold (word, bits) rows into a filter of `words` words, broadcast it and look `key_hash` up."""
+def _folded(entries: DataFrame, words: int) -> BloomFilter:
+    """Fold (word, bits) rows into a filter of `words` words."""
     folded = entries.groupBy(F.col("word").bitwiseAND(words - 1)).agg(F.bit_or("bits")).toArrow()
     dense = np.zeros(words, np.int64)
     dense[folded[0].to_numpy()] = folded[1].to_numpy()
-    shared = entries.sparkSession.sparkContext.broadcast(dense)
-
-    def in_filter(hashes: pa.Array) -> pa.Array:
-        values = hashes.to_numpy()
-        wanted = _bits(values)
-        return pa.array(shared.value[values & (words - 1)] & wanted == wanted)
-
-    return F.arrow_udf(in_filter, "boolean")(key_hash)
+    return BloomFilter(entries.sparkSession.sparkContext.broadcast(dense))

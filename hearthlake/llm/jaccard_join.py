@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.llm.bloom import might_be_among
+from hearthlake.llm.bloom import filter_of
 from hearthlake.llm.columns import named, text_of, unused_name
 from hearthlake.llm.prefix_tree import OrderedSet, PrefixTree
 from hearthlake.llm.shingles import SET_KEY, Similarity, describe_sets, ordered_sets
@@ -89,7 +89,7 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     surplus = materialize(components.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(key)))
     keyed = docs.withColumn(key, named(id_col).cast("long"))
-    suspect = might_be_among(surplus, F.xxhash64(key)) & F.isnotnull(key)
+    suspect = filter_of(surplus, F.xxhash64(key)).might_hold(F.xxhash64(key)) & F.isnotnull(key)
     return keyed.where(~suspect).drop(key).unionAll(keyed.where(suspect).join(surplus, key, "left_anti").drop(key))
 
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.llm.bloom import might_be_among
+from hearthlake.llm.bloom import filter_of
 from hearthlake.llm.tasks import blocks, map_batches, packed_by_shard, per_slice, slices, struct_of, unpacked
 from hearthlake.llm.words import group_numbers, offsets_of, run_starts, spaced_words, window_hashes
 from hearthlake.operators.joins import spread_join
@@ -159,17 +159,20 @@ def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return hashes[first], sole
 
 
-def _listed(width: int, texts: pa.Array) -> pa.StructArray:
-    hashes, offsets = shingle_sets(texts, width)
-    shingles = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
-    return struct_of(set_hash=_set_keys(hashes, offsets)[0], shingles=shingles)
-
-
 def _postings(texts: DataFrame, open_sets: DataFrame, width: int) -> DataFrame:
     """(doc_id, shingle) for the open sets. A Bloom filter keeps nearly all other texts out of the join."""
-    likely = texts.where(might_be_among(open_sets, F.xxhash64("doc_id")))
-    result = "set_hash long, shingles array<long>"
-    listed = per_slice(texts.sparkSession, partial(_listed, width), result, F.col("text"))
-    sets = likely.select("doc_id", listed.alias("set")).select("doc_id", "set.*")
-    wanted = sets.join(open_sets, ["doc_id", "set_hash"], "left_semi").dropDuplicates(["doc_id", "set_hash"])
-    return wanted.select("doc_id", F.explode("shingles").alias("shingle"))
+    open_ids = filter_of(open_sets, F.xxhash64("doc_id"))
+
+    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likely = batch.filter(open_ids.holds(batch["id_hash"]))
+            for part in slices(likely["text"]):
+                hashes, offsets = shingle_sets(likely["text"][part], width)
+                shingles = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+                set_hash, _ = _set_keys(hashes, offsets)
+                yield pa.record_batch({"doc_id": likely["doc_id"][part], "set_hash": set_hash, "shingles": shingles})
+
+    keyed = texts.withColumn("id_hash", F.xxhash64("doc_id"))
+    sets = map_batches(keyed, list_sets, "doc_id long, set_hash long, shingles array<long>")
+    wanted = sets.join(open_sets.hint("shuffle_hash"), ["doc_id", "set_hash"], "left_semi")
+    return wanted.dropDuplicates(["doc_id", "set_hash"]).select("doc_id", F.explode("shingles").alias("shingle"))

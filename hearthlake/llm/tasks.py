@@ -23,12 +23,22 @@ Item = TypeVar("Item")
 
 # Working arrays are tens of times larger than their text; at this size they stay in the processor's cache.
 SLICE_BYTES = 256 << 10
+# By default Spark sends 10,000 texts at once, and the JVM and each worker hold several copies of them.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Give the executors this library, and bound the session's Arrow batches unless the user has."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, unless it came as an archive in `--py-files`."""
     package = Path(__file__).resolve().parents[1]
     with _supplying:
@@ -72,7 +82,7 @@ def per_slice(spark: SparkSession, compute: Callable[..., pa.Array], result_type
 
     Only these columns go to Python; the rest of each row waits in the JVM.
     """
-    supply_library(spark)
+    prepare_session(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -88,7 +98,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for functions of this library."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hearthlake.llm.bloom import might_be_among, might_repeat
+from hearthlake.llm.bloom import filter_of, might_repeat
 from hearthlake.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.corpus import ODD_TEXTS, plan_of, prose, table, with_extras
 
@@ -46,8 +46,8 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
 
 def test_the_filters_miss_nothing_and_let_few_others_through(spark):
     keys = spark.range(0, 42_000, 1, 5).select((F.col("id") % 40_000).alias("key"))
-    repeated = F.col("key") < 2000
-    tests = might_repeat(keys, F.xxhash64("key")), might_be_among(keys.where(repeated), F.xxhash64("key"))
+    repeated, key_hash = F.col("key") < 2000, F.xxhash64("key")
+    tests = might_repeat(keys, key_hash), filter_of(keys.where(repeated), key_hash).might_hold(key_hash)
     for test in tests:
         true, false = keys.where(test).agg(F.count_if(repeated), F.count_if(~repeated)).first()
         assert true == 4000
