@@ -10,6 +10,7 @@ from hearthlake.functions.parsing import lot_key
 from hearthlake.geo.cells import cell_at, cells_under
 from hearthlake.geo.outlines import contains, with_area_and_centre, with_polygons
 from hearthlake.operators.joins import fan_out_join, hot_keys, spread_join
+from hearthlake.plans.facts import POINT
 from hearthlake.storage.scratch import materialize_all
 
 METRES_PER_DEGREE = 111_195
@@ -50,16 +51,18 @@ def containing_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame
     x, y, grid = F.col("longitude"), F.col("latitude"), F.col("grid")
     west, south, east, north = map(F.col, ("west", "south", "east", "north"))
     filed = polygons.withColumn("cell", F.explode(cells_under(west, south, east, north, grid, grid)))
-    probes = points.withColumn("grid", F.explode(_grids_in_use(polygons))).withColumn("cell", cell_at(x, y, grid, grid))
+    # Many requests share a point, which is searched once.
+    probes = points.select(*POINT).distinct().withColumn("grid", F.explode(_grids_in_use(polygons)))
+    probes = probes.withColumn("cell", cell_at(x, y, grid, grid))
     # One key for grid and cell. Should two collide, the exact test below removes the extra pairs.
     probes, filed = (side.withColumn("cell", F.xxhash64(grid, "cell")).drop("grid") for side in (probes, filed))
     hits = (
         fan_out_join(probes, filed, "cell")
         .where(x.between(west, east) & y.between(south, north) & contains(F.col("polygon"), x, y))
-        .select("unique_key", "footprint_id", "footprint_lot")
+        .select(*POINT, "footprint_id", "footprint_lot")
     )
-    # Two polygons of one outline may overlap. The join has grouped the rows by request, so this costs no shuffle.
-    return points.select("unique_key").join(hits, "unique_key", "left").distinct()
+    # Two polygons of one outline may overlap.
+    return spread_join(points, hits.distinct(), POINT).select("unique_key", "footprint_id", "footprint_lot")
 
 
 def map_layer(facts: DataFrame, footprints: DataFrame) -> DataFrame:

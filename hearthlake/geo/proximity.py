@@ -16,8 +16,8 @@ _FIRST_SEARCH_SHARE = 1 / 8
 
 
 def _with_nearest(points: DataFrame, candidates: DataFrame) -> DataFrame:
-    nearest = candidates.groupBy("unique_key").agg(F.min(F.struct("distance_m", "nearest_lot_key")).alias("nearest"))
-    return points.join(nearest, "unique_key", "left")
+    nearest = candidates.groupBy(*POINT).agg(F.min(F.struct("distance_m", "nearest_lot_key")).alias("nearest"))
+    return points.join(nearest, POINT, "left")
 
 
 def _search_near_then_far(points: DataFrame, places: DataFrame, metres: float) -> DataFrame:
@@ -30,7 +30,7 @@ def _search_near_then_far(points: DataFrame, places: DataFrame, metres: float) -
 
 def _search_by_boxes(points: DataFrame, places: DataFrame, metres: float) -> DataFrame:
     def may_hold_the_nearest(pairs: DataFrame) -> DataFrame:
-        bounded = pairs.withColumn("surely_m", F.min("at_most_m").over(Window.partitionBy("unique_key")))
+        bounded = pairs.withColumn("surely_m", F.min("at_most_m").over(Window.partitionBy(*POINT)))
         return bounded.where(F.col("at_least_m") <= F.col("surely_m")).withColumn("settled", F.col("is_point"))
 
     candidates = zoom_in(
@@ -44,7 +44,9 @@ def nearest_lot(points: DataFrame, lots: DataFrame, max_metres: float = 100.0) -
     places = lots.dropna(subset=POINT).groupBy(*POINT).agg(F.min("lot_key").alias("nearest_lot_key"))
     points, places = materialize_all(points, places)
     search = _search_by_boxes if is_crowded(places, max_metres) else _search_near_then_far
-    return search(points, places, max_metres).select("unique_key", "nearest.nearest_lot_key", "nearest.distance_m")
+    # Many requests share a point, which is searched once.
+    found = search(materialize(points.select(*POINT).distinct()), places, max_metres)
+    return spread_join(points, found, POINT).select("unique_key", "nearest.nearest_lot_key", "nearest.distance_m")
 
 
 def load_near_sites(requests: DataFrame, affordable: DataFrame, metres: float = 150.0) -> DataFrame:

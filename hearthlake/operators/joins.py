@@ -8,6 +8,9 @@ which task handles a row; the result is always that of the plain join.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
@@ -25,30 +28,47 @@ HOT_KEY_ROWS = 50_000
 PROBED_SHARE = 0.01
 # Keys beyond the heaviest thousand hold under 0.1% each and take the ordinary shuffle.
 MAX_HOT_KEYS = 1000
+# A hot key is split into this many salts for each `HOT_KEY_ROWS` of its rows, and at most this many per task.
+SALTS_PER_HOT_KEY = 32
+SALTS_PER_TASK = 4
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows: for a stored table its size on disk, after a join a generous bound."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_exploded(rows: DataFrame) -> bool:
+    """Whether the rows come from an explode, which the estimate takes to add none."""
+    return re.search(r"\bGenerate ", rows._jdf.queryExecution().optimizedPlan().toString()) is not None
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table is within `SMALL_TABLE_BYTES`."""
-    return _estimated_bytes(rows) <= SMALL_TABLE_BYTES
+    """Whether a table is known to be within `SMALL_TABLE_BYTES`."""
+    return estimated_bytes(rows) <= SMALL_TABLE_BYTES and not _is_exploded(rows)
+
+
+def _seems_broadcastable(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _joins_without_shuffle(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table of its own accord, which leaves no hot partition to split."""
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _seems_broadcastable(table) and not _is_exploded(table)
+
+
+def _guarded(side: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a side that it has sized before an explode."""
+    return side.hint("merge") if _seems_broadcastable(side) and _is_exploded(side) else side
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The heaviest key values of a table, null included."""
+    """The heaviest key values of a table, null included, each with its `_weight` in multiples of `HOT_KEY_ROWS`."""
     if is_small(rows):
         return []
-    counts = rows.select(*keys).sample(PROBED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
-    heavy = counts.where(F.col("_seen") >= HOT_KEY_ROWS * PROBED_SHARE)
-    return heavy.orderBy(F.desc("_seen")).limit(MAX_HOT_KEYS).drop("_seen").collect()
+    weight = F.count("*") / (HOT_KEY_ROWS * PROBED_SHARE)
+    weighed = rows.select(*keys).sample(PROBED_SHARE, seed=0).groupBy(*keys).agg(weight.alias("_weight"))
+    return weighed.where("_weight >= 1").orderBy(F.desc("_weight")).limit(MAX_HOT_KEYS).collect()
 
 
 def _is_among(hot: Sequence[Row], keys: Sequence[str]) -> Column:
@@ -60,16 +80,24 @@ def _is_among(hot: Sequence[Row], keys: Sequence[str]) -> Column:
     return reduce(and_, tests)
 
 
-def _salted(heavy: DataFrame, light: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of `heavy` out to many salts and copy their partners in `light` to all of them.
+def _salted(
+    heavy: DataFrame, light: DataFrame, hot: Sequence[Row], keys: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the hot rows of `heavy` out to salts by their key's weight, and copy their partners in `light` to each.
 
-    The salt is the row's input partition. Unlike a hash it separates identical rows, and unlike a
-    random number it comes out the same when a lost task is run again.
+    A row's salt is a hash of its first other columns, which separates rows of one input partition, and of that
+    partition, which separates identical rows. Unlike a random number it comes out the same when a lost task is
+    run again. Hashing all columns would keep Spark from pruning any.
     """
-    ways = shuffle_width(heavy.sparkSession)
-    one_salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    return heavy.withColumn(salt, one_salt), light.withColumn(salt, every_salt)
+    most = SALTS_PER_TASK * shuffle_width(heavy.sparkSession)
+    by_ways = defaultdict(list)
+    for key in hot:
+        weight = key.asDict().get("_weight", most)
+        by_ways[min(SALTS_PER_HOT_KEY << round(math.log2(weight)), most)].append(key)
+    ways = F.coalesce(*(F.when(_is_among(alike, keys), count) for count, alike in by_ways.items()), F.lit(1))
+    others = [f"`{name}`" for name, kind in heavy.dtypes if name not in keys and "<" not in kind]
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:3]), ways).cast("int")
+    return heavy.withColumn(salt, one_salt), light.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
 def spread_join(
@@ -83,13 +111,13 @@ def spread_join(
     if how not in ("left", "inner"):
         raise ValueError(f"Cannot spread a {how} join")
     if _joins_without_shuffle(table):
-        hot = []
-    elif hot is None:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if hot is None:
         hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    rows, table = _salted(rows, table, _is_among(hot, keys), "_salt")
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    if hot:
+        rows, table = _salted(rows, table, hot, keys, "_salt")
+    rows = _guarded(rows) if how == "inner" else rows
+    return rows.join(_guarded(table), [*keys, "_salt"] if hot else list(keys), how).drop("_salt")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: DataFrame | None = None) -> DataFrame:
@@ -108,11 +136,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: Data
     salts = ["_right_salt"]
     if hot_left:
         salts.append("_left_salt")
-        left, right = _salted(left, right, _is_among(hot_left, [key]), "_left_salt")
+        left, right = _salted(left, right, hot_left, [key], "_left_salt")
     has_many_partners = _is_among(hot_right, [key])
-    right, left = _salted(right.withColumn("_matched", F.lit(True)), left, has_many_partners, "_right_salt")
+    right, left = _salted(right.withColumn("_matched", F.lit(True)), left, hot_right, [key], "_right_salt")
     # A key that is hot on the right has partners, so a copy that met none under its salt is surplus.
-    joined = left.join(right, [key, *salts], "left").where(F.isnotnull("_matched") | ~has_many_partners)
+    joined = left.join(_guarded(right), [key, *salts], "left").where(F.isnotnull("_matched") | ~has_many_partners)
     return joined.drop("_matched", *salts)
 
 

@@ -54,6 +54,20 @@ def test_a_key_with_a_third_of_all_rows_does_not_end_up_in_one_task(spark, hot_s
     assert max(task_rows) < 900_000 / 6
 
 
+def test_a_hot_key_in_one_input_partition_with_many_partners_is_split_too(spark):
+    rows = spark.range(0, 800_000, 1, 8).selectExpr("if(id < 100000, 0, id) AS key", "id")
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        joined = joins.fan_out_join(rows, spark.range(100).selectExpr("id div 100 AS key", "id AS partner"), "key")
+        task_rows = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(task_rows) == 10_700_000
+    assert max(task_rows) < 10_700_000 / 6
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch, capsys):
     def is_broadcast():
         joins.attach_summary(skewed, skewed.groupBy("key").count(), ["key"]).explain()

@@ -7,6 +7,7 @@ import pytest
 from hearthlake.analytics import queries as analytics
 from hearthlake.domain import EXPORT_DATE
 from hearthlake.functions import queries as functions
+from hearthlake.geo.queries import complaints_in_footprints
 from hearthlake.plans.inputs import standardize_exports
 from hearthlake.plans.silver import build_silver
 from hearthlake.plans.views import read_facts, read_lots
@@ -61,3 +62,9 @@ def test_the_worst_lots_are_cut_down_before_they_meet_by_borough(plan_of):
 def test_scans_neither_shuffle_nor_leave_the_jvm_nor_parse_twice(plan_of, query):
     plan = plan_of(query)
     assert "Exchange" not in plan and "Python" not in plan and plan.count("from_json(") <= 1
+
+
+def test_outlines_are_not_broadcast_by_their_size_before_they_are_copied_to_cells(spark, sample_dir, capsys):
+    complaints_in_footprints(spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "BroadcastExchange" not in plan
