@@ -13,40 +13,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A field is an optional quoted part and then anything up to a comma or line end. All repetition is
-# possessive, so matching never backtracks or recurses, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+from hearthlake.sources.csv_records import FIELD, read_csv_records, split_fields
+
+DROP_RECORDS = 5000
+
+_RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 _BEFORE_HEADER = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
 def read_drop_folder(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """One row per `*.csv` file under a folder. A file keeps its id until its path or content changes."""
-    found = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    path = F.col("_metadata.file_path")
-    return found.select(
-        F.xxhash64(path, "value").alias("file_id"),
+    """The `*.csv` files under a folder as drops. A drop keeps its id until its path or content changes.
+
+    A long file comes as several drops of `DROP_RECORDS` records, each `part` under the file's header,
+    so that no task has to hold a file whole.
+    """
+    records = read_csv_records(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    headers = records.where("record_no = 0").select("file", F.col("record").alias("header"))
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
+    part = F.floor(F.col("record_no") / DROP_RECORDS).alias("part")
+    parts = records.groupBy("file", part).agg(in_order.alias("lines"))
+    content = F.concat_ws("\r\n", F.when(F.col("part") > 0, F.col("header")), "lines")
+    # Each header is copied to its file's parts, so that the parts are joined where they are.
+    headers = parts.select("file", "part").join(headers, "file")
+    return parts.join(headers, ["file", "part"]).select(
+        F.xxhash64("file", "part", content).alias("file_id"),
         F.lit(dataset).alias("dataset"),
-        F.col("value").alias("content"),
-        path.alias("path"),
+        content.alias("content"),
+        F.col("file").alias("path"),
+        "part",
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(record, ","))
-
-
 def header_names(content: str = "content") -> Column:
     """The fields of a file's first non-empty record, as written; none for an empty file."""
     header = F.regexp_extract(content, _BEFORE_HEADER + _RECORD, 1)
-    return F.flatten(F.transform(F.array_remove(F.array(header), ""), _fields))
+    return F.flatten(F.transform(F.array_remove(F.array(header), ""), split_fields))
 
 
 def header_columns(content: str = "content") -> Column:
@@ -70,7 +71,7 @@ def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = (
         headed.selectExpr("file_id", "content", f"array({places}) AS places")
         .select("file_id", "places", F.posexplode(data_records()).alias("position", "record"))
-        .select("file_id", "places", "position", _fields(F.col("record")).alias("fields"))
+        .select("file_id", "places", "position", split_fields(F.col("record")).alias("fields"))
     )
     values = (f"nullif(get(fields, places[{number}]), '') AS `{name}`" for number, name in enumerate(columns))
     return records.selectExpr("file_id", "position + 1 AS record_no", *values)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.session import use_utc
+from hearthlake.sources.csv_records import read_csv_records, split_fields
 from hearthlake.storage import files
 
-# Quotes are doubled and may enclose line breaks; backslashes mean nothing.
-CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
-SPLIT_FROM_BYTES = 128 << 20
+# What Spark's own reader starts from when a caller names another dialect.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+# The lines that are fetched to learn the column names. The job checks them against every whole header.
+_HEADER_LINES = 100
 
 
 class ExportPaths(NamedTuple):
@@ -34,26 +38,40 @@ class Exports(NamedTuple):
     affordable: DataFrame
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are too large for one task each, and none has a line that ends inside quotes."""
-    sizes = spark.read.format("binaryFile").load(path)
-    if sizes.where(F.col("length") > SPLIT_FROM_BYTES).isEmpty():
-        return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _first_data_file(spark: SparkSession, path: str) -> str | None:
+    return next((file for file, size in files.data_files(spark, path) if size), None)
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    lines = spark.read.text(_first_data_file(spark, path) or path, lineSep="\n").take(_HEADER_LINES)
+    return next(filter(None, csv.reader(line.value + "\n" for line in lines)), [])
+
+
+def _column_names(header: list[str]) -> list[str]:
+    """The header's names. A blank one, and one that is taken, gets its position added."""
+    names: list[str] = []
+    for position, name in enumerate(header, start=1):
+        is_free = name and name.lower() not in map(str.lower, names)
+        names.append(name if is_free else f"{name}__{position}")
+    return names
 
 
 def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read headed CSV with every column as text. A file with another header fails instead of shifting columns.
 
-    Spark can either split a file among tasks or keep quoted line breaks intact. So large files are
-    first searched for such breaks, in parallel, and split if they have none. Setting `multiLine` in
-    `options` saves that search.
+    Files are split among tasks and give the same rows at any split size; see `csv_records`. Empty fields,
+    and those that a short record lacks, are null. `options` name another dialect and go to Spark's own
+    reader, which splits files only if they include `multiLine=false`.
     """
-    options = {**CSV_OPTIONS, **(options or {})}
-    if "multiLine" not in options:
-        options["multiLine"] = "false" if _should_split(spark, path) else "true"
-    return use_utc(spark).read.options(**options).csv(path)
+    if options:
+        return use_utc(spark).read.options(**{**CSV_OPTIONS, **options}).csv(path)
+    header = _header(use_utc(spark), path)
+    fields = split_fields(F.col("record"))
+    mismatch = F.raise_error(F.concat(F.lit("This file's header differs from the first file's: "), "file"))
+    is_data = F.when(F.col("record_no") > 0, True).when(fields == F.lit(header), False).otherwise(mismatch)
+    records = read_csv_records(spark, path).where(is_data).select(fields.alias("fields"))
+    values = (f"nullif(get(fields, {position}), '')" for position in range(len(header)))
+    return records.selectExpr(*values).toDF(*_column_names(header))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -62,10 +80,15 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a location, or a file in it, is named `*.parquet`."""
-    return path.rstrip("/").endswith(".parquet") or files.last_match(spark, f"{path}/*.parquet") is not None
+    """Whether the first data file at a location, however deep in partitions, begins as Parquet files do."""
+    first = _first_data_file(spark, path)
+    if first is None:
+        return False
+    file_system, hadoop_path = files.locate(spark, first)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readNBytes(4)) == b"PAR1"
 
 
 def read_export(spark: SparkSession, path: str, csv_options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a location as Parquet if it is named so, and else as CSV."""
+    """Read a location as Parquet if it holds that, and else as CSV."""
     return read_parquet(spark, path) if is_parquet(spark, path) else read_csv(spark, path, csv_options)

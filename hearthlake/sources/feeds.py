@@ -68,10 +68,13 @@ class BadPageError(ValueError):
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    """The pages at a location: a Parquet log of responses, or bodies saved as `<location>/<feed>/*.json`."""
-    saved_bodies = f"{location}/*/*.json"
-    if files.last_match(spark, saved_bodies) is None:
-        return use_utc(spark).read.schema(schemas.FEED_PAGES).parquet(location)
+    """The pages at a location: a Parquet log of responses, or bodies saved as `<location>/<feed>/*.json`.
+
+    `source` names the file of each page in its present state. A filter on it skips the other files.
+    """
+    saved_bodies = _saved_bodies(spark, location)
+    if saved_bodies is None:
+        return use_utc(spark).read.schema(schemas.FEED_PAGES).parquet(location).select("*", _source())
     # A fetcher saves a body as a file only when the request succeeded.
     return use_utc(spark).read.text(saved_bodies, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("page_id"),
@@ -79,9 +82,26 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
+        _source(),
     )
 
 
+def landed_sources(spark: SparkSession, location: str) -> set[str]:
+    """The `source` of every file of pages at a location, from the listing alone."""
+    listed = spark.read.format("binaryFile").load(_saved_bodies(spark, location) or location)
+    return {row.source for row in listed.select(_source()).collect()}
+
+
+def _saved_bodies(spark: SparkSession, location: str) -> str | None:
+    pattern = f"{location}/*/*.json"
+    return pattern if files.last_match(spark, pattern) else None
+
+
+def _source() -> Column:
+    changed_at = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed_at).alias("source")
+
+
 def assess_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
     """Add each page's `verdict` and, for a good page, its `records` as maps from key to value.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthlake.operators.columns import require_columns
+from hearthlake.operators.columns import rename_all, require_columns
 from hearthlake.session import use_utc
 from hearthlake.sources import schemas
 from hearthlake.sources.exports import ExportPaths, Exports
@@ -26,17 +28,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table under its declared schema."""
-    return use_utc(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+def _first_files_columns(spark: SparkSession, path: str) -> set[str]:
+    """The columns in the footer of one data file. Unlike inferring the schema, this starts no job."""
+    first, _ = next(files.data_files(spark, path), (None, 0))
+    if first is None:
+        return set()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), files.locate(spark, first)[1])
+    return set(re.findall(r"\[(\w+)\]", footer.getFileMetaData().getSchema().getColumns().toString()))
 
 
-def check_tables(spark: SparkSession, data_dir: str) -> None:
-    """Raise `MissingColumnsError` if a table in the folder lacks a declared column, which would read as all null."""
-    for name, schema in TABLE_SCHEMAS.items():
-        path = table_path(data_dir, name)
-        if files.exists(spark, path):
-            require_columns(spark.read.parquet(path), StructType.fromDDL(schema).names, name)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table under its declared schema. A missing column raises `MissingColumnsError`."""
+    path, schema = table_path(data_dir, name), StructType.fromDDL(TABLE_SCHEMAS[name])
+    if not _first_files_columns(spark, path).issuperset(schema.names):
+        require_columns(rename_all(spark.read.parquet(path), str.lower), schema.names, name)
+    return use_utc(spark).read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -29,6 +30,29 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each file at or under `path`, but for those that Spark's readers take as hidden."""
+    file_system, pattern = locate(spark, path)
+
+    def under(statuses: Iterable[Any]) -> Iterator[tuple[str, int]]:
+        for status in statuses:
+            found = status.getPath().toString()
+            if found.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from under(file_system.listStatus(status.getPath()))
+            else:
+                yield found, status.getLen()
+
+    return under(file_system.globStatus(pattern) or ())
+
+
+def stamp(spark: SparkSession, *paths: str) -> int:
+    """A number that changes whenever a file under `paths` comes, goes or is rewritten. No content is read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system and no closing slash."""
     file_system, hadoop_path = locate(spark, path)

@@ -7,12 +7,13 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthlake.functions import names
 from hearthlake.quality.queries import clean_header_names
 from hearthlake.session import temporary_settings
-from hearthlake.sources import exports, feeds
+from hearthlake.sources import dropped_files, exports, feeds
 from hearthlake.sources.dropped_files import read_drop_folder, read_records
 from hearthlake.sources.queries import scan_csv_complaints, scan_json_feed
 from hearthlake.sources.tables import read_table, table_path
@@ -127,13 +128,49 @@ def test_responses_saved_as_json_files(spark, tmp_path):
     assert rows_of(records, "feed", "record_at", "problem_id") == [("inspections", datetime(2025, 11, 10, 8), "9")]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('says "cold", twice', True), ("two\nlines", False)])
-def test_a_large_export_is_split_only_if_that_cuts_no_value(spark, tmp_path, monkeypatch, note, is_split):
-    rows = [(f"{number:04d}", note if number == 700 else "plain") for number in range(1000)]
-    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([("Unique Key", "Note"), *rows])
-    monkeypatch.setattr(exports, "SPLIT_FROM_BYTES", 2000)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows_of(exports.read_csv(spark, str(tmp_path)).select("Unique Key", "Note", F.spark_partition_id()))
-    assert [row[:2] for row in found] == rows
-    assert (len({task for _, _, task in found}) > 1) == is_split
+@pytest.mark.parametrize("split_bytes", [211, 1500, 1 << 20])
+def test_an_export_gives_the_same_rows_at_every_split_size(spark, tmp_path, split_bytes):
+    pick, text = random.Random(split_bytes), io.StringIO()
+    rows = [(str(n), *("".join(pick.choices('a ,"\n\ré', k=pick.randint(1, 9))) for _ in "ab")) for n in range(150)]
+    rows.append(("long", "no quote in these lines\n\n" * 40, "x"))
+    csv.writer(text).writerows([("Key", "Two\nLines", "Note"), *rows])
+    stray = {
+        '5" pipe,"line one\nline two",6" gap\n': ('5" pipe', "line one\nline two", '6" gap'),
+        "\n\r\n1,x\ry\n": ("1", "x\ry", None),
+        "   \n": ("   ", None, None),
+        'last,"",,surplus': ("last", None, None),
+    }
+    (tmp_path / "export.csv").write_bytes((text.getvalue() + "".join(stray)).encode("utf-8-sig"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        export = exports.read_csv(spark, str(tmp_path))
+        assert export.columns == ["Key", "Two\nLines", "Note"]
+        assert_same_rows(rows_of(export), [*rows, *stray.values()])
+
+
+def test_a_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path, as_if_large):
+    (tmp_path / "export.csv").write_text("Key,Note\n" + "".join(f'{n},"two\nlines"\n{n},plain\n' for n in range(300)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        per_task = rows_of(exports.read_csv(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 600 and max(per_task) < (300,)
+
+
+def test_blank_and_repeated_header_names_load_but_another_files_header_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",Note,Borough,note\n0,x,Bronx,y\n")
+    assert rows_of(exports.read_csv(spark, str(tmp_path)), "Note", "Borough") == [("x", "Bronx")]
+    (tmp_path / "b.csv").write_text(",Borough,Note,note\n0,Bronx,x,y\n")
+    with pytest.raises(PySparkException, match="header differs"):
+        exports.read_csv(spark, str(tmp_path)).collect()
+
+
+def test_partitioned_parquet_is_recognised(spark, tmp_path):
+    spark.sql("SELECT 'Bronx' AS borough, 2024 AS y, 1 AS m").write.partitionBy("y", "m").parquet(str(tmp_path / "in"))
+    assert rows_of(exports.read_export(spark, str(tmp_path / "in"))) == [("Bronx", 2024, 1)]
+
+
+def test_a_long_dropped_file_comes_in_parts_under_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dropped_files, "DROP_RECORDS", 4)
+    (tmp_path / "a.csv").write_text("City,Unique Key\n" + "".join(f'"Oak\nton",{n}\n' for n in range(10)))
+    drops = read_drop_folder(spark, str(tmp_path), "complaints")
+    records = rows_of(read_records(drops, ["unique_key", "city"]), "unique_key", "city", "file_id")
+    assert [record[:2] for record in records] == [(str(n), "Oak\nton") for n in range(10)]
+    assert len({file_id for _, _, file_id in records}) == 3
