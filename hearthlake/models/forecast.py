@@ -2,8 +2,9 @@
 
     expected requests = the place's yearly level in a category x the category's season x growth
 
-Seasons are pooled over all places, since few have enough requests to show their own. The model is
-fitted by aggregation alone, so a million places cost no more passes than one.
+Every earlier request counts towards its level, which is the series' requests over the time that it has been
+observed for. Seasons and growth are pooled over all places, since few have enough requests to show their
+own. The model is fitted by aggregation alone, so a million places cost no more passes than one.
 """
 
 from __future__ import annotations
@@ -11,85 +12,89 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.measures import month_number
 from hearthlake.storage.scratch import materialize
 
-HISTORY_YEARS = 3
-# A category's season is pulled towards a flat one as if it had this many more evenly spread requests.
+# Seasons and growth are pulled towards flat ones as if there were this many more evenly spread requests.
 FLAT_SEASON_REQUESTS = 150
-# Yearly growth outside this range is taken for a gap in the data rather than a trend.
-GROWTH_RANGE = (0.8, 1.25)
+# A series counts as begun late, and not merely rare, once its early silence is less likely than this.
+LATE_START_CHANCE = 1e-4
 # The range covers 80% of a normal spread made of counting noise and this relative model error.
 RANGE_DEVIATIONS = 1.2816
 MODEL_ERROR = 0.1
 
-
-def _usual_counts(counts: DataFrame, place: str, periods: int) -> DataFrame:
-    """Per place, category and `season`, the count of each history year with one-off bursts cut down."""
-    years_back = -F.floor(F.col("period") / periods)
-    each_year = (F.sum(F.when(years_back == back, F.col("count")).otherwise(0)) for back in range(HISTORY_YEARS, 0, -1))
-    median = F.array_sort("years")[HISTORY_YEARS // 2]
-    return (
-        counts.where(years_back.between(1, HISTORY_YEARS))
-        .groupBy(place, "complaint_category", F.pmod("period", F.lit(periods)).alias("season"))
-        .agg(F.array(*each_year).alias("years"))
-        .withColumn("ceiling", GROWTH_RANGE[1] * median + 3 * F.sqrt(median + 1))
-        .withColumn("years", F.transform("years", lambda count: F.least(count, F.col("ceiling"))))
-        .withColumn("total", sum(F.col("years")[year] for year in range(HISTORY_YEARS)))
-    )
-
-
-def _seasons(usual: DataFrame, periods: int, smoothing: int) -> DataFrame:
-    """One row per category: its requests `by_season`, each averaged with `smoothing` neighbours on either side."""
-    season = F.col("season")
-    return (
-        usual.withColumn("season", F.explode(F.sequence(season - smoothing, season + smoothing)))
-        .groupBy("complaint_category", F.pmod(season, F.lit(periods)).alias("season"))
-        .agg((F.sum("total") / (2 * smoothing + 1)).alias("total"))
-        .groupBy("complaint_category")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(season, "total"))).alias("by_season"),
-            F.sum("total").alias("all_year"),
-        )
-    )
-
-
-def _growth_to_next_year(usual: DataFrame) -> Column:
-    """The factor from the mean history year to the forecast year, at the growth between the first and the last."""
-    first, last = (F.sum(F.element_at("years", end)) + 1 for end in (1, -1))
-    yearly = F.pow(last / first, 1 / (HISTORY_YEARS - 1))
-    bounded = F.least(F.greatest(yearly, F.lit(GROWTH_RANGE[0])), F.lit(GROWTH_RANGE[1]))
-    return usual.agg(F.pow(bounded, (HISTORY_YEARS + 1) / 2)).scalar()
+_PATTERNS = pa.schema(
+    {
+        "complaint_category": pa.string(),
+        "first_period": pa.int64(),
+        "years_from": pa.list_(pa.float64()),
+        "ahead": pa.list_(pa.float64()),
+    }
+)
+
+
+def _season_shares(counts: pd.Series, periods: int, smoothing: int) -> np.ndarray:
+    """Each season's share of a year, by the median over the years since the first request, which no burst moves."""
+    counts = counts[counts.cumsum() > 0]
+    usual = counts.groupby(counts.index % periods).median().reindex(range(periods))
+    usual = usual.fillna(usual.mean()).fillna(0).to_numpy() + FLAT_SEASON_REQUESTS / periods
+    smoothed = sum(np.roll(usual, shift) for shift in range(-smoothing, smoothing + 1))
+    return smoothed / smoothed.sum()
+
+
+def _patterns(totals: pd.DataFrame, periods: int, smoothing: int) -> pa.Table:
+    """Per category, how many years' worth of requests lie in each period `ahead`, and from each past period on.
+
+    `totals` has a count per category and period, so the calendar bounds its size. A year without any request is
+    taken for a gap in the records, and what lies before it is worth as much time as its requests take now.
+    """
+    if totals.empty:
+        return _PATTERNS.empty_table()
+    table = totals.pivot(index="period", columns="complaint_category", values="count").fillna(0)
+    first = table.index[np.diff(table.index, prepend=-np.inf) > periods][-1]
+    unbroken = table.reindex(range(first, table.index[-1] + 1), fill_value=0)
+    overall = unbroken.sum(axis=1).to_numpy() + FLAT_SEASON_REQUESTS
+    growth = np.median(overall[periods:] / overall[:-periods]) if len(overall) > periods else 1.0
+    rows = []
+    for category, counts in unbroken.items():
+        shares = _season_shares(counts, periods, smoothing)
+        spans = counts.index.to_numpy(), np.arange(periods)
+        past, ahead = (shares[span % periods] * growth ** (span / periods) for span in spans)
+        years_from = past[::-1].cumsum()[::-1]
+        in_all = years_from[0] * table.values.sum() / unbroken.values.sum()
+        rows.append((category, first - 1, [in_all, *years_from], ahead))
+    return pa.table(list(zip(*rows)), schema=_PATTERNS)
 
 
 def _forecast(
     requests: DataFrame, place: str, report_by: Sequence[str], period: Column, periods: int, smoothing: int
 ) -> DataFrame:
-    """`actual` and `forecast` for each `period` from 0 to `periods` - 1, learnt from the negative periods."""
+    """`actual` and `forecast` for each `period` from 0 to `periods` - 1, learnt from all negative periods."""
     counts = materialize(
         requests.dropna(subset=[place, "created_at"])
         .groupBy(place, "complaint_category", period.alias("period"))
         .count()
     )
-    usual = materialize(_usual_counts(counts, place, periods))
-    # A place whose requests all precede the history years is forecast too, as 0.
-    known = counts.where(F.col("period") < 0).select(place, "complaint_category", F.lit(0.0).alias("total"))
-    levels = (
-        known.union(usual.select(*known.columns))
-        .groupBy(place, "complaint_category")
-        .agg((F.sum("total") / HISTORY_YEARS).alias("level"))
-    )
-    in_season = F.zeroifnull(F.try_element_at("by_season", "period")) + FLAT_SEASON_REQUESTS / periods
-    share = in_season / (F.zeroifnull("all_year") + FLAT_SEASON_REQUESTS)
-    forecast = F.col("level") * share * _growth_to_next_year(usual)
+    history = counts.where(F.col("period") < 0)
+    totals = history.groupBy("complaint_category", "period").agg(F.sum("count").alias("count"))
+    patterns = counts.sparkSession.createDataFrame(_patterns(totals.toArrow().to_pandas(), periods, smoothing))
+    in_all = F.col("years_from")[0]
+    since_start = F.get("years_from", F.greatest(F.col("start") - F.col("first_period"), F.lit(0)).cast("int"))
+    was_there = F.least(F.pow(since_start / in_all, "total") / LATE_START_CHANCE, F.lit(1.0))
+    level = F.col("total") / (since_start + was_there * (in_all - since_start))
     expected = (
+        history.groupBy(place, "complaint_category")
+        .agg(F.sum("count").alias("total"), F.min("period").alias("start"))
         # The broadcast has one row for each of the 18 categories.
-        levels.join(F.broadcast(_seasons(usual, periods, smoothing)), "complaint_category", "left")
-        .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))))
-        .select(place, "complaint_category", "period", forecast.alias("forecast"))
+        .join(F.broadcast(patterns), "complaint_category")
+        .select(place, "complaint_category", level.alias("level"), F.posexplode("ahead").alias("period", "share"))
+        .withColumn("forecast", F.col("level") * F.col("share"))
     )
     return (
         expected.unionByName(counts.where(F.col("period") >= 0), allowMissingColumns=True)

@@ -13,8 +13,6 @@ from hearthlake.functions.measures import midnight
 from hearthlake.models.fitting import with_probability
 from hearthlake.storage.scratch import materialize
 
-TRAINING_WINTERS = 2
-
 
 def _winter_record(year: int) -> Column:
     """A lot's requests in the twelve months before the heating season that begins in `year`, and its outcome."""
@@ -32,12 +30,14 @@ def _winter_record(year: int) -> Column:
 def predict_heat_risk(facts: DataFrame, lots: DataFrame, year: int) -> DataFrame:
     """Each residential lot's chance of a heat request from October of `year` to the following May.
 
-    Every lot gives one example for each earlier winter, described as it looked before that winter.
+    Every lot gives one example for each earlier winter, described as it looked before that winter. All winters
+    count for which there are requests both in the year before and in the year from their start.
     """
-    records = facts.groupBy("lot_key").agg(
-        F.array(*(_winter_record(year - back) for back in range(TRAINING_WINTERS + 1))).alias("winters")
-    )
-    winter = F.get("winters", "winters_back")
+    facts = materialize(facts.select("lot_key", "created_at", "complaint_category"))
+    recorded = set(facts.agg(F.collect_set(F.year(F.add_months("created_at", -9)))).first()[0])
+    winters = [year, *sorted(past for past in recorded if past < year and past - 1 in recorded)]
+    records = facts.groupBy("lot_key").agg(F.array(*map(_winter_record, winters)).alias("winters"))
+    winter = F.get("winters", "winter_no")
     inputs = {
         "heat_before": F.log1p(F.zeroifnull(winter["heat_before"])),
         "others_before": F.log1p(F.zeroifnull(winter["others_before"])),
@@ -49,11 +49,11 @@ def predict_heat_risk(facts: DataFrame, lots: DataFrame, year: int) -> DataFrame
     lot_winters = materialize(
         lots.where(F.col("units") > 0)
         .join(records, "lot_key", "left")
-        .withColumn("winters_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WINTERS))))
+        .withColumn("winter_no", F.explode(F.sequence(F.lit(0), F.lit(len(winters) - 1))))
         .withColumns({**inputs, "had_heat_request": (F.zeroifnull(winter["heat_during"]) > 0).cast("int")})
-        .select("lot_key", "winters_back", "had_heat_request", *inputs, *labels)
+        .select("lot_key", "winter_no", "had_heat_request", *inputs, *labels)
     )
     rows = FeatureHasher(inputCols=[*inputs, *labels], outputCol="features", numFeatures=1024).transform(lot_winters)
-    training = rows.where("winters_back > 0").selectExpr("features", "had_heat_request AS label", "1 AS weight")
-    predicted = with_probability(rows.where("winters_back = 0"), training)
+    training = rows.where("winter_no > 0").selectExpr("features", "had_heat_request AS label", "1 AS weight")
+    predicted = with_probability(rows.where("winter_no = 0"), training)
     return predicted.select("lot_key", "had_heat_request", "probability")

@@ -44,6 +44,24 @@ def test_the_monthly_forecast_beats_each_groups_mean(spark, request, folder, all
     assert (result.forecast - result.actual).abs().sum() <= allowed_share * (result.usual - result.actual).abs().sum()
 
 
+def test_a_series_is_forecast_from_the_time_since_it_began(spark):
+    def steady(borough, months, each, last="2024-07-15"):
+        created_at = f"timestamp(add_months(DATE '{last}', -int(id % {months}))) AS created_at"
+        labels = f"'{borough}' AS borough", "'MOLD' AS complaint_category"
+        return spark.range(months * each).selectExpr(*labels, created_at)
+
+    new, misdated = steady("NEW", 12, 1000), steady("OLD", 1, 5, last="1900-01-01")
+    for requests in (new.union(misdated), new.union(steady("OLD", 60, 300)).union(misdated)):
+        months = rows_of(forecast.monthly_by_borough(requests, date(2024, 8, 1)).where("borough = 'NEW'"), "forecast")
+        assert months == [(pytest.approx(1000, rel=0.05),)] * 12
+
+
+def test_one_year_of_history_forecasts_the_next_years_total(spark, larger_sample_dir):
+    months = queries.forecast_complaints(spark, larger_sample_dir, first_month=date(2022, 8, 1))
+    actual, expected = months.agg(F.sum("actual"), F.sum("forecast")).first()
+    assert expected == pytest.approx(actual, rel=0.2)
+
+
 def test_the_weekly_forecast_beats_each_zips_mean_and_its_range_holds(spark, larger_sample_dir):
     facts, result = facts_of(larger_sample_dir), result_of(queries.forecast_zip_weekly, spark, larger_sample_dir)
     means = facts[facts.created_at < "2024-07-29"].groupby("zip").size() / 156
