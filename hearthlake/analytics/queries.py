@@ -46,10 +46,10 @@ def resolution_survival(spark: SparkSession, data_dir: str, as_of: date = EXPORT
     return resolution.survival_curve(read_requests(spark, data_dir), as_of)
 
 
-def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_addresses(spark: SparkSession, data_dir: str, tables_folder: str = "") -> DataFrame:
     """Store an address sketch per borough and month, and estimate the different addresses of every subtotal."""
     sketches = addresses.address_sketches(read_requests(spark, data_dir))
-    return addresses.distinct_addresses(replace_table(sketches, new_folder(spark, "address-sketches")))
+    return addresses.distinct_addresses(replace_table(sketches, tables_folder or new_folder(spark, "sketches")))
 
 
 def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

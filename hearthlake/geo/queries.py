@@ -21,10 +21,10 @@ def complaints_in_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprints.containing_footprints(_request_points(spark, data_dir), read_table(spark, data_dir, "footprints"))
 
 
-def footprint_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def footprint_map_layer(spark: SparkSession, data_dir: str, tables_folder: str = "") -> DataFrame:
     """Write the map's building layer, outlines included, and list each building's centre, area and requests."""
     layer = footprints.map_layer(read_facts(spark, data_dir), read_table(spark, data_dir, "footprints"))
-    return replace_table(layer, new_folder(spark, "map-layer")).drop("the_geom")
+    return replace_table(layer, tables_folder or new_folder(spark, "map-layer")).drop("the_geom")
 
 
 def nearest_lot(spark: SparkSession, data_dir: str) -> DataFrame:

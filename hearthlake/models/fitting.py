@@ -29,7 +29,11 @@ def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
 
 
-def with_estimate(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add an `estimate` of the label, by linear regression; 0 if there is nothing to learn from."""
-    model = _fitted(LinearRegression(solver="l-bfgs", predictionCol="estimate", **_SETTINGS), training)
+def fit_regression(training: DataFrame) -> Model | None:
+    """A linear regression of the label, or None if there is nothing to learn from."""
+    return _fitted(LinearRegression(solver="l-bfgs", predictionCol="estimate", **_SETTINGS), training)
+
+
+def with_estimate(rows: DataFrame, model: Model | None) -> DataFrame:
+    """Add a regression's `estimate` of the label; 0 without a model."""
     return rows.withColumn("estimate", F.lit(0.0)) if model is None else model.transform(rows)

@@ -7,23 +7,28 @@ weighted example before the optimiser passes over them.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.domain import CATEGORIES, OTHER_CATEGORY
 from hearthlake.functions.measures import midnight
-from hearthlake.models.fitting import with_estimate, with_probability
+from hearthlake.models.fitting import fit_regression, with_estimate, with_probability
 from hearthlake.storage.scratch import materialize
+from hearthlake.storage.versions import Committed
 
 # The export columns that these models need beside the cleaned ones.
 INTAKE_COLUMNS = ("agency", "descriptor", "open_data_channel_type")
 HASHED_FEATURES = 1 << 14
-# No tenant is told more than ten years.
-LONGEST_PREDICTION_DAYS = 3650.0
+# The inputs that the complaint feed has too.
+FEED_INPUTS = ("complaint_category", "borough", "agency", "descriptor")
 
 _INPUTS = ("complaint_category", "borough", *INTAKE_COLUMNS)
 
@@ -44,9 +49,12 @@ def _with_intake_features(rows: DataFrame) -> DataFrame:
     return _with_features(rows, F.array_union(F.array(*named), _words("descriptor")))
 
 
+def _tidied(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({name: F.upper(F.trim(name)) for name in INTAKE_COLUMNS})
+
+
 def _at_intake(requests: DataFrame, *outcomes: str) -> DataFrame:
-    tidied = requests.withColumns({name: F.upper(F.trim(name)) for name in INTAKE_COLUMNS})
-    return materialize(tidied.select("unique_key", "created_at", *_INPUTS, *outcomes))
+    return materialize(_tidied(requests).select("unique_key", "created_at", *_INPUTS, *outcomes))
 
 
 def predict_validation(facts: DataFrame, cutoff: date) -> DataFrame:
@@ -65,15 +73,42 @@ def predict_resolution_days(requests: DataFrame, cutoff: date) -> DataFrame:
     what a tenant wants to know, and not the mean that a few forgotten files drag up.
     """
     rows = _at_intake(requests, "closed_at", "resolution_time")
+    later = rows.where(F.col("created_at") >= midnight(cutoff))
+    return _with_days(later, _fit_days(rows, cutoff)).select("unique_key", "resolution_time", "predicted_days")
+
+
+def _fit_days(rows: DataFrame, cutoff: date) -> Model | None:
     examples = (
         rows.where(F.isnotnull("resolution_time") & (F.col("closed_at") < midnight(cutoff)))
         .groupBy(*_INPUTS)
         .agg(F.avg(F.log1p("resolution_time")).alias("label"), F.count("*").alias("weight"))
     )
-    later = rows.where(F.col("created_at") >= midnight(cutoff))
-    predicted = with_estimate(_with_intake_features(later), _with_intake_features(examples))
-    days = F.least(F.greatest(F.expm1("estimate"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
-    return predicted.select("unique_key", "resolution_time", days.alias("predicted_days"))
+    return fit_regression(_with_intake_features(examples))
+
+
+def _with_days(rows: DataFrame, model: Model | None) -> DataFrame:
+    days = F.greatest(F.expm1("estimate"), F.lit(0.0))
+    return with_estimate(_with_intake_features(rows), model).withColumn("predicted_days", days)
+
+
+def _as_in_the_feed(requests: DataFrame) -> DataFrame:
+    return _tidied(requests.withColumn("open_data_channel_type", F.lit(None).cast("string")))
+
+
+def store_days_model(requests: DataFrame, cutoff: date, folder: str) -> None:
+    """Learn days to close from the `FEED_INPUTS` of the requests closed before `cutoff`, and commit the model."""
+    stored, model = Committed(requests.sparkSession, folder), _fit_days(_as_in_the_feed(requests), cutoff)
+    version = model and f"version-{uuid.uuid4().hex[:12]}"
+    if model:
+        model.save(f"{folder}/{version}")
+    stored.commit(stored.last_commit(), version=version, closed_before=cutoff.isoformat())
+
+
+def load_days_model(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """The stored model, as a function that adds `predicted_days` to rows with the `FEED_INPUTS`."""
+    version = Committed(spark, folder).required_commit()["version"]
+    model = version and LinearRegressionModel.load(f"{folder}/{version}")
+    return lambda requests: _with_days(_as_in_the_feed(requests), model)
 
 
 def suggest_categories(requests: DataFrame, cutoff: date) -> DataFrame:

@@ -1,12 +1,17 @@
 """Load the JSON feeds into Bronze, one Parquet slice per feed and day.
 
-    <bronze>/<feed>/data_date=2025-11-11/   the day's records as unchanged text
-    <bronze>/bad_pages/<feed>/              the responses that the last load could not use
+    <bronze>/<feed>/              a `SlicedTable` by `data_date`, with the records as unchanged text
+    <bronze>/bad_pages/<feed>/    the responses that could not be used
+    <bronze>/page_index/<feed>/   which landed pages hold which days
+
+Daily loads, backfills, the stream and compaction can all take turns on one Bronze folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -14,24 +19,24 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthlake.functions.parsing import feed_day, feed_time
 from hearthlake.operators.picking import leading_rows
-from hearthlake.session import run_together, use_utc
+from hearthlake.plans.page_index import PageIndex
+from hearthlake.session import run_together
 from hearthlake.sources import feeds
 from hearthlake.sources.feeds import FEEDS, Feed
 from hearthlake.sources.schemas import text_schema
-from hearthlake.storage import files
-from hearthlake.storage.parquet import replace_slices, replace_table
+from hearthlake.storage.parquet import replace_table
 from hearthlake.storage.scratch import cached
+from hearthlake.storage.versions import TARGET_FILE_BYTES, SlicedTable
 
 logger = logging.getLogger(__name__)
 
-# The usual number of rows per day where a load is capped; no load is unless it asks to be.
+# The usual size of a capped extract of one day. Bronze itself is never capped.
 DAILY_ROW_LIMIT = 1500
 
-_LOADED_NOTE = "_loaded.json"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -42,17 +47,23 @@ class LoadReport:
     bad_pages: int
 
 
+def bronze_table(spark: SparkSession, bronze: str, feed: Feed) -> SlicedTable:
+    """A feed's stored table."""
+    return SlicedTable(spark, f"{bronze}/{feed.name}", "data_date")
+
+
+def _schema(feed: Feed) -> StructType:
+    origin = "other_keys map<string,string>, delivery_id bigint, record_no int, fetched_at timestamp"
+    return StructType.fromDDL(f"{text_schema(feed.fields)}, {origin}, data_date date")
+
+
 def read_bronze(spark: SparkSession, bronze: str, feed: Feed) -> DataFrame:
     """All slices of a feed. A filter on `data_date` opens only the slices it names.
 
     Beside the declared fields a row has the record's `other_keys`, and says where it came from:
     `delivery_id` is the page or single delivery, and `record_no` its place in there.
     """
-    origin = "other_keys map<string,string>, delivery_id bigint, record_no int, fetched_at timestamp"
-    schema = f"{text_schema(feed.fields)}, {origin}, data_date date"
-    if not files.exists(spark, f"{bronze}/{feed.name}"):
-        return spark.createDataFrame([], schema)
-    return use_utc(spark).read.schema(schema).parquet(f"{bronze}/{feed.name}")
+    return bronze_table(spark, bronze, feed).read(_schema(feed))
 
 
 def of_agency(feed: Feed) -> Column:
@@ -71,12 +82,13 @@ def cap_daily_rows(deliveries: DataFrame, feed: Feed, limit: int = DAILY_ROW_LIM
     return kept.withColumnRenamed("group_rows", "day_rows").withColumn("truncated", F.col("day_rows") > limit)
 
 
-def sort_out(pages: DataFrame, feed: Feed) -> DataFrame:
+def sort_out(pages: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Parse a feed's pages once, into rows that are either a Bronze record or, as `bad_page`, a page to report."""
     assessed = feeds.assess_pages(pages.where(F.col("feed") == feed.name))
     is_bad = F.col("verdict").isin(*feeds.BAD_VERDICTS)
-    rows = assessed.withColumn("bad_page", F.when(is_bad, F.struct(*pages.columns, "verdict"))).select(
-        "bad_page", "page_id", "fetched_at", F.posexplode_outer("records").alias("position", "record")
+    bad_page = F.struct(*pages.drop("source").columns, "verdict")
+    rows = assessed.withColumn("bad_page", F.when(is_bad, bad_page)).select(
+        *carried, "bad_page", "page_id", "fetched_at", F.posexplode_outer("records").alias("position", "record")
     )
     return (
         rows.where(F.isnotnull("record") | F.isnotnull("bad_page"))
@@ -87,6 +99,7 @@ def sort_out(pages: DataFrame, feed: Feed) -> DataFrame:
             (F.col("position") + 1).alias("record_no"),
             "fetched_at",
             "bad_page",
+            *carried,
         )
         .where(of_agency(feed) | F.isnotnull("bad_page"))
         .withColumn("data_date", feed_day(feed.date_field))
@@ -103,62 +116,67 @@ def bad_pages_in(sorted_out: DataFrame) -> DataFrame:
     return sorted_out.where(F.isnotnull("bad_page")).select("bad_page.*")
 
 
-def _day_folder(bronze: str, feed: Feed, day: date) -> str:
-    return f"{bronze}/{feed.name}/data_date={day.isoformat()}"
+def _updated_index(spark: SparkSession, feed: Feed, feed_location: str, bronze: str, strict: bool) -> PageIndex:
+    """Index the pages that are new, and keep the bad ones among them."""
+    index = PageIndex(spark, feed_location, f"{bronze}/page_index/{feed.name}")
+    if strict:
+        feeds.fail_on_bad_page(bad_pages_in(sort_out(index.suspect_pages(), feed)))
+    new_pages = index.new_pages()
+    if new_pages is not None:
+        found = sort_out(new_pages, feed, "source").selectExpr(
+            "source", "delivery_id AS page_id", "data_date", "bad_page", "bad_page IS NOT NULL AS is_bad"
+        )
+        with cached(found):
+            bad_pages_in(found).write.parquet(f"{bronze}/bad_pages/{feed.name}/load=daily-{uuid.uuid4().hex[:12]}")
+            index.add(new_pages, found)
+    return index
 
 
 def load_days(
-    pages: DataFrame, feed: Feed, bronze: str, days: Sequence[date], strict: bool = False, row_limit: int | None = None
+    spark: SparkSession,
+    feed: Feed,
+    days: Sequence[date],
+    feed_location: str,
+    bronze: str,
+    strict: bool = False,
+    only_stale: bool = False,
 ) -> LoadReport:
-    """Replace the slices of `days`, and no others, with their records from all good pages.
+    """Replace the slices of `days`, and no others, with all their records from all good pages, whenever fetched.
 
     Bad pages are logged and kept beside the table; in strict mode one raises `BadPageError` before
-    anything is written. A day without records becomes an empty slice. Each slice gets a note once it
-    is complete. No row is left out unless `row_limit` asks for a cap per day.
+    anything is written. A day without records becomes empty. The commit notes which files each day was
+    loaded from, and `only_stale` skips the days for which those are still all the files that hold them.
     """
-    spark = pages.sparkSession
-    wanted = sort_out(pages, feed).where(F.col("data_date").isin(list(days)) | F.isnotnull("bad_page"))
-    with cached(wanted):
-        # One row for each of `days` at most, and one with a null day for the bad pages.
-        found = dict(wanted.groupBy("data_date").count().collect())
-        bad_count, bad_folder = found.pop(None, 0), f"{bronze}/bad_pages/{feed.name}"
-        if bad_count and strict:
-            feeds.fail_on_bad_page(bad_pages_in(wanted))
-        records = records_in(wanted)
-        if row_limit is not None:
-            records = cap_daily_rows(records, feed, row_limit).select(*records.columns)
-            found = {day: min(count, row_limit) for day, count in found.items()}
-        empty_days = [day for day in days if not found.get(day)]
-        nothing = records.drop("data_date").where(F.lit(False))
-        run_together(
-            spark,
-            [
-                partial(replace_slices, records, f"{bronze}/{feed.name}", "data_date"),
-                partial(replace_table, bad_pages_in(wanted).hint("rebalance"), bad_folder),
-                *(partial(replace_table, nothing, _day_folder(bronze, feed, day)) for day in empty_days),
-            ],
-        )
+    index = _updated_index(spark, feed, feed_location, bronze, strict)
+    entries = index.entries(days)
+    sources = {day: [entry.source for entry in entries if day in entry.records] for day in days}
+    covers = {day.isoformat(): hashlib.sha256("\n".join(sources[day]).encode()).hexdigest()[:16] for day in days}
+    table = bronze_table(spark, bronze, feed)
+    last = table.last_commit()
+    covered = last.get("covers", {})
+    days = [day for day in days if not only_stale or covers[day.isoformat()] != covered.get(day.isoformat())]
+    if days:
+        holding = index.pages_holding(days, {source for day in days for source in sources[day]})
+        records = records_in(sort_out(holding, feed)).where(F.col("data_date").isin(days))
+        table.write(last, _by_day(records), map(date.isoformat, days), covers=covered | covers)
+    bad_count = sum(entry.bad_pages for entry in entries)
     if bad_count:
-        logger.warning("%d bad pages of feed %s were left out; see %s", bad_count, feed.name, bad_folder)
-    report = LoadReport(feed.name, {day: found.get(day, 0) for day in days}, bad_count)
-    for day, count in report.records_per_day.items():
-        files.write_note(spark, f"{_day_folder(bronze, feed, day)}/{_LOADED_NOTE}", {"records": count})
-    return report
+        logger.warning("%d bad pages of feed %s were left out; see %s/bad_pages", bad_count, feed.name, bronze)
+    return LoadReport(feed.name, {day: sum(entry.records.get(day, 0) for entry in entries) for day in days}, bad_count)
+
+
+def _by_day(records: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet slice one file and splits a crowded one among many writers."""
+    return records.hint("rebalance", "data_date")
 
 
 def load_daily(
-    spark: SparkSession,
-    feed: Feed,
-    run_date: date,
-    feed_location: str,
-    bronze: str,
-    strict: bool = False,
-    row_limit: int | None = None,
+    spark: SparkSession, feed: Feed, run_date: date, feed_location: str, bronze: str, strict: bool = False
 ) -> DataFrame:
     """The daily load: land the day that is due on `run_date` and return it as read back from Bronze."""
     day = feed.day_to_load(run_date)
-    load_days(feeds.read_pages(spark, feed_location), feed, bronze, [day], strict, row_limit)
-    return read_bronze(spark, bronze, feed).where(F.col("data_date") == day)
+    load_days(spark, feed, [day], feed_location, bronze, strict)
+    return bronze_table(spark, bronze, feed).read(_schema(feed), [day.isoformat()])
 
 
 def backfill(
@@ -170,20 +188,69 @@ def backfill(
     strict: bool = False,
     stop_after: date | None = None,
 ) -> list[LoadReport]:
-    """Do the daily loads of both feeds for a range of run dates, in one pass over the pages per feed.
+    """Do the daily loads of both feeds for a range of run dates, and report on the days that needed it.
 
-    Days whose slice is complete are skipped, so the same call resumes a backfill that failed or was
-    ended early with `stop_after`. To load such a day anew, use `load_daily`.
+    A day is skipped only if it was loaded from all the pages that hold it now. So the same call resumes a
+    backfill that failed or was ended early with `stop_after`, and completes days whose pages came late.
     """
-    pages = feeds.read_pages(spark, feed_location)
     run_count = (min(last_run, stop_after or last_run) - first_run).days + 1
-    loads = []
-    for feed in FEEDS:
-        days = (feed.day_to_load(first_run + timedelta(days=offset)) for offset in range(run_count))
-        missing = [day for day in days if not files.exists(spark, f"{_day_folder(bronze, feed, day)}/{_LOADED_NOTE}")]
-        if missing:
-            loads.append(partial(load_days, pages, feed, bronze, missing, strict))
-    return run_together(spark, loads)
+    run_dates = [first_run + timedelta(days=offset) for offset in range(run_count)]
+
+    def load(feed: Feed) -> LoadReport:
+        days = list(map(feed.day_to_load, run_dates))
+        return load_days(spark, feed, days, feed_location, bronze, strict, only_stale=True)
+
+    return [report for report in run_together(spark, [partial(load, feed) for feed in FEEDS]) if report.records_per_day]
+
+
+def append_pages(pages: DataFrame, bronze: str, batch_no: int) -> None:
+    """Add a numbered batch of pages of both feeds, each record to the slice of its own day, or of no day.
+
+    A batch that has been stored is ignored, and so is a page in any day that a daily load took it for.
+    """
+
+    def append(feed: Feed) -> None:
+        table = bronze_table(pages.sparkSession, bronze, feed)
+        last = table.last_commit()
+        if batch_no <= last.get("batch_no", -1):
+            return
+        with cached(sort_out(pages, feed)) as sorted_out:
+            replace_table(bad_pages_in(sorted_out), f"{bronze}/bad_pages/{feed.name}/load=batch-{batch_no}")
+            records, origin = records_in(sorted_out), ["data_date", "delivery_id"]
+            if last.get("covers"):
+                touched = {day for (day,) in records.selectExpr("string(data_date)").distinct().collect()}
+                loaded = table.read(_schema(feed), touched & last["covers"].keys(), last)
+                records = records.join(loaded.select(*origin).distinct(), origin, "left_anti").select(*records.columns)
+            table.write(last, _by_day(records), (), batch_no=batch_no)
+
+    run_together(pages.sparkSession, [partial(append, feed) for feed in FEEDS])
+
+
+def compact(spark: SparkSession, bronze: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge each slice's small files, without changing a record, and list its files before and after."""
+
+    def of_feed(feed: Feed) -> list[tuple]:
+        table = bronze_table(spark, bronze, feed)
+        before = table.file_sizes()
+        table.compact(_schema(feed), F.xxhash64("delivery_id", "record_no"), target_bytes)
+        after = table.file_sizes()
+        return [(feed.name, day, len(sizes), sum(sizes), len(after[day])) for day, sizes in before.items()]
+
+    slices = [row for rows in run_together(spark, [partial(of_feed, feed) for feed in FEEDS]) for row in rows]
+    schema = "feed string, data_date string, files_before bigint, bytes_before bigint, files_after bigint"
+    return spark.createDataFrame(slices, schema).withColumn("data_date", F.col("data_date").try_cast("date"))
+
+
+def slice_totals(spark: SparkSession, bronze: str) -> DataFrame:
+    """The records in each slice, the pages that they came from and the requests that they concern."""
+    columns = ("data_date", "delivery_id", "unique_key")
+    origins = (read_bronze(spark, bronze, feed).select(F.lit(feed.name).alias("feed"), *columns) for feed in FEEDS)
+    slices = reduce(DataFrame.union, origins).groupBy("feed", "data_date")
+    return slices.agg(
+        F.count("*").alias("records"),
+        F.count_distinct("delivery_id").alias("source_pages"),
+        F.count_distinct("unique_key").alias("distinct_keys"),
+    )
 
 
 def coverage(spark: SparkSession, bronze: str, first_run: date, last_run: date) -> DataFrame:
@@ -215,4 +282,5 @@ def land_deliveries(deliveries: DataFrame, feed: Feed, bronze: str) -> None:
     """
     origin = ("delivery_id", F.lit(1).alias("record_no"), "fetched_at")
     rows = deliveries.select(*feed.fields, *origin, F.to_date("fetched_at").alias("data_date"))
-    replace_slices(rows, f"{bronze}/{feed.name}", "data_date")
+    table = bronze_table(rows.sparkSession, bronze, feed)
+    table.write(table.last_commit(), _by_day(rows), replacing=None)

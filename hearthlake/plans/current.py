@@ -2,7 +2,7 @@
 
 Which version of a request wins depends only on the versions themselves: the latest update, then a
 feed row over the export, then the latest fetch and delivery. So batches may be cut anywhere, come
-in any order and be replayed. A batch rewrites only the keys that it touches.
+in any order and be replayed. A batch rewrites only the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -19,24 +19,30 @@ from hearthlake.functions.codes import clean_borough
 from hearthlake.functions.measures import midnight, resolution_days
 from hearthlake.functions.parsing import export_time, feed_time
 from hearthlake.operators.picking import drop_copies
-from hearthlake.sources.schemas import COMPLAINT_FEED_FIELDS
-from hearthlake.storage.keyed_table import KeyedTable
+from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, Feed
 from hearthlake.storage.scratch import cached, materialize
-
-_TIMES = {"created_date": "created_at", "closed_date": "closed_at", "resolution_action_updated_date": "updated_at"}
-_TEXT_FIELDS = [name for name in COMPLAINT_FEED_FIELDS if name not in _TIMES]
+from hearthlake.storage.versions import BucketedTable
+
+# The fields of either feed that hold a time, and their names once they are read.
+_TIMES = {
+    "created_date": "created_at",
+    "closed_date": "closed_at",
+    "resolution_action_updated_date": "updated_at",
+    "received_date": "received_at",
+    "problem_status_date": "updated_at",
+}
 _VERSION_ORDER = ("updated_at", "fetched_at", "delivery_id")
 
 
-def _versions(rows: DataFrame, read_time: Callable[[str], Column]) -> DataFrame:
-    times = (read_time(text).alias(name) for text, name in _TIMES.items())
-    return rows.select(*_TEXT_FIELDS, *times, "fetched_at", "delivery_id")
+def _versions(rows: DataFrame, feed: Feed, read_time: Callable[[str], Column] = feed_time) -> DataFrame:
+    fields = (read_time(name).alias(_TIMES[name]) if name in _TIMES else name for name in feed.fields)
+    return rows.select(*fields, "fetched_at", "delivery_id")
 
 
-def _export_versions(complaints: DataFrame) -> DataFrame:
+def _export_versions(export: DataFrame, feed: Feed) -> DataFrame:
     """An export row was never fetched, and that null sorts below every delivery."""
-    unfetched = complaints.selectExpr("*", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS delivery_id")
-    return _versions(unfetched, export_time)
+    unfetched = export.selectExpr("*", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS delivery_id")
+    return _versions(unfetched, feed, export_time)
 
 
 def fetched_between(feed: DataFrame, first: date | None, last: date) -> DataFrame:
@@ -56,38 +62,69 @@ def fetch_periods(count: int, *feeds: DataFrame) -> list[tuple[date, date]]:
     return [(start, min(last, start + timedelta(days=length - 1))) for start in starts]
 
 
-def _winning_versions(versions: DataFrame) -> DataFrame:
-    whole_row = F.struct(*versions.drop("unique_key", "in_export").columns)
-    winners = versions.groupBy("unique_key").agg(
-        F.max_by(whole_row, F.struct(*_VERSION_ORDER)).alias("winner"), F.max("in_export").alias("in_export")
-    )
-    return winners.select("unique_key", "winner.*", "in_export")
+class CurrentTable:
+    """The newest known version of every record of an export and its `feed`, stored in `folder`."""
 
+    feed: Feed
 
-class CurrentComplaints:
-    """The newest known version of every request, stored in `folder`.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._table = BucketedTable(spark, folder, self.feed.key_field, self._winning_versions)
 
-    A merge costs as much as its batch, not as the table: it commits the batch's winners, and these
-    are set against the older rows when the table is read or folded.
-    """
+    def _winning_versions(self, versions: DataFrame) -> DataFrame:
+        key = self.feed.key_field
+        whole_row = F.struct(*versions.drop(key, "in_export").columns)
+        winners = versions.groupBy(key).agg(
+            F.max_by(whole_row, F.struct(*_VERSION_ORDER)).alias("winner"), F.max("in_export").alias("in_export")
+        )
+        return winners.select(key, "winner.*", "in_export")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, ["unique_key"], resolve=_winning_versions)
+    def export_stamp(self) -> int | None:
+        """The stamp of the export that was merged last, if any was."""
+        return self._table.last_commit().get("export_stamp")
+
+    def merge_export(self, export: DataFrame, stamp: int = 0) -> None:
+        """Merge a bulk export, and note its `stamp`."""
+        rows = drop_copies(_export_versions(export, self.feed), self.feed.key_field)
+        self._table.merge(rows.withColumn("in_export", F.lit(True)), export_stamp=stamp)
 
-    def start_from(self, complaints: DataFrame) -> None:
-        """Store the export as the initial table, unless a table is stored already."""
-        rows = drop_copies(_export_versions(complaints), "unique_key")
-        self._table.upsert(rows.withColumn("in_export", F.lit(True)), batch_no=0)
+    def start_from(self, export: DataFrame) -> None:
+        """Merge the export, unless one has been merged already."""
+        if self.export_stamp() is None:
+            self.merge_export(export)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Merge one batch of the complaint feed. If this stops midway the table stays as it was."""
-        self._table.upsert(_winning_versions(_versions(deliveries, feed_time).withColumn("in_export", F.lit(False))))
+        """Merge one batch of the feed. If this stops midway the table stays as it was."""
+        versions = _versions(deliveries, self.feed).withColumn("in_export", F.lit(False))
+        self._table.merge(self._winning_versions(versions))
 
     def read(self) -> DataFrame:
-        """The table, with each request's `outcome` against the export: inserted, updated or kept."""
+        """A plain scan of the table, with each record's `outcome` against the export: inserted, updated or kept."""
         outcome = F.when(~F.col("in_export"), "inserted").when(F.isnull("fetched_at"), "kept").otherwise("updated")
         return self._table.read().withColumn("outcome", outcome).drop("in_export")
 
+    def as_export(self) -> DataFrame:
+        """The table as the main job takes a standardised export, with empty text as null."""
+        texts = (name for name in self.feed.fields if name not in _TIMES)
+        return self._table.read().withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+
+
+class CurrentComplaints(CurrentTable):
+    """The newest known version of every request."""
+
+    feed = COMPLAINTS
+
+    def as_export(self) -> DataFrame:
+        """Its times have been read already, each by the rules of its source."""
+        times = {"created_date": F.col("created_at"), "closed_date": F.col("closed_at")}
+        written = {name: time.cast("string") for name, time in times.items()}
+        return super().as_export().withColumns(written | {f"{name}_stand": time for name, time in times.items()})
+
+
+class CurrentInspections(CurrentTable):
+    """The newest known version of every inspection problem."""
+
+    feed = INSPECTIONS
+
 
 class BoroughProfile:
     """Complaint figures per borough, stored in `folder`, that always equal a full rebuild.
@@ -102,12 +139,13 @@ class BoroughProfile:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._contributions = KeyedTable(spark, f"{folder}/requests", ["unique_key"])
+        self._contributions = BucketedTable(spark, f"{folder}/requests", "unique_key", self._combined)
 
     def start_from(self, complaints: DataFrame, inspections: DataFrame) -> None:
         """Store the figures of the exports, unless that has been done."""
-        if self._contributions.last_commit() is None:
-            with cached(self._combined(self._news(_export_versions(complaints), inspections))) as contributions:
+        if not self._contributions.last_commit():
+            news = self._news(_export_versions(complaints, COMPLAINTS), inspections)
+            with cached(self._combined(news)) as contributions:
                 self._commit(contributions, self._terms(contributions, 1), None)
 
     def applied_through(self) -> date | None:
@@ -116,13 +154,13 @@ class BoroughProfile:
         return day and date.fromisoformat(day)
 
     def advance(self, complaint_feed: DataFrame, inspection_feed: DataFrame, through: date) -> None:
-        """Apply, as one batch, all that was fetched after the last stored batch and up to the end of `through`."""
-        done = self.applied_through()
-        if done and done >= through:
-            return
-        first = done and done + timedelta(days=1)
-        versions = _versions(fetched_between(complaint_feed, first, through), feed_time)
-        news = materialize(self._combined(self._news(versions, fetched_between(inspection_feed, first, through))))
+        """Apply, as one batch, all given deliveries that were fetched up to the end of `through`.
+
+        Any of them may have been applied before. To save work, pass only those from `applied_through` on.
+        """
+        versions = _versions(fetched_between(complaint_feed, None, through), COMPLAINTS)
+        news = materialize(self._combined(self._news(versions, fetched_between(inspection_feed, None, through))))
+        through = max(through, self.applied_through() or through)
         before = materialize(self._contributions.rows_for(news))
         after = self._combined(before.unionByName(news))
         self._commit(after, self._sums().union(self._terms(after, 1)).union(self._terms(before, -1)), through)
@@ -168,9 +206,9 @@ class BoroughProfile:
 
     def _progress(self) -> dict[str, str | None]:
         commit = self._contributions.last_commit()
-        if commit is None:
+        if not commit:
             raise FileNotFoundError(f"No profile has been started in {self._folder}")
-        return commit.progress
+        return commit
 
     def _sums(self) -> DataFrame:
         return self._spark.read.schema(self._SUMS).parquet(f"{self._folder}/{self._progress()['figures']}")
@@ -180,4 +218,4 @@ class BoroughProfile:
         figures = f"figures/{through or 'exports'}-{uuid.uuid4().hex[:8]}"
         sums.where(F.col("requests") > 0).write.parquet(f"{self._folder}/{figures}")
         progress = {"figures": figures, "applied_through": through and through.isoformat()}
-        self._contributions.upsert(contributions, progress=progress)
+        self._contributions.merge(contributions, **progress)

@@ -3,6 +3,8 @@
 They take the plain route, one join per borough figure and no stored state, where the jobs take a faster one.
 """
 
+from collections.abc import Callable
+
 from hearthlake.functions.duckdb_sql import (
     building_age,
     clean_borough,
@@ -21,6 +23,7 @@ from hearthlake.functions.duckdb_sql import (
     zip_code,
 )
 from hearthlake.sources.duckdb_sql import PAGE_RECORDS
+from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, Feed
 from hearthlake.sources.schemas import COMPLAINT_FEED_FIELDS, INSPECTION_FEED_FIELDS
 
 
@@ -353,3 +356,54 @@ FROM (
 )
 WHERE NOT is_current GROUP BY ALL
 """
+
+
+def _merged(feed: Feed, deliveries: str, times: tuple[str, ...]) -> str:
+    """An export with the winning version of each record, and each of its `times` read as `<time>_read`."""
+
+    def versions(read_time: Callable[[str], str]) -> str:
+        return ", ".join([*feed.fields, *(f"{read_time(name)} AS {name}_read" for name in times)])
+
+    return f"""
+    FROM (
+        SELECT {versions(export_time)}, NULL AS fetched_at, NULL AS delivery_id FROM main.{feed.name}
+        UNION ALL SELECT {versions(feed_time)}, fetched_at, delivery_id FROM {deliveries}
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY {feed.key_field}
+        ORDER BY {feed.version_field}_read DESC NULLS LAST, fetched_at DESC NULLS LAST, delivery_id DESC
+    ) = 1
+    """
+
+
+_GOLD_OF_READ_TIMES = GOLD.replace(export_time("created_date"), "created_date_read::TIMESTAMP").replace(
+    export_time("closed_date"), "closed_date_read::TIMESTAMP"
+)
+
+DAILY_GOLD = f"""
+WITH complaints AS (
+    SELECT COLUMNS('.*')::VARCHAR AS "\\0"
+    FROM ({_merged(COMPLAINTS, "complaint_feed", ("created_date", "closed_date", COMPLAINTS.version_field))})
+), inspections AS (
+    SELECT unique_key, bbl FROM ({_merged(INSPECTIONS, "inspection_feed", (INSPECTIONS.version_field,))})
+)
+FROM ({_GOLD_OF_READ_TIMES})
+"""
+
+CORE_TOTALS = f"""
+SELECT f.borough, landuse_category, count(*) AS requests, sum(validation)::BIGINT AS validated_requests,
+       sum(resolution_time)::BIGINT AS resolution_days_sum, count(DISTINCT l.lot_key) AS lot_count,
+       coalesce(sum(m.n), 0)::BIGINT AS master_rows, coalesce(sum(h.n), 0)::BIGINT AS status_periods
+FROM ({COMPLAINT_FACTS}) f
+LEFT JOIN ({LOT_DIMENSION}) l ON f.lot_key = l.lot_key
+LEFT JOIN (SELECT unique_key, count(*) AS n FROM ({MASTER}) GROUP BY ALL) m ON m.unique_key = f.unique_key
+LEFT JOIN (SELECT unique_key, count(*) AS n FROM ({STATUS_HISTORY}) GROUP BY ALL) h
+    ON h.unique_key = nullif(f.unique_key, '')
+GROUP BY ALL
+"""
+
+CATALOG_TOTALS = f"""
+SELECT table_name, NULL::DATE AS data_date, count(*) AS row_count, count(DISTINCT unique_key) AS distinct_keys
+FROM (SELECT unnest(['transformed_transformed_data', 'gold']) AS table_name, unique_key FROM ({SILVER})) GROUP BY ALL
+UNION ALL SELECT 'bronze_' || feed, data_date, records, distinct_keys FROM ({BACKFILL_COVERAGE}) WHERE records > 0
+"""

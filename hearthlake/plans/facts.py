@@ -75,6 +75,11 @@ def complaint_facts(complaints: DataFrame, inspections: DataFrame, *raw_columns:
 
 def lot_dimension(lots: DataFrame, as_of: date) -> DataFrame:
     """One cleaned row per `lot_key`. Of rows that share a key the one that sorts first is kept whole."""
+    return first_per_key(clean_lots(lots, as_of), ["lot_key"], LOT_ATTRIBUTES)
+
+
+def clean_lots(lots: DataFrame, as_of: date, *raw_columns: str) -> DataFrame:
+    """`lot_key` and the `LOT_ATTRIBUTES` of each row, with any `raw_columns` carried along."""
     typed = with_point(lots).select(
         lot_key("bbl").alias("lot_key"),
         clean_borough("borough").alias("borough"),
@@ -85,13 +90,14 @@ def lot_dimension(lots: DataFrame, as_of: date) -> DataFrame:
         whole_number("unitsres").alias("units"),
         whole_number("yearbuilt").alias("yearbuilt"),
         *POINT,
+        *raw_columns,
     )
     checked = {
         "owner_name": tidy_text("owner_name"),
         "units": F.when(F.col("units") >= 0, F.col("units")),
         "yearbuilt": plausible_year("yearbuilt", as_of),
     }
-    return first_per_key(typed.withColumns(checked), ["lot_key"], LOT_ATTRIBUTES)
+    return typed.withColumns(checked)
 
 
 def lot_keys(lots: DataFrame) -> DataFrame:

@@ -56,8 +56,12 @@ def _decoded(complaints: DataFrame) -> DataFrame:
 
 
 def build_master(complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> DataFrame:
-    """The master rows of three exports that have been through `hearthlake.plans.inputs.standardize`."""
-    times = {"created_date_stand": export_time("created_date"), "closed_date_stand": export_time("closed_date")}
+    """The master rows of three exports that have been through `hearthlake.plans.inputs.standardize`.
+
+    Complaints may bring their times along, already read, as `created_date_stand` and `closed_date_stand`.
+    """
+    unread = (name for name in ("created_date", "closed_date") if f"{name}_stand" not in complaints.columns)
+    times = {f"{name}_stand": export_time(name) for name in unread}
     return join_master(
         _decoded(complaints).withColumns(times),
         inspections.select("unique_key", "bbl"),

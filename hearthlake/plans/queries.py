@@ -1,7 +1,7 @@
 """The batch jobs as queries over one data folder.
 
 Jobs that store something do so in a new scratch folder and answer from what they stored. To keep
-the output, call the job itself with a folder of your own.
+the output, name a `tables_folder` where the query takes one, or call the job itself.
 """
 
 from __future__ import annotations
@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from hearthlake.domain import EXPORT_DATE, EXPORT_FIRST_DAY
 from hearthlake.functions.codes import validation_category
 from hearthlake.functions.parsing import feed_day
-from hearthlake.plans import boroughs, bronze, dashboards, facts, history, master
+from hearthlake.plans import boroughs, bronze, core_tables, crawl, dashboards, facts, history, master
 from hearthlake.plans.current import BoroughProfile, CurrentComplaints, fetch_periods, fetched_between
 from hearthlake.plans.drops import load_drops
 from hearthlake.plans.gold import build_corrected_gold, build_gold
 from hearthlake.plans.inputs import standardize, standardize_exports
-from hearthlake.plans.refresh import Lake, refresh_lake
+from hearthlake.plans.lake import Lake
+from hearthlake.plans.lot_changes import lot_changes
+from hearthlake.plans.refresh import refresh_daily, refresh_lake
 from hearthlake.plans.silver import build_silver, write_silver
-from hearthlake.session import run_together
+from hearthlake.plans.views import read_facts, read_lots
+from hearthlake.session import run_together, shuffle_width
 from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, Feed
 from hearthlake.sources.tables import export_paths, export_tables, read_table, read_tables, table_path
 from hearthlake.storage import catalog
 from hearthlake.storage.parquet import replace_table, replace_with_single_file
 from hearthlake.storage.scratch import materialize, new_folder
+from hearthlake.storage.versions import TARGET_FILE_BYTES
 from hearthlake.storage.warehouse import session_warehouse
 
 RUN_DATE = date(2025, 11, 12)
@@ -70,13 +74,36 @@ def bronze_backfill(
     return bronze.coverage(spark, folder, first_run, last_run)
 
 
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, batches: int = 4, target_bytes: int = TARGET_FILE_BYTES, tables_folder: str = ""
+) -> DataFrame:
+    """Load the pages in batches, compact before and after the last, and show each slice's records and files."""
+    pages, folder = read_table(spark, data_dir, "feed_pages"), tables_folder or new_folder(spark, "bronze")
+    for batch_no in range(batches):
+        if batch_no == batches - 1:
+            bronze.compact(spark, folder, target_bytes)
+        bronze.append_pages(pages.where(F.pmod(F.hash("page_id"), F.lit(batches)) == batch_no), folder, batch_no)
+    report = bronze.compact(spark, folder, target_bytes)
+    both = bronze.slice_totals(spark, folder).unionByName(report, allowMissingColumns=True)
+    return both.groupBy("feed", "data_date").agg(*(F.max(name).alias(name) for name in both.columns[2:]))
+
+
+def lot_register_changes(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, tables_folder: str = ""
+) -> DataFrame:
+    """Write what the dropped lot files would add or change, with old and new values, and list those lots."""
+    drops, lots = read_table(spark, data_dir, "export_files"), read_lots(spark, data_dir, as_of)
+    changes = lot_changes(drops, lots, read_facts(spark, data_dir), as_of)
+    return replace_table(changes, tables_folder or new_folder(spark, "lot-changes")).drop("old", "new")
+
+
 def bronze_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dropped CSV files that have their required columns, and report on every file."""
     return load_drops(read_table(spark, data_dir, "export_files"), new_folder(spark, "bronze"))
 
 
 def cap_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that the daily load's optional row limit would keep, and the days that it cuts."""
+    """The deliveries that an extract with a row limit per day would keep, and the days that it cuts."""
     deliveries = read_table(spark, data_dir, "complaint_feed").where(bronze.of_agency(COMPLAINTS))
     dated = deliveries.withColumn("data_date", feed_day(COMPLAINTS.date_field)).where(F.isnotnull("data_date"))
     kept = bronze.cap_daily_rows(dated, COMPLAINTS)
@@ -161,10 +188,48 @@ def lake_refresh_restart(
     return refresh_lake(spark, paths, folder, as_of).control_totals()
 
 
+def gold_daily_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 11, 1), runs: int = 2, tables_folder: str = ""
+) -> DataFrame:
+    """Build a lake from the exports, carry both feeds through to Gold in further runs, and read Gold back."""
+    paths, folder = export_paths(data_dir), tables_folder or new_folder(spark, "lake")
+    feeds = read_tables(spark, data_dir, "complaint_feed", "inspection_feed")
+    lake = refresh_daily(spark, paths, *(feed.limit(0) for feed in feeds), folder, as_of)
+    for first, last in fetch_periods(runs, *feeds):
+        refresh_daily(spark, paths, *(fetched_between(feed, first, last) for feed in feeds), folder, as_of)
+    return lake.gold()
+
+
+def lake_core_tables(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, tables_folder: str = ""
+) -> DataFrame:
+    """Store the master, fact, lot and history tables in a lake, and total them by borough and land use."""
+    inputs = read_tables(spark, data_dir, "complaints", "inspections", "lots", "complaint_feed")
+    lake = core_tables.store_core_tables(*inputs, tables_folder or new_folder(spark, "lake"), as_of)
+    return core_tables.core_totals(lake)
+
+
+def lake_catalog_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = date(2025, 11, 2),
+    last_run: date = date(2025, 11, 16),
+    crawl_after: date = date(2025, 11, 8),
+    tables_folder: str = "",
+) -> DataFrame:
+    """Fill a lake, crawl it, load more days and crawl again; then count its tables by name from a new session."""
+    lake = refresh_lake(spark, export_paths(data_dir), tables_folder or new_folder(spark, "lake"), EXPORT_DATE)
+    for loaded_through in (crawl_after, last_run):
+        bronze.backfill(spark, first_run, loaded_through, table_path(data_dir, "feed_pages"), lake.bronze_folder)
+        crawl.crawl_lake(spark, lake.folder, f"{lake.folder}/catalog")
+    later_session = spark.newSession()
+    later_session.conf.set("spark.sql.shuffle.partitions", shuffle_width(spark))
+    return crawl.catalog_totals(later_session, f"{lake.folder}/catalog")
+
+
 def _published_silver(spark: SparkSession, data_dir: str, as_of: date) -> tuple[Lake, str]:
     """A database of its own keeps this scratch table from replacing one that people rely on."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    write_silver(spark, export_paths(data_dir), lake.silver_folder, as_of)
+    lake = refresh_lake(spark, export_paths(data_dir), new_folder(spark, "lake"), as_of, stop_after_silver=True)
     database = f"hearthlake_{uuid.uuid4().hex[:12]}"
     return lake, catalog.publish_table(spark, lake.silver_folder, database, database_folder=f"{lake.folder}/catalog")
 
@@ -266,6 +331,6 @@ def borough_profile_incremental(spark: SparkSession, data_dir: str, batches: int
     folder = new_folder(spark, "profile")
     BoroughProfile(spark, folder).start_from(*read_tables(spark, data_dir, "complaints", "inspections"))
     # Like a scheduled run, each batch knows only what the one before it has stored.
-    for _, last in fetch_periods(batches, *feeds):
-        BoroughProfile(spark, folder).advance(*feeds, through=last)
+    for first, last in fetch_periods(batches, *feeds):
+        BoroughProfile(spark, folder).advance(*(fetched_between(feed, first, last) for feed in feeds), through=last)
     return BoroughProfile(spark, folder).read()

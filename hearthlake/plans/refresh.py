@@ -1,81 +1,24 @@
-"""The daily refresh of Silver and Gold, which can be restarted after a stop."""
+"""Refreshing Silver and Gold, from the exports alone or with the daily feeds on top. Both can be restarted."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlake.plans.corrections import NO_CORRECTIONS, Corrections
+from hearthlake.plans.current import CurrentComplaints, CurrentInspections, CurrentTable
 from hearthlake.plans.gold import build_gold
-from hearthlake.plans.silver import write_silver
-from hearthlake.sources.exports import ExportPaths, read_parquet
+from hearthlake.plans.inputs import load_exports, load_inputs
+from hearthlake.plans.lake import Lake
+from hearthlake.plans.silver import build_silver
+from hearthlake.session import run_together
+from hearthlake.sources.exports import ExportPaths, Exports
 from hearthlake.storage import files
-from hearthlake.storage.parquet import replace_table
-
-_RUN_NOTE = "_run.json"
-
-
-class UnfinishedRefreshError(RuntimeError):
-    """Gold was asked for while it doesn't come from the stored Silver."""
-
-
-@dataclass(frozen=True)
-class Lake:
-    """The folders of one lake.
-
-    A layer's folder gets a note naming its run once it is complete, and loses it when it is
-    replaced. So the two notes alone tell whether the last run finished and where it stopped.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    @property
-    def silver_folder(self) -> str:
-        """Where Silver lies."""
-        return f"{self.folder}/silver/transformed_data"
-
-    @property
-    def gold_folder(self) -> str:
-        """Where Gold lies."""
-        return f"{self.folder}/gold/dashboard_data"
-
-    def run_of(self, layer_folder: str) -> dict[str, Any] | None:
-        """The run that wrote a layer, or None if the layer is missing or incomplete."""
-        return files.read_note(self.spark, f"{layer_folder}/{_RUN_NOTE}")
-
-    def is_finished(self) -> bool:
-        """Whether both layers are complete and come from the same run."""
-        run = self.run_of(self.silver_folder)
-        return run is not None and run == self.run_of(self.gold_folder)
-
-    def silver(self) -> DataFrame:
-        """Silver as stored."""
-        return read_parquet(self.spark, self.silver_folder)
-
-    def gold(self) -> DataFrame:
-        """Gold as stored. Refuses a Gold that a stopped run left behind."""
-        if not self.is_finished():
-            raise UnfinishedRefreshError(f"The last refresh of {self.folder} did not finish; run it again")
-        return read_parquet(self.spark, self.gold_folder)
-
-    def control_totals(self) -> DataFrame:
-        """Counts and sums per layer and borough, to reconcile the layers with each other and with a rerun."""
-        silver = self.silver().withColumn("layer", F.lit("silver"))
-        layers = silver.unionByName(self.gold().withColumn("layer", F.lit("gold")), allowMissingColumns=True)
-        return layers.groupBy("layer", "borough").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("unique_key").alias("requests"),
-            F.sum("validation").alias("validated_rows"),
-            F.sum("resolution_time").alias("resolution_days_sum"),
-            F.sum("building_age").alias("building_age_sum"),
-        )
 
 
 def refresh_lake(
@@ -89,22 +32,69 @@ def refresh_lake(
 ) -> Lake:
     """Replace Silver from the four exports, as CSV or Parquet, and then Gold from the stored Silver.
 
-    If a run with the same arguments stopped after Silver, whether it failed or was told to with
-    `stop_after_silver`, only Gold is written. In every other case both layers are built anew.
+    If a run with the same arguments and unchanged input files stopped after Silver, whether it failed or was
+    told to with `stop_after_silver`, only Gold is written. In every other case both layers are built anew.
     """
     lake = Lake(spark, lake_folder)
+    files.require_apart(spark, lake.silver_folder, paths)
     arguments = {
         "inputs": paths._asdict(),
+        "files": files.stamp(spark, *paths),
         "as_of": as_of.isoformat(),
         "corrections": asdict(corrections),
         "csv_options": dict(csv_options or {}),
     }
-    run = lake.run_of(lake.silver_folder)
-    if run is None or run["arguments"] != arguments or lake.is_finished():
-        run = {"run_id": uuid.uuid4().hex, "arguments": arguments}
-        write_silver(spark, paths, lake.silver_folder, as_of, corrections, csv_options)
-        files.write_note(spark, f"{lake.silver_folder}/{_RUN_NOTE}", run)
+    run = lake.silver_table.last_commit().get("run", {})
+    if run.get("arguments") != arguments or lake.is_finished():
+        _write_silver(lake, corrections.apply(load_exports(spark, paths, csv_options), as_of), as_of, arguments)
     if not stop_after_silver:
-        replace_table(build_gold(lake.silver()), lake.gold_folder)
-        files.write_note(spark, f"{lake.gold_folder}/{_RUN_NOTE}", run)
+        _write_gold(lake)
     return lake
+
+
+def refresh_daily(
+    spark: SparkSession,
+    paths: ExportPaths,
+    complaint_feed: DataFrame,
+    inspection_feed: DataFrame,
+    lake_folder: str,
+    as_of: date,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> Lake:
+    """Merge some deliveries of both feeds into the lake's current tables, and rebuild Silver and Gold from those.
+
+    The complaint and inspection exports are merged in by the first run, and again whenever their files have
+    changed. Merging a delivery twice changes nothing, so runs may overlap and come in any order, and a run
+    that stopped is completed by repeating it. Borough figures stand on every row, so both layers are rewritten.
+    """
+    lake = Lake(spark, lake_folder)
+
+    def brought_up_to_date(table_type: type[CurrentTable], deliveries: DataFrame) -> DataFrame:
+        name = table_type.feed.name
+        table, path = table_type(spark, f"{lake.current_folder}/{name}"), getattr(paths, name)
+        stamp = files.stamp(spark, path)
+        if table.export_stamp() != stamp:
+            table.merge_export(*load_inputs(spark, {name: path}, required={name: table.feed.fields}), stamp)
+        if not deliveries.isEmpty():
+            table.merge(deliveries)
+        return table.as_export()
+
+    complaints, inspections, (lots, affordable) = run_together(
+        spark,
+        [
+            partial(brought_up_to_date, CurrentComplaints, complaint_feed),
+            partial(brought_up_to_date, CurrentInspections, inspection_feed),
+            partial(load_inputs, spark, {"lots": paths.lots, "affordable": paths.affordable}),
+        ],
+    )
+    _write_silver(lake, corrections.apply(Exports(complaints, inspections, lots, affordable), as_of), as_of, None)
+    _write_gold(lake)
+    return lake
+
+
+def _write_silver(lake: Lake, exports: Exports, as_of: date, arguments: dict | None) -> None:
+    lake.silver_table.replace(build_silver(exports, as_of), run={"run_id": uuid.uuid4().hex, "arguments": arguments})
+
+
+def _write_gold(lake: Lake) -> None:
+    lake.gold_table.replace(build_gold(lake.silver()), run=lake.silver_table.last_commit()["run"])

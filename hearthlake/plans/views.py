@@ -1,4 +1,8 @@
-"""The warehouse tables of a data folder, derived on the fly from its exports."""
+"""The warehouse tables of a data folder.
+
+If the folder is a lake that has them stored, they are plain scans. Otherwise, and for reports that need raw
+columns as well, they are derived on the fly from the folder's exports.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.domain import EXPORT_DATE
 from hearthlake.plans import facts
+from hearthlake.plans.lake import Lake
 from hearthlake.sources.tables import read_table, read_tables
 
 
 def read_requests(spark: SparkSession, data_dir: str, *raw_columns: str) -> DataFrame:
     """One cleaned row per request, for reports that need nothing from inspections."""
+    stored = Lake(spark, data_dir).fact_table
+    if not raw_columns and stored.last_commit():
+        return stored.read().select(*facts.REQUEST_COLUMNS)
     return facts.requests(read_table(spark, data_dir, "complaints"), *raw_columns)
 
 
 def read_facts(spark: SparkSession, data_dir: str, *raw_columns: str) -> DataFrame:
     """One cleaned row per request, with its validation and lot."""
+    stored = Lake(spark, data_dir).fact_table
+    if not raw_columns and stored.last_commit():
+        return stored.read()
     return facts.complaint_facts(*read_tables(spark, data_dir, "complaints", "inspections"), *raw_columns)
 
 
 def read_lots(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """One cleaned row per tax lot."""
-    return facts.lot_dimension(read_table(spark, data_dir, "lots"), as_of)
+    """One cleaned row per tax lot. A stored table has the plausible years of the day it was stored for."""
+    stored = Lake(spark, data_dir).lot_table
+    return stored.read() if stored.last_commit() else facts.lot_dimension(read_table(spark, data_dir, "lots"), as_of)

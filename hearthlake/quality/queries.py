@@ -1,4 +1,4 @@
-"""The audits as queries over one data folder. What they set aside goes to a new scratch folder."""
+"""The audits as queries over one data folder. What they set aside goes to `tables_folder`, or to a scratch folder."""
 
 from __future__ import annotations
 
@@ -32,9 +32,10 @@ def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.header_mappings(read_table(spark, data_dir, "export_files"))
 
 
-def complaints_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_quarantine(spark: SparkSession, data_dir: str, tables_folder: str = "") -> DataFrame:
     """Split the requests into a clean and a quarantine table, and list each fault found."""
-    screened = screen_complaints(read_table(spark, data_dir, "complaints"), new_folder(spark, "screened"))
+    folder = tables_folder or new_folder(spark, "screened")
+    screened = screen_complaints(read_table(spark, data_dir, "complaints"), folder)
     return screened.quarantine.select("unique_key", F.explode("reasons").alias("reason"))
 
 
@@ -59,9 +60,10 @@ def correction_impact(spark: SparkSession, data_dir: str, as_of: date = EXPORT_D
     return reconciliation.correction_impact(exports, Corrections.all(), as_of)
 
 
-def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_page_audit(spark: SparkSession, data_dir: str, tables_folder: str = "") -> DataFrame:
     """A verdict on every fetched response; the unusable ones are quarantined with their bodies."""
-    return feed_health.audit_pages(read_table(spark, data_dir, "feed_pages"), new_folder(spark, "bad-pages"))
+    folder = tables_folder or new_folder(spark, "bad-pages")
+    return feed_health.audit_pages(read_table(spark, data_dir, "feed_pages"), folder)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.storage import files
 from hearthlake.storage.parquet import replace_table
+from hearthlake.storage.versions import VersionedTable
 
 TABLE_PREFIX = "transformed_"
 
@@ -25,7 +26,7 @@ def publish_table(
     prefix: str = TABLE_PREFIX,
     database_folder: str | None = None,
 ) -> str:
-    """Register a Parquet folder as `<database>.<prefix><folder name>` and return that name.
+    """Register a Parquet folder, or a lake table, as `<database>.<prefix><folder name>` and return that name.
 
     The schema and any partitions are discovered from the files, anew on every call, so publishing
     again picks up a replaced table. The catalog only points at the folder and never owns its files.
@@ -33,6 +34,8 @@ def publish_table(
     # The catalog would take a relative path as relative to the database.
     folder = files.qualified(spark, folder)
     table = f"{_quoted(database)}.{_quoted(prefix + posixpath.basename(folder))}"
+    versions = VersionedTable(spark, folder)
+    folder = versions.data_folder() if versions.last_commit() else folder
     create_database = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
     if database_folder:
         spark.sql(f"{create_database} LOCATION :folder", {"folder": files.qualified(spark, database_folder)})

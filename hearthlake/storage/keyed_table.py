@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.operators.joins import is_small
 from hearthlake.operators.picking import latest_per_key
 from hearthlake.storage import files
 
@@ -41,14 +40,13 @@ class KeyedTable:
     change folders have piled up, the next batch folds them into a new base. Folders that the last
     commit doesn't list serve only readers that are still running and can be expired after them.
 
-    A key's row from a later batch replaces the earlier one, unless `resolve` is given: it then
-    reduces all of a key's rows to one, and must give the same answer in any order and grouping.
+    A key's row from a later batch replaces the earlier one. This suits streams, whose many small batches
+    must be cheap; a `BucketedTable` makes reading cheap instead.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    resolve: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 32
 
     def last_commit(self) -> Commit | None:
@@ -97,23 +95,15 @@ class KeyedTable:
         return self._batches(commit.folders, StructType.fromJson(commit.schema))
 
     def _one_per_key(self, stacked: DataFrame) -> DataFrame:
-        if self.resolve:
-            return self.resolve(stacked.drop("_batch"))
         return latest_per_key(stacked, self.keys, ["_batch"]).drop("_batch")
 
     def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:
-        """The table, with the base kept out of the grouping by key wherever that is possible."""
+        """The table, with the base kept out of the grouping by key."""
         base, *changes = batches
         if not changes:
             return base
-        if not self.resolve:
-            newest = self._one_per_key(_stacked(changes))
-            return self._matching(base, newest, "anti").unionByName(newest)
-        changed_keys = _stacked(changes).select(*self.keys)
-        if not is_small(changed_keys):
-            return self._one_per_key(_stacked(batches))
-        changed = self._one_per_key(self._matching(_stacked(batches), F.broadcast(changed_keys), "semi"))
-        return self._matching(base, F.broadcast(changed_keys), "anti").unionByName(changed)
+        newest = self._one_per_key(_stacked(changes))
+        return self._matching(base, newest, "anti").unionByName(newest)
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         # Structs compare nulls as equal, so a null is a key value like any other.

@@ -1,13 +1,21 @@
-"""Parquet tables that are replaced whole or slice by slice."""
+"""Plain Parquet folders for results that other tools pick up. The lake's own tables are in `versions`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hearthlake.storage import files
+from hearthlake.storage.scratch import materialize
 
-def replace_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows in place of whatever the folder held, and return them as read back."""
-    rows.write.mode("overwrite").parquet(folder)
+
+def replace_table(rows: DataFrame, folder: str, data_files: int | None = None) -> DataFrame:
+    """Write rows in place of whatever the folder held, and return them as read back.
+
+    If there is an earlier table, the rows are computed in full first, so a job that fails leaves it alone.
+    """
+    if files.exists(rows.sparkSession, folder):
+        rows = materialize(rows)
+    (rows.repartition(data_files) if data_files else rows).write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -17,13 +25,4 @@ def replace_with_single_file(rows: DataFrame, folder: str) -> DataFrame:
     One file takes one writer, so this suits extracts, not the lake's own tables. `repartition`
     keeps all work before the write parallel, where `coalesce` would pull it into that one task.
     """
-    return replace_table(rows.repartition(1), folder)
-
-
-def replace_slices(rows: DataFrame, folder: str, *slice_columns: str) -> None:
-    """Replace the partitions that `rows` has values for and leave all others alone.
-
-    Rebalancing gives a quiet slice one file and splits a crowded one among many writers.
-    """
-    writer = rows.hint("rebalance", *slice_columns).write.partitionBy(*slice_columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    return replace_table(rows, folder, data_files=1)

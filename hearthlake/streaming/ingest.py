@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +13,8 @@ from hearthlake.functions.parsing import feed_time, lot_key
 from hearthlake.operators.joins import spread_join
 from hearthlake.plans import bronze
 from hearthlake.plans.facts import lot_dimension
-from hearthlake.session import run_together
 from hearthlake.sources import schemas
-from hearthlake.sources.feeds import FEEDS, Feed
-from hearthlake.storage.parquet import replace_slices, replace_table
+from hearthlake.storage.parquet import replace_table
 from hearthlake.storage.scratch import cached, materialize
 from hearthlake.streaming.job import StreamingJob, drop_redeliveries
 
@@ -25,7 +22,7 @@ from hearthlake.streaming.job import StreamingJob, drop_redeliveries
 class BronzeIngest(StreamingJob):
     """Load responses into a Bronze folder as they land, each record in the slice of its own day, however late.
 
-    Within a day every batch has a partition of its own, which a repeated batch replaces. Records
+    Daily loads and compaction may work on the same folder, and no page is stored twice. Records
     without a readable date go to the slice with a null day, and bad pages to `bad_pages`.
     """
 
@@ -34,25 +31,11 @@ class BronzeIngest(StreamingJob):
         return self._start(self._arrivals(pages_landing, schemas.FEED_PAGES))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        run_together(self.spark, [partial(self._write_feed, rows, feed, batch_no) for feed in FEEDS])
-
-    def _write_feed(self, pages: DataFrame, feed: Feed, batch_no: int) -> None:
-        with cached(bronze.sort_out(pages, feed)) as sorted_out:
-            records = bronze.records_in(sorted_out).withColumn("batch_no", F.lit(batch_no))
-            replace_slices(records, f"{self.folder}/{feed.name}", "data_date", "batch_no")
-            bad_pages = bronze.bad_pages_in(sorted_out).withColumn("batch_no", F.lit(batch_no))
-            replace_slices(bad_pages, f"{self.folder}/bad_pages/{feed.name}", "batch_no")
+        bronze.append_pages(rows, self.folder, batch_no)
 
     def read(self) -> DataFrame:
         """The records in each slice and the number of pages that they came from."""
-        origins = (
-            bronze.read_bronze(self.spark, self.folder, feed).select(
-                F.lit(feed.name).alias("feed"), "data_date", "delivery_id"
-            )
-            for feed in FEEDS
-        )
-        slices = reduce(DataFrame.union, origins).groupBy("feed", "data_date")
-        return slices.agg(F.count("*").alias("records"), F.count_distinct("delivery_id").alias("source_pages"))
+        return bronze.slice_totals(self.spark, self.folder).drop("distinct_keys")
 
 
 class LotEnrichment(StreamingJob):

@@ -13,8 +13,8 @@ from hearthlake.plans.facts import clean_complaints
 from hearthlake.sources import schemas
 from hearthlake.sources.feeds import COMPLAINTS
 from hearthlake.storage.keyed_table import Commit
-from hearthlake.storage.parquet import replace_table
 from hearthlake.storage.scratch import cached
+from hearthlake.storage.versions import SlicedTable
 from hearthlake.streaming.job import LiveTable, drop_redeliveries
 
 
@@ -83,19 +83,31 @@ class Validation(LiveTable):
         sightings = problems.select("unique_key", "fetched_at", "problem_id", lot_key("bbl").alias("lot_key"))
         return self._start(complaints.unionByName(sightings, allowMissingColumns=True))
 
+    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        with cached(rows):
+            super().write_batch(rows, batch_no)
+
     def _merge(self, rows: DataFrame, batch_no: int, last: Commit | None) -> None:
         reach, fetched_at, first_seen = hours(self.match_hours), F.col("fetched_at"), F.col("first_seen")
-        replace_table(rows.where(F.isnotnull("problem_id")), f"{self.folder}/problems/batch_no={batch_no}")
         span = rows.agg(F.unix_micros(F.min(fetched_at)), F.unix_micros(F.max(fetched_at))).first()
         earliest, latest = map(instant, span)
 
         # Only a request first seen within reach of this batch can have gained or lost a match.
         affected = self._first_sightings(rows, last).where(first_seen.between(earliest - reach, latest + reach))
-        problems = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/problems")
-        nearby = problems.where(fetched_at.between(earliest - 2 * reach, latest + 2 * reach))
+        nearby = self._problems_around(rows, batch_no)
         with cached(affected):
             self.table.upsert(self._validated(affected, nearby), batch_no)
 
+    def _problems_around(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store the batch's problems by week of fetching, and open only the weeks that can matter to it."""
+        week = F.floor(F.unix_seconds("fetched_at") / (3600 * self.match_hours))
+        table = SlicedTable(self.spark, f"{self.folder}/problems", "week")
+        last = table.last_commit()
+        if batch_no > last.get("batch_no", -1):
+            table.write(last, rows.where(F.isnotnull("problem_id")).withColumn("week", week), (), batch_no=batch_no)
+        weeks = rows.select(F.explode(F.sequence(week - 2, week + 2))).distinct().collect()
+        return table.read(rows.schema, {str(number) for (number,) in weeks})
+
     def _validated(self, requests: DataFrame, problems: DataFrame) -> DataFrame:
         reach, first_seen = hours(self.match_hours), F.col("first_seen")
         pairs = spread_join(problems, requests, ["unique_key"], "inner")

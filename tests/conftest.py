@@ -18,7 +18,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # The tests are thousands of tiny jobs, so most of their time goes into compiling and allocating.
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -29,16 +31,22 @@ def spark() -> Iterator[SparkSession]:
     scratch.release(session)
 
 
+def _supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at scale 0.01."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """The supplied tables at scale 0.1."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Loading feeds and dropped files into Bronze. Records and broken responses are made up for the test."""
 
 import json
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,13 +9,15 @@ import pytest
 
 from hearthlake.plans import bronze
 from hearthlake.plans.drops import load_drops
+from hearthlake.plans.duckdb_sql import BRONZE_RECORDS
 from hearthlake.plans.master import write_master_from_bronze
-from hearthlake.plans.queries import bronze_export_load
-from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, BadPageError
+from hearthlake.plans.queries import bronze_compaction, bronze_export_load
+from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, BadPageError, read_pages
 from hearthlake.sources.schemas import REQUIRED_COLUMNS
 from hearthlake.sources.tables import read_table, table_path
+from hearthlake.storage import files
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import ask_duckdb, assert_same_rows, rows_of
 from tests.made_up import write_folder, write_rows
 
 
@@ -77,10 +80,65 @@ def test_a_strict_load_fails_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "bronze").exists()
 
 
-def test_the_row_limit_keeps_the_earliest_records(spark, tmp_path):
-    pages = landed(tmp_path, page(1, *(complaint(key, f"11T0{hour}:00:00") for key, hour in zip("abcd", "3211"))))
-    bronze.load_daily(spark, COMPLAINTS, date(2025, 11, 12), pages, str(tmp_path / "bronze"), row_limit=3)
-    assert stored_keys(spark, tmp_path / "bronze") == ["b", "c", "d"]
+def test_a_backfill_completes_short_and_empty_days_once_their_pages_have_landed(spark, tmp_path):
+    arguments = spark, date(2025, 11, 11), date(2025, 11, 13), str(tmp_path / "pages"), str(tmp_path / "bronze")
+    early = page(1, complaint("ten", "10T09:00:00"), complaint("twelve", "12T09:00:00"))
+    write_rows(tmp_path / "pages" / "1.parquet", "feed_pages", [early])
+    bronze.backfill(*arguments)
+    weeks_late = page(2, complaint("ten too", "10T10:00:00"), complaint("eleven", "11T09:00:00"))
+    write_rows(tmp_path / "pages" / "2.parquet", "feed_pages", [weeks_late | {"fetched_at": datetime(2025, 12, 24)}])
+    (report,) = bronze.backfill(*arguments)
+    assert report.records_per_day == {date(2025, 11, 10): 2, date(2025, 11, 11): 1}
+    assert stored_keys(spark, tmp_path / "bronze") == ["eleven", "ten", "ten too", "twelve"]
+
+
+def test_a_later_load_opens_only_new_files_and_those_with_its_day(spark, tmp_path):
+    pages, folder = tmp_path / "pages", str(tmp_path / "bronze")
+    for day in (10, 11):
+        write_rows(pages / f"{day}.parquet", "feed_pages", [page(day, complaint(str(day), f"{day}T09:00:00"))])
+    bronze.load_daily(spark, COMPLAINTS, date(2025, 11, 11), str(pages), folder)
+    # The other day's file is ruined on purpose, at the same size and time, so that opening it would fail.
+    before = (pages / "10.parquet").stat()
+    (pages / "10.parquet").write_bytes(b"?" * before.st_size)
+    os.utime(pages / "10.parquet", ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_rows(pages / "late.parquet", "feed_pages", [page(30, complaint("late", "11T10:00:00"))])
+    day = bronze.load_daily(spark, COMPLAINTS, date(2025, 11, 12), str(pages), folder)
+    assert rows_of(day, "unique_key") == [("11",), ("late",)]
+
+
+def test_appends_daily_loads_and_compaction_share_one_bronze(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "bronze")
+    days = {1: ("10", "11", "no day"), 2: ("11", "12", "no day"), 3: ("11", "12")}
+    location = landed(tmp_path, *(page(n, *(complaint(f"{n} {d}", f"{d}T09:00:00") for d in days[n])) for n in days))
+
+    def append(page_id):
+        bronze.append_pages(read_pages(spark, location).where(f"page_id = {page_id}"), folder, page_id)
+
+    append(1)
+    bronze.load_daily(spark, COMPLAINTS, date(2025, 11, 12), location, folder)
+    for page_id in (2, 3, 3):
+        append(page_id)
+    assert stored_keys(spark, folder) == [f"{n} {day}" for n in days for day in days[n]]
+    records = rows_of(bronze.read_bronze(spark, folder, COMPLAINTS))
+    tenth = set((tmp_path / "bronze" / "complaints").glob("*/data_date=2025-11-10/*"))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_note", lambda *_: 1 / 0)
+        bronze.compact(spark, folder)
+    assert rows_of(bronze.read_bronze(spark, folder, COMPLAINTS)) == records
+    report = rows_of(bronze.compact(spark, folder), "data_date", "files_before", "files_after")
+    assert [(day and day.day, *counts) for day, *counts in report] == [(None, 2, 1), (10, 1, 1), (11, 1, 1), (12, 2, 1)]
+    assert set((tmp_path / "bronze" / "complaints").glob("*/data_date=2025-11-10/*")) == tenth
+    bronze.load_daily(spark, COMPLAINTS, date(2025, 11, 13), location, folder)
+    assert rows_of(bronze.read_bronze(spark, folder, COMPLAINTS)) == records
+
+
+def test_compaction_keeps_the_supplied_records(spark, sample_dir):
+    report = bronze_compaction(spark, sample_dir).toArrow()
+    counts = "count(*), count(DISTINCT page_id), count(DISTINCT record ->> 'unique_key')"
+    expected = ask_duckdb(f"SELECT feed, data_date, {counts} FROM ({BRONZE_RECORDS}) GROUP BY ALL", sample_dir)
+    assert rows_of(report, *report.column_names[:5]) == rows_of(expected)
+    assert set(report["files_after"].to_pylist()) == {1} < set(report["files_before"].to_pylist())
 
 
 def test_a_failed_backfill_resumes_without_touching_finished_or_outside_days(spark, tmp_path, monkeypatch):
@@ -94,7 +152,7 @@ def test_a_failed_backfill_resumes_without_touching_finished_or_outside_days(spa
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
-        patch.setattr(bronze.files, "write_note", fail)
+        patch.setattr(files, "write_note", fail)
         bronze.backfill(spark, first, last, pages, str(folder))
     reports = bronze.backfill(spark, first, last, pages, str(folder))
     assert reports[0].records_per_day == {date(2025, 11, 12): 1, date(2025, 11, 13): 1}

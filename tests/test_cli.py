@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthlake import cli
+from hearthlake.analytics.duckdb_sql import WORST_LOTS
 from hearthlake.operators.columns import MissingColumnsError
 from hearthlake.plans.duckdb_sql import CURRENT_COMPLAINTS
 from hearthlake.sources.tables import table_path
@@ -33,7 +34,11 @@ def test_from_exports_to_everything_that_reads_the_lake(run, tmp_path):
     run("export-gold", lake=lake, output=tmp_path / "gold")
     run("dashboards", lake=lake, output=tmp_path / "dashboards")
     database = {"database": "by_command", "database_folder": tmp_path / "catalog"}
-    run("sql", lake=lake, **database, statement="SELECT count(*) AS n FROM {silver}", output=tmp_path / "answer")
+    run("crawl", lake=lake, catalog=tmp_path / "crawled")
+    statement = "SELECT count(*) AS n FROM {silver} JOIN gold USING (unique_key)"
+    run("sql", lake=lake, **database, catalog=tmp_path / "crawled", statement=statement, output=tmp_path / "answer")
+    with pytest.raises(ValueError, match="catalog ends with it"):
+        run("publish", lake=lake, **database)
     assert pq.read_table(tmp_path / "gold").num_rows == 3
     assert sum(pq.read_table(tmp_path / "dashboards" / "building_conditions")["row_count"].to_pylist()) == 3
     assert pq.read_table(tmp_path / "answer").to_pylist() == [{"n": 3}]
@@ -43,7 +48,7 @@ def test_the_bronze_loads(run, sample_dir, tmp_path):
     where = {"pages": table_path(sample_dir, "feed_pages"), "bronze": tmp_path}
     run("load-day", **where, run_date="2025-11-12")
     run("backfill", **where, first_run="2025-11-11", last_run="2025-11-12")
-    slices = sorted(folder.name for folder in (tmp_path / "inspections").glob("data_date=*"))
+    slices = sorted(folder.name for folder in (tmp_path / "inspections").glob("*/data_date=*"))
     assert slices == ["data_date=2025-11-09", "data_date=2025-11-10"]
 
     write_exports(tmp_path / "drops")
@@ -79,3 +84,14 @@ def test_a_query_refuses_a_table_that_lacks_columns(run, spark, tmp_path):
     spark.sql("SELECT '1' AS footprint_id, '2' AS base_bbl").write.parquet(table_path(tmp_path / "in", "footprints"))
     with pytest.raises(MissingColumnsError, match="construction_year, height_roof, the_geom"):
         run("query", "footprint_map_layer", data_dir=tmp_path / "in", output=tmp_path / "out")
+
+
+def test_tables_that_a_query_sets_aside_outlive_the_command(run, awkward_dir, tmp_path):
+    run("query", "complaints_quarantine", data_dir=awkward_dir, output=tmp_path / "faults")
+    assert pq.read_table(tmp_path / "faults_tables" / "table=quarantine").num_rows > 0
+
+
+def test_reports_run_from_the_stored_lake_alone(run, awkward_dir, tmp_path):
+    run("store-core", data_dir=awkward_dir, lake=tmp_path / "lake", as_of="2025-08-01")
+    run("query", "worst_lots", data_dir=tmp_path / "lake", output=tmp_path / "report")
+    assert rows_of(pq.read_table(tmp_path / "report")) == rows_of(ask_duckdb(WORST_LOTS, awkward_dir))

@@ -27,6 +27,15 @@ def test_batches_may_be_cut_anywhere_reordered_and_replayed(spark, awkward_dir,
     assert_matches_sql(current, duckdb_sql.CURRENT_COMPLAINTS, awkward_dir)
 
 
+def test_the_profile_takes_batches_cut_anywhere_reordered_and_replayed(spark, awkward_dir, tmp_path):
+    feeds = read_tables(spark, awkward_dir, "complaint_feed", "inspection_feed")
+    profile = BoroughProfile(spark, str(tmp_path))
+    profile.start_from(*read_tables(spark, awkward_dir, "complaints", "inspections"))
+    for part in (1, 0, 1):
+        profile.advance(*(feed.where(F.pmod("delivery_id", F.lit(2)) == part) for feed in feeds), date(2025, 12, 31))
+    assert_matches_sql(profile.read(), duckdb_sql.CURRENT_BOROUGH_PROFILE, awkward_dir)
+
+
 def test_the_profile_continues_from_its_last_stored_batch(spark, awkward_dir, tmp_path, monkeypatch):
     exports = read_tables(spark, awkward_dir, "complaints", "inspections")
     feeds = read_tables(spark, awkward_dir, "complaint_feed", "inspection_feed")

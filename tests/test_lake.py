@@ -4,15 +4,19 @@ import csv
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hearthlake.operators.columns import MissingColumnsError
 from hearthlake.plans import refresh
 from hearthlake.plans.corrections import Corrections
-from hearthlake.plans.refresh import Lake, UnfinishedRefreshError, refresh_lake
+from hearthlake.plans.lake import Lake
+from hearthlake.plans.refresh import refresh_daily, refresh_lake
 from hearthlake.plans.silver import write_prestandardized_silver
 from hearthlake.sources.exports import ExportPaths
 from hearthlake.sources.schemas import REQUIRED_COLUMNS
+from hearthlake.sources.tables import export_paths, read_tables
 from tests.comparing import rows_of
+from tests.made_up import write_folder
 
 AS_OF = date(2025, 8, 1)
 
@@ -104,14 +108,15 @@ def test_a_refresh_that_fails_between_the_layers_is_completed_from_its_silver(sp
     with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster went away"):
         patch.setattr(refresh, "build_gold", fail)
         refresh_lake(spark, paths, folder, AS_OF)
-    with pytest.raises(UnfinishedRefreshError):
-        Lake(spark, folder).gold()
+    assert not Lake(spark, folder).is_finished()
+    assert rows_of(Lake(spark, folder).gold(), "building_age") == [(0,), (0,), (0,), (2024,)]
 
     silver_files = sorted((tmp_path / "lake" / "silver").rglob("*.parquet"))
     lake = refresh_lake(spark, paths, folder, AS_OF)
     assert sorted((tmp_path / "lake" / "silver").rglob("*.parquet")) == silver_files
     assert rows_of(lake.gold(), "building_age") == [(0,), (0,), (0,), (2025,)]
 
+    refresh_lake(spark, paths, folder, AS_OF, stop_after_silver=True)
     write_exports(tmp_path, {**EXPORTS, "complaints": EXPORTS["complaints"][1:]})
     assert refresh_lake(spark, paths, folder, AS_OF).gold().count() == 2
 
@@ -134,3 +139,26 @@ def test_prestandardized_inputs_are_taken_as_they_are(spark, tmp_path):
     )
     columns = ("borough", "created_date", "full_address", "landuse_category", "resolution_time")
     assert rows_of(silver, *columns) == [("BX", "New Year", "1 Oak St", "As given", 7)]
+
+
+def test_a_failed_daily_run_leaves_the_previous_gold_and_is_completed_by_a_restart(spark, tmp_path, monkeypatch):
+    delivered = {"delivery_id": 1, "fetched_at": datetime(2025, 8, 3), "unique_key": "2"}
+    data_dir = write_folder(
+        tmp_path / "in",
+        complaints=[{"unique_key": "1", "borough": "BX"}] * 2,
+        complaint_feed=[delivered | {"borough": "BX", "created_date": "2025-08-02T10:00:00.25", "status": ""}],
+        inspection_feed=[delivered | {"problem_id": "9"}],
+    )
+    requests, problems = read_tables(spark, data_dir, "complaint_feed", "inspection_feed")
+
+    def run(deliveries):
+        lake = refresh_daily(spark, export_paths(data_dir), deliveries, problems, str(tmp_path / "lake"), AS_OF)
+        return rows_of(lake.gold(), "unique_key", "created_date", "status", "validation", "total_complaints")
+
+    assert run(requests.limit(0)) == [("1", None, "Unknown", 0, 1)]
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="task lost"):
+        patch.setattr(refresh, "build_gold", lambda rows: rows.selectExpr("*", "int(raise_error('task lost')) AS x"))
+        run(requests)
+    assert Lake(spark, str(tmp_path / "lake")).gold().count() == 1
+    created = datetime(2025, 8, 2, 10, 0, 0, 250000)
+    assert run(requests) == [("1", None, "Unknown", 0, 2), ("2", created, "Unknown", 1, 2)]

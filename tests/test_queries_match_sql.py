@@ -26,6 +26,9 @@ STATEMENTS = {
     functions.categorize_complaints: functions_sql.CATEGORIZED_COMPLAINTS,
     functions.resolution_days: functions_sql.RESOLUTION_DAYS,
     functions.decode_lots: functions_sql.DECODED_LOTS,
+    plans.gold_daily_refresh: plans_sql.DAILY_GOLD,
+    plans.lake_core_tables: plans_sql.CORE_TOTALS,
+    plans.lake_catalog_crawl: plans_sql.CATALOG_TOTALS,
     plans.bronze_daily_complaints: plans_sql.DAILY_COMPLAINTS,
     plans.bronze_daily_inspections: plans_sql.DAILY_INSPECTIONS,
     plans.bronze_backfill: plans_sql.BACKFILL_COVERAGE,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hearthlake.storage import catalog, files, scratch
+from hearthlake.storage import catalog, files, scratch, versions
 from hearthlake.storage.keyed_table import KeyedTable
 from hearthlake.storage.parquet import replace_table, replace_with_single_file
 from hearthlake.storage.warehouse import LOAD_ATTEMPTS, IncompleteLoadError, Warehouse, session_warehouse
@@ -42,6 +42,32 @@ def test_an_upsert_that_fails_leaves_the_previous_table(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 0), ("b", 1)]
 
 
+def test_a_merge_rewrites_only_its_buckets_and_a_read_is_a_plain_scan(spark, tmp_path, monkeypatch, capsys):
+    def largest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    table = versions.BucketedTable(spark, str(tmp_path), "key", largest)
+    table.merge(spark.range(100).selectExpr("string(id) AS key", "5 AS value"))
+    before = set(table.read().inputFiles())
+    table.merge(pairs(spark, "('7', 6)"))
+    assert len(before - set(table.read().inputFiles())) == 1
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    monkeypatch.setattr(versions, "TARGET_FILE_BYTES", 300)
+    table.merge(pairs(spark, "('8', 1), (NULL, 9)"))
+    assert table.last_commit()["buckets"] > len(before)
+    assert (table.read().count(), rows_of(table.read().where("value <> 5"))) == (101, [(None, 9), ("7", 6)])
+    assert rows_of(table.rows_for(pairs(spark, "('7', 0), ('new', 0)"))) == [("7", 6)]
+
+
+def test_a_replacement_that_fails_leaves_the_previous_table(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path / "plain"))
+    with pytest.raises(PySparkException, match="lost"):
+        replace_table(spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id"), str(tmp_path / "plain"))
+    assert spark.read.parquet(str(tmp_path / "plain")).count() == 3
+
+
 def test_a_note_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "notes" / "1.json")
     assert files.read_note(spark, path) is None

@@ -6,13 +6,16 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hearthlake.models.intake import store_days_model
+from hearthlake.plans.views import read_requests
 from hearthlake.sources.tables import read_table
 from hearthlake.streaming.alerts import BuildingAlerts, OverdueAlerts
 from hearthlake.streaming.ingest import BronzeIngest, LotEnrichment
 from hearthlake.streaming.job import Pace
 from hearthlake.streaming.requests import CurrentStatus, DailyCounts, Validation
+from hearthlake.streaming.scoring import IntakeScoring
 from tests.comparing import rows_of
-from tests.made_up import feed_text, write_folder, write_rows
+from tests.made_up import export_text, feed_text, write_folder, write_rows
 
 
 def hour(count):
@@ -159,3 +162,23 @@ def test_an_overdue_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_closing
     assert rig.run() == [("1", hour(0), hour(72), None), ("2", hour(0), hour(72), None)]
     rig.land(closing("1", 72), closing("2", 73))
     assert rig.run() == [("2", hour(0), hour(72), hour(73))]
+
+
+def test_new_requests_are_scored_by_their_first_delivery_and_judged_by_their_newest(spark, tmp_path):
+    def closed(key, kind, days):
+        times = {"created_date": export_text(hour(-2000)), "closed_date": export_text(hour(24 * days - 2000))}
+        return {"unique_key": key, "complaint_type": kind, **times}
+
+    def version(kind, fetched, updated, closed=None):
+        times = {"created_date": at(0), "closed_date": closed, "resolution_action_updated_date": at(updated)}
+        return {"unique_key": "new", "complaint_type": kind, "fetched_at": hour(fetched), **times}
+
+    data_dir = write_folder(tmp_path / "in", complaints=[closed("1", "mold", 30), closed("2", "heating", 2)])
+    store_days_model(read_requests(spark, data_dir, "agency", "descriptor"), date(2025, 8, 1), str(tmp_path / "model"))
+    known = read_table(spark, data_dir, "complaints")
+    rig = Rig(spark, tmp_path, IntakeScoring, ["complaint_feed"], str(tmp_path / "model"), known)
+    rig.land(version("mold", fetched=80, updated=72, closed=at(72)), {"unique_key": "1"})
+    assert rig.run() == [("new", 1, pytest.approx(30, rel=0.05), 3)]
+    rig.land(version("heating", fetched=1, updated=0), version("mold", fetched=99, updated=90))
+    rig.crash_after_writing()
+    assert rig.run() == [("new", 3, pytest.approx(2, rel=0.05), None)]
