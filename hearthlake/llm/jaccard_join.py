@@ -30,7 +30,7 @@ from hearthlake.llm.prefix_tree import OrderedSet, PrefixTree
 from hearthlake.llm.shingles import SET_KEY, Similarity, describe_sets, ordered_sets
 from hearthlake.llm.tasks import blocks, map_batches
 from hearthlake.operators.components import with_component
-from hearthlake.operators.joins import spread_join
+from hearthlake.operators.joins import attach_summary, spread_join
 from hearthlake.storage.scratch import materialize
 
 # The size at which trees are cut. Besides its tokens, each set is charged for the nodes that it adds.
@@ -119,7 +119,8 @@ def _place(sets: DataFrame, *homes: Column) -> DataFrame:
         F.ceil(F.sum("load") / TREE_TOKENS).alias("parts"),
         F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("leader"),
     )
-    return spread_join(housed, crowds, ["home"], "inner").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    placed = attach_summary(housed, crowds.where(F.col("parts") > 1), ["home"]).fillna({"parts": 1})
+    return placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
 
 
 def _visits(stored: DataFrame, probes: DataFrame) -> DataFrame:
