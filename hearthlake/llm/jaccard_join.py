@@ -169,7 +169,7 @@ def _visits_across_labels(sets: DataFrame, placed: DataFrame, similarity: Simila
         )
         .where("open")
     )
-    entries = materialize(spread_join(entries, contested, ["token"], "inner"))
+    entries = materialize(attach_summary(entries, contested, ["token"]).where("open"))
     trees = entries.groupBy("token", "home", "part").agg(F.bool_or("early").alias("early_there"))
     seekers = entries.where(F.col("label") != F.col("commonest")).select("token", "doc_id", "label", "early")
     # A token that is late in the seeker leads only to the trees in which it is early.
