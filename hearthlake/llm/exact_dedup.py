@@ -24,7 +24,10 @@ _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of the text with its white space evened out, in lower-case hex."""
-    return F.sha2(F.regexp_replace(text, _UNEVEN_SPACE, " "), 256)
+    # The pattern costs several times as much as these plain searches, and most texts don't need it.
+    on_one_line = F.replace(text, F.lit("\n"), F.lit(" "))
+    is_uneven = F.greatest(*(on_one_line.contains(space) for space in ("  ", "\t", "\x0b", "\x0c", "\r")))
+    return F.sha2(F.when(is_uneven, F.regexp_replace(text, _UNEVEN_SPACE, " ")).otherwise(on_one_line), 256)
 
 
 def find_copies(
