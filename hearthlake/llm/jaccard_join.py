@@ -46,7 +46,7 @@ def near_duplicate_components(
     """One row per document: doc_id, n_shingles and component_id, the smallest id that links lead to.
 
     Pairs that are already connected aren't compared, so a huge group of near copies costs about as much as
-    its documents and not as much as their pairs. A first round joins each tree with itself, which connects
+    its documents and not as much as their pairs. A first pass joins each tree with itself, which connects
     nearly all of such a group. The second searches wherever different groups still share an early token.
     """
     members, sets = _prepare(docs, id_col, text_col, similarity)

@@ -19,7 +19,8 @@ from hearthlake.llm.vocabularies import WORD_TOKENIZER, tokenizer_file
 from hearthlake.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_extras
 
-FRAGMENTS = st.sampled_from([" ", "\n", ".", ",", "'s", "The", "a", "1", "́", "Σ", "<|endoftext|>"]) | st.text(max_size=3)
+TRICKY = st.sampled_from([" ", "\n", ".", ",", "'s", "The", "a", "1", "́", "Σ", "<|endoftext|>"])
+FRAGMENTS = TRICKY | st.text(max_size=3)
 
 
 @cache
@@ -88,6 +89,6 @@ def test_an_empty_corpus_reads_back_empty_and_is_not_overwritten(spark, tmp_path
 
 
 def test_ids_beyond_sixteen_bits_survive(spark, tmp_path):
-    folder = str(tmp_path / "tokens")
-    write_token_files(table(spark, [(1, "a")]), folder, tokenizer_file(WORD_TOKENIZER), SequenceFormat(70_000, length=2))
+    folder, layout = str(tmp_path / "tokens"), SequenceFormat(70_000, length=2)
+    write_token_files(table(spark, [(1, "a")]), folder, tokenizer_file(WORD_TOKENIZER), layout)
     assert read_token_documents(spark, folder).first().token_ids == [*plain_ids("a"), 70_000]

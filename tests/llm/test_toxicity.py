@@ -42,7 +42,8 @@ def test_factors_learn_what_weights_alone_cannot(spark):
 
     def held_out_accuracy(rank):
         model = fit_toxicity(docs, docs.where("doc_id < 1100"), rank=rank, max_rows=1000)
-        return with_toxicity(docs.where("doc_id >= 1100"), model).agg(F.avg(F.expr("int(predicted = toxic)"))).first()[0]
+        scored = with_toxicity(docs.where("doc_id >= 1100"), model)
+        return scored.agg(F.avg(F.expr("int(predicted = toxic)"))).first()[0]
 
     assert held_out_accuracy(4) > 0.99
     assert held_out_accuracy(0) < 0.88
