@@ -88,4 +88,5 @@ def _split_openings(chained_lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("split")
     opened = _chained(splits, in_file).withColumn("split_open", F.lag("open_from_outside", 1, False).over(in_file))
     records = F.get("records", F.col("split_open").cast("int"))
-    return opened.select("file", "split", "split_open", (F.sum(records).over(in_file) - records).alias("records_before"))
+    records_before = F.sum(records).over(in_file) - records
+    return opened.select("file", "split", "split_open", records_before.alias("records_before"))

@@ -46,6 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_utc(spark).read.schema(schema).parquet(path)
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Raise `MissingColumnsError` before any work is done if a table in the folder lacks a declared column."""
+    for name in TABLE_SCHEMAS:
+        if files.exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
