@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.bloom import MAX_FILTER_BYTES, might_repeat
 from hearthlake.llm.columns import named, text_of, unused_name
-from hearthlake.operators.joins import hot_keys, spread_join
+from hearthlake.operators.joins import attach_summary
 from hearthlake.storage.scratch import materialize
 
 # Any run of white space but a lone space, which is by far the commonest and needs no replacing.
@@ -44,7 +44,7 @@ def find_copies(
     unique = digests.where(~suspect).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     suspects = digests.where(suspect)
     groups = suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = spread_join(suspects, groups, ["text_sha256"], "inner", hot_keys(digests, ["text_sha256"]))
+    grouped = attach_summary(suspects, groups, ["text_sha256"])
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return unique.unionByName(grouped).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
