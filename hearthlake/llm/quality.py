@@ -3,10 +3,12 @@
 Prose shrinks to a narrow band of ratios. Loops, padding and templates fall below it; encoded data and
 noise stay above it. Longer texts compress better, so the band depends on the length. A stretch of junk
 can hide in the average of a long text, so fixed chunks are held against the band of their size as well.
+The default bands are wide; `hearthlake.llm.quality_floors` narrows them to one corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -58,6 +60,11 @@ class QualityRules:
         position = np.log(np.maximum(n_bytes, 1))
         return np.interp(position, np.log(sizes), lowest), np.interp(position, np.log(sizes), highest)
 
+    def ratios(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Each text's compressed size as a share of its own; NaN for an empty one."""
+        compress = zstandard.ZstdCompressor(level=self.level, write_content_size=False).compress
+        return np.fromiter((len(compress(text)) / len(text) if text else np.nan for text in texts), float)
+
 
 def with_quality(docs: DataFrame, text_col: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each row's measures and verdict, without a shuffle. Words are what stands between ASCII white space.
@@ -94,7 +101,7 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
         return np.diff(np.searchsorted(np.flatnonzero(marked), offsets))
 
     n_bytes, n_words, n_repeat_words = np.diff(offsets), np.diff(words.first), _repeated_words(words)
-    ratio, odd_chunk_share = _compression(raw_texts, rules)
+    ratio, odd_chunk_share = rules.ratios(raw_texts), _odd_chunk_shares(raw_texts, rules)
     lowest, highest = rules.band(n_bytes)
     failures = {
         "too_short": n_words < rules.min_words,
@@ -118,21 +125,21 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _compression(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ratio, and the share of its chunks that lie outside their band."""
-    compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
+def _odd_chunk_shares(texts: list[bytes], rules: QualityRules) -> np.ndarray:
+    """The share of each text's chunks that lie outside their band; 0 for a text no longer than one chunk."""
     size = rules.chunk_bytes
-    fewest, most = (float(limit) * size for limit in rules.band(size))
-    ratios, odd_shares = np.full(len(texts), np.nan), np.zeros(len(texts))
-    for number, text in enumerate(texts):
-        if text:
-            ratios[number] = len(compress(text)) / len(text)
-        if len(text) > size:
-            # The last chunk reaches back, so that it has the full size too.
-            starts = [*range(0, len(text) - size, size), len(text) - size]
-            odd = sum(not fewest <= len(compress(text[start : start + size])) <= most for start in starts)
-            odd_shares[number] = odd / len(starts)
-    return ratios, odd_shares
+    # The last chunk reaches back, so that it has the full size too.
+    chunks = [
+        (number, min(start, len(text) - size))
+        for number, text in enumerate(texts)
+        if len(text) > size
+        for start in range(0, len(text), size)
+    ]
+    ratios = rules.ratios(texts[number][start : start + size] for number, start in chunks)
+    lowest, highest = rules.band(size)
+    owners = np.array([number for number, _ in chunks], np.int64)
+    odd = np.bincount(owners, (ratios < lowest) | (ratios > highest), len(texts))
+    return odd / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
 
 
 def _repeated_lines(text: bytes) -> int:

@@ -17,6 +17,7 @@ from hearthlake.llm.licenses import with_licenses
 from hearthlake.llm.mixing import mix_decisions
 from hearthlake.llm.pieces import encode_pieces
 from hearthlake.llm.quality import with_quality
+from hearthlake.llm.quality_floors import fit_floors
 from hearthlake.llm.token_files import SequenceFormat, read_token_documents, write_token_files
 from hearthlake.llm.topics import size_and_topic
 from hearthlake.llm.toxicity import fit_toxicity, with_toxicity
@@ -83,8 +84,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its counts, its compression ratios and whether the quality rules keep it."""
-    return with_quality(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    """For each document, its counts, its compression ratios and whether the rules, fitted to the corpus, keep it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return with_quality(docs, rules=fit_floors(docs)).drop("text")
 
 
 def warc_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
