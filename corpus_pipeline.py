@@ -13,14 +13,15 @@ from hearthlake.llm.jaccard_join import drop_near_duplicates
 from hearthlake.llm.mixing import mix_documents
 from hearthlake.llm.pieces import encode_pieces
 from hearthlake.llm.quality import drop_low_quality
+from hearthlake.llm.quality_floors import fit_floors
 from hearthlake.llm.queries import read_documents
 from hearthlake.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from hearthlake.storage.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short, repetitive or incompressible. Null and empty texts are too short."""
-    return drop_low_quality(docs)
+    """Drop texts that are too short, incompressible or repetitive for this corpus. Null and empty texts are too short."""
+    return drop_low_quality(docs, rules=fit_floors(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
