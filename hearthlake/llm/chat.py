@@ -22,7 +22,8 @@ from hearthlake.llm.columns import named, text_of, unused_name
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
-_SPANS = "array<struct<start int, length int>>"
+# Spark finds a code point by counting from the start of its text, so spans are looked up in blocks of this size.
+_BLOCK_CHARS = 1024
 
 
 def records_from_rows(
@@ -115,7 +116,7 @@ def with_formatted(
     trained role, even if it is empty; `train_on_end` extends it over the end marker. No turns give an empty
     text, and null turns give nulls.
     """
-    pieces = unused_name(chats, "pieces")
+    pieces, ends = unused_name(chats, "pieces"), unused_name(chats, "ends")
     closing = TURN_END + "\n"
 
     def piece(turn: Column) -> Column:
@@ -126,16 +127,26 @@ def with_formatted(
             role.isin(*trained_roles).alias("trained"),
         )
 
-    def advance(so_far: Column, piece: Column) -> Column:
-        start, length = so_far["end"] + F.length(piece["opening"]), F.length(piece["body"])
-        span = F.struct(start.alias("start"), (length + len(TURN_END) * train_on_end).alias("length"))
-        spans = F.when(piece["trained"], F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
-        return F.struct((start + length + len(closing)).alias("end"), spans.alias("spans"))
+    def span(piece: Column, end: Column) -> Column:
+        length = F.length(piece["body"])
+        start, masked = end - len(closing) - length, length + len(TURN_END) * train_on_end
+        return F.when(piece["trained"], F.struct(start.alias("start"), masked.alias("length")))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
+    sizes = F.transform(pieces, lambda piece: F.length(piece["opening"]) + F.length(piece["body"]) + len(closing))
     written = F.transform(pieces, lambda piece: F.concat(piece["opening"], piece["body"], F.lit(closing)))
-    results = {"formatted": F.array_join(written, ""), "loss_spans": F.aggregate(pieces, nothing, advance)["spans"]}
-    return chats.withColumn(pieces, F.transform(named(turns_col), piece)).withColumns(results).drop(pieces)
+    results = {"formatted": F.array_join(written, ""), "loss_spans": F.array_compact(F.zip_with(pieces, ends, span))}
+    measured = chats.withColumn(pieces, F.transform(named(turns_col), piece)).withColumn(ends, _running_totals(sizes))
+    return measured.withColumns(results).drop(pieces, ends)
+
+
+def _running_totals(sizes: Column) -> Column:
+    """Each size plus all before it. The reach doubles with every pass, so no list is copied once per item."""
+
+    def add_earlier(totals: Column, reach: Column) -> Column:
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.greatest(F.array_size(sizes) - 1, F.lit(0)))) - 1)
+    return F.aggregate(F.transform(passes, lambda number: F.pow(2, number).cast("int")), sizes, add_earlier)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -151,8 +162,18 @@ def read_turns(formatted: Column) -> Column:
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
     """What lies under the loss mask, unescaped and end to end."""
-    parts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(parts, "")
+
+    def under_mask(blocks: Column) -> Column:
+        def part(span: Column) -> Column:
+            first, last = ((at / _BLOCK_CHARS).cast("int") for at in (span["start"], span["start"] + span["length"]))
+            around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(blocks, number)), "")
+            return unescape(F.substr(around, span["start"] % _BLOCK_CHARS + 1, span["length"]))
+
+        return F.array_join(F.transform(loss_spans, part), "")
+
+    # As the argument of a function, the text is cut once and not once for each span.
+    cut = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    return F.transform(F.array(cut), under_mask)[0]
 
 
 def audit_formatted(chats: DataFrame, id_col: str = "conv_id") -> DataFrame:

@@ -89,3 +89,18 @@ def test_rows_become_marked_text_in_turn_order_without_python(spark):
 def test_a_record_without_a_layout_is_audited_as_null(spark):
     records = table(spark, [(1, "{}")], "conv_id long, record string")
     assert tuple(chat.audit_formatted(chat.with_formatted(chat.with_turns(records))).first()) == (1, *[None] * 5)
+
+
+def test_masks_are_right_for_any_number_of_turns(spark):
+    sizes = [1, 2, 3, 4, 5, 8, 9, 17, 1024, 1025, 20_000]
+    texts = [f"{turn} <|\U0001f9ea é\n" * (turn % 41) for turn in range(max(sizes))]
+    rows = [(size, turn, ("user", "assistant")[turn % 2], texts[turn]) for size in sizes for turn in range(size)]
+    records = chat.records_from_rows(table(spark, rows, "conv_id long, turn long, role string, text string"))
+    chats = chat.with_formatted(with_extras(chat.with_turns(records), "ends"))
+    trained = chat.trained_text(F.col("formatted"), F.col("loss_spans"))
+    found = chats.select("conv_id", "formatted", "loss_spans", trained, "ends").orderBy("conv_id").collect()
+    assert [row.conv_id for row in found] == sizes
+    for size, formatted, spans, text, extra in found:
+        answers = texts[1:size:2]
+        assert [formatted[start : start + length].replace("<\\|", "<|") for start, length in spans] == answers
+        assert (text, extra) == ("".join(answers), "ends")
