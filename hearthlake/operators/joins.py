@@ -71,7 +71,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     return weighed.where("_weight >= 1").orderBy(F.desc("_weight")).limit(MAX_HOT_KEYS).collect()
 
 
-def _is_among(hot: Sequence[Row], keys: Sequence[str]) -> Column:
+def is_among(hot: Sequence[Row], keys: Sequence[str]) -> Column:
     """True for every hot key. With several key columns also for mixtures of them, which does no harm."""
     tests = []
     for key in keys:
@@ -94,7 +94,7 @@ def _salted(
     for key in hot:
         weight = key.asDict().get("_weight", most)
         by_ways[min(SALTS_PER_HOT_KEY << round(math.log2(weight)), most)].append(key)
-    ways = F.coalesce(*(F.when(_is_among(alike, keys), count) for count, alike in by_ways.items()), F.lit(1))
+    ways = F.coalesce(*(F.when(is_among(alike, keys), count) for count, alike in by_ways.items()), F.lit(1))
     others = [f"`{name}`" for name, kind in heavy.dtypes if name not in keys and "<" not in kind]
     one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:3]), ways).cast("int")
     return heavy.withColumn(salt, one_salt), light.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -137,7 +137,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: Data
     if hot_left:
         salts.append("_left_salt")
         left, right = _salted(left, right, hot_left, [key], "_left_salt")
-    has_many_partners = _is_among(hot_right, [key])
+    has_many_partners = is_among(hot_right, [key])
     right, left = _salted(right.withColumn("_matched", F.lit(True)), left, hot_right, [key], "_right_salt")
     # A key that is hot on the right has partners, so a copy that met none under its salt is surplus.
     joined = left.join(_guarded(right), [key, *salts], "left").where(F.isnotnull("_matched") | ~has_many_partners)

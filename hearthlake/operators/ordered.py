@@ -1,8 +1,8 @@
 """Running totals, neighbouring values and ranks within groups of any size.
 
-A window function sorts each group in one task. Here the rows are range-partitioned on group and
-order, which cuts a large group into slices of even size. Windows then run within a slice, and what
-the group's other slices add is worked out from one summary row per slice.
+A window function sorts each group in one task, which is right for ordinary groups. The rows of hot
+groups are range-partitioned on group and order instead, which cuts them into slices of even size.
+Windows then run within a slice, and what the other slices add is worked out from one summary row each.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.functions import ColumnOrName, as_column
-from hearthlake.operators.joins import spread_join
+from hearthlake.operators import joins
 from hearthlake.storage.scratch import materialize
 
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
@@ -60,11 +60,33 @@ class OrderedGroups:
     """Rows in a fixed order within their groups; build it with `OrderedGroups.of`."""
 
     placed: DataFrame
-    border_groups: DataFrame | None
+    border_groups: DataFrame | None = None
+    # The ordinary groups, where `placed` holds only the hot ones.
+    rest: OrderedGroups | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
         """Order rows within `keys`, or as one group without any. `order` must tell a group's rows apart."""
+        if not keys:
+            return cls._sliced(rows, keys, order)
+        rows = materialize(rows)
+        hot = joins.hot_keys(rows, keys)
+        if not hot:
+            return cls._whole(rows, keys, order)
+        # A full list may have left out further hot groups.
+        if len(hot) == joins.MAX_HOT_KEYS:
+            return cls._sliced(rows, keys, order)
+        is_hot = joins.is_among(hot, keys)
+        return replace(cls._sliced(rows.where(is_hot), keys, order), rest=cls._whole(rows.where(~is_hot), keys, order))
+
+    @classmethod
+    def _whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
+        """Each group as a single slice. All later windows share this one's shuffle."""
+        position = F.row_number().over(Window.partitionBy(_GROUP, _SLICE).orderBy(*order))
+        return cls(rows.withColumns({_GROUP: F.struct(*keys), _SLICE: F.lit(0)}).withColumn(_POSITION, position))
+
+    @classmethod
+    def _sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
         in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         places = {
             _GROUP: F.struct(*keys) if keys else F.lit(0),
@@ -74,7 +96,7 @@ class OrderedGroups:
         # Stored, because another evaluation might draw the range borders elsewhere.
         placed = materialize(in_order.withColumns(places))
         if len(placed.inputFiles()) == 1:
-            return cls(placed, None)
+            return cls(placed)
         # Only a group that ends a slice can go on in the next one.
         return cls(placed, placed.groupBy(_SLICE).agg(F.max_by(_GROUP, _POSITION).alias(_GROUP)).drop(_SLICE))
 
@@ -87,7 +109,8 @@ class OrderedGroups:
             far = {name: F.col("_far")[name] for name in columns}
         near = {name: step.over(step.value, [_GROUP, _SLICE], _POSITION) for name, step in columns.items()}
         results = {name: step.combine(near[name], far[name]) for name, step in columns.items()}
-        return replace(self, placed=rows.withColumns(results).drop("_far"))
+        rest = self.rest and self.rest.with_running(**columns)
+        return replace(self, placed=rows.withColumns(results).drop("_far"), rest=rest)
 
     def _from_other_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         # The broadcast has one row for each slice.
@@ -100,11 +123,12 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; running columns that are added later see only these."""
-        return replace(self, placed=self.placed.where(condition))
+        return replace(self, placed=self.placed.where(condition), rest=self.rest and self.rest.where(condition))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.placed.drop(_GROUP, _SLICE, _POSITION)
+        own = self.placed.drop(_GROUP, _SLICE, _POSITION)
+        return own.unionByName(self.rest.rows()) if self.rest else own
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -119,4 +143,4 @@ def with_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
     values = rows.groupBy(measure).agg(F.count("*").alias("_rows"))
     counted = OrderedGroups.of(values, [], [F.desc(measure)]).with_running(_higher=total_before("_rows")).rows()
     ranks = counted.select(measure, (F.col("_higher") + 1).alias(name))
-    return spread_join(rows, ranks, [measure]).select(*rows.columns, name)
+    return joins.spread_join(rows, ranks, [measure]).select(*rows.columns, name)

@@ -93,7 +93,11 @@ def test_picking_keeps_whole_rows_and_places_nulls_as_documented(spark):
     assert rows_of(picking.first_per_key(rows, ["key"], ["a", "b"])) == [(1, 4, 7)]
 
 
-def test_running_columns_equal_windows_when_groups_span_slices(spark, skewed, as_if_large):
+@pytest.mark.parametrize(("hot_from", "sliced_rows"), [(3, 600), (50, 308)], ids=["all_hot", "two_hot"])
+def test_running_columns_equal_windows_when_groups_span_slices(
+    spark, skewed, as_if_large, monkeypatch, hot_from, sliced_rows
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_from)
     rare = F.when(F.col("id") % 195 == 9, F.col("id"))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         groups = ordered.OrderedGroups.of(skewed, ["key"], ["id"])
@@ -109,9 +113,16 @@ def test_running_columns_equal_windows_when_groups_span_slices(spark, skewed, as
         F.first(rare, True).over(later),
     )
     assert groups.placed.where("key = 0").select("_slice").distinct().count() > 3
+    assert groups.placed.count() == sliced_rows
     assert rows_of(found.rows()) == rows_of(expected)
 
 
+def test_ordinary_groups_take_one_shuffle_for_all_their_running_columns(skewed, capsys):
+    groups = ordered.OrderedGroups.of(skewed, ["key"], ["id"]).with_running(before=ordered.last_before("value"))
+    groups.where(F.col("before") > 2).with_running(after=ordered.first_after("value")).rows().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_ranks_and_row_numbers_over_a_whole_table(skewed, as_if_large):
     rows = skewed.dropna()
     ranks, numbers = F.rank().over(Window.orderBy(F.desc("key"))), F.row_number().over(Window.orderBy(F.desc("id")))
