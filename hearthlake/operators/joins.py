@@ -62,13 +62,24 @@ def _guarded(side: DataFrame) -> DataFrame:
     return side.hint("merge") if _seems_broadcastable(side) and _is_exploded(side) else side
 
 
+def _heaviest(probed: DataFrame, most: int) -> list[Row]:
+    weight = F.count("*") / (HOT_KEY_ROWS * PROBED_SHARE)
+    weighed = probed.groupBy(*probed.columns).agg(weight.alias("_weight"))
+    return weighed.where("_weight >= 1").orderBy(F.desc("_weight")).limit(most).collect()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The heaviest key values of a table, null included, each with its `_weight` in multiples of `HOT_KEY_ROWS`."""
+    return [] if is_small(rows) else _heaviest(rows.select(*keys).sample(PROBED_SHARE, seed=0), MAX_HOT_KEYS)
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[str]) -> list[list[Row]]:
+    """`hot_keys` for each of several columns of one type, from a single scan."""
     if is_small(rows):
-        return []
-    weight = F.count("*") / (HOT_KEY_ROWS * PROBED_SHARE)
-    weighed = rows.select(*keys).sample(PROBED_SHARE, seed=0).groupBy(*keys).agg(weight.alias("_weight"))
-    return weighed.where("_weight >= 1").orderBy(F.desc("_weight")).limit(MAX_HOT_KEYS).collect()
+        return [[] for _ in keys]
+    probed = rows.select(*keys).sample(PROBED_SHARE, seed=0).unpivot([], list(keys), "column", "value")
+    found = _heaviest(probed, MAX_HOT_KEYS * len(keys))
+    return [[Row(**{key: value}, _weight=weight) for column, value, weight in found if column == key] for key in keys]
 
 
 def is_among(hot: Sequence[Row], keys: Sequence[str]) -> Column:
@@ -120,17 +131,20 @@ def spread_join(
     return rows.join(_guarded(table), [*keys, "_salt"] if hot else list(keys), how).drop("_salt")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_source: DataFrame | None = None) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, hot: Sequence[Sequence[Row]] | None = None
+) -> DataFrame:
     """Left join in which a key may be hot on either side, or on both.
 
-    Where `right` is costly to compute, `right_source` names a cheaper table with the same keys in
-    which to look for its hot ones.
+    Finding the hot keys reads both sides once more. Where they are known, pass those of the left and those
+    of the right as `hot`. The latter must all occur in `right`.
     """
     right = right.where(F.isnotnull(key))
     if _joins_without_shuffle(right):
         return left.join(right, key, "left")
-    probed = (left, right if right_source is None else right_source.where(F.isnotnull(key)))
-    hot_left, hot_right = run_together(left.sparkSession, [partial(hot_keys, side, [key]) for side in probed])
+    if hot is None:
+        hot = run_together(left.sparkSession, [partial(hot_keys, side, [key]) for side in (left, right)])
+    hot_left, hot_right = hot[0], [row for row in hot[1] if row[key] is not None]
     if not hot_right:
         return spread_join(left, right, [key], hot=hot_left)
     salts = ["_right_salt"]

@@ -1,6 +1,9 @@
 """Borough statistics over master rows, as reports of their own and as the one profile that Silver carries.
 
-Volume is counted per borough as spelled; all other figures per upper-cased borough.
+The statistics are computed from totals, each of which stands for some master rows of one `borough` and
+`complaint_category`: how many `rows`, how many of them are `validated`, the `days` that the `resolved` ones
+took to close, and the `years` of the `aged` ones' buildings. Volume is counted per borough as spelled; all
+other figures per upper-cased borough.
 """
 
 from __future__ import annotations
@@ -28,31 +31,49 @@ def with_measures(master: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def row_totals(measured: DataFrame) -> DataFrame:
+    """The totals of measured rows that each stand for themselves alone."""
+    return measured.select(
+        "borough",
+        "complaint_category",
+        F.lit(1).alias("rows"),
+        F.col("validation").alias("validated"),
+        F.col("resolution_time").alias("days"),
+        F.isnotnull("resolution_time").cast("int").alias("resolved"),
+        F.col("building_age").alias("years"),
+        F.isnotnull("building_age").cast("int").alias("aged"),
+    )
+
+
 def _upper_borough() -> Column:
     return F.upper("borough").alias("borough")
 
 
-def borough_volume(master: DataFrame) -> DataFrame:
+def _mean(total: str, count: str) -> Column:
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
+def borough_volume(totals: DataFrame) -> DataFrame:
     """Rows per borough as spelled, and how many of them an inspection validated."""
-    return master.groupBy("borough").agg(
-        F.count("*").alias("total_complaints"),
-        F.sum("validation").alias("validated_complaints"),
-        F.avg("validation").alias("validation_rate"),
+    return totals.groupBy("borough").agg(
+        F.sum("rows").alias("total_complaints"),
+        F.sum("validated").alias("validated_complaints"),
+        _mean("validated", "rows").alias("validation_rate"),
     )
 
 
-def avg_resolution(measured: DataFrame) -> DataFrame:
+def avg_resolution(totals: DataFrame) -> DataFrame:
     """Mean days to close, for each borough that has closed anything."""
-    means = measured.groupBy(_upper_borough()).agg(
-        F.count("resolution_time").alias("resolved_rows"), F.avg("resolution_time").alias("avg_resolution_time")
+    means = totals.groupBy(_upper_borough()).agg(
+        F.sum("resolved").alias("resolved_rows"), _mean("days", "resolved").alias("avg_resolution_time")
     )
     return means.where(F.col("resolved_rows") > 0)
 
 
-def avg_building_age(measured: DataFrame) -> DataFrame:
+def avg_building_age(totals: DataFrame) -> DataFrame:
     """Mean age of the buildings complained about; a building weighs as much as its rows."""
-    return measured.groupBy(_upper_borough()).agg(
-        F.count("building_age").alias("rows_with_age"), F.avg("building_age").alias("avg_building_age")
+    return totals.groupBy(_upper_borough()).agg(
+        F.sum("aged").alias("rows_with_age"), _mean("years", "aged").alias("avg_building_age")
     )
 
 
@@ -61,9 +82,9 @@ def _category_rank(borough: WindowSpec, rows: str) -> Column:
     return F.dense_rank().over(borough.orderBy(F.desc(rows), "complaint_category"))
 
 
-def top_categories(master: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
+def top_categories(totals: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
     """Each borough's `top` categories by rows."""
-    counts = master.groupBy(_upper_borough(), "complaint_category").agg(F.count("*").alias("row_count"))
+    counts = totals.groupBy(_upper_borough(), "complaint_category").agg(F.sum("rows").alias("row_count"))
     ranked = counts.withColumn("category_rank", _category_rank(Window.partitionBy("borough"), "row_count"))
     return ranked.where(F.col("category_rank") <= top)
 
@@ -87,22 +108,15 @@ def sorted_affordable_supply(affordable: DataFrame) -> DataFrame:
     return numbered.withColumn("sort_no", F.col("sort_no").cast("int"))
 
 
-def borough_profile(measured: DataFrame) -> DataFrame:
+def borough_profile(totals: DataFrame) -> DataFrame:
     """All complaint figures at once, for each borough as spelled and category; none for a null borough.
 
-    The rows are aggregated a single time, into sums and counts. Every figure is then a window over
+    The totals are added up a single time, by borough and category. Every figure is then a window over
     those few cells, and every mean a sum divided by a count, never a mean of means.
     """
     cells = (
-        measured.groupBy("borough", "complaint_category")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("validation").alias("validated"),
-            F.sum("resolution_time").alias("days"),
-            F.count("resolution_time").alias("resolved"),
-            F.sum("building_age").alias("years"),
-            F.count("building_age").alias("aged"),
-        )
+        totals.groupBy("borough", "complaint_category")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "validated", "days", "resolved", "years", "aged")))
         .where(F.isnotnull("borough"))
         .withColumn("upper_borough", F.upper("borough"))
         # All three windows then share this one shuffle.
@@ -129,14 +143,14 @@ def borough_profile(measured: DataFrame) -> DataFrame:
     )
 
 
-def with_borough_figures(measured: DataFrame, affordable: DataFrame) -> DataFrame:
-    """Put the borough profile and the affordable supply on every row, and upper-case its borough.
+def with_borough_figures(measured: DataFrame, totals: DataFrame, affordable: DataFrame) -> DataFrame:
+    """Put the profile of the rows' `totals` and the affordable supply on every row, and upper-case its borough.
 
     A borough that `affordable` spells in two ways gets each of its rows twice, once with each
     spelling's supply. A null borough matches nothing.
     """
     supply = affordable_supply(affordable).withColumn("upper_borough", F.upper("borough")).drop("borough")
-    figures = borough_profile(measured).join(supply, "upper_borough", "left")
+    figures = borough_profile(totals).join(supply, "upper_borough", "left")
     rows = attach_summary(measured, figures, ["borough", "complaint_category"])
     rows = rows.drop("borough").withColumnRenamed("upper_borough", "borough")
     return rows.fillna({"top5_complaint_in_borough": "No"})

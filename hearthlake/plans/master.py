@@ -6,18 +6,22 @@ keys multiply a complaint; `hearthlake.plans.facts` has the one-row-per-request
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions.codes import complaint_category, expand_borough, landuse_category
+from hearthlake.functions.measures import building_age, resolution_days
 from hearthlake.functions.parsing import export_time, feed_time, lot_key, whole_number
 from hearthlake.operators.columns import add_suffix
-from hearthlake.operators.joins import fan_out_join
+from hearthlake.operators.joins import fan_out_join, hot_keys, hot_keys_of_each, spread_join
 from hearthlake.operators.picking import latest_per_key
 from hearthlake.plans.bronze import read_bronze
 from hearthlake.plans.inputs import LOT_SUFFIX, SHARED_LOT_COLUMNS, load_inputs
+from hearthlake.session import run_together
 from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, Feed
 from hearthlake.storage.parquet import replace_table
 from hearthlake.storage.scratch import materialize_all
@@ -31,23 +35,70 @@ MASTER_COLUMNS = """
 """.split()
 
 
-def validate(complaints: DataFrame, inspections: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+def validate(complaints: DataFrame, inspections: DataFrame, hot: Sequence[Sequence[Row]] | None = None) -> DataFrame:
     """One row per complaint and inspection of the same `unique_key`, with `validation` 1.
 
-    A complaint without any inspection stays once, with `validation` 0. Any `lots` are attached by
-    `bbl`. A complaint gets its lot only through an inspection, so lots are joined to inspections
-    first: that spares the wide complaints one of the two shuffles, and the unvalidated among them
-    never pile up under a null lot key.
+    A complaint without any inspection stays once, with `validation` 0. `hot` is as for `fan_out_join`.
     """
-    matches = inspections if lots is None else fan_out_join(inspections, lots, "bbl")
-    joined = fan_out_join(complaints, matches.withColumn("validation", F.lit(1)), "unique_key", inspections)
+    joined = fan_out_join(complaints, inspections.withColumn("validation", F.lit(1)), "unique_key", hot)
     return joined.withColumn("validation", F.zeroifnull("validation"))
 
 
-def join_master(complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> DataFrame:
-    """Validate complaints and attach the inspected lot, matched by lot key; `bbl` becomes that key."""
-    lots = add_suffix(lots, SHARED_LOT_COLUMNS, LOT_SUFFIX).withColumn("bbl", lot_key("bbl" + LOT_SUFFIX))
-    return validate(complaints, inspections.withColumn("bbl", lot_key("bbl")), lots)
+class MasterJoin:
+    """Complaints with their inspections and the inspected lots, as rows or as totals.
+
+    Lots are matched by lot key, and `bbl` becomes that key. A complaint gets its lot only through an
+    inspection, so lots are joined to inspections first: that spares the wide complaints one of the two
+    shuffles, and the unvalidated among them never pile up under a null lot key. Each input is probed
+    for hot keys once, however often the join is run.
+    """
+
+    def __init__(self, complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> None:
+        self._complaints = complaints
+        self._inspections = inspections.withColumn("bbl", lot_key("bbl"))
+        self._lots = add_suffix(lots, SHARED_LOT_COLUMNS, LOT_SUFFIX).withColumn("bbl", lot_key("bbl" + LOT_SUFFIX))
+        probes = [
+            partial(hot_keys, self._complaints, ["unique_key"]),
+            partial(hot_keys_of_each, self._inspections, ["unique_key", "bbl"]),
+            partial(hot_keys, self._lots, ["bbl"]),
+        ]
+        filed, (inspected, inspected_lots), registered = run_together(complaints.sparkSession, probes)
+        self._hot_requests, self._hot_lots = (filed, inspected), (inspected_lots, registered)
+
+    def rows(self) -> DataFrame:
+        """One row per complaint, matching inspection and matching lot row, with the columns of all three."""
+        matches = fan_out_join(self._inspections, self._lots, "bbl", self._hot_lots)
+        return validate(self._complaints, matches, self._hot_requests)
+
+    def totals(self, as_of: date) -> DataFrame:
+        """Each complaint with the sums over its `rows` that `hearthlake.plans.boroughs` works on.
+
+        Lots are totalled per key and inspections per request before they are joined, so no join multiplies rows.
+        """
+        age = building_age(whole_number("yearbuilt"), as_of)
+        per_lot = self._lots.groupBy("bbl").agg(
+            F.count("*").alias("matches"), F.sum(age).alias("years"), F.count(age).alias("aged")
+        )
+        # A left join keeps a row that has no partner.
+        rows = F.coalesce("matches", F.lit(1))
+        problems = self._inspections.where(F.isnotnull("unique_key"))
+        per_request = (
+            spread_join(problems, per_lot, ["bbl"], hot=self._hot_lots[0])
+            .groupBy("unique_key")
+            .agg(F.sum(rows).alias("matches"), F.sum("years").alias("years"), F.sum("aged").alias("aged"))
+        )
+        days = resolution_days("created_date_stand", "closed_date_stand")
+        complaints = self._complaints.select("unique_key", "borough", "complaint_category", days.alias("days"))
+        return spread_join(complaints, per_request, ["unique_key"], hot=self._hot_requests[0]).select(
+            "borough",
+            "complaint_category",
+            rows.alias("rows"),
+            F.zeroifnull("matches").alias("validated"),
+            (F.col("days") * rows).alias("days"),
+            F.when(F.isnotnull("days"), rows).otherwise(0).alias("resolved"),
+            "years",
+            F.zeroifnull("aged").alias("aged"),
+        )
 
 
 def _decoded(complaints: DataFrame) -> DataFrame:
@@ -55,18 +106,23 @@ def _decoded(complaints: DataFrame) -> DataFrame:
     return complaints.withColumns(codes)
 
 
-def build_master(complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> DataFrame:
-    """The master rows of three exports that have been through `hearthlake.plans.inputs.standardize`.
+def join_exports(complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> MasterJoin:
+    """Decode and join three exports that have been through `hearthlake.plans.inputs.standardize`.
 
     Complaints may bring their times along, already read, as `created_date_stand` and `closed_date_stand`.
     """
     unread = (name for name in ("created_date", "closed_date") if f"{name}_stand" not in complaints.columns)
     times = {f"{name}_stand": export_time(name) for name in unread}
-    return join_master(
+    return MasterJoin(
         _decoded(complaints).withColumns(times),
         inspections.select("unique_key", "bbl"),
         lots.withColumn("landuse_category", landuse_category("landuse")),
-    ).selectExpr(*MASTER_COLUMNS)
+    )
+
+
+def build_master(complaints: DataFrame, inspections: DataFrame, lots: DataFrame) -> DataFrame:
+    """The master rows of three standardised exports."""
+    return join_exports(complaints, inspections, lots).rows().selectExpr(*MASTER_COLUMNS)
 
 
 def master_from_files(
@@ -94,6 +150,6 @@ def write_master_from_bronze(spark: SparkSession, bronze: str, lots: DataFrame,
         "bbl", landuse_category("landuse").alias("landuse_category"), whole_number("yearbuilt").alias("yearbuilt")
     )
     times = {"created_at": feed_time("created_date"), "closed_at": feed_time("closed_date")}
-    master = join_master(_decoded(complaints).withColumns(times), problems, attributes)
+    master = MasterJoin(_decoded(complaints).withColumns(times), problems, attributes).rows()
     request = ("unique_key", "problem_id", "created_at", "closed_at", "complaint_category", "borough", "validation")
     return replace_table(master.select(*request, "bbl", "landuse_category", "yearbuilt"), folder)

@@ -138,29 +138,29 @@ def master_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.write_master_from_bronze(spark, folder, lots, f"{folder}/master")
 
 
-def _measured_master(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+def _master_totals(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     inputs = (standardize(read_table(spark, data_dir, name), name) for name in ("complaints", "inspections", "lots"))
-    return boroughs.with_measures(master.build_master(*inputs), as_of)
+    return master.join_exports(*inputs).totals(as_of)
 
 
 def borough_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows per borough and the share of them that inspections validated."""
-    return boroughs.borough_volume(_measured_master(spark, data_dir))
+    return boroughs.borough_volume(_master_totals(spark, data_dir))
 
 
 def avg_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days to close a complaint, per borough."""
-    return boroughs.avg_resolution(_measured_master(spark, data_dir))
+    return boroughs.avg_resolution(_master_totals(spark, data_dir))
 
 
 def avg_building_age(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Mean age of the buildings complained about, per borough."""
-    return boroughs.avg_building_age(_measured_master(spark, data_dir, as_of))
+    return boroughs.avg_building_age(_master_totals(spark, data_dir, as_of))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's five most frequent complaint categories."""
-    return boroughs.top_categories(_measured_master(spark, data_dir))
+    return boroughs.top_categories(_master_totals(spark, data_dir))
 
 
 def affordable_supply(spark: SparkSession, data_dir: str) -> DataFrame:
