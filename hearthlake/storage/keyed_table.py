@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlake.operators.joins import estimated_bytes
 from hearthlake.operators.picking import latest_per_key
 from hearthlake.storage import files
+from hearthlake.storage.versions import TARGET_FILE_BYTES
+
+MIN_BUCKETS = 8
+
+
+def _folder_name(batch_no: int) -> str:
+    return f"batch-{batch_no:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def _stacked(batches: Sequence[DataFrame]) -> DataFrame:
@@ -22,12 +31,16 @@ def _stacked(batches: Sequence[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Commit:
-    """The table after one batch: its folders, oldest first, and whatever the writer noted with it."""
+    """The table after one batch: its folders, oldest first, and whatever the writer noted with it.
+
+    `buckets` is the number of buckets in the first folder, or 0 until the table has been folded.
+    """
 
     batch_no: int
     folders: list[str]
     schema: dict[str, Any]
     progress: dict[str, Any]
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -40,6 +53,10 @@ class KeyedTable:
     change folders have piled up, the next batch folds them into a new base. Folders that the last
     commit doesn't list serve only readers that are still running and can be expired after them.
 
+    A folded base, the only part that grows with history, is partitioned by a hash of the key and by the
+    `sliced_by` columns, which should have few values. A lookup then opens only its keys' buckets, and a
+    read that filters on those columns only their slices.
+
     A key's row from a later batch replaces the earlier one. This suits streams, whose many small batches
     must be cheap; a `BucketedTable` makes reading cheap instead.
     """
@@ -47,6 +64,7 @@ class KeyedTable:
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    sliced_by: Sequence[str] = ()
     max_changes: int = 32
 
     def last_commit(self) -> Commit | None:
@@ -56,11 +74,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the newest commit; later commits don't change the returned DataFrame."""
-        return self._merged(self._committed_batches())
+        return self._merged(self._batches(self._required_commit()))
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The stored rows that share a key with `changes`, which hold each key at most once."""
-        return self._one_per_key(self._matching(_stacked(self._committed_batches()), changes, "semi"))
+        batches = self._batches(self._required_commit(), changes)
+        return self._one_per_key(self._matching(_stacked(batches), changes, "semi"))
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None, progress: dict[str, Any] | None = None) -> None:
         """Merge in `rows`, which hold each key at most once.
@@ -74,25 +93,41 @@ class KeyedTable:
             batch_no = next_no
         elif batch_no < next_no:
             return
-        folders = [*(last.folders if last else []), self._store(rows, batch_no)]
-        if len(folders) - 1 > self.max_changes:
-            folders = [self._store(self._merged(self._batches(folders, rows.schema)), batch_no)]
-        commit = Commit(batch_no, folders, rows.schema.jsonValue(), progress or {})
-        files.write_note(self.spark, f"{self.folder}/_commits/{batch_no:012d}.json", asdict(commit))
-
-    def _store(self, rows: DataFrame, batch_no: int) -> str:
-        name = f"batch-{batch_no:012d}-{uuid.uuid4().hex[:8]}"
+        name = _folder_name(batch_no)
         rows.write.parquet(f"{self.folder}/{name}")
-        return name
-
-    def _batches(self, folders: Sequence[str], schema: StructType) -> list[DataFrame]:
-        return [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in folders]
+        folders, buckets = (last.folders, last.buckets) if last else ([], 0)
+        commit = Commit(batch_no, [*folders, name], rows.schema.jsonValue(), progress or {}, buckets)
+        if len(folders) > self.max_changes:
+            commit = self._folded(commit)
+        files.write_note(self.spark, f"{self.folder}/_commits/{batch_no:012d}.json", asdict(commit))
 
-    def _committed_batches(self) -> list[DataFrame]:
+    def _required_commit(self) -> Commit:
         commit = self.last_commit()
         if commit is None:
             raise FileNotFoundError(f"No table has been stored in {self.folder}")
-        return self._batches(commit.folders, StructType.fromJson(commit.schema))
+        return commit
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
+    def _folded(self, commit: Commit) -> Commit:
+        batches, name = self._batches(commit), _folder_name(commit.batch_no)
+        buckets = max(math.ceil(sum(map(estimated_bytes, batches)) / TARGET_FILE_BYTES), MIN_BUCKETS)
+        # Spark partitions by the same hash, so each task writes one bucket.
+        dealt = self._merged(batches).repartition(buckets, *self.keys).withColumn("key_bucket", self._bucket(buckets))
+        dealt.write.partitionBy(*self.sliced_by, "key_bucket").parquet(f"{self.folder}/{name}")
+        return replace(commit, folders=[name], buckets=buckets)
+
+    def _batches(self, commit: Commit, wanted: DataFrame | None = None) -> list[DataFrame]:
+        """The rows of each folder. Of a folded base, only the buckets of any `wanted` keys are read."""
+        schema = StructType.fromJson(commit.schema)
+        base, *changes = (self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in commit.folders)
+        if wanted is not None and "key_bucket" in base.columns:
+            # Equal numbers of different types hash differently.
+            keys = wanted.select(*(F.col(key).cast(schema[key].dataType) for key in self.keys))
+            touched = keys.select(self._bucket(commit.buckets)).distinct().collect()
+            base = base.where(F.col("key_bucket").isin([bucket for (bucket,) in touched]))
+        return [base.select(*schema.names), *changes]
 
     def _one_per_key(self, stacked: DataFrame) -> DataFrame:
         return latest_per_key(stacked, self.keys, ["_batch"]).drop("_batch")

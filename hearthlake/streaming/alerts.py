@@ -44,10 +44,12 @@ class OverdueAlerts(LiveTable):
     """Emergencies that were not closed within `allowed_hours`.
 
     The clock is the latest fetch time seen, so any delivery can make any emergency overdue. The
-    table holds all emergencies and marks those whose alert is `standing`; the clock is stored with it.
+    table holds all emergencies, sliced by their `alert`: averted by a timely closing, standing, or pending.
+    Only a pending one can fall due, so a batch reads no other slice. The clock is stored with the table.
     """
 
     keys = ("problem_id",)
+    sliced_by = ("alert",)
     allowed_hours = 72
 
     def start(self, inspection_landing: str) -> StreamingQuery:
@@ -69,16 +71,17 @@ class OverdueAlerts(LiveTable):
         clock_before = instant(last and last.progress["clock"])
         clock = rows.agg(F.unix_micros(F.greatest(F.max("fetched_at"), clock_before))).first()[0]
         due_at, closed_at = F.col("due_at"), F.col("closed_at")
-        is_overdue = (due_at <= instant(clock)) & (closed_at.isNull() | (closed_at > due_at))
+        is_due = due_at <= instant(clock)
+        alert = F.when(closed_at <= due_at, "averted").when(is_due, "standing").otherwise("pending")
 
         changed = rows.where(F.col("emergency") & F.isnotnull("received_at")).select(
             "problem_id", "received_at", (F.col("received_at") + hours(self.allowed_hours)).alias("due_at"), closed_at
         )
         if last:
-            fallen_due = self.table.read().drop("standing").where((due_at > clock_before) & is_overdue)
+            fallen_due = self.table.read().where((F.col("alert") == "pending") & is_due).drop("alert")
             changed = fallen_due.join(changed, "problem_id", "left_anti").union(changed)
-        self.table.upsert(changed.withColumn("standing", is_overdue), batch_no, {"clock": clock})
+        self.table.upsert(changed.withColumn("alert", alert), batch_no, {"clock": clock})
 
     def read(self) -> DataFrame:
         """The standing alerts. One that a timely but late-arriving closing has withdrawn is not among them."""
-        return self.table.read().where("standing").drop("standing")
+        return self.table.read().where(F.col("alert") == "standing").drop("alert")

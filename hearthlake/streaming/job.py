@@ -47,11 +47,13 @@ class Pace:
     interval: how often to look for more, such as "5 minutes"; None stops once all have been read.
     state_partitions: how many tasks share the state, if not the session's shuffle partitions.
         The first start fixes it.
+    max_changes: how many batches a live table keeps apart before it folds them into its base.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
     state_partitions: int | None = None
+    max_changes: int = KeyedTable.max_changes
 
 
 class StreamingJob(ABC):
@@ -90,11 +92,12 @@ class LiveTable(StreamingJob):
     """A job whose result is a table with one row per `keys`, into which each batch is merged."""
 
     keys: tuple[str, ...]
+    sliced_by: tuple[str, ...] = ()
 
     @property
     def table(self) -> KeyedTable:
         """The stored table."""
-        return KeyedTable(self.spark, f"{self.folder}/table", self.keys)
+        return KeyedTable(self.spark, f"{self.folder}/table", self.keys, self.sliced_by, self.pace.max_changes)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         last = self.table.last_commit()

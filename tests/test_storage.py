@@ -31,6 +31,36 @@ def test_upserts_replace_by_key_ignore_replays_and_survive_folding(spark, tmp_pa
     assert rows_of(table.read()) == [(None, 1), ("a", 2), ("b", 3), ("c", 2)]
 
 
+def test_a_folded_table_opens_only_the_buckets_and_slices_that_are_asked_for(spark, tmp_path):
+    def folded(name):
+        table = KeyedTable(spark, str(tmp_path / name), ["key"], sliced_by=["state"], max_changes=0)
+        table.upsert(spark.range(100).selectExpr("'done' AS state", "id AS key"))
+        table.upsert(spark.range(7, 9).selectExpr("'open' AS state", "id AS key"))
+        return table
+
+    def spoil_all_but(name, part):
+        # Made-up corruption: a task that opened one of these files would fail.
+        others = [file for file in (tmp_path / name).rglob("*.parquet") if part not in file.parts]
+        for file in others:
+            file.write_bytes(b"not Parquet")
+        assert len(others) >= 7
+
+    by_key, by_state = folded("by_key"), folded("by_state")
+    spoil_all_but("by_key", f"key_bucket={spark.sql('SELECT pmod(hash(7L), 8)').first()[0]}")
+    assert rows_of(by_key.rows_for(spark.range(7, 8).toDF("key"))) == [("open", 7)]
+    spoil_all_but("by_state", "state=open")
+    assert rows_of(by_state.read().where("state = 'open'")) == [("open", 7), ("open", 8)]
+
+
+def test_a_folded_table_without_rows_can_be_read_and_filled(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), ["key"], ["value"], max_changes=1), pairs(spark, "('a', 1)")
+    for _ in range(3):
+        table.upsert(rows.limit(0))
+    assert rows_of(table.read()) == rows_of(table.rows_for(rows)) == []
+    table.upsert(rows)
+    assert rows_of(table.read()) == rows_of(table.rows_for(rows)) == [("a", 1)]
+
+
 def test_an_upsert_that_fails_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, "('a', 0)"))

@@ -17,6 +17,8 @@ from hearthlake.streaming.scoring import IntakeScoring
 from tests.comparing import rows_of
 from tests.made_up import export_text, feed_text, write_folder, write_rows
 
+with_and_without_folding = pytest.mark.parametrize("max_changes", [1, 32])
+
 
 def hour(count):
     return datetime(2025, 9, 1) + timedelta(hours=count)
@@ -29,8 +31,8 @@ def at(count):
 class Rig:
     """Lands files one at a time and runs a new instance of a job over them, one batch per file."""
 
-    def __init__(self, spark, folder, job_type, tables, *more_arguments):
-        self.job = lambda: job_type(spark, str(folder / "job"), Pace(files_per_batch=1, state_partitions=2))
+    def __init__(self, spark, folder, job_type, tables, *more_arguments, **pace):
+        self.job = lambda: job_type(spark, str(folder / "job"), Pace(files_per_batch=1, state_partitions=2, **pace))
         self.landings = {table: folder / table for table in tables}
         self.arguments = [*map(str, self.landings.values()), *more_arguments]
         self.landed = 0
@@ -104,11 +106,12 @@ def test_daily_counts_take_back_a_late_mark_when_an_earlier_delivery_turns_up(sp
     assert rig.run("requests", "late_requests") == [(2, 1)]
 
 
-def test_validation_follows_a_first_sighting_that_moves_back(spark, tmp_path):
+@with_and_without_folding
+def test_validation_follows_a_first_sighting_that_moves_back(spark, tmp_path, max_changes):
     def problem(problem_id, fetched):
         return {"problem_id": problem_id, "unique_key": "1", "bbl": problem_id, "fetched_at": hour(fetched)}
 
-    rig = Rig(spark, tmp_path, Validation, ["complaint_feed", "inspection_feed"])
+    rig = Rig(spark, tmp_path, Validation, ["complaint_feed", "inspection_feed"], max_changes=max_changes)
     rig.land(problem("7", -168), problem("7", 0), problem("6", -169), table="inspection_feed")
     assert rig.run() == []
     rig.land({"unique_key": "1", "fetched_at": hour(900)}, {"unique_key": "2"})
@@ -150,11 +153,12 @@ def test_a_building_alert_needs_three_distinct_requests_in_one_window(spark, tmp
     assert rig.run() == [("10001", "1 OAK ST", "OTHER", hour(6), 3)]
 
 
-def test_an_overdue_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_closing(spark, tmp_path):
+@with_and_without_folding
+def test_an_overdue_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_closing(spark, tmp_path, max_changes):
     def closing(problem_id, closed):
         return {"problem_id": problem_id, "problem_status": "close", "problem_status_date": at(closed)}
 
-    rig = Rig(spark, tmp_path, OverdueAlerts, ["inspection_feed"])
+    rig = Rig(spark, tmp_path, OverdueAlerts, ["inspection_feed"], max_changes=max_changes)
     rig.land(*({"problem_id": key, "problem_type": "Emergency", "received_date": at(0)} for key in "12"))
     assert rig.run() == []
     rig.land({"problem_id": "unrelated", "fetched_at": hour(72)})
