@@ -78,6 +78,19 @@ def similar_pairs(
     return pairs.distinct(), members
 
 
+def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of `similar_pairs` with `n_links`, the number of other documents that each is linked with.
+
+    A pair counts for all copies at its other end, so copies are never expanded into pairs.
+    """
+    classes = materialize(members.groupBy("representative").agg(F.count("*").alias("copies")))
+    ends = pairs.selectExpr("stack(2, low_id, high_id, high_id, low_id) AS (representative, other)")
+    partners = spread_join(materialize(ends), classes.toDF("other", "copies"), ["other"], "inner").drop("other")
+    linked = partners.unionByName(classes.withColumn("copies", F.col("copies") - 1))
+    totals = linked.groupBy("representative").agg(F.sum("copies").alias("n_links"))
+    return spread_join(members, totals, ["representative"]).select(*members.columns, "n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hearthlake.llm import jaccard_join
-from hearthlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
+from hearthlake.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_components, similar_pairs
 from hearthlake.llm.prefix_tree import OrderedSet, PrefixTree
 from hearthlake.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, with_extras, words_of
@@ -64,7 +64,7 @@ def test_components_equal_brute_force_when_crowded_trees_are_cut(spark, as_if_la
     assert sorted(map(tuple, near_duplicate_components(docs).collect())) == wanted
 
 
-def test_pairs_equal_brute_force_at_other_settings(spark, tiny_trees):
+def test_pairs_and_link_counts_equal_brute_force_at_other_settings(spark, tiny_trees):
     texts = hard_texts()
     sets = [shingles(text, 2) for text in texts]
     first = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
@@ -72,6 +72,8 @@ def test_pairs_equal_brute_force_at_other_settings(spark, tiny_trees):
     wanted = [(one, other) for one, other in combinations(sorted(set(first)), 2) if linked(sets[one], sets[other], 85)]
     assert sorted(map(tuple, pairs.collect())) == wanted
     assert [row.representative for row in sorted(members.collect())] == first
+    n_links = [sum(linked(own, other, 85) for other in sets) - bool(own) for own in sets]
+    assert [row.n_links for row in sorted(link_counts(pairs, members).collect())] == n_links
 
 
 def test_one_document_of_each_group_stays(spark):
