@@ -35,7 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw up to 60% of the tokens with sources, languages and topics evened out. Null is a source and a language."""
+    """Draw 60% of the tokens with sources, languages and topics evened out. Null is a source and a language."""
     return mix_documents(docs)
 
 

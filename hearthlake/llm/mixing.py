@@ -27,6 +27,8 @@ from hearthlake.storage.scratch import cached
 MAX_CELLS = 1_000_000
 MAX_SWEEPS = 300
 TOLERANCE = 1e-5
+# Contradicting targets push rates apart without end; these limits keep them positive and finite.
+_RANGE = (1e-100, 1e100)
 
 _log = logging.getLogger(__name__)
 
@@ -80,10 +82,11 @@ def fit_mix(
 ) -> Mix:
     """Rake the tokens to the `targets`, by column, so that `budget_share` of them are drawn.
 
-    No document is drawn more than `max_epochs` times. If the targets can't be met at that budget, the largest
-    one is taken at which they can. Targets that contradict each other at any budget leave a `gap` and a
-    warning, and the first column's then prevail. Targets for values without tokens are dropped and the
-    others scaled up. Null and negative token counts are 0.
+    No document is drawn more than `max_epochs` times. A value too scarce to fill its target is taken whole, and
+    the column's other values make up for it in proportion to their weights. That leaves a `gap` and a warning,
+    as do targets that contradict each other, of which the first column's prevail. The budget is missed, also with
+    a warning, only if all tokens with a positive weight can't fill it. Targets for values without tokens are
+    dropped and the others scaled up. Null and negative token counts are 0.
     """
     dimensions = [f"dimension_{number}" for number in range(len(targets))]
     values = [named(column).cast("string").alias(dimension) for column, dimension in zip(targets, dimensions)]
@@ -97,11 +100,13 @@ def fit_mix(
         cells = by_cell.agg(F.sum("tokens").cast("double").alias("tokens")).toArrow().sort_by("cell")
     tokens = cells["tokens"].to_numpy()
     constraints = list(zip(np.unravel_index(cells["cell"].to_numpy(), shape), (margin.shares for margin in margins)))
-    rates, budget_share, gap = _rake_within_budget(tokens / tokens.sum(), constraints[::-1], budget_share, max_epochs)
+    rates, drawn_share, gap = _rake(tokens / tokens.sum(), constraints, budget_share, max_epochs)
+    if len(tokens) and drawn_share < budget_share - TOLERANCE:
+        _log.warning("Only %.4f of the tokens can be drawn, not %.4f", drawn_share, budget_share)
     if gap > TOLERANCE:
-        _log.warning("The targets contradict each other; shares miss them by up to %.4f", gap)
+        _log.warning("Values are too scarce or targets contradict each other; shares miss them by up to %.4g", gap)
     cell_rates = pa.table({"cell": cells["cell"], "rate": rates})
-    return Mix(dict(zip(targets, margins)), tokens_col, cell_rates, budget_share, gap)
+    return Mix(dict(zip(targets, margins)), tokens_col, cell_rates, drawn_share, gap)
 
 
 def with_draws(docs: DataFrame, mix: Mix, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
@@ -163,35 +168,41 @@ def _rake(
     present: np.ndarray, constraints: list[tuple[np.ndarray, np.ndarray]], budget: float, cap: float
 ) -> tuple[np.ndarray, float, float]:
     """Rates, budget and gap. A constraint is each cell's value on one dimension, and the values' target shares."""
+    rates = np.zeros(len(present))
+    wanted = np.all([shares[values] > 0 for values, shares in constraints], axis=0)
+    present, constraints = present[wanted], [(values[wanted], shares) for values, shares in constraints]
+    budget = min(budget, cap * present.sum())
+    if budget <= 0:
+        return rates, 0.0, 0.0
+    steps = []
+    for values, shares in constraints:
+        held, groups = np.unique(values, return_inverse=True)
+        own = np.bincount(groups, present)
+        own_rates = _fill(own, shares[held] / own, np.zeros(len(own), int), np.array([budget]), cap)
+        steps.append((groups, own * own_rates, (own_rates >= cap)[groups]))
     uncapped = np.full(len(present), float(budget))
 
-    def drawn(values: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        return np.bincount(values, present * np.minimum(uncapped, cap), len(shares)) / budget
+    def drawn(groups: np.ndarray, n_groups: int = 0) -> np.ndarray:
+        return np.bincount(groups, present * np.minimum(uncapped, cap), n_groups)
 
     for _ in range(MAX_SWEEPS):
-        for values, shares in constraints:
-            uncapped = np.minimum(uncapped * (shares / np.maximum(drawn(values, shares), 1e-100))[values], 1e100)
-        gap = max(np.abs(drawn(values, shares) - shares).max() for values, shares in constraints)
-        if gap <= TOLERANCE:
+        for groups, goals, whole in reversed(steps):
+            uncapped = np.where(whole, cap, np.clip(uncapped * (goals / drawn(groups))[groups], *_RANGE))
+        if all(np.abs(drawn(groups) - goals).sum() <= TOLERANCE * budget for groups, goals, _ in steps):
             break
-    return np.minimum(uncapped, cap), budget, float(gap)
-
-
-def _rake_within_budget(
-    present: np.ndarray, constraints: list[tuple[np.ndarray, np.ndarray]], budget: float, cap: float
-) -> tuple[np.ndarray, float, float]:
-    """`_rake` at `budget`, or at the largest smaller one that bisection finds to work."""
-    wanted = _rake(present, constraints, budget, cap)
-    if wanted[2] <= TOLERANCE:
-        return wanted
-    # Up to this budget no cell reaches the cap, so any targets that agree with each other are met.
-    rates, _, gap = _rake(present, constraints, budget, np.inf)
-    low, high = budget * cap / max(rates.max(), cap), budget
-    best = rates * low / budget, low, gap
-    while gap <= TOLERANCE and high - low > budget / 1000:
-        trial = _rake(present, constraints, (low + high) / 2, cap)
-        if trial[2] <= TOLERANCE:
-            best, low = trial, trial[1]
-        else:
-            high = trial[1]
-    return np.minimum(best[0], cap), *best[1:]
+    # Whether or not the sweeps agreed, this meets the first dimension's goals and with them the budget.
+    rates[wanted] = uncapped = _fill(present, uncapped, *steps[0][:2], cap)
+    gap = max(np.abs(drawn(values, len(shares)) / budget - shares).max() for values, shares in constraints)
+    return rates, float(budget), float(gap)
+
+
+def _fill(present: np.ndarray, rates: np.ndarray, groups: np.ndarray, goals: np.ndarray, cap: float) -> np.ndarray:
+    """Scale each group's rates until it draws its goal. Rates stop at the cap, and the others rise in their place."""
+    full = np.zeros(len(rates), bool)
+    while True:
+        taken, free = np.bincount(groups, present * cap * full), np.bincount(groups, present * rates * ~full)
+        factors = np.maximum((goals - taken) / np.where(free > 0, free, 1), taken > 0)
+        rates = np.where(full, cap, rates * factors[groups])
+        if not (rates > cap).any():
+            return rates
+        full = rates >= cap

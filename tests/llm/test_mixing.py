@@ -46,11 +46,31 @@ def test_raking_keeps_the_odds_ratio(spark):
     assert found == pytest.approx([50 / 400, 25 / 100, 25 / 100, 50 / 100], abs=1e-4)
 
 
-def test_the_budget_shrinks_to_what_the_scarcest_source_can_fill(spark):
+@pytest.mark.parametrize(("asked", "rate", "drawn"), [(0.5, 0.5, 0.5), (0.9, 1, 0.9), (0.95, 1, 0.9)])
+def test_a_scarce_source_is_taken_whole_and_the_wanted_others_fill_the_budget(spark, caplog, asked, rate, drawn):
     rows = [("a", "x", 800), ("b", "x", 100), ("unnamed", "x", 100), ("a", None, None), ("c", "x", -4)]
-    found, mix = rates(spark, rows, {"source": {"a": 1, "b": 1, "c": 1}}, 0.9)
-    assert found == pytest.approx([0.125, 1, 0, 0.125, 0], abs=1e-3)
-    assert mix.budget_share == pytest.approx(0.2, abs=1e-3)
+    found, mix = rates(spark, rows, {"source": {"a": 1, "b": 1, "c": 1}}, asked)
+    assert found == pytest.approx([rate, 1, 0, rate, 0])
+    assert (mix.budget_share, mix.gap) == pytest.approx((drawn, 0.5 - 0.1 / drawn))
+    assert "too scarce" in caplog.text
+    assert ("can be drawn" in caplog.text) == (drawn < asked)
+
+
+@pytest.mark.parametrize("stray", [(None, "x", 100), ("new", None, 100)])
+def test_one_stray_document_barely_changes_the_mix(spark, stray):
+    rows = [(f"site{n}", lang, 100_000 + 9000 * n) for n in range(20) for lang in "xy"]
+    targets = {"source": Recipe().source, "lang": Recipe().lang}
+    without, _ = rates(spark, rows, targets, 0.6)
+    found, _ = rates(spark, [*rows, stray], targets, 0.6)
+    tokens = [row[2] for row in (*rows, stray)]
+    assert found == pytest.approx([*without, 1], abs=1e-3)
+    assert sum(rate * count for rate, count in zip(found, tokens)) == pytest.approx(0.6 * sum(tokens))
+
+
+def test_contradicting_targets_still_fill_the_budget(spark):
+    rows = [("a", "x", 100), ("a", "y", 900), ("b", "x", 1000)]
+    found, mix = rates(spark, rows, {"source": {"a": 1, "b": 1}, "lang": {"x": 99, "y": 1}}, 0.5)
+    assert (*found, mix.budget_share, mix.gap) == pytest.approx((1, 4 / 9, 0.5, 0.5, 0.39))
 
 
 def test_contradicting_targets_leave_a_gap_and_the_first_prevails(spark):
