@@ -3,32 +3,25 @@
 Spark totals the tokens of each cell, such as one source in one language on one topic. Raking scales the
 cells to each dimension's target shares in turn until all are met, which keeps the corpus's associations
 between the dimensions. A cell's fitted tokens over its present ones is the rate at which its documents
-are drawn. Documents are never shuffled, so a hot source costs nothing extra.
+are drawn. Documents are shuffled only if the rates are too many to broadcast, and hot cells are then salted.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.columns import named, unused_name
+from hearthlake.llm.raking import TOLERANCE, Dimension, rake
 from hearthlake.llm.topics import size_and_topic
-from hearthlake.storage.scratch import cached
+from hearthlake.operators.joins import attach_summary
 
-# The bound on the table that is fitted in one place and broadcast.
-MAX_CELLS = 1_000_000
-MAX_SWEEPS = 300
-TOLERANCE = 1e-5
-# Contradicting targets push rates apart without end; these limits keep them positive and finite.
-_RANGE = (1e-100, 1e100)
+# Keys are values in hexadecimal, so none is spelt like this one.
+_NULL_KEY = "null"
 
 _log = logging.getLogger(__name__)
 
@@ -37,11 +30,10 @@ _log = logging.getLogger(__name__)
 class Tempered:
     """Target weights that are the present token counts to the power `exponent`: 1 keeps the shares, 0 evens them.
 
-    The `max_values` largest values have a target each. All others, and null, share one.
+    Every value has its own target, and so has null.
     """
 
     exponent: float
-    max_values: int = 250
 
 
 # Weights by value. The key None stands for null and all unnamed values, which otherwise have weight 0.
@@ -59,20 +51,13 @@ class Recipe:
     seed: int = 0
 
 
-class _Margin(NamedTuple):
-    """A dimension's named values, and the target share of all other values followed by that of each named one."""
-
-    values: list[str]
-    shares: np.ndarray
-
-
 @dataclass(frozen=True)
 class Mix:
     """Fitted rates by cell. `gap` is the largest distance of an expected share from its target."""
 
-    margins: dict[str, _Margin]
+    targets: Mapping[str, Target]
     tokens_col: str
-    rates: pa.Table
+    rates: DataFrame
     budget_share: float
     gap: float
 
@@ -88,25 +73,16 @@ def fit_mix(
     a warning, only if all tokens with a positive weight can't fill it. Targets for values without tokens are
     dropped and the others scaled up. Null and negative token counts are 0.
     """
-    dimensions = [f"dimension_{number}" for number in range(len(targets))]
-    values = [named(column).cast("string").alias(dimension) for column, dimension in zip(targets, dimensions)]
-    with cached(docs.groupBy(*values).agg(F.sum(F.greatest(named(tokens_col), F.lit(0))).alias("tokens"))) as totals:
-        totals = totals.where(F.col("tokens") > 0)
-        margins = [_margin(totals, dimension, target) for dimension, target in zip(dimensions, targets.values())]
-        shape = [len(margin.shares) for margin in margins]
-        if math.prod(shape) > MAX_CELLS:
-            raise ValueError(f"The targets span more than {MAX_CELLS} cells; name fewer values")
-        by_cell = totals.groupBy(_cell(dict(zip(dimensions, margins))).alias("cell"))
-        cells = by_cell.agg(F.sum("tokens").cast("double").alias("tokens")).toArrow().sort_by("cell")
-    tokens = cells["tokens"].to_numpy()
-    constraints = list(zip(np.unravel_index(cells["cell"].to_numpy(), shape), (margin.shares for margin in margins)))
-    rates, drawn_share, gap = _rake(tokens / tokens.sum(), constraints, budget_share, max_epochs)
-    if len(tokens) and drawn_share < budget_share - TOLERANCE:
+    keys = _keys(targets)
+    dimensions = [_dimension(key, target) for key, target in zip(keys, targets.values())]
+    tokens = F.sum(F.greatest(named(tokens_col), F.lit(0))).cast("double").alias("tokens")
+    cells = docs.groupBy(*(value.alias(key) for key, value in keys.items())).agg(tokens).where("tokens > 0")
+    rates, drawn_share, gap = rake(cells, dimensions, budget_share, max_epochs)
+    if drawn_share < budget_share - TOLERANCE:
         _log.warning("Only %.4f of the tokens can be drawn, not %.4f", drawn_share, budget_share)
     if gap > TOLERANCE:
         _log.warning("Values are too scarce or targets contradict each other; shares miss them by up to %.4g", gap)
-    cell_rates = pa.table({"cell": cells["cell"], "rate": rates})
-    return Mix(dict(zip(targets, margins)), tokens_col, cell_rates, drawn_share, gap)
+    return Mix(dict(targets), tokens_col, rates, drawn_share, gap)
 
 
 def with_draws(docs: DataFrame, mix: Mix, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
@@ -115,12 +91,13 @@ def with_draws(docs: DataFrame, mix: Mix, id_col: str = "doc_id", seed: int = 0)
     The draw is a hash of the seed, the id and the token count, so it survives reruns, and repeated rows are
     drawn or left together. A null id is an id like any other. A cell without tokens has rate 0.
     """
-    cell, rate = unused_name(docs, "cell"), unused_name(docs, "rate")
-    rates = F.broadcast(docs.sparkSession.createDataFrame(mix.rates).toDF(cell, rate))
+    keys, rate = _keys(mix.targets), unused_name(docs, "rate")
+    packed = docs.select(*(value.alias(key) for key, value in keys.items()), F.struct("*").alias("row"))
+    rated = attach_summary(packed, mix.rates, list(keys)).select("row.*", F.col("rate").alias(rate))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(id_col), named(mix.tokens_col)), 11) / 2.0**53
     expected = F.coalesce(rate, F.lit(0.0))
     results = {"sample_rate": expected, "copies": F.ceil(expected - uniform).cast("int")}
-    return docs.withColumn(cell, _cell(mix.margins)).join(rates, cell, "left").withColumns(results).drop(cell, rate)
+    return rated.withColumns(results).drop(rate)
 
 
 def mix_decisions(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -132,77 +109,32 @@ def mix_decisions(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows that the recipe draws, each at most once and with its columns unchanged.
 
-    Size and topic come from the text, even if the table has columns of those names. `docs` is read twice.
+    Size and topic come from the text, even if the table has columns of those names. `docs` is read twice, and
+    once more to find hot cells if the rates are too many to broadcast.
     """
     packed = docs.select("doc_id", "source", "lang", size_and_topic(docs).alias("measured"), F.struct("*").alias("row"))
     return mix_decisions(packed.select("*", "measured.*"), recipe).where(F.col("copies") > 0).select("row.*")
 
 
-def _margin(totals: DataFrame, dimension: str, target: Target) -> _Margin:
-    by_value = totals.groupBy(F.col(dimension).alias("value")).agg(F.sum("tokens").alias("tokens"))
+def _keys(targets: Mapping[str, Target]) -> dict[str, Column]:
+    """The columns that name a row's cell. They are never null, so they can be joined on."""
+    keys = {}
+    for number, (column, target) in enumerate(targets.items()):
+        value = named(column).cast("string")
+        if not isinstance(target, Tempered):
+            value = F.when(value.isin([name for name in target if name is not None]), value)
+        keys[f"dimension_{number}"] = _key(value)
+    return keys
+
+
+def _key(value: Column) -> Column:
+    return F.coalesce(F.hex(value.cast("string")), F.lit(_NULL_KEY))
+
+
+def _dimension(key: str, target: Target) -> Dimension:
     if isinstance(target, Tempered):
-        present = dict(by_value.dropna().orderBy(F.desc("tokens"), "value").take(target.max_values))
-    else:
-        present = dict(by_value.where(F.col("value").isin([value for value in target if value is not None])).collect())
-    values = sorted(present)
-    rest = (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(present.values())
-    tokens = np.array([rest, *map(present.get, values)], float)
-    tempered = isinstance(target, Tempered)
-    wished = tokens**target.exponent if tempered else [target.get(value, 0) for value in (None, *values)]
-    weights = np.where(tokens > 0, wished, 0.0)
-    if (weights < 0).any():
+        return Dimension(key, F.lit(1.0), target.exponent)
+    if any(weight < 0 for weight in target.values()):
         raise ValueError("A target weight can't be negative")
-    return _Margin(values, weights / (weights.sum() or 1))
-
-
-def _cell(margins: Mapping[str, _Margin]) -> Column:
-    """The number of a row's cell in the table of all combinations."""
-    cell = F.lit(0).cast("long")
-    for column, margin in margins.items():
-        position = F.array_position(F.lit(margin.values).cast("array<string>"), named(column).cast("string"))
-        cell = cell * len(margin.shares) + F.coalesce(position, F.lit(0))
-    return cell
-
-
-def _rake(
-    present: np.ndarray, constraints: list[tuple[np.ndarray, np.ndarray]], budget: float, cap: float
-) -> tuple[np.ndarray, float, float]:
-    """Rates, budget and gap. A constraint is each cell's value on one dimension, and the values' target shares."""
-    rates = np.zeros(len(present))
-    wanted = np.all([shares[values] > 0 for values, shares in constraints], axis=0)
-    present, constraints = present[wanted], [(values[wanted], shares) for values, shares in constraints]
-    budget = min(budget, cap * present.sum())
-    if budget <= 0:
-        return rates, 0.0, 0.0
-    steps = []
-    for values, shares in constraints:
-        held, groups = np.unique(values, return_inverse=True)
-        own = np.bincount(groups, present)
-        own_rates = _fill(own, shares[held] / own, np.zeros(len(own), int), np.array([budget]), cap)
-        steps.append((groups, own * own_rates, (own_rates >= cap)[groups]))
-    uncapped = np.full(len(present), float(budget))
-
-    def drawn(groups: np.ndarray, n_groups: int = 0) -> np.ndarray:
-        return np.bincount(groups, present * np.minimum(uncapped, cap), n_groups)
-
-    for _ in range(MAX_SWEEPS):
-        for groups, goals, whole in reversed(steps):
-            uncapped = np.where(whole, cap, np.clip(uncapped * (goals / drawn(groups))[groups], *_RANGE))
-        if all(np.abs(drawn(groups) - goals).sum() <= TOLERANCE * budget for groups, goals, _ in steps):
-            break
-    # Whether or not the sweeps agreed, this meets the first dimension's goals and with them the budget.
-    rates[wanted] = uncapped = _fill(present, uncapped, *steps[0][:2], cap)
-    gap = max(np.abs(drawn(values, len(shares)) / budget - shares).max() for values, shares in constraints)
-    return rates, float(budget), float(gap)
-
-
-def _fill(present: np.ndarray, rates: np.ndarray, groups: np.ndarray, goals: np.ndarray, cap: float) -> np.ndarray:
-    """Scale each group's rates until it draws its goal. Rates stop at the cap, and the others rise in their place."""
-    full = np.zeros(len(rates), bool)
-    while True:
-        taken, free = np.bincount(groups, present * cap * full), np.bincount(groups, present * rates * ~full)
-        factors = np.maximum((goals - taken) / np.where(free > 0, free, 1), taken > 0)
-        rates = np.where(full, cap, rates * factors[groups])
-        if not (rates > cap).any():
-            return rates
-        full = rates >= cap
+    pairs = [(_key(F.lit(value)), F.lit(float(weight))) for value, weight in {None: 0, **target}.items()]
+    return Dimension(key, F.create_map(*(part for pair in pairs for part in pair))[F.col(key)], 0)

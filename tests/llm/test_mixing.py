@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.mixing import Recipe, Tempered, fit_mix, mix_documents, with_draws
 from hearthlake.llm.topics import size_and_topic
+from tests.large_plans import plans_for_large_data
 from tests.llm.corpus import ODD_TEXTS, plan_of, prose, table, with_extras
 
 CELLS = "doc_id long, source string, lang string, n_tokens long"
@@ -79,10 +80,29 @@ def test_contradicting_targets_leave_a_gap_and_the_first_prevails(spark):
     assert (*found, mix.gap) == pytest.approx((0.5, 0.5, 0.4))
 
 
-def test_a_long_tail_shares_one_target(spark):
-    rows = [("a", "x", 600), ("b", "x", 100), ("c", "x", 100), (None, "x", 100)]
-    found, _ = rates(spark, rows, {"source": Tempered(0, max_values=2)}, 1 / 6)
-    assert found == pytest.approx([50 / 600, 0.5, 0.25, 0.25])
+def test_every_source_of_a_long_tail_has_its_own_target(spark):
+    sources = [None, "", "null", *(f"site{n}" for n in range(997))]
+    rows = [(source, "x", 1000 + n) for n, source in enumerate(sources)]
+    found, _ = rates(spark, rows, {"source": Tempered(0.3)}, 0.6)
+    level = 0.6 * sum(row[2] for row in rows) / sum(row[2] ** 0.3 for row in rows)
+    assert found == pytest.approx([level * row[2] ** -0.7 for row in rows])
+
+
+def test_targets_may_span_millions_of_combinations(spark):
+    rows = [(f"site{n}", f"lang{n}", 100) for n in range(1500)]
+    found, _ = rates(spark, rows, {"source": Tempered(0.3), "lang": Tempered(0.8)}, 0.6)
+    assert found == pytest.approx([0.6] * 1500)
+
+
+def test_cells_too_many_for_memory_get_the_same_rates(spark):
+    rows = [("a", "x", 100)] * 8 + [("a", None, 700), ("b", "x", 400), ("b", None, 300), (None, "x", 10), ("b", "z", 9)]
+    targets = {"source": Tempered(0.3), "lang": {"x": 1, None: 1, "z": 0}}
+    expected, small = rates(spark, rows, targets, 0.6)
+    with plans_for_large_data(spark):
+        found, large = rates(spark, rows, targets, 0.6)
+        assert rates(spark, [], targets, 0.6)[0] == []
+    assert (*found, large.budget_share, large.gap) == pytest.approx((*expected, 0.6, small.gap))
+    assert found[-2:] == pytest.approx([1, 0])
 
 
 def test_odd_documents_are_drawn_unchanged_and_alike_in_any_order(spark):
