@@ -12,6 +12,7 @@ number of bands follows from that bound and from the share of matches that may b
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -44,12 +45,39 @@ class _Wording(NamedTuple):
     span: int
 
 
+class _Traces(NamedTuple):
+    """The shingles of `width` words that a text shares with a template, and the words at which they start."""
+
+    wording: _Wording
+    width: int
+    needed: float
+    places: list[int]
+    shingles: list[int]
+
+    def match(self, first_word: int, end_word: float = math.inf) -> _Match | None:
+        """The best stretch from `first_word` that stops before `end_word`, if it holds enough of the template.
+
+        It ends with its last new shingle, so it doesn't reach into a repetition that follows.
+        """
+        first = bisect_left(self.places, first_word)
+        end = bisect_left(self.places, min(first_word + self.wording.span, end_word - self.width + 1))
+        if end - first < self.needed or len(shared := dict.fromkeys(self.shingles[first:end])) < self.needed:
+            return None
+        last_word = self.places[self.shingles.index(next(reversed(shared)), first)] + self.width - 1
+        containment = len(shared) / len(self.wording.shingles)
+        return _Match(containment, len(shared), self.wording.license, first_word, last_word, self)
+
+
 class _Match(NamedTuple):
     containment: float
     n_shared: int
     license: str
     first_word: int
     last_word: int
+    traces: _Traces
+
+    def merit(self) -> tuple:
+        return self.containment, self.n_shared, self.license, self.first_word - self.last_word, -self.first_word
 
 
 def bands_needed(least_similarity: float, miss_probability: float) -> int:
@@ -68,8 +96,8 @@ def with_licenses(
     """Add `licenses`, the sorted names found in each text, and `license_matches`, without a shuffle.
 
     A match has its license, its containment and its range of code points, counted from 0 with the end
-    excluded. Each template reports its best place, the earliest on a tie. Of overlapping matches the
-    highest containment stays, then the most shingles, then the license that sorts last. Null and empty
+    excluded. Every place of every template is reported. Of overlapping matches the highest containment stays,
+    then the most shingles, the license that sorts last, the shortest and the earliest. Null and empty
     texts give empty lists. Each row is scanned alone, so repeated rows stay repeated.
     """
     if len(templates) > MAX_TEMPLATES:
@@ -107,35 +135,26 @@ class _BandIndex:
         return mix(signature + self._seeds).reshape(-1, ROWS_PER_BAND).sum(axis=1)
 
     def matches(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[_Match]:
-        """The best match of each template in one text, whose shingles at `known` occur in some template.
+        """All matches of the templates in one text, whose shingles at `known` occur in some template.
 
-        A window without such a shingle has no minimum in common with a template and isn't signed.
+        A window without such a shingle has no minimum in common with a template and isn't signed. A template that
+        any window retrieves is verified once over the whole text, so overlapping windows find nothing twice.
         """
         blocks = set((known // self.stride).tolist())
-        best: dict[int, _Match] = {}
+        retrieved: set[int] = set()
         for block in sorted(blocks | {block - 1 for block in blocks if block}):
             start = block * self.stride
             window = shingles[start : start + 2 * self.stride]
             keys = self._band_keys(window)
             low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
             buckets = map(slice, low[low < high].tolist(), high[low < high].tolist())
-            for number in {number for bucket in buckets for number in self._key_owners[bucket].tolist()}:
-                match = self._verify(self.wordings[number], window, start)
-                if match and (number not in best or match.n_shared > best[number].n_shared):
-                    best[number] = match
-        return iter(best.values())
-
-    def _verify(self, wording: _Wording, window: np.ndarray, start: int) -> _Match | None:
-        places = np.flatnonzero(_is_among(window, wording.shingles))
-        needed = self.min_containment * len(wording.shingles)
-        ends = np.searchsorted(places, places + wording.span).tolist()
-        found = window[places].tolist()
-        counts = [len(set(found[first:end])) if end - first >= needed else 0 for first, end in enumerate(ends)]
-        if max(counts, default=0) < needed:
-            return None
-        first = counts.index(max(counts))
-        words = start + places[first], start + places[ends[first] - 1] + self.width - 1
-        return _Match(counts[first] / len(wording.shingles), counts[first], wording.license, *words)
+            retrieved.update(number for bucket in buckets for number in self._key_owners[bucket].tolist())
+        for number in retrieved:
+            wording = self.wordings[number]
+            places = known[_is_among(shingles[known], wording.shingles)]
+            needed = self.min_containment * len(wording.shingles)
+            traces = _Traces(wording, self.width, needed, places.tolist(), shingles[places].tolist())
+            yield from filter(None, map(traces.match, traces.places))
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -163,17 +182,28 @@ def _scan(indexes: list[_BandIndex], texts: pa.Array) -> pa.StructArray:
     _, text_starts = text_bytes(texts)
     reports: list[list[tuple]] = [[] for _ in range(len(texts))]
     for text, matches in found.items():
+        byte, code_point = text_starts[text], 0
         for match in _without_overlaps(matches):
             ends = words.starts[words.first[text] + match.first_word], words.ends[words.first[text] + match.last_word]
-            code_points = (np.count_nonzero(words.data[text_starts[text] : end] & 0xC0 != 0x80) for end in ends)
+            code_points = [code_point + np.count_nonzero(words.data[byte:end] & 0xC0 != 0x80) for end in ends]
             reports[text].append((match.license, match.containment, *code_points))
+            byte, code_point = ends[1], code_points[1]
     names = pa.array([sorted({license for license, *_ in report}) for report in reports], pa.list_(pa.string()))
     return struct_of(licenses=names, license_matches=pa.array(reports, pa.list_(_MATCH)))
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
+    """Keep matches from the best down. One that runs into a better one competes again with the part before it."""
+    waiting = sorted(matches, key=_Match.merit)
+    taken = bytearray(max((match.last_word + 1 for match in matches), default=0))
     kept: list[_Match] = []
-    for match in sorted(matches, reverse=True):
-        if all(match.last_word < other.first_word or other.last_word < match.first_word for other in kept):
+    while waiting:
+        match = waiting.pop()
+        first, end = match.first_word, match.last_word + 1
+        clash = taken.find(1, first, end)
+        if clash < 0:
             kept.append(match)
+            taken[first:end] = b"\x01" * (end - first)
+        elif shorter := match.traces.match(first, clash):
+            insort(waiting, shorter, key=_Match.merit)
     return sorted(kept, key=lambda match: match.first_word)

@@ -53,6 +53,26 @@ def test_several_notices_deep_in_a_long_text_are_told_apart(spark):
     assert [match.license for match in row.license_matches] == ["GPL-2.0", "All-Rights-Reserved", "GPL-3.0"]
 
 
+@pytest.mark.parametrize("between", ["", "é 東京", prose(1, 500)], ids=["adjacent", "close", "far"])
+def test_every_repetition_of_a_notice_is_reported(spark, between):
+    texts = [f" {between} ".join([template.text] * 5) for template in COMMON_TEMPLATES]
+    for row, template in zip(scan(spark, texts), COMMON_TEMPLATES, strict=True):
+        found = [(match.license, row.text[match.start : match.end]) for match in row.license_matches]
+        assert found == [(template.license, template.text.strip())] * 5
+
+
+def test_an_edited_notice_is_not_hidden_by_an_exact_one(spark):
+    # The edits to the notice are made up for the test.
+    words = STANDARD_NOTICES["GPL-2.0"].split()
+    in_the_middle, at_the_start = (" ".join([*words[:at], "blorf", *words[at + 1 :]]) for at in (12, 1))
+    texts = [
+        f"{STANDARD_NOTICES['GPL-3.0']} {prose(1, 300)} {in_the_middle}",
+        f"{at_the_start} {STANDARD_NOTICES['GPL-2.0']}",
+    ]
+    found = [[match.license for match in row.license_matches] for row in scan(spark, texts)]
+    assert found == [["GPL-3.0", "GPL-2.0"], ["GPL-2.0", "GPL-2.0"]]
+
+
 def test_odd_rows_have_no_licenses_and_keep_their_columns(spark):
     docs = with_extras(table(spark, [(None, text) for text in [*ODD_TEXTS * 2, "all rights", "reserved"]]), "licenses")
     found = [(row.licenses, row.license_matches, row["odd.name"]) for row in with_licenses(docs).collect()]
