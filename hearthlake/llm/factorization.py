@@ -34,8 +34,10 @@ class FactorizationMachine:
         log_odds = self.bias + np.bincount(rows, alone[features], n_rows) + (sums**2).sum(axis=0) / 2
         return (1 + np.tanh(log_odds / 2)) / 2, sums
 
-    def gradients(self, examples: pa.ListArray, positives: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the penalised loss by bias, weights and factors."""
+    def gradients(
+        self, examples: pa.ListArray, positives: np.ndarray, totals: np.ndarray, sizes: np.ndarray
+    ) -> list[np.ndarray]:
+        """The gradient of the loss by bias, weights and factors, each feature penalised relative to its size."""
         rows, features = examples.value_parent_indices().to_numpy(), examples.flatten().to_numpy().astype(np.int64)
         predicted, sums = self._forward(rows, features, len(examples))
         errors = predicted * totals - positives
@@ -45,26 +47,34 @@ class FactorizationMachine:
 
         of_weights = by_feature(errors)
         of_sums = np.array([by_feature(errors * factor_sums) for factor_sums in sums]).reshape(self.factors.shape)
-        of_factors = of_sums + self.factors * (FACTOR_L2 - of_weights)
-        return [errors.sum(keepdims=True), of_weights + WEIGHT_L1 * np.sign(self.weights), of_factors]
+        of_factors = of_sums + self.factors * (FACTOR_L2 / sizes**2 - of_weights)
+        return [errors.sum(keepdims=True), of_weights + WEIGHT_L1 / sizes * np.sign(self.weights), of_factors]
 
 
 def fit_machine(
-    examples: pa.ListArray, positives: np.ndarray, totals: np.ndarray, n_features: int, rank: int, seed: int
+    examples: pa.ListArray, positives: np.ndarray, totals: np.ndarray, n_own: int, n_shared: int, rank: int, seed: int
 ) -> FactorizationMachine:
-    """Fit by Adam. Each example lists its features, and stands for `totals` rows of which `positives` have label 1."""
-    random = np.random.default_rng(seed)
+    """Fit by Adam. Each example lists its features, and stands for `totals` rows of which `positives` have label 1.
+
+    The `n_shared` features follow the `n_own` ones. A row has so many of them that the machine could learn it by
+    heart, so they are fitted as if they were smaller: an average row's together are as long as one own feature.
+    """
+    random, n_features = np.random.default_rng(seed), n_own + n_shared
     prior = np.log([(positives.sum() + 0.5) / (totals.sum() - positives.sum() + 1.5)])
-    machine = FactorizationMachine(prior, np.zeros(n_features), random.normal(0, 0.01, (rank, n_features)))
+    if not 0 < positives.sum() < totals.sum():
+        return FactorizationMachine(prior, np.zeros(n_features), np.zeros((rank, n_features)))
+    shared_per_row = np.count_nonzero(examples.flatten().to_numpy() >= n_own) / len(examples)
+    sizes = np.repeat([1, max(shared_per_row, 1) ** -0.5], [n_own, n_shared])
+    machine = FactorizationMachine(prior, np.zeros(n_features), random.normal(0, 0.01, (rank, n_features)) * sizes)
     parameters = [machine.bias, machine.weights, machine.factors]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step in range(1, STEPS + 1) if n_features else ():
+    for step in range(1, STEPS + 1):
         batch = random.choice(len(examples), min(BATCH_ROWS, len(examples)), replace=False)
         scale = len(examples) / len(batch)
-        gradients = machine.gradients(examples.take(batch), positives[batch] * scale, totals[batch] * scale)
+        gradients = machine.gradients(examples.take(batch), positives[batch] * scale, totals[batch] * scale, sizes)
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.9**step) / (1 - 0.8**step)
         # Factors act through products and take smaller steps.
-        for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, (1, 1, 0.1)):
+        for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, (1, sizes, sizes / 10)):
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             values -= pace * rate * mean / (np.sqrt(square) + 1e-8)

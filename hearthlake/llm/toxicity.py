@@ -4,6 +4,9 @@ Besides a weight, each term has a few latent factors, and every two terms of a t
 theirs. So the model can learn that an insult is toxic beside a mention of a group and harmless elsewhere,
 which no sum of weights can express. A text's terms are its words and their first bytes, which stand in
 for stems. Only the text is an input.
+
+Terms that tell the label on their own have a feature each. All others are hashed into a fixed number of shared
+features, so a term that matters only beside another one still has factors.
 """
 
 from __future__ import annotations
@@ -27,12 +30,13 @@ STEM_BYTES = (4, 6)
 TERM_BITS = 40
 # The likelihood-ratio statistic that one term in a thousand reaches by chance.
 MIN_EVIDENCE = 10.8
+SHARED_FEATURES = 1 << 14
 _TERMS_PER_BLOCK = 2 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms in use, and the machine whose features they are."""
+    """The hashes of the terms with a feature of their own, and the machine. Its shared features follow theirs."""
 
     vocabulary: pd.Index
     machine: FactorizationMachine
@@ -57,7 +61,8 @@ def fit_toxicity(
 
     `max_rows` bounds the training sample, which is drawn by a hash of the id; only its ids and labels are
     broadcast, so no text is shuffled. Spark counts all terms of the sample and picks the `max_terms` that
-    say most about the label. The machine is then fitted on the sample's distinct sets of those terms.
+    say most about the label for features of their own. The machine is then fitted on the sample's distinct sets
+    of features, own and shared.
 
     Labels with a null id or value are ignored, and an id with several labels has the largest. Without
     labels, or with one class only, every text gets the same score; without labels it is below one half.
@@ -72,14 +77,14 @@ def fit_toxicity(
     examples = rows.groupBy("features").agg(F.sum("label").alias("positives"), F.count("*").alias("total"))
     examples = examples.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
     counts = examples["positives"].to_numpy(), examples["total"].to_numpy()
-    machine = fit_machine(examples["features"].combine_chunks(), *counts, len(vocabulary), rank, seed)
+    machine = fit_machine(examples["features"].combine_chunks(), *counts, len(vocabulary), SHARED_FEATURES, rank, seed)
     return ToxicityModel(vocabulary, machine)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from the threshold on. Nothing is shuffled.
 
-    A null or empty text scores like any text without known terms. Repeated rows stay repeated.
+    A null or empty text scores like any text without words. Repeated rows stay repeated.
     """
     scored = docs.withColumn("score", per_slice(docs.sparkSession, model.score, "double", text_of(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -91,15 +96,20 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stems = [words._replace(ends=np.minimum(words.ends, words.starts + size)) for size in STEM_BYTES]
     # The added number keeps a short word apart from the stem that is spelt the same.
     hashes = np.array([kind.hashes().view(np.int64) + number for number, kind in enumerate([words, *stems])])
-    pairs = np.sort(words.text_numbers() << TERM_BITS | hashes & (1 << TERM_BITS) - 1, axis=None)
+    return _distinct_pairs(words.text_numbers(), hashes & (1 << TERM_BITS) - 1)
+
+
+def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(rows << TERM_BITS | values, axis=None)
     pairs = pairs[run_starts(pairs)]
     return pairs >> TERM_BITS, pairs & (1 << TERM_BITS) - 1
 
 
 def _features(vocabulary: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and one of its features, ordered by text."""
     rows, hashes = _hashed_terms(texts)
-    features = vocabulary.get_indexer(hashes)
-    return rows[features >= 0], features[features >= 0]
+    own = vocabulary.get_indexer(hashes)
+    return _distinct_pairs(rows, np.where(own >= 0, own, len(vocabulary) + hashes % SHARED_FEATURES))
 
 
 def _feature_lists(vocabulary: pd.Index, texts: pa.Array) -> pa.ListArray:

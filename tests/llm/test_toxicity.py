@@ -18,11 +18,11 @@ from tests.llm.corpus import ODD_TEXTS, prose, table, with_extras
 LABELLED = "doc_id long, text string, toxic int"
 
 
-def aimed_insults(spark):
+def aimed_insults(spark, neutral_rows=True):
     """Each of two insults is toxic beside one group and harmless beside the other."""
     draw, rows = random.Random(0), []
     for doc_id in range(1500):
-        insult, group = (draw.randrange(2), draw.randrange(2)) if doc_id % 3 else (2, 3)
+        insult, group = (draw.randrange(2), draw.randrange(2)) if doc_id % 3 or not neutral_rows else (2, 3)
         words = ["Blorf", "snizz", ""][insult], prose(doc_id, 15), ["zuggans!", "quibbers", "", ""][group]
         rows.append((doc_id, " ".join(words), int(insult == group)))
     return table(spark, rows, LABELLED)
@@ -37,8 +37,9 @@ def test_the_machine_adds_up_all_pairs():
     assert machine.probabilities(np.ones(4, int), np.array(features), 2) == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
-def test_factors_learn_what_weights_alone_cannot(spark):
-    docs = aimed_insults(spark)
+@pytest.mark.parametrize("neutral_rows", [True, False], ids=["words_tell_alone", "only_pairs_tell"])
+def test_factors_learn_what_weights_alone_cannot(spark, neutral_rows):
+    docs = aimed_insults(spark, neutral_rows)
 
     def held_out_accuracy(rank):
         model = fit_toxicity(docs, docs.where("doc_id < 1100"), rank=rank, max_rows=1000)
