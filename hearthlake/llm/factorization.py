@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,10 +36,10 @@ class FactorizationMachine:
         return (1 + np.tanh(log_odds / 2)) / 2, sums
 
     def gradients(
-        self, examples: pa.ListArray, positives: np.ndarray, totals: np.ndarray, sizes: np.ndarray
+        self, examples: Sequence[bytes], positives: np.ndarray, totals: np.ndarray, sizes: np.ndarray
     ) -> list[np.ndarray]:
         """The gradient of the loss by bias, weights and factors, each feature penalised relative to its size."""
-        rows, features = examples.value_parent_indices().to_numpy(), examples.flatten().to_numpy().astype(np.int64)
+        rows, features = _set_bits(examples)
         predicted, sums = self._forward(rows, features, len(examples))
         errors = predicted * totals - positives
 
@@ -51,10 +52,24 @@ class FactorizationMachine:
         return [errors.sum(keepdims=True), of_weights + WEIGHT_L1 / sizes * np.sign(self.weights), of_factors]
 
 
+def as_bitmaps(n_features: int, feature_lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list as one bit per feature, so that an example has the same size however many features it holds."""
+    rows = np.repeat(np.arange(len(feature_lists)), feature_lists.value_lengths().to_numpy())
+    features = feature_lists.flatten().to_numpy()
+    bitmaps = np.zeros((len(feature_lists), (n_features + 7) // 8), np.uint8)
+    np.bitwise_or.at(bitmaps, (rows, features // 8), (1 << features % 8).astype(np.uint8))
+    return pa.array([bitmap.tobytes() for bitmap in bitmaps], pa.binary())
+
+
+def _set_bits(bitmaps: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    bits = np.unpackbits(np.frombuffer(b"".join(bitmaps), np.uint8), bitorder="little")
+    return np.divmod(np.flatnonzero(bits.view(bool)), 8 * len(bitmaps[0]))
+
+
 def fit_machine(
-    examples: pa.ListArray, positives: np.ndarray, totals: np.ndarray, n_own: int, n_shared: int, rank: int, seed: int
+    examples: list[bytes], positives: np.ndarray, totals: np.ndarray, n_own: int, n_shared: int, rank: int, seed: int
 ) -> FactorizationMachine:
-    """Fit by Adam. Each example lists its features, and stands for `totals` rows of which `positives` have label 1.
+    """Fit by Adam. Each example is from `as_bitmaps`, and stands for `totals` rows of which `positives` have label 1.
 
     The `n_shared` features follow the `n_own` ones. A row has so many of them that the machine could learn it by
     heart, so they are fitted as if they were smaller: an average row's together are as long as one own feature.
@@ -63,7 +78,7 @@ def fit_machine(
     prior = np.log([(positives.sum() + 0.5) / (totals.sum() - positives.sum() + 1.5)])
     if not 0 < positives.sum() < totals.sum():
         return FactorizationMachine(prior, np.zeros(n_features), np.zeros((rank, n_features)))
-    shared_per_row = np.count_nonzero(examples.flatten().to_numpy() >= n_own) / len(examples)
+    shared_per_row = sum((int.from_bytes(bits, "little") >> n_own).bit_count() for bits in examples) / len(examples)
     sizes = np.repeat([1, max(shared_per_row, 1) ** -0.5], [n_own, n_shared])
     machine = FactorizationMachine(prior, np.zeros(n_features), random.normal(0, 0.01, (rank, n_features)) * sizes)
     parameters = [machine.bias, machine.weights, machine.factors]
@@ -71,7 +86,8 @@ def fit_machine(
     for step in range(1, STEPS + 1):
         batch = random.choice(len(examples), min(BATCH_ROWS, len(examples)), replace=False)
         scale = len(examples) / len(batch)
-        gradients = machine.gradients(examples.take(batch), positives[batch] * scale, totals[batch] * scale, sizes)
+        drawn = [examples[number] for number in batch]
+        gradients = machine.gradients(drawn, positives[batch] * scale, totals[batch] * scale, sizes)
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.9**step) / (1 - 0.8**step)
         # Factors act through products and take smaller steps.
         for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, (1, sizes, sizes / 10)):

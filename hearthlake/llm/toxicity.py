@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.columns import named, text_of
-from hearthlake.llm.factorization import FactorizationMachine, fit_machine
+from hearthlake.llm.factorization import FactorizationMachine, as_bitmaps, fit_machine
 from hearthlake.llm.tasks import blocks, map_batches, per_slice, slices
 from hearthlake.llm.words import run_starts, terms
 
@@ -62,7 +62,8 @@ def fit_toxicity(
     `max_rows` bounds the training sample, which is drawn by a hash of the id; only its ids and labels are
     broadcast, so no text is shuffled. Spark counts all terms of the sample and picks the `max_terms` that
     say most about the label for features of their own. The machine is then fitted on the sample's distinct sets
-    of features, own and shared.
+    of features, own and shared. They are fetched one partition at a time and held as one bit per feature: with
+    the defaults 2.3 KB each and 115 MB for a full sample, however long the texts are.
 
     Labels with a null id or value are ignored, and an id with several labels has the largest. Without
     labels, or with one class only, every text gets the same score; without labels it is below one half.
@@ -75,10 +76,8 @@ def fit_toxicity(
     features = per_slice(docs.sparkSession, partial(_feature_lists, vocabulary), "array<int>", F.col("text"))
     rows = sample.select(features.alias("features"), "label")
     examples = rows.groupBy("features").agg(F.sum("label").alias("positives"), F.count("*").alias("total"))
-    examples = examples.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
-    counts = examples["positives"].to_numpy(), examples["total"].to_numpy()
-    machine = fit_machine(examples["features"].combine_chunks(), *counts, len(vocabulary), SHARED_FEATURES, rank, seed)
-    return ToxicityModel(vocabulary, machine)
+    fetched = _fetch_examples(examples, len(vocabulary) + SHARED_FEATURES)
+    return ToxicityModel(vocabulary, fit_machine(*fetched, len(vocabulary), SHARED_FEATURES, rank, seed))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -118,6 +117,15 @@ def _feature_lists(vocabulary: pd.Index, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), features.astype(np.int32))
 
 
+def _fetch_examples(examples: DataFrame, n_features: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The examples' bitmaps, positives and totals, in an order that doesn't depend on their partitions."""
+    bitmap = per_slice(examples.sparkSession, partial(as_bitmaps, n_features), "binary", F.col("features"))
+    packed = examples.select(F.xxhash64("features"), bitmap.alias("bitmap"), "positives", "total")
+    rows = sorted(packed.toLocalIterator())
+    positives, totals = (np.array([row[name] for row in rows], np.int64) for name in ("positives", "total"))
+    return [row.bitmap for row in rows], positives, totals
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def labelled_terms() -> Iterator[np.ndarray]:
         for batch in batches:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hearthlake.llm import toxicity
 from hearthlake.llm.factorization import FactorizationMachine
 from hearthlake.llm.queries import toxicity_scores
 from hearthlake.llm.toxicity import fit_toxicity, with_toxicity
@@ -62,6 +65,17 @@ def test_odd_rows_and_odd_labels_get_scores(spark):
     assert with_toxicity(docs.where("text IS NULL"), on_the_line).select("score", "predicted").first() == (0.5, 1)
 
 
+def test_a_long_text_reaches_the_fit_whole_in_one_bit_per_feature(spark, monkeypatch):
+    texts = [" ".join(f"{number}x{doc_id}" for number in range(5000)) for doc_id in range(8)]
+    docs = table(spark, [(doc_id, text, doc_id % 2) for doc_id, text in enumerate(texts)], LABELLED)
+    monkeypatch.setattr(toxicity, "fit_machine", lambda examples, *_: examples)
+    model = fit_toxicity(docs, docs)
+    assert len(pickle.dumps(model.machine)) < 2400 * len(texts)
+    lists = toxicity._feature_lists(model.vocabulary, pa.array(texts)).to_pylist()
+    expected = {sum(1 << feature for feature in features) for features in lists}
+    assert {int.from_bytes(bitmap, "little") for bitmap in model.machine} == expected
+
+
 def test_without_labels_nothing_is_toxic(spark):
     empty = table(spark, [], LABELLED)
     model = fit_toxicity(empty, empty)
