@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hearthlake.functions.codes import clean_borough
 from hearthlake.functions.measures import midnight, resolution_days
 from hearthlake.functions.parsing import export_time, feed_time
-from hearthlake.operators.picking import drop_copies
 from hearthlake.sources.feeds import COMPLAINTS, INSPECTIONS, Feed
 from hearthlake.storage.scratch import cached, materialize
 from hearthlake.storage.versions import BucketedTable
@@ -84,7 +83,7 @@ class CurrentTable:
 
     def merge_export(self, export: DataFrame, stamp: int = 0) -> None:
         """Merge a bulk export, and note its `stamp`."""
-        rows = drop_copies(_export_versions(export, self.feed), self.feed.key_field)
+        rows = _export_versions(export, self.feed)
         self._table.merge(rows.withColumn("in_export", F.lit(True)), export_stamp=stamp)
 
     def start_from(self, export: DataFrame) -> None:
@@ -94,8 +93,7 @@ class CurrentTable:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge one batch of the feed. If this stops midway the table stays as it was."""
-        versions = _versions(deliveries, self.feed).withColumn("in_export", F.lit(False))
-        self._table.merge(self._winning_versions(versions))
+        self._table.merge(_versions(deliveries, self.feed).withColumn("in_export", F.lit(False)))
 
     def read(self) -> DataFrame:
         """A plain scan of the table, with each record's `outcome` against the export: inserted, updated or kept."""

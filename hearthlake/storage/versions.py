@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.operators.joins import estimated_bytes
+from hearthlake.operators.joins import estimated_bytes, hot_keys, is_among
 from hearthlake.session import shuffle_width, use_utc
 from hearthlake.storage import files
 from hearthlake.storage.scratch import cached
@@ -27,6 +27,8 @@ Note = dict[str, Any]
 # How Spark names the partition of null.
 NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 TARGET_FILE_BYTES = 128 << 20
+# Rows that a task sorts take up to about this many times their size as Parquet.
+UNPACKED_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -132,8 +134,9 @@ class BucketedTable:
     """One row per `key`, kept in buckets by its hash, for tables that are read more often than they change.
 
     A merge rewrites only the buckets that its batch touches, so a read is a plain scan. `resolve` reduces
-    all rows of a key to one, and must give the same answer in any order and grouping. The buckets
-    multiply whenever they have outgrown `TARGET_FILE_BYTES` twofold.
+    all rows of a key to one, and must give the same answer in any order and grouping. A task sorts one
+    bucket, so buckets are sized to hold `TARGET_FILE_BYTES` once unpacked, and multiply before a merge would
+    fill them twice as full.
     """
 
     FIRST_BUCKETS = 8
@@ -155,22 +158,30 @@ class BucketedTable:
         return self._stored(last, self._touched(changes, last["buckets"])).join(changes, self._key, "left_semi")
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
-        """Merge in `rows`, which hold each key at most once, in one step with the `notes`."""
+        """Merge in `rows`, in one step with the `notes`."""
         last = self.last_commit()
+        # The estimate can be far too high, so the width of a shuffle bounds it.
+        added_bytes = min(estimated_bytes(rows), shuffle_width(rows.sparkSession) * TARGET_FILE_BYTES)
+        needed = self._buckets_for(sum(map(sum, self._slices.file_sizes().values())) + added_bytes)
         if not last:
-            # The estimate can be far too high, so at first the width of a shuffle bounds it.
-            expected_bytes = min(estimated_bytes(rows), shuffle_width(rows.sparkSession) * TARGET_FILE_BYTES)
-            self._write(last, rows, self._buckets_for(expected_bytes), (), notes)
+            self._write(last, self._thinned(rows), needed, (), notes)
             return
-        stored_bytes = sum(map(sum, self._slices.file_sizes().values()))
-        outgrown = stored_bytes > 2 * TARGET_FILE_BYTES * last["buckets"]
+        outgrown = needed > 2 * last["buckets"]
         with cached(rows):
-            buckets = self._buckets_for(stored_bytes) if outgrown else last["buckets"]
+            buckets = needed if outgrown else last["buckets"]
             touched = set(last["slices"]) if outgrown else self._touched(rows, buckets)
-            self._write(last, self._stored(last, touched).unionByName(rows), buckets, touched, notes)
+            self._write(last, self._stored(last, touched).unionByName(self._thinned(rows)), buckets, touched, notes)
+
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        """Resolve the hot keys ahead, which would swamp their buckets. All other rows are shuffled only once."""
+        hot = hot_keys(rows, [self._key])
+        if not hot:
+            return rows
+        is_hot = is_among(hot, [self._key])
+        return rows.where(~is_hot).unionByName(self._resolve(rows.where(is_hot)))
 
     def _buckets_for(self, size: int) -> int:
-        return max(math.ceil(size / TARGET_FILE_BYTES), self.FIRST_BUCKETS)
+        return max(math.ceil(size * UNPACKED_GROWTH / TARGET_FILE_BYTES), self.FIRST_BUCKETS)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.hash(self._key), F.lit(buckets))
@@ -183,7 +194,6 @@ class BucketedTable:
 
     def _write(self, last: Note, rows: DataFrame, buckets: int, replacing: Iterable[str], notes: Note) -> None:
         # Spark partitions by the same hash, so one shuffle serves `resolve` and gives each bucket one file.
-        dealt = rows.repartition(buckets, self._key)
-        merged = self._resolve(dealt) if last else dealt
+        merged = self._resolve(rows.repartition(buckets, self._key))
         layout = {"buckets": buckets, "schema": merged.schema.jsonValue()}
         self._slices.write(last, merged.withColumn("bucket", self._bucket(buckets)), replacing, **layout, **notes)

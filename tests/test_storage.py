@@ -91,6 +91,31 @@ def test_a_merge_rewrites_only_its_buckets_and_a_read_is_a_plain_scan(spark, tmp
     assert rows_of(table.rows_for(pairs(spark, "('7', 0), ('new', 0)"))) == [("7", 6)]
 
 
+def largest_per_key(rows):
+    return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+
+@pytest.mark.parametrize("starts_small", [False, True])
+def test_no_bucket_outgrows_a_task_once_unpacked(spark, tmp_path, monkeypatch, starts_small):
+    monkeypatch.setattr(versions, "TARGET_FILE_BYTES", 100_000)
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("string(id) AS key", "repeat('x', 40) AS value")
+    table = versions.BucketedTable(spark, str(tmp_path), "key", largest_per_key)
+    if starts_small:
+        table.merge(pairs(spark, "('7', 'a')"))
+    table.merge(scratch.materialize(rows))
+    sizes = table.read().groupBy(F.input_file_name()).agg(F.expr("sum(length(key) + length(value))")).collect()
+    assert max(size for _, size in sizes) <= versions.TARGET_FILE_BYTES
+    assert table.read().count() == 40_000
+
+
+def test_a_batch_may_repeat_hot_and_ordinary_keys(spark, tmp_path, as_if_large):
+    table = versions.BucketedTable(spark, str(tmp_path), "key", largest_per_key)
+    rows = pairs(spark, "('hot', 1), ('hot', 3), ('hot', 2), (NULL, 4), (NULL, 4), (NULL, 1), ('a', 1), ('a', 2)")
+    for added in (0, 1):
+        table.merge(rows.withColumn("value", F.col("value") + added))
+        assert rows_of(table.read()) == [(None, 4 + added), ("a", 2 + added), ("hot", 3 + added)]
+
+
 def test_a_replacement_that_fails_leaves_the_previous_table(spark, tmp_path):
     replace_table(spark.range(3), str(tmp_path / "plain"))
     with pytest.raises(PySparkException, match="lost"):
