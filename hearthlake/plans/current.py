@@ -81,6 +81,10 @@ class CurrentTable:
         """The stamp of the export that was merged last, if any was."""
         return self._table.last_commit().get("export_stamp")
 
+    def buckets(self) -> int:
+        """The number of buckets that the stored records are dealt into by their key."""
+        return self._table.last_commit()["buckets"]
+
     def merge_export(self, export: DataFrame, stamp: int = 0) -> None:
         """Merge a bulk export, and note its `stamp`."""
         rows = _export_versions(export, self.feed)
@@ -100,9 +104,13 @@ class CurrentTable:
         outcome = F.when(~F.col("in_export"), "inserted").when(F.isnull("fetched_at"), "kept").otherwise("updated")
         return self._table.read().withColumn("outcome", outcome).drop("in_export")
 
-    def as_export(self) -> DataFrame:
-        """The table as the main job takes a standardised export, with empty text as null."""
-        texts = (name for name in self.feed.fields if name not in _TIMES)
+    def as_export(self, keep_key: bool = False) -> DataFrame:
+        """The table as the main job takes a standardised export, with empty text as null.
+
+        With `keep_key` an empty key stays empty, which lets a join by the key use the stored buckets.
+        """
+        kept = {*_TIMES, self.feed.key_field} if keep_key else _TIMES
+        texts = (name for name in self.feed.fields if name not in kept)
         return self._table.read().withColumns({name: F.nullif(name, F.lit("")) for name in texts})
 
 
@@ -111,11 +119,12 @@ class CurrentComplaints(CurrentTable):
 
     feed = COMPLAINTS
 
-    def as_export(self) -> DataFrame:
+    def as_export(self, keep_key: bool = False) -> DataFrame:
         """Its times have been read already, each by the rules of its source."""
         times = {"created_date": F.col("created_at"), "closed_date": F.col("closed_at")}
         written = {name: time.cast("string") for name, time in times.items()}
-        return super().as_export().withColumns(written | {f"{name}_stand": time for name, time in times.items()})
+        read = {f"{name}_stand": time for name, time in times.items()}
+        return super().as_export(keep_key).withColumns(written | read)
 
 
 class CurrentInspections(CurrentTable):

@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthlake.plans.corrections import NO_CORRECTIONS, Corrections
 from hearthlake.plans.current import CurrentComplaints, CurrentInspections, CurrentTable
@@ -16,7 +17,7 @@ from hearthlake.plans.gold import build_gold
 from hearthlake.plans.inputs import load_exports, load_inputs
 from hearthlake.plans.lake import Lake
 from hearthlake.plans.silver import build_silver
-from hearthlake.session import run_together
+from hearthlake.session import run_together, temporary_settings
 from hearthlake.sources.exports import ExportPaths, Exports
 from hearthlake.storage import files
 
@@ -46,7 +47,8 @@ def refresh_lake(
     }
     run = lake.silver_table.last_commit().get("run", {})
     if run.get("arguments") != arguments or lake.is_finished():
-        _write_silver(lake, corrections.apply(load_exports(spark, paths, csv_options), as_of), as_of, arguments)
+        exports = corrections.apply(load_exports(spark, paths, csv_options), as_of)
+        _write_silver(lake, build_silver(exports, as_of), arguments)
     if not stop_after_silver:
         _write_gold(lake)
     return lake
@@ -66,10 +68,11 @@ def refresh_daily(
     The complaint and inspection exports are merged in by the first run, and again whenever their files have
     changed. Merging a delivery twice changes nothing, so runs may overlap and come in any order, and a run
     that stopped is completed by repeating it. Borough figures stand on every row, so both layers are rewritten.
+    The stored complaints stay in their buckets throughout; deliveries and inspections are brought to them.
     """
     lake = Lake(spark, lake_folder)
 
-    def brought_up_to_date(table_type: type[CurrentTable], deliveries: DataFrame) -> DataFrame:
+    def brought_up_to_date(table_type: type[CurrentTable], deliveries: DataFrame) -> CurrentTable:
         name = table_type.feed.name
         table, path = table_type(spark, f"{lake.current_folder}/{name}"), getattr(paths, name)
         stamp = files.stamp(spark, path)
@@ -77,7 +80,7 @@ def refresh_daily(
             table.merge_export(*load_inputs(spark, {name: path}, required={name: table.feed.fields}), stamp)
         if not deliveries.isEmpty():
             table.merge(deliveries)
-        return table.as_export()
+        return table
 
     complaints, inspections, (lots, affordable) = run_together(
         spark,
@@ -87,13 +90,20 @@ def refresh_daily(
             partial(load_inputs, spark, {"lots": paths.lots, "affordable": paths.affordable}),
         ],
     )
-    _write_silver(lake, corrections.apply(Exports(complaints, inspections, lots, affordable), as_of), as_of, None)
+    exports = Exports(complaints.as_export(keep_key=True), inspections.as_export(), lots, affordable)
+    # Totals per request that were dealt to more tasks would draw the complaints out of their buckets.
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(complaints.buckets())}):
+        silver = build_silver(corrections.apply(exports, as_of), as_of)
+    # An empty key has matched nothing, because the inspections have null for it.
+    silver = silver.withColumn("unique_key", F.nullif("unique_key", F.lit("")))
+    # Neighbours then share their borough's and their lot's columns, so both layers compress far better.
+    _write_silver(lake, silver.sortWithinPartitions("borough", "bbl", "incident_zip", "unique_key"), None)
     _write_gold(lake)
     return lake
 
 
-def _write_silver(lake: Lake, exports: Exports, as_of: date, arguments: dict | None) -> None:
-    lake.silver_table.replace(build_silver(exports, as_of), run={"run_id": uuid.uuid4().hex, "arguments": arguments})
+def _write_silver(lake: Lake, rows: DataFrame, arguments: dict | None) -> None:
+    lake.silver_table.replace(rows, run={"run_id": uuid.uuid4().hex, "arguments": arguments})
 
 
 def _write_gold(lake: Lake) -> None:

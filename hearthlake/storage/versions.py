@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,6 +30,18 @@ NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 TARGET_FILE_BYTES = 128 << 20
 # Rows that a task sorts take up to about this many times their size as Parquet.
 UNPACKED_GROWTH = 16
+# For tables that every run writes anew, and whose earlier versions stay until they are expired.
+REWRITE_CODEC = "zstd"
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since Spark knows of buckets only through its catalog. The files outlast it."""
+    name = f"spark_catalog.default.hearthlake_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @dataclass(frozen=True)
@@ -63,7 +76,7 @@ class VersionedTable(Committed):
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows` the table, in one step with the `notes`, and return them as read back."""
         last, version = self.last_commit(), f"version-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/{version}")
+        rows.write.parquet(f"{self.folder}/{version}", compression=REWRITE_CODEC)
         self.commit(last, version=version, schema=rows.schema.jsonValue(), **notes)
         return self.read()
 
@@ -105,12 +118,29 @@ class SlicedTable(Committed):
         reader = use_utc(self.spark).read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*folders).select(*schema.names)
 
-    def write(self, last: Note, rows: DataFrame, replacing: Iterable[str] | None, **notes: Any) -> None:
-        """Commit `rows` after `last`. The slices in `replacing` are emptied first; None means those with new rows."""
+    def write(
+        self,
+        last: Note,
+        rows: DataFrame,
+        replacing: Iterable[str] | None,
+        bucket_by: tuple[int, str] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Commit `rows` after `last`. The slices in `replacing` are emptied first; None means those with new rows.
+
+        With `bucket_by`, a number of buckets and their key, the files are those of a bucketed Spark table.
+        """
         load = f"l{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(self.column).option("maxRecordsPerFile", 0).parquet(f"{self.folder}/load={load}")
+        folder = f"{self.folder}/load={load}"
+        writer = rows.write.partitionBy(self.column).option("maxRecordsPerFile", 0)
+        if bucket_by:
+            writer = writer.bucketBy(*bucket_by).sortBy(bucket_by[1]).option("compression", REWRITE_CODEC)
+            with _passing_table(self.spark) as table:
+                writer.saveAsTable(table, "parquet", path=files.qualified(self.spark, folder))
+        else:
+            writer.parquet(folder)
         written: dict[str, list[int]] = {}
-        for path, size in files.data_files(self.spark, f"{self.folder}/load={load}"):
+        for path, size in files.data_files(self.spark, folder):
             written.setdefault(path.split("/")[-2].partition("=")[2], []).append(size)
         emptied = set(written if replacing is None else replacing)
         slices = {name: loads for name, loads in last.get("slices", {}).items() if name not in emptied}
@@ -137,6 +167,8 @@ class BucketedTable:
     all rows of a key to one, and must give the same answer in any order and grouping. A task sorts one
     bucket, so buckets are sized to hold `TARGET_FILE_BYTES` once unpacked, and multiply before a merge would
     fill them twice as full.
+
+    The buckets are Spark's own, so neither a merge nor a reader's join by the key shuffles the stored rows.
     """
 
     FIRST_BUCKETS = 8
@@ -164,13 +196,20 @@ class BucketedTable:
         added_bytes = min(estimated_bytes(rows), shuffle_width(rows.sparkSession) * TARGET_FILE_BYTES)
         needed = self._buckets_for(sum(map(sum, self._slices.file_sizes().values())) + added_bytes)
         if not last:
-            self._write(last, self._thinned(rows), needed, (), notes)
+            self._write(last, self._thinned(rows).repartition(needed, self._key), needed, (), notes)
+            return
+        buckets = last["buckets"]
+        if needed > 2 * buckets or not last.get("clustered"):
+            everything = self._stored(last, None).unionByName(self._thinned(rows))
+            self._write(last, everything.repartition(needed, self._key), needed, last["slices"], notes)
             return
-        outgrown = needed > 2 * last["buckets"]
         with cached(rows):
-            buckets = needed if outgrown else last["buckets"]
-            touched = set(last["slices"]) if outgrown else self._touched(rows, buckets)
-            self._write(last, self._stored(last, touched).unionByName(self._thinned(rows)), buckets, touched, notes)
+            touched = self._touched(rows, buckets)
+            # A union of sides that are dealt alike stays so, and `resolve` then needs no shuffle. Spark 4.1 plans
+            # on that but doesn't see to it if both sides are columnar, so a filter that passes all makes rows of one.
+            stored = self._stored(last, touched).where(self._bucket(buckets) >= 0)
+            dealt = self._thinned(rows).repartition(buckets, self._key)
+            self._write(last, stored.unionByName(dealt), buckets, touched, notes)
 
     def _thinned(self, rows: DataFrame) -> DataFrame:
         """Resolve the hot keys ahead, which would swamp their buckets. All other rows are shuffled only once."""
@@ -190,10 +229,23 @@ class BucketedTable:
         return {str(bucket) for (bucket,) in rows.select(self._bucket(buckets)).distinct().collect()}
 
     def _stored(self, commit: Note, only: Collection[str] | None) -> DataFrame:
-        return self._slices.read(StructType.fromJson(commit["schema"]), only, commit)
+        spark, schema = self._slices.spark, StructType.fromJson(commit["schema"])
+        live = [folder.removeprefix(f"{self._slices.folder}/") for folder in self._slices.folders(commit, only)]
+        if not live or not commit.get("clustered"):
+            return self._slices.read(schema, only, commit)
+        pattern = f"{files.qualified(spark, self._slices.folder)}/{{{','.join(live)}}}"
+        literal = pattern.replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_table(use_utc(spark)) as table:
+            spark.sql(
+                f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+                f"OPTIONS (path '{literal}', recursiveFileLookup true) "
+                f"CLUSTERED BY (`{self._key}`) INTO {commit['buckets']} BUCKETS"
+            )
+            return spark.table(table)
 
     def _write(self, last: Note, rows: DataFrame, buckets: int, replacing: Iterable[str], notes: Note) -> None:
-        # Spark partitions by the same hash, so one shuffle serves `resolve` and gives each bucket one file.
-        merged = self._resolve(rows.repartition(buckets, self._key))
-        layout = {"buckets": buckets, "schema": merged.schema.jsonValue()}
-        self._slices.write(last, merged.withColumn("bucket", self._bucket(buckets)), replacing, **layout, **notes)
+        # Spark partitions by the same hash, so rows that are dealt by key give each bucket one file.
+        merged = self._resolve(rows)
+        layout = {"buckets": buckets, "clustered": True, "schema": merged.schema.jsonValue()}
+        sliced = merged.withColumn("bucket", self._bucket(buckets))
+        self._slices.write(last, sliced, replacing, (buckets, self._key), **layout, **notes)

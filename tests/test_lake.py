@@ -162,3 +162,12 @@ def test_a_failed_daily_run_leaves_the_previous_gold_and_is_completed_by_a_resta
     assert Lake(spark, str(tmp_path / "lake")).gold().count() == 1
     created = datetime(2025, 8, 2, 10, 0, 0, 250000)
     assert run(requests) == [("1", None, "Unknown", 0, 2), ("2", created, "Unknown", 1, 2)]
+
+
+def test_an_empty_key_is_null_in_the_daily_gold_and_matches_no_problem(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path / "in", complaints=[{"unique_key": ""}], inspections=[{"problem_id": "9", "unique_key": ""}]
+    )
+    feeds = read_tables(spark, data_dir, "complaint_feed", "inspection_feed")
+    lake = refresh_daily(spark, export_paths(data_dir), *feeds, str(tmp_path / "lake"), AS_OF)
+    assert rows_of(lake.gold(), "unique_key", "validation") == [(None, 0)]

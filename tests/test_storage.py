@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hearthlake.session import temporary_settings
 from hearthlake.storage import catalog, files, scratch, versions
 from hearthlake.storage.keyed_table import KeyedTable
 from hearthlake.storage.parquet import replace_table, replace_with_single_file
@@ -116,6 +117,43 @@ def test_a_batch_may_repeat_hot_and_ordinary_keys(spark, tmp_path, as_if_large):
         assert rows_of(table.read()) == [(None, 4 + added), ("a", 2 + added), ("hot", 3 + added)]
 
 
+def test_neither_a_merge_nor_a_join_by_key_shuffles_the_stored_rows(spark, tmp_path, capsys, as_if_large):
+    def explained(rows):
+        largest_per_key(rows).explain()
+        return largest_per_key(rows)
+
+    table = versions.BucketedTable(spark, os.path.relpath(tmp_path / "tenant's table"), "key", explained)
+    table.merge(spark.range(100).selectExpr("string(id) AS key", "5 AS value"))
+    capsys.readouterr()
+    table.merge(pairs(spark, "('7', 6)"))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("FileScan") < plan.index("Exchange")
+    joined = table.read().join(spark.range(6, 9).selectExpr("string(id) AS key"), "key")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(joined) == [("6", 5), ("7", 6), ("8", 5)]
+    assert not spark.catalog.listTables("default", "hearthlake_*")
+
+
+def test_a_batch_that_is_dealt_like_the_buckets_meets_its_stored_rows(spark, tmp_path):
+    table = versions.BucketedTable(spark, str(tmp_path), "key", largest_per_key)
+    table.merge(spark.range(50).selectExpr("id AS key", "1 AS value"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(table.FIRST_BUCKETS)}):
+        table.merge(largest_per_key(spark.range(50).selectExpr("id AS key", "2 AS value")))
+    assert sorted(rows_of(table.read())) == [(key, 2) for key in range(50)]
+
+
+def test_buckets_stored_as_plain_files_can_be_read_and_merged_into(spark, tmp_path):
+    rows = pairs(spark, "('a', 1), ('b', 1), ('c', 1)")
+    sliced = rows.withColumn("bucket", F.expr("pmod(hash(key), 8)"))
+    plain = versions.SlicedTable(spark, str(tmp_path), "bucket")
+    plain.write({}, sliced, (), buckets=8, schema=rows.schema.jsonValue())
+    table = versions.BucketedTable(spark, str(tmp_path), "key", largest_per_key)
+    assert rows_of(largest_per_key(table.read())) == rows_of(rows)
+    table.merge(pairs(spark, "('a', 2)"))
+    assert rows_of(largest_per_key(table.read())) == [("a", 2), ("b", 1), ("c", 1)]
+
+
 def test_a_replacement_that_fails_leaves_the_previous_table(spark, tmp_path):
     replace_table(spark.range(3), str(tmp_path / "plain"))
     with pytest.raises(PySparkException, match="lost"):
