@@ -15,14 +15,19 @@ def replace_table(rows: DataFrame, folder: str, data_files: int | None = None) -
     """
     if files.exists(rows.sparkSession, folder):
         rows = materialize(rows)
-    (rows.repartition(data_files) if data_files else rows).write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _overwrite(rows.repartition(data_files) if data_files else rows, folder)
 
 
 def replace_with_single_file(rows: DataFrame, folder: str) -> DataFrame:
     """Like `replace_table`, for tools that can open only one data file.
 
-    One file takes one writer, so this suits extracts, not the lake's own tables. `repartition`
-    keeps all work before the write parallel, where `coalesce` would pull it into that one task.
+    One file takes one writer, so this suits extracts, not the lake's own tables. The rows are computed
+    in parallel and staged as tightly packed Parquet, which the writer streams through. A shuffle would
+    bring it several times the bytes.
     """
-    return replace_table(rows, folder, data_files=1)
+    return _overwrite(materialize(rows, compression="zstd").coalesce(1), folder)
+
+
+def _overwrite(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

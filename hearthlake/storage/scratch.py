@@ -39,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once, keep them as Parquet in the working space and return a scan of them.
 
     This cuts the lineage like a checkpoint. In addition later steps read only the columns they
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

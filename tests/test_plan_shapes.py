@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthlake.analytics import queries as analytics
 from hearthlake.domain import EXPORT_DATE
@@ -14,6 +15,7 @@ from hearthlake.plans.views import read_facts, read_lots
 from hearthlake.session import temporary_settings
 from hearthlake.sources import queries as sources
 from hearthlake.sources.tables import export_tables
+from hearthlake.storage.parquet import replace_with_single_file
 
 
 @pytest.fixture
@@ -64,6 +66,21 @@ def test_scans_neither_shuffle_nor_leave_the_jvm_nor_parse_twice(plan_of, query)
     assert "Exchange" not in plan and "Python" not in plan and plan.count("from_json(") <= 1
 
 
+def test_the_writer_of_a_single_file_only_scans_finished_rows(spark, tmp_path, monkeypatch, capsys):
+    write, folder = DataFrameWriter.parquet, str(tmp_path / "export")
+
+    def explained_write(writer, path, **options):
+        if path == folder:
+            writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    stored = replace_with_single_file(spark.range(0, 99, 1, 5).groupBy("id").count(), folder)
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Exchange" not in plan and "Aggregate" not in plan
+    assert (len(stored.inputFiles()), sorted(stored.collect())) == (1, [(number, 1) for number in range(99)])
+
+
 def test_outlines_are_not_broadcast_by_their_size_before_they_are_copied_to_cells(spark, sample_dir, capsys):
     complaints_in_footprints(spark, sample_dir).explain()
     plan = capsys.readouterr().out
